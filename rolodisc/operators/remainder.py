@@ -1,0 +1,46 @@
+"""Finish the small remainder of an iterative job without a Spark stage for every step.
+
+A chain of dependent rows advances one link per distributed pass, however few rows it has. So once
+an operator has counted that at most ``REMAINDER_ROWS`` are still unsettled, one task walks them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+REMAINDER_ROWS = 200_000
+_RESULT_BATCH_ROWS = 10_000
+
+
+def walk(
+    rows: DataFrame,
+    order_by: list[str],
+    visit: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Stream a bounded number of rows, in order and as tuples, through ``visit`` in one task.
+
+    ``visit`` should be a nested function, so that executors need no copy of this package.
+    """
+    result_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tuples = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        results = iter(visit(tuples))
+        while chunk := list(islice(results, _RESULT_BATCH_ROWS)):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, result_type))
+
+    return rows.repartition(1).sortWithinPartitions(order_by).mapInArrow(run, schema)
+
+
+def cutoff(rows: DataFrame, column: str, wanted: int, total: int) -> int:
+    """Return a value of ``column`` that at most ``wanted`` of the ``total`` rows lie below."""
+    share = wanted / total
+    quantile = f"approx_percentile({column}, {0.75 * share}D, {int(4 / share) + 1})"
+    return rows.selectExpr(quantile).first()[0]
