@@ -63,6 +63,7 @@ def apply_edits(
     gone = applied("delete_client").select("client_id")
     if types & {"add_client", "change_client", "delete_client"}:
         patched = _patched_clients(tables[CLIENTS.name], applied("change_client"))
+        patched = patched.join(gone, "client_id", "left_anti")
         changes.append[CLIENTS.name] = patched.union(new_clients.select(CLIENTS.columns))
     if types & {"change_client", "delete_client"}:
         changed = applied("change_client").select("client_id")

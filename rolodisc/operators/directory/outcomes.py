@@ -101,7 +101,7 @@ def _phone_removals(phones: DataFrame, live: DataFrame) -> DataFrame:
     Returns the places of the deletes with their ``rows_removed``, and of the adds they undo.
     """
     number = ["client_id", "phone"]
-    requested = live.where("phone IS NOT NULL AND client_id IS NOT NULL").selectExpr(
+    requested = live.where("phone IS NOT NULL").selectExpr(
         *number, "place", "if(request_type = 'add_phone', 1L, NULL) AS rows_added"
     )
     stored = (

@@ -21,8 +21,8 @@ def parse_edits(
     """Return each request of the given types once, with only the values that its type uses.
 
     ``verdict`` is 'noop' for a change that sets nothing, 'invalid' if a value to be stored is
-    missing or too long, and otherwise null. Values are in their stored form unless they are
-    invalid. ``keep`` names further columns to pass through.
+    missing or too long, 'not_found' if no client is named, and otherwise null. Only then are the
+    values put in their stored form. ``keep`` names further columns to pass through.
     """
     identity = list(dict.fromkeys(["request_id", "request_type", *keep]))
     used = requests.where(F.col("request_type").isin(list(types))).selectExpr(
@@ -45,6 +45,7 @@ def parse_edits(
             OR request_type = 'add_phone'
                 AND (client_id IS NULL OR phone IS NULL OR {too_long(NUMBER, "phone")})
             THEN 'invalid'
+        WHEN request_type != 'add_client' AND client_id IS NULL THEN 'not_found'
         END AS verdict"""
     stored = {name: stored_form(CLIENTS.field(name)) for name in CLIENT_VALUES}
     stored["phone"] = f"if(request_type = 'add_phone', {stored_form(NUMBER, 'phone')}, phone)"

@@ -22,7 +22,6 @@ from rolodisc.schema import Tables, TableSpec, generations
 from rolodisc.sources.scratch import stage
 
 UNIT = ["target_table", "unit"]
-_RULE_LIST = f"array({', '.join(map(repr, RULES))})"
 
 
 def load_statements(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec]) -> Changes:
@@ -84,15 +83,9 @@ def judge_units(
     broken = skew_join(marks, _award_marks(marks, hopeless, specs), MARK, "left").where(
         "if(rule_name = 'foreign_key', owner IS NULL, clashes OR owner < unit)"
     )
-    first_rule = f"min(array_position({_RULE_LIST}, rule_name))"
-    verdicts = stage(
-        union_all([faults, broken])
-        .groupBy(UNIT)
-        .agg(
-            F.expr("sum(lines) AS line_count"),
-            F.expr(f"element_at({_RULE_LIST}, int({first_rule})) AS reason"),
-        )
-    )
+    first_rule = f"min_by(rule_name, find_in_set(rule_name, '{','.join(RULES)}')) AS reason"
+    units = union_all([faults, broken]).groupBy(UNIT)
+    verdicts = stage(units.agg(F.expr("sum(lines) AS line_count"), F.expr(first_rule)))
     refused = verdicts.where("reason IS NOT NULL").drop("line_count")
     judged = lines.join(refused, UNIT, "left").select(*lines.columns, "reason").drop("unit")
     return judged, verdicts

@@ -23,7 +23,10 @@ class TableFolder(Mapping[str, DataFrame]):
         self.specs = specs
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.specs[name].ddl).parquet(self.path(name))
+        spec = self.specs[name]
+        rows = self.spark.read.schema(spec.ddl).parquet(self.path(name))
+        # Spark moves a column that names subfolders to the end.
+        return rows if rows.columns == spec.columns else rows.select(spec.columns)
 
     def __contains__(self, name: object) -> bool:
         return name in self.specs and self._files().exists(self.path(name))
@@ -43,20 +46,20 @@ class TableFolder(Mapping[str, DataFrame]):
         described = "\n".join(files.fingerprint(self.path(name)) for name in names)
         return sha256(described.encode()).hexdigest()[:16]
 
-    def scan(self, name: str) -> DataFrame:
-        """Read a table after checking that it exists and has every declared column.
-
-        A plain read would fill a missing column with nulls.
-        """
+    def check(self, name: str) -> None:
+        """Fail if a table is missing or lacks a column, which a plain read would fill with nulls."""
         if name not in self:
             raise FileNotFoundError(f"there is no table {name} in {self.folder}")
-        rows, columns = self[name], self.specs[name].columns
-        if rows.inputFiles():
+        if self[name].inputFiles():
             stored = self.spark.read.parquet(self.path(name)).columns
-            missing = [column for column in columns if column not in stored]
+            missing = [column for column in self.specs[name].columns if column not in stored]
             if missing:
                 raise ValueError(f"table {name} in {self.folder} lacks {', '.join(missing)}")
-        return rows.select(columns)
+
+    def scan(self, name: str) -> DataFrame:
+        """Check a table and read it."""
+        self.check(name)
+        return self[name]
 
     def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Write a new table. Neither an existing table nor the source of ``rows`` is replaced."""
