@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from rolodisc.operators.joins import skew_join
 from rolodisc.schema import Tables
 
 
@@ -35,7 +36,7 @@ class Changes:
         rows = tables[name]
         if name in self.remove:
             keys = self.remove[name]
-            rows = rows.join(keys, keys.columns, "left_anti").select(rows.columns)
+            rows = skew_join(rows, keys, keys.columns, "left_anti").select(rows.columns)
         return rows.unionByName(self.append[name]) if name in self.append else rows
 
     def applied_to(self, tables: Tables) -> dict[str, DataFrame]:

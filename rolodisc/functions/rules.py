@@ -35,11 +35,12 @@ def row_key(spec: TableSpec) -> str:
     return f"concat_ws(',', {', '.join(spec.key)})"
 
 
-def per_table(specs: Iterable[TableSpec], expression: Callable[[TableSpec], str | None]) -> str:
-    """The expression for a line's own table; null for tables that have none."""
-    cases = [(spec.name, expression(spec)) for spec in specs]
-    branches = " ".join(f"WHEN '{name}' THEN {case}" for name, case in cases if case)
-    return f"CASE target_table {branches} END" if branches else "NULL"
+def per_table(specs: Iterable[TableSpec], expression: Callable[[TableSpec], str]) -> str:
+    """The expression for a line's own table; null for the lines of other tables."""
+    branches = " ".join(f"WHEN '{spec.name}' THEN {expression(spec)}" for spec in specs)
+    if not branches:
+        raise ValueError("none of the tables declares such a rule")
+    return f"CASE target_table {branches} END"
 
 
 def value_fault(specs: Iterable[TableSpec]) -> str:

@@ -26,7 +26,10 @@ def all_jobs() -> dict[str, Job]:
 
 
 def expected_sql() -> dict[str, str]:
-    """Return DuckDB SQL over the input tables for each job whose result SQL can state."""
+    """Return DuckDB SQL over the input tables, by the name of the job whose result it states.
+
+    The statements named ``exact_...`` give the true figures that the estimating jobs approach.
+    """
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in (plans, streaming)

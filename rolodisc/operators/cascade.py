@@ -13,7 +13,7 @@ from rolodisc.functions.rules import row_key
 from rolodisc.operators.joins import skew_join, union_all
 from rolodisc.schema import Tables, TableSpec, generations
 from rolodisc.session import in_parallel
-from rolodisc.sources.scratch import stage
+from rolodisc.sources.scratch import stage_counted
 
 
 def cascade_delete(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec]) -> Changes:
@@ -26,9 +26,10 @@ def cascade_delete(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec])
     changes = Changes()
 
     def find_rows(spec: TableSpec) -> None:
-        doomed[spec.name] = stage(_doomed_keys(tables[spec.name], lines, spec, doomed))
-        if not doomed[spec.name].isEmpty():
-            changes.remove[spec.name] = doomed[spec.name].select(*spec.key)
+        keys, count = stage_counted(_doomed_keys(tables[spec.name], lines, spec, doomed))
+        doomed[spec.name] = keys
+        if count:
+            changes.remove[spec.name] = keys.select(*spec.key)
 
     for generation in generations(specs):
         in_parallel(lines.sparkSession, [partial(find_rows, spec) for spec in generation])

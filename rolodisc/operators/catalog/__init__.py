@@ -1,4 +1,5 @@
 """Operators on the music catalogue. Each takes a mapping from table name to DataFrame.
 
 A track has no artist of its own: every artist credited on an album is credited with all its tracks.
+A link that is stored twice counts once, except in results that count the link rows themselves.
 """

@@ -54,13 +54,11 @@ def album_reissues(tables: Tables) -> DataFrame:
         .where("track_count > 1")
         .join(tables["albums"].select("album_id", "release_year"), "album_id")
     )
-    originals = (
-        albums.groupBy("track_list", "track_count")
-        .agg(F.expr("min(struct(release_year, album_id)) AS original"), F.expr("count(*) AS issues"))
-        .where("issues > 1")
+    originals = albums.groupBy("track_list", "track_count").agg(
+        F.expr("min(struct(release_year, album_id)) AS original"), F.expr("count(*) AS issues")
     )
     return (
-        skew_join(albums, originals, ["track_list", "track_count"])
+        skew_join(albums, originals.where("issues > 1"), ["track_list", "track_count"])
         .where("album_id != original.album_id")
         .selectExpr("album_id", "original.album_id AS original_album_id", "track_count")
     )
@@ -79,15 +77,12 @@ def merge_duplicate_artists(tables: Tables) -> Changes:
     )
     merges = skew_join(named, survivors, "name").where("artist_id != survivor_id")
     merges = stage(merges.select("artist_id", "survivor_id"))
-    removed = merges.select("artist_id")
-    changes = Changes(remove={"artists": removed}, append={"artist_merges": merges})
-    for name, other in [("artist_genre", "genre_id"), ("artist_album", "album_id")]:
-        links = tables[name]
-        moved = links.join(merges, "artist_id").selectExpr("survivor_id AS artist_id", other)
-        heirs = merges.selectExpr("survivor_id AS artist_id").distinct()
-        held = skew_join(links, heirs, "artist_id", "left_semi")
-        changes.remove[name] = removed
-        changes.append[name] = moved.distinct().join(held, links.columns, "left_anti")
+    changes = Changes(remove={"artists": merges.select("artist_id")})
+    changes.append["artist_merges"] = merges
+    for name in ("artist_genre", "artist_album"):
+        moved = tables[name].join(merges, "artist_id", "left")
+        moved = moved.withColumn("artist_id", F.coalesce("survivor_id", "artist_id"))
+        changes.replace[name] = moved.drop("survivor_id").distinct()
     return changes
 
 
@@ -113,7 +108,7 @@ def similar_artist_names(tables: Tables, min_length: int = 5) -> DataFrame:
 
 
 def similar_compilations(tables: Tables, threshold: float = 0.7, min_tracks: int = 5) -> DataFrame:
-    """All pairs of compilations whose track sets have a Jaccard similarity of ``threshold`` or more.
+    """All pairs of compilations whose tracks have a Jaccard similarity of ``threshold`` or more.
 
     The result is exact. Equal sets are compared through one stand-in, and stand-ins only if they
     share one of their rarest tracks (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006).
@@ -121,7 +116,7 @@ def similar_compilations(tables: Tables, threshold: float = 0.7, min_tracks: int
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     share = f"{Decimal(str(threshold)):f}"
-    links = tables["compilation_track"]
+    links = stage(tables["compilation_track"].distinct())
     members = stage(_equal_sets(links, min_tracks))
     stand_ins = members.where("compilation_id = set_id")
     tracks = links.join(stand_ins, "compilation_id").select("set_id", "size", "track_id")
@@ -144,7 +139,7 @@ def similar_compilations(tables: Tables, threshold: float = 0.7, min_tracks: int
 
 
 def _equal_sets(links: DataFrame, min_tracks: int) -> DataFrame:
-    """Each compilation with its ``size`` and, as ``set_id``, the lowest one with the same tracks."""
+    """Each compilation with its ``size`` and, as ``set_id``, the lowest one equal to it."""
     sets = links.groupBy("compilation_id").agg(
         multiset_fingerprint("track_id").alias("tracks"), F.expr("count(*) AS size")
     )

@@ -11,6 +11,12 @@ from rolodisc.functions import text
 from rolodisc.operators.catalog.links import album_genres
 from rolodisc.operators.joins import skew_join
 from rolodisc.schema import Tables
+from rolodisc.sources.scratch import stage
+
+# A frequent-items sketch is off by at most this many times its input divided by its capacity.
+FREQUENT_ITEMS_ERROR = 3.5
+# The largest capacity that Spark allows; titles within their length limit never need it.
+MAX_SKETCH_ITEMS = 1_000_000
 
 
 def genre_reach(tables: Tables, precision: int = 14) -> DataFrame:
@@ -52,17 +58,31 @@ def duration_quantiles(tables: Tables, rank_error: float = 0.001) -> DataFrame:
     )
 
 
-def frequent_title_words(tables: Tables, support: float = 0.01) -> DataFrame:
-    """The words in at least ``support`` of a release year's track titles."""
-    years = tables["albums"].select("album_id", "release_year")
-    titles = tables["tracks"].join(years, "album_id")
-    # The empty word is added to every title, so that its count is the year's number of tracks.
-    words = F.array_union(text.words("title"), F.array(F.lit("")))
-    counts = titles.select("release_year", F.explode_outer(words).alias("word"))
-    counts = counts.groupBy("release_year", "word").count()
-    totals = counts.where("word = ''").selectExpr("release_year", "count AS tracks")
+def frequent_title_words(tables: Tables, support: float = 0.01, error: float = 0.005) -> DataFrame:
+    """Estimate which words are in at least ``support`` of each release year's track titles.
+
+    A frequent-items sketch never underestimates, so no such word is missed. It is sized from the
+    titles' lengths to overestimate by less than ``error`` of the year's tracks.
+    """
+    tracks, years = tables["tracks"], tables["albums"].select("album_id", "release_year")
+    totals = stage(
+        tracks.groupBy("album_id")
+        .agg(F.expr("count(*) AS tracks"), F.expr("sum(octet_length(title) + 1) / 2 AS max_words"))
+        .join(years, "album_id")
+        .groupBy("release_year")
+        .agg(F.expr("sum(tracks) AS tracks"), F.expr("sum(max_words) AS max_words"))
+    )
+    needed = f"least(max_words, {FREQUENT_ITEMS_ERROR / error} * max_words / tracks)"
+    capacity = min(ceil(totals.selectExpr(f"max({needed})").first()[0] or 1), MAX_SKETCH_ITEMS)
+    words = F.explode_outer(F.array_distinct(text.words("title"))).alias("word")
     return (
-        counts.join(totals, "release_year")
-        .where(f"word != '' AND count >= {support} * tracks")
-        .selectExpr("release_year", "word", "count AS track_estimate")
+        tracks.join(years, "album_id")
+        .select("release_year", words)
+        .where("word IS NOT NULL")
+        .groupBy("release_year")
+        .agg(F.expr(f"approx_top_k(word, {capacity}, {capacity}) AS frequent"))
+        .join(totals, "release_year")
+        .selectExpr("release_year", "tracks", "inline(frequent) AS (word, track_estimate)")
+        .where(f"track_estimate >= {float(support)} * tracks")
+        .drop("tracks")
     )

@@ -9,12 +9,13 @@ from rolodisc.operators import graph
 from rolodisc.operators.communities import find_communities
 from rolodisc.operators.joins import pairs_within, skew_join
 from rolodisc.schema import Tables
+from rolodisc.sources.scratch import stage
 
 
 def artist_collaborations(tables: Tables) -> DataFrame:
     """Each pair of artists with common albums, their number, and the first and last year."""
     albums = tables["albums"].selectExpr("album_id", "struct(album_id, release_year) AS album")
-    credits = skew_join(tables["artist_album"], albums, "album_id")
+    credits = stage(skew_join(tables["artist_album"].distinct(), albums, "album_id"))
     return (
         pairs_within(credits, "album", "artist_id")
         .groupBy(F.expr("low AS artist_id"), F.expr("high AS partner_id"))

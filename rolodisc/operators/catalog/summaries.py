@@ -23,7 +23,7 @@ from rolodisc.sources.scratch import stage
 
 def wide_tracks(tables: Tables) -> DataFrame:
     """One row per track with its album, its artists' and genres' names and compilation count."""
-    credits = skew_join(tables["artist_album"], tables["artists"], "artist_id")
+    credits = skew_join(tables["artist_album"].distinct(), tables["artists"], "artist_id")
     artist_names = credits.groupBy("album_id").agg(_names_by("artist_id").alias("artist_names"))
     known_genres = album_genres({"artist_album": credits, "artist_genre": tables["artist_genre"]})
     genre_names = (
@@ -57,7 +57,7 @@ def artist_discography(tables: Tables) -> DataFrame:
     albums = tables["albums"].select("album_id", "release_year")
     album_totals = albums.join(duration_totals(tables["tracks"], "album_id"), "album_id", "left")
     releases = (
-        skew_join(tables["artist_album"], album_totals, "album_id")
+        skew_join(tables["artist_album"].distinct(), album_totals, "album_id")
         .groupBy("artist_id")
         .agg(
             F.expr("count(*) AS album_count"),
@@ -82,12 +82,14 @@ def artist_discography(tables: Tables) -> DataFrame:
 
 def compilation_summary(tables: Tables) -> DataFrame:
     """Every compilation's tracks, playing time and numbers of distinct artists and genres."""
-    albums = stage(duration_totals(compiled_tracks(tables), "compilation_id", "album_id"))
+    held = skew_join(tables["compilation_track"].distinct(), tables["tracks"], "track_id")
+    albums = stage(duration_totals(held, "compilation_id", "album_id"))
     totals = albums.groupBy("compilation_id").agg(
         F.expr("sum(tracks) AS track_count"),
         F.expr("sum(tracks - timed) AS untimed_count"),
         F.expr("sum(seconds) AS total_seconds"),
     )
+    # The join with the genres implies this filter; stating it lets both counts share a shuffle.
     credits = albums.join(tables["artist_album"], "album_id").where("artist_id IS NOT NULL")
     artists = credits.select("compilation_id", "artist_id").distinct()
     artist_counts = artists.groupBy("compilation_id").agg(F.expr("count(*) AS artist_count"))
@@ -170,7 +172,7 @@ def top_compiled_artists_per_year(tables: Tables, places: int = 10) -> DataFrame
 
 def genre_overlap(tables: Tables) -> DataFrame:
     """Shared artists, confidence and lift for every ordered pair of genres that share an artist."""
-    links = tables["artist_genre"]
+    links = stage(tables["artist_genre"].distinct())
     sizes = links.groupBy("genre_id").count()
     all_artists = links.agg(F.count_distinct("artist_id")).scalar()
     both_orders = "stack(2, low, high, high, low) AS (genre_id, other_genre_id)"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rolodisc.operators.graph import relabel
 from rolodisc.operators.joins import skew_join, with_group_size
-from rolodisc.sources.scratch import stage
+from rolodisc.sources.scratch import stage, stage_counted
 
 
 def find_communities(members: DataFrame, min_affinity: float, max_passes: int = 8) -> DataFrame:
@@ -27,10 +27,11 @@ def find_communities(members: DataFrame, min_affinity: float, max_passes: int =
     ties, passes = _ties(members), []
     for _ in range(max_passes):
         ties = stage(ties)
-        passes.append(stage(_merge_closest(ties, min_affinity)))
-        if passes[-1].where("node != label").isEmpty():
+        labels, merged = stage_counted(_merge_closest(ties, min_affinity), "node != label")
+        passes.append(labels)
+        if not merged:
             break
-        ties = _contract(ties, passes[-1])
+        ties = _contract(ties, labels)
     return reduce(lambda later, earlier: relabel(earlier, later), reversed(passes))
 
 
@@ -51,7 +52,6 @@ def _ties(members: DataFrame) -> DataFrame:
 
 
 def _merge_closest(ties: DataFrame, min_affinity: float) -> DataFrame:
-    ties = ties.dropna()
     volumes = ties.groupBy("node").agg(F.expr("double(sum(weight)) AS volume"))
     affinity = "weight / sqrt(volume * other_volume)"
     # Both ends of a tie rank it alike, so the best tie in any neighbourhood is a mutual choice.

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from rolodisc.changes import Changes
 from rolodisc.operators.directory.outcomes import judge_edits
-from rolodisc.operators.directory.requests import CLIENT_VALUES, EDIT_TYPES, parse_edits
+from rolodisc.operators.directory.requests import CLIENT_VALUES, EDIT_TYPES
 from rolodisc.operators.joins import skew_join, union_all
-from rolodisc.operators.ordering import assign_keys, highest_key
-from rolodisc.schema import CLIENTS, PHONES, Tables, TableSpec
+from rolodisc.operators.ordering import draw_keys, highest_key
+from rolodisc.schema import CLIENTS, PHONES, Tables
 from rolodisc.session import in_parallel
-from rolodisc.sources.scratch import stage
+
+# Per table, how many keys an applied request of each type takes.
+KEYS_TAKEN = {
+    CLIENTS: {"add_client": "1"},
+    PHONES: {"add_client": "size(phones)", "add_phone": "1"},
+}
 
 
 def apply_edits(
@@ -36,176 +41,127 @@ def apply_edits(
     types = set(types)
     if "request_outcomes" in tables:
         requests = requests.join(tables["request_outcomes"], "request_id", "left_anti")
-    judged, keys = in_parallel(
+    judged, last_keys = in_parallel(
         requests.sparkSession,
         [
-            lambda: stage(judge_edits(tables, requests, types, order_by, last_known_client)),
-            partial(_keys_in_use, tables, types, last_keys),
+            partial(judge_edits, tables, requests, types, order_by, last_known_client),
+            partial(keys_in_use, tables, types, last_keys),
         ],
     )
-    changes = Changes(last_keys=keys)
-
-    def applied(kind: str) -> DataFrame:
-        succeeded = f"status = 'applied' AND request_type = '{kind}'"
-        return judged.where(succeeded if kind in types else "false")
-
-    new_clients = applied("add_client")
-    if "add_client" in types:
-        new_clients = _give_keys(changes, CLIENTS, new_clients, ["place"])
-    listed_phones = new_clients.selectExpr("*", "posexplode(phones) AS (position, phone_number)")
-    single_phones = applied("add_phone").selectExpr("*", "0 AS position", "phone AS phone_number")
-    new_phones = listed_phones.union(single_phones).selectExpr(
-        "0L AS phone_id", "client_id", "phone_number", "place", "position", "is_undone"
-    )
-    if types & {"add_client", "add_phone"}:
-        new_phones = _give_keys(changes, PHONES, new_phones, ["place", "position"])
-
-    gone = applied("delete_client").select("client_id")
-    if types & {"add_client", "change_client", "delete_client"}:
-        patched = _patched_clients(tables[CLIENTS.name], applied("change_client"))
-        patched = patched.join(gone, "client_id", "left_anti")
-        changes.append[CLIENTS.name] = patched.union(new_clients.select(CLIENTS.columns))
+    judged, last_keys = _give_keys(judged, types, last_keys)
+    # The constant lets Spark drop the joins for the types that are not in play.
+    applied = {
+        kind: judged.where(f"{kind in types} AND status = 'applied' AND request_type = '{kind}'")
+        for kind in EDIT_TYPES
+    }
+    gone = applied["delete_client"].select("client_id")
+    new_phones = _new_phones(applied)
+
+    changes = Changes(last_keys=last_keys)
+    orphaned = [new_phones]
+    if types & {"add_client", "change_client"}:
+        changes.append[CLIENTS.name] = _new_client_rows(tables[CLIENTS.name], applied)
     if types & {"change_client", "delete_client"}:
-        changed = applied("change_client").select("client_id")
+        changed = applied["change_client"].select("client_id")
         changes.remove[CLIENTS.name] = changed.union(gone).distinct()
-
-    lasting = new_phones.where("NOT is_undone").select(PHONES.columns)
-    orphaned = lasting.join(gone, "client_id", "left_semi")
     if types & {"add_client", "add_phone"}:
-        changes.append[PHONES.name] = lasting.join(gone, "client_id", "left_anti")
+        changes.append[PHONES.name] = new_phones.join(gone, "client_id", "left_anti")
     if types & {"delete_phone", "delete_client"}:
-        dropped = _dropped_phones(tables[PHONES.name], applied("delete_phone"), gone)
+        dropped = _dropped_phones(tables[PHONES.name], applied)
         changes.remove[PHONES.name] = dropped.select("phone_id")
-        orphaned = union_all([orphaned, dropped.where("is_named IS NULL")])
-
-    changes.append["request_outcomes"] = _outcomes(judged, new_clients, new_phones, orphaned)
-    return changes
-
-
-def upsert_by_email(
-    tables: Tables, requests: DataFrame, last_keys: Mapping[str, int] | None = None
-) -> Changes:
-    """Import 'add_client' requests, updating the client who has the email instead of refusing.
-
-    The latest request per email sets the names, and the client gains the numbers it lacks from
-    all of them. ``email_upserts`` gains a row per email, and ``skipped_requests`` those that are
-    invalid or have a blank email.
-    """
-    reason = "if(coalesce(trim(email), '') = '', 'no_email', verdict) AS reason"
-    sign_ups = parse_edits(requests, ["add_client"])
-    sign_ups = stage(sign_ups.selectExpr("request_id", *CLIENT_VALUES, "phones", reason))
-    usable = sign_ups.where("reason IS NULL")
-    by_email, keys = in_parallel(
-        requests.sparkSession,
-        [
-            lambda: stage(_sign_ups_by_email(tables[CLIENTS.name], usable)),
-            partial(_keys_in_use, tables, {"add_client"}, last_keys),
-        ],
-    )
-    changes = Changes(last_keys=keys)
-    updated = by_email.where("outcome = 'updated'")
-    inserted = _give_keys(changes, CLIENTS, by_email.where("outcome = 'inserted'"), ["request_id"])
-    people = updated.unionByName(inserted)
-
-    offered = (
-        usable.selectExpr("email", "request_id", "posexplode(phones) AS (position, phone_number)")
-        .where("phone_number != ''")
-        .groupBy("email", "phone_number")
-        .agg(F.expr("min(struct(request_id, position)) AS first_offer"))
-        .join(people.select("email", "client_id"), "email")
-    )
-    held = tables[PHONES.name].join(updated, "client_id", "left_semi")
-    held = held.select("client_id", "phone_number").distinct()
-    lacking = offered.join(held, held.columns, "left_anti")
-    new_phones = _give_keys(changes, PHONES, lacking, ["first_offer"])
-    added = new_phones.groupBy("client_id").count()
-
-    changes.remove[CLIENTS.name] = updated.select("client_id")
-    changes.append[CLIENTS.name] = people.select(CLIENTS.columns)
-    changes.append[PHONES.name] = new_phones.select(PHONES.columns)
-    changes.append["skipped_requests"] = sign_ups.where("reason IS NOT NULL")
-    changes.append["email_upserts"] = people.join(added, "client_id", "left").selectExpr(
-        "email",
-        "client_id",
-        "first_name",
-        "last_name",
-        "outcome",
-        "request_count",
-        "coalesce(count, 0) AS phones_added",
-    )
+        orphaned.append(dropped.where("is_named IS NULL"))
+    changes.append["request_outcomes"] = _outcomes(judged, applied, union_all(orphaned))
     return changes
 
 
-def _keys_in_use(
-    tables: Tables, types: set[str], last_keys: Mapping[str, int] | None
+def keys_in_use(
+    tables: Tables, types: set[str], last_keys: Mapping[str, int] | None = None
 ) -> dict[str, int]:
-    """Complete ``last_keys`` for the tables that may gain or lose rows.
+    """Complete ``last_keys`` for the tables that requests of these types add to or delete from.
 
-    Noting a key before its row is deleted keeps it from being given out again. A client id that
-    only a stray phone row carries is in use too, or a new client would inherit that phone.
+    Noting a key before its row is deleted keeps it from being given out again.
     """
     keys = dict(last_keys or {})
     if CLIENTS.name not in keys and types & {"add_client", "delete_client"}:
-        both = union_all([tables[CLIENTS.name], tables[PHONES.name]])
-        keys[CLIENTS.name] = highest_key(both, "client_id")
+        keys[CLIENTS.name] = highest_client_id(tables)
     if PHONES.name not in keys and types - {"change_client"}:
         keys[PHONES.name] = highest_key(tables[PHONES.name], "phone_id")
     return keys
 
 
-def _give_keys(changes: Changes, spec: TableSpec, rows: DataFrame, order: list[str]) -> DataFrame:
-    keyed = assign_keys(rows, spec.key[0], order, changes.last_keys[spec.name])
-    changes.last_keys[spec.name] = keyed.last_key
-    return keyed.rows
+def highest_client_id(tables: Tables) -> int:
+    """The highest client id in use. A stray phone's counts, or a new client would inherit it."""
+    return highest_key(union_all([tables[CLIENTS.name], tables[PHONES.name]]), "client_id")
 
 
-def _patched_clients(clients: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The changed clients with, for each field, the last value that a request gave."""
+def _give_keys(
+    judged: DataFrame, types: set[str], last_keys: Mapping[str, int]
+) -> tuple[DataFrame, dict[str, int]]:
+    """Add the ``last_client_id`` and ``last_phone_id`` given out once each request has run."""
+    sequences, table_of = {}, {}
+    for spec, taken in KEYS_TAKEN.items():
+        column = f"last_{spec.key[0]}"
+        if types & set(taken):
+            by_type = " ".join(f"WHEN '{kind}' THEN {count}" for kind, count in taken.items())
+            takes = f"if(status = 'applied', CASE request_type {by_type} ELSE 0 END, 0)"
+            sequences[column], table_of[column] = (takes, last_keys[spec.name]), spec.name
+        else:
+            judged = judged.withColumn(column, F.expr("bigint(NULL)"))
+    keyed, drawn = draw_keys(judged, sequences)
+    return keyed, {**last_keys, **{table_of[column]: key for column, key in drawn.items()}}
+
+
+def _new_client_rows(clients: DataFrame, applied: Tables) -> DataFrame:
+    """The added clients, and the changed ones that stay with the last value given per field."""
     latest = [f"max_by({name}, nvl2({name}, place, NULL)) AS new_{name}" for name in CLIENT_VALUES]
-    patches = accepted.groupBy("client_id").agg(*map(F.expr, latest))
+    patches = applied["change_client"].groupBy("client_id").agg(*map(F.expr, latest))
+    patches = patches.join(applied["delete_client"], "client_id", "left_anti")
     merged = [f"coalesce(new_{name}, {name}) AS {name}" for name in CLIENT_VALUES]
-    return clients.join(patches, "client_id").selectExpr("client_id", *merged)
+    patched = clients.join(patches, "client_id").selectExpr("client_id", *merged)
+    return patched.union(applied["add_client"].select("last_client_id", *CLIENT_VALUES))
+
+
+def _new_phones(applied: Tables) -> DataFrame:
+    """The added phone rows, less those whose number a later request deletes."""
+    listed = (
+        applied["add_client"]
+        .selectExpr("*", "posexplode(phones) AS (position, phone_number)")
+        .selectExpr(
+            "last_phone_id - size(phones) + position + 1 AS phone_id",
+            "last_client_id AS client_id",
+            "phone_number",
+        )
+    )
+    single = applied["add_phone"].where("NOT is_undone")
+    return listed.union(single.select("last_phone_id", "client_id", "phone"))
 
 
-def _dropped_phones(phones: DataFrame, deletes: DataFrame, gone: DataFrame) -> DataFrame:
+def _dropped_phones(phones: DataFrame, applied: Tables) -> DataFrame:
     """The stored phone rows that a request deletes (``is_named``) or that lose their client."""
-    named = deletes.selectExpr("client_id", "phone AS phone_number", "true AS is_named").distinct()
+    named = applied["delete_phone"].selectExpr("client_id", "phone phone_number", "true is_named")
+    gone = applied["delete_client"].selectExpr("client_id", "true AS is_orphaned")
     return (
-        skew_join(phones, named, ["client_id", "phone_number"], "left")
-        .join(gone.selectExpr("client_id", "true AS is_orphaned"), "client_id", "left")
+        skew_join(phones, named.distinct(), ["client_id", "phone_number"], "left")
+        .join(gone, "client_id", "left")
         .where("is_named OR is_orphaned")
     )
 
 
-def _outcomes(
-    judged: DataFrame, new_clients: DataFrame, new_phones: DataFrame, orphaned: DataFrame
-) -> DataFrame:
-    """Complete the judged requests with the keys they were given and the phones they removed."""
-    deletions = judged.where("status = 'applied' AND request_type = 'delete_client'")
-    removed = deletions.join(orphaned.groupBy("client_id").count(), "client_id")
-    return (
-        judged.join(new_clients.selectExpr("place", "client_id AS new_client_id"), "place", "left")
-        .join(new_phones.where("position = 0").select("place", "phone_id"), "place", "left")
-        .join(removed.selectExpr("place", "count AS phones_removed"), "place", "left")
-        .withColumns(
-            {
-                "client_id": F.expr("coalesce(new_client_id, client_id)"),
-                "phone_id": F.expr("if(request_type = 'add_phone', phone_id, NULL)"),
-                "phones_removed": F.expr("coalesce(phones_removed, 0)"),
-            }
-        )
-        .drop("place", "is_undone", "new_client_id")
-    )
-
-
-def _sign_ups_by_email(clients: DataFrame, usable: DataFrame) -> DataFrame:
-    latest = usable.groupBy("email").agg(
-        F.expr("max_by(first_name, request_id) AS first_name"),
-        F.expr("max_by(last_name, request_id) AS last_name"),
-        F.expr("min(request_id) AS request_id"),
-        F.expr("count(*) AS request_count"),
-    )
-    holders = clients.join(latest, "email", "left_semi").groupBy("email")
-    return latest.join(holders.agg(F.expr("min(client_id) AS client_id")), "email", "left").withColumn(
-        "outcome", F.expr("if(client_id IS NULL, 'inserted', 'updated')")
+def _outcomes(judged: DataFrame, applied: Tables, phones: DataFrame) -> DataFrame:
+    """Complete the requests with their new keys, and the ``phones`` that deleted clients had."""
+    counts = phones.groupBy("client_id").count()
+    removed = applied["delete_client"].join(counts, "client_id").select("place", "count")
+    is_applied = "status = 'applied' AND request_type = '{}'".format
+    return judged.join(removed, "place", "left").selectExpr(
+        "request_id",
+        "request_type",
+        "status",
+        "reason",
+        "rows_affected",
+        f"if({is_applied('add_client')}, last_client_id, client_id) AS client_id",
+        f"if({is_applied('add_phone')}, last_phone_id, NULL) AS phone_id",
+        "coalesce(count, 0) AS phones_removed",
+        *CLIENT_VALUES,
+        "phone",
+        "phones",
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rolodisc.operators import remainder
 from rolodisc.operators.joins import skew_join, union_all
 from rolodisc.operators.ordering import AFTER_ALL, BEFORE_ALL, running
-from rolodisc.sources.scratch import stage
+from rolodisc.sources.scratch import stage, stage_counted
 
 PARTY = ["is_new", "party"]
 EVENT = ["place", *PARTY, "email", "granted", "until"]
@@ -35,12 +35,10 @@ def refused_claims(clients: DataFrame, edits: DataFrame) -> DataFrame:
     every claim whose verdict no longer depends on an open one. If a pass settles little, the
     claims form long chains, and the oldest are also walked in order.
     """
-    events = stage(_contested_events(clients, edits))
-    verdicts = [events.limit(0)]
-    size = events.count()
+    events, size = stage_counted(_contested_events(clients, edits))
+    verdicts = []
     while size > remainder.REMAINDER_ROWS:
-        judged = stage(_deduce(events))
-        left = judged.where("due IS NOT NULL").count()
+        judged, left = stage_counted(_deduce(events), "due IS NOT NULL")
         if left > max(size / 2, remainder.REMAINDER_ROWS):
             judged = stage(_settle_oldest(judged, left))
         verdicts.append(judged)

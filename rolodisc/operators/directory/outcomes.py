@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolodisc.operators.directory.emails import refused_claims
-from rolodisc.operators.directory.requests import CLIENT_VALUES, EDIT_TYPES, parse_edits
+from rolodisc.operators.directory.requests import CLIENT_VALUES, EDIT_TYPES, of_types, parse_edits
 from rolodisc.operators.joins import skew_join, union_all
 from rolodisc.operators.ordering import BEFORE_ALL, running, with_place
 from rolodisc.schema import Tables
@@ -34,17 +34,18 @@ def judge_edits(
     A caller can only name clients whose ids it has been told. So no request reaches a client added
     by this batch, nor one with an id above ``last_known_client``.
     """
-    edits = parse_edits(requests, types, keep=order_by)
+    requests = of_types(requests, *types)
+    edits = parse_edits(requests, keep=order_by)
     if not set(types) <= {"add_client", "delete_phone"}:
         clients = tables["directory_clients"]
         if last_known_client is not None:
             clients = clients.where(F.col("client_id") <= last_known_client)
-        edits = _require_current_client(edits, clients, order_by)
+        edits = _require_current_client(edits, requests, clients, order_by)
     edits = with_place(edits, order_by)
 
     live = edits.where("verdict IS NULL")
     no_effect = ["false AS is_refused", "false AS is_undone", "0L AS rows_removed"]
-    effects = [edits.selectExpr("place", *no_effect).limit(0)]
+    effects = [edits.selectExpr("place", *no_effect).where("false")]
     if {"add_client", "change_client"} & set(types):
         refused = refused_claims(tables["directory_clients"], live)
         effects.append(refused.selectExpr("place", "true AS is_refused"))
@@ -76,23 +77,22 @@ def judge_edits(
 
 
 def _require_current_client(
-    edits: DataFrame, clients: DataFrame, order_by: Sequence[str]
+    edits: DataFrame, requests: DataFrame, clients: DataFrame, order_by: Sequence[str]
 ) -> DataFrame:
-    """Give a verdict to the requests whose client is not stored or has been deleted by then."""
+    """Give a verdict to the edits whose client is not stored or has been deleted by then."""
     moment = f"struct({', '.join(order_by)})"
-    named = edits.where("client_id IS NOT NULL")
     lifetimes = (
-        named.groupBy("client_id")
+        requests.groupBy("client_id")
         .agg(F.expr(f"min(if(request_type = 'delete_client', {moment}, NULL)) AS deleted_at"))
         .join(clients.selectExpr("client_id", "true AS is_stored"), "client_id")
     )
     # Deleting a phone needs only the phone's row, which goes when its client is deleted.
-    verdict = f"""CASE WHEN verdict IS NOT NULL THEN verdict
+    verdict = f"""CASE WHEN verdict IS NOT NULL OR request_type = 'add_client' THEN verdict
                        WHEN {moment} > deleted_at
                            OR is_stored IS NULL AND request_type != 'delete_phone'
                        THEN if(request_type = 'add_phone', 'unknown_client', 'not_found') END"""
-    judged = skew_join(named, lifetimes, "client_id", "left").withColumn("verdict", F.expr(verdict))
-    return judged.select(edits.columns).union(edits.where("client_id IS NULL"))
+    judged = skew_join(edits, lifetimes, "client_id", "left").withColumn("verdict", F.expr(verdict))
+    return judged.drop("deleted_at", "is_stored")
 
 
 def _phone_removals(phones: DataFrame, live: DataFrame) -> DataFrame:

@@ -15,17 +15,20 @@ CLIENT_VALUES = ("first_name", "last_name", "email")
 NUMBER = PHONES.field("phone_number")
 
 
-def parse_edits(
-    requests: DataFrame, types: Collection[str] = EDIT_TYPES, keep: Collection[str] = ()
-) -> DataFrame:
-    """Return each request of the given types once, with only the values that its type uses.
+def of_types(requests: DataFrame, *types: str) -> DataFrame:
+    """Keep the requests of some types."""
+    return requests.where(F.col("request_type").isin(*types))
+
+
+def parse_edits(requests: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+    """Return each of some editing requests once, with only the values that its type uses.
 
     ``verdict`` is 'noop' for a change that sets nothing, 'invalid' if a value to be stored is
     missing or too long, 'not_found' if no client is named, and otherwise null. Only then are the
     values put in their stored form. ``keep`` names further columns to pass through.
     """
     identity = list(dict.fromkeys(["request_id", "request_type", *keep]))
-    used = requests.where(F.col("request_type").isin(list(types))).selectExpr(
+    used = requests.selectExpr(
         *identity,
         "if(request_type = 'add_client', NULL, client_id) AS client_id",
         *(

@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from rolodisc.functions.patterns import contains_term, literal_runs
 from rolodisc.operators.directory.requests import CLIENT_VALUES
-from rolodisc.operators.joins import skew_join, union_all
+from rolodisc.operators.joins import skew_join, spread
 from rolodisc.schema import CLIENTS, Tables
-from rolodisc.sources.scratch import stage
+from rolodisc.sources.scratch import stage, stage_counted
 
 FIELDS = (*CLIENT_VALUES, "phone")
 TERMS = [f"{field}_term" for field in FIELDS]
 # Lengths of the substrings on which searches and values are joined. Each length in use costs one
 # pass over a field's characters; longer substrings leave fewer false candidates.
 GRAM_WIDTHS = (0, 1, 2, 3, 4, 6, 8, 12)
+# A gram takes eight bytes. Beyond this many they are joined by shuffle.
+MAX_BROADCAST_GRAMS = 2_000_000
 
 
 def find_clients(
@@ -67,24 +69,26 @@ def find_clients_batch(tables: Tables, searches: DataFrame) -> DataFrame:
 
 def _candidates(tables: Tables, searches: DataFrame) -> DataFrame:
     """Pair each search with the clients that match its term in one ``field``, the most telling."""
-    grams = stage(_search_grams(searches))
-    in_use = grams.groupBy("field").agg(F.collect_set(F.length("gram")))
-    postings = _value_grams(tables, dict(in_use.collect()))
-    gram = ["field", "gram"]
-    wanted = skew_join(postings, grams.select(gram).distinct(), gram, "left_semi")
-    rarest = "min_by(struct(field, gram, term), coalesce(count, 0)) AS rarest"
-    anchors = (
-        skew_join(grams, wanted.groupBy(gram).count(), gram, "left")
+    grams, gram_count = stage_counted(_search_grams(searches))
+    widths_in_use = dict(grams.groupBy("field").agg(F.collect_set("width")).collect())
+    postings = _value_grams(tables, widths_in_use)
+    frequencies = _having_grams(postings, grams, gram_count).groupBy("gram").count()
+    anchors, anchor_count = stage_counted(
+        skew_join(grams, frequencies, "gram", "left")
         .groupBy("search_id")
-        .agg(F.expr(rarest))
-        .select("search_id", "rarest.*")
-    )
-    return (
-        postings.join(stage(anchors), gram)
-        .where(contains_term(F.col("value"), F.col("term")))
-        .select("search_id", "field", "client_id")
-        .distinct()
+        .agg(F.expr("min_by(struct(gram, field, term), coalesce(count, 0)) AS rarest"))
+        .select("search_id", "rarest", "rarest.gram")
     )
+    is_match = F.expr("field = rarest.field") & contains_term(F.col("value"), F.col("rarest.term"))
+    matches = _having_grams(postings, anchors, anchor_count).join(anchors, "gram").where(is_match)
+    return matches.select("search_id", "field", "client_id").distinct()
+
+
+def _having_grams(postings: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """Drop unwanted postings ahead of a shuffle, if the ``count`` wanted grams fit a broadcast."""
+    if count > MAX_BROADCAST_GRAMS:
+        return postings
+    return postings.join(F.broadcast(wanted.select("gram")), "gram", "left_semi")
 
 
 def _search_grams(searches: DataFrame) -> DataFrame:
@@ -97,31 +101,34 @@ def _search_grams(searches: DataFrame) -> DataFrame:
         .withColumn("run", F.explode_outer(literal_runs(F.col("term"))))
         .fillna("", ["run"])
         .withColumn("width", F.expr(f"CASE {widest} END"))
-        .transform(_substrings, "run")
-        .select("search_id", "field", "gram", "term")
+        .transform(_with_grams, "run")
+        .select("search_id", "field", "term", "width", "gram")
     )
 
 
 def _value_grams(tables: Tables, widths: dict[str, list[int]]) -> DataFrame:
     """Every gram of every lower-cased value, in the widths that searches use for its field."""
-    sources = {field: (tables[CLIENTS.name], field) for field in CLIENT_VALUES}
-    sources["phone"] = (tables["phones"], "phone_number")
-    values = union_all(
-        rows.where(F.lit(field in widths)).selectExpr(
-            f"'{field}' AS field",
-            "client_id",
-            f"lower({column}) AS value",
-            f"array({', '.join(map(str, widths.get(field, [0])))}) AS widths",
-        )
-        for field, (rows, column) in sources.items()
+    by_field = ", ".join(f"'{field}', lower({field})" for field in CLIENT_VALUES)
+    of_clients = f"stack({len(CLIENT_VALUES)}, {by_field}) AS (field, value)"
+    values = (
+        tables[CLIENTS.name]
+        .selectExpr("client_id", of_clients)
+        .union(tables["phones"].selectExpr("client_id", "'phone'", "lower(phone_number)"))
+        .where(F.col("field").isin(list(widths)))
+    )
+    choices = " ".join(
+        f"WHEN '{field}' THEN array({', '.join(map(str, sorted(widths.get(field, [0]))))})"
+        for field in FIELDS
     )
-    sized = values.selectExpr("field", "client_id", "value", "explode(widths) AS width")
-    return _substrings(sized.where("length(value) >= width"), "value")
+    sized = spread(values).selectExpr("*", f"explode(CASE field {choices} END) AS width")
+    return _with_grams(sized.where("length(value) >= width"), "value")
 
 
-def _substrings(rows: DataFrame, text: str) -> DataFrame:
+def _with_grams(rows: DataFrame, text: str) -> DataFrame:
+    """Repeat each row for every substring of its ``width``, hashed with its field into ``gram``."""
     starts = f"explode(sequence(1, if(width = 0, 1, length({text}) - width + 1))) AS start"
-    return rows.selectExpr("*", starts).selectExpr("*", f"substring({text}, start, width) AS gram")
+    gram = f"xxhash64(field, substring({text}, start, width)) AS gram"
+    return rows.selectExpr("*", starts).selectExpr("*", gram)
 
 
 def _with_matching_phone(found: DataFrame, phones: DataFrame) -> DataFrame:

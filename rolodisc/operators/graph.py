@@ -7,6 +7,7 @@ are staged, which keeps plans short and lets a job survive the loss of executors
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -15,15 +16,17 @@ from pyspark.sql import functions as F
 
 from rolodisc.operators import remainder
 from rolodisc.operators.joins import skew_join, union_all, with_group_size
-from rolodisc.sources.scratch import stage
+from rolodisc.sources.scratch import stage, stage_counted
 
 HOPS_PER_PRUNING = 3
+HOPS_PER_REACH_CHECK = 3 * HOPS_PER_PRUNING
 PAGE_RANK_ITERATIONS_PER_STAGE = 4
 
 
 def shared_groups(memberships: DataFrame) -> DataFrame:
     """Stage the distinct memberships of groups with several nodes, with their ``group_size``."""
-    return stage(with_group_size(memberships, "group_id", "group_size").where("group_size > 1"))
+    sized = with_group_size(memberships.distinct(), "group_id", "group_size")
+    return stage(sized.where("group_size > 1"))
 
 
 def star_edges(memberships: DataFrame) -> DataFrame:
@@ -40,14 +43,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     share of the nodes whatever the graph's shape, so long chains need no more passes than stars
     (Bögeholz, Brand and Todor, In-database connected component analysis, ICDE 2020).
     """
-    merges = []
-    edges = stage(edges)
-    while not merges or edges.count() > remainder.REMAINDER_ROWS:
-        rank = f"xxhash64(other, {len(merges)})"
+    merges, edges, size = [], stage(edges), math.inf
+    while size > remainder.REMAINDER_ROWS:
         ends = "stack(4, node, other, other, node, node, node, other, other) AS (node, other)"
-        merge = edges.selectExpr(ends).groupBy("node").agg(F.expr(f"min_by(other, {rank}) label"))
-        merges.append(stage(merge))
-        edges = stage(_contract(edges, merges[-1]))
+        chosen = F.expr(f"min_by(other, xxhash64(other, {len(merges)})) AS label")
+        merges.append(stage(edges.selectExpr(ends).groupBy("node").agg(chosen)))
+        edges, size = stage_counted(_contract(edges, merges[-1]))
     labels = _walk_edges(edges)
     for merge in reversed(merges):
         labels = stage(relabel(merge, labels))
@@ -70,21 +71,25 @@ def name_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Give each reachable ``node`` its ``hops`` to the nearest source, and the lowest such source.
 
-    This is a breadth-first search that drops the nodes behind its frontier every few hops.
+    This is a breadth-first search. Every few hops it drops the nodes behind its frontier and, if
+    it drags on, those it can never reach, until the rest is small enough to finish in one step.
     """
-    frontier = stage(sources.selectExpr("node", "0 AS hops", "node AS source"))
+    frontier, size = stage_counted(sources.selectExpr("node", "0 AS hops", "node AS source"))
     layers = [frontier]
-    while not frontier.isEmpty():
+    while size:
         if len(layers) % HOPS_PER_PRUNING == 0:
             behind = union_all(layers[-HOPS_PER_PRUNING - 1 : -1])
-            memberships = stage(memberships.join(behind, "node", "left_anti"))
-            if memberships.count() <= remainder.REMAINDER_ROWS:
+            ahead = memberships.join(behind, "node", "left_anti")
+            if len(layers) % HOPS_PER_REACH_CHECK == 0:
+                ahead = _connected_to(ahead, frontier)
+            memberships, left = stage_counted(ahead)
+            if left <= remainder.REMAINDER_ROWS:
                 return union_all([*layers, _walk_outwards(memberships, frontier, len(layers))])
         nearest = F.expr("min(source) AS source")
         groups = memberships.join(frontier, "node").groupBy("group_id").agg(nearest)
         reached = skew_join(memberships, groups, "group_id").groupBy("node").agg(nearest)
         fresh = reached.join(union_all(layers[-2:]), "node", "left_anti")
-        frontier = stage(fresh.selectExpr("node", f"{len(layers)} AS hops", "source"))
+        frontier, size = stage_counted(fresh.selectExpr("node", f"{len(layers)} AS hops", "source"))
         layers.append(frontier)
     return union_all(layers)
 
@@ -121,13 +126,14 @@ def page_rank(members: DataFrame, iterations: int = 20, damping: float = 0.85) -
     shared = skew_join(members, nodes, "node").selectExpr(
         "node", "group_id", "false AS is_private", "1 / parts AS gives", "1L AS takes"
     )
-    links = stage(shared.union(nodes.selectExpr("node", "node", "true", "1 / parts", "-own")))
-    node_count = max(links.where("is_private").count(), 1)
+    private = nodes.selectExpr("node", "node", "true", "1 / parts", "-own")
+    links, node_count = stage_counted(shared.union(private), "is_private")
+    even_share = 1 / max(node_count, 1)
 
     group = ["group_id", "is_private"]
     pooled = F.expr("sum(score * gives) AS pool")
-    score = F.expr(f"{(1 - damping) / node_count}D + {damping}D * sum(pool * takes) AS score")
-    scores = links.where("is_private").selectExpr("node", f"{1 / node_count}D AS score")
+    score = F.expr(f"{(1 - damping) * even_share}D + {damping}D * sum(pool * takes) AS score")
+    scores = links.where("is_private").selectExpr("node", f"{even_share}D AS score")
     for done in range(iterations):
         if done and done % PAGE_RANK_ITERATIONS_PER_STAGE == 0:
             scores = stage(scores)
@@ -136,6 +142,13 @@ def page_rank(members: DataFrame, iterations: int = 20, damping: float = 0.85) -
     return scores
 
 
+def _connected_to(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The memberships of the components that hold any of ``nodes``."""
+    parts = connected_components(memberships.select("node").distinct(), star_edges(memberships))
+    touched = parts.join(nodes, "node", "left_semi").select("label").distinct()
+    return skew_join(memberships, skew_join(parts, touched, "label"), "node", "left_semi")
+
+
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     return (
         edges.join(merges.toDF("node", "one"), "node")

@@ -7,7 +7,7 @@ join or aggregate serves every table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -72,15 +72,14 @@ def marks(
     A mark with a null in it clashes with nothing and needs no parent, so it is left out.
     """
 
-    def table_marks(spec: TableSpec) -> str | None:
-        entries = [
+    def table_marks(spec: TableSpec) -> list[str]:
+        return [
             f"struct({_label(rule)}, '{rule.scope}' AS scope, {rule.mark})"
             for rule in declared_rules(spec)
             if rule.name in rules
         ]
-        return f"array({', '.join(entries)})" if entries else None
 
-    return lines.selectExpr(*keep, f"inline({per_table(specs, table_marks)})").dropna(subset=MARK)
+    return lines.selectExpr(*keep, _per_line(specs, table_marks)).dropna(subset=MARK)
 
 
 def as_stored(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
@@ -122,17 +121,15 @@ def check_not_null(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 def check_length(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """One row per line and text that is longer than its limit, trailing spaces aside."""
 
-    def lengths(spec: TableSpec) -> str | None:
-        entries = [
+    def lengths(spec: TableSpec) -> list[str]:
+        return [
             f"""struct('{field.name}' AS column_name, length(rtrim({field.name})) AS text_length,
                        {field.max_length} AS max_length)"""
             for field in spec.fields
             if field.max_length
         ]
-        return f"array({', '.join(entries)})" if entries else None
 
-    texts = f"inline({per_table(specs, lengths)})"
-    measured = lines.selectExpr("line_id", "target_table AS table_name", texts)
+    measured = lines.selectExpr("line_id", "target_table AS table_name", _per_line(specs, lengths))
     return measured.where("text_length > max_length").distinct()
 
 
@@ -186,47 +183,56 @@ def check_foreign_key(lines: DataFrame, specs: Sequence[TableSpec], tables: Tabl
     )
 
 
-def find_violations(rows: Tables, specs: Sequence[TableSpec]) -> DataFrame:
-    """Every row that breaks a rule, once per rule, with ``rule_name`` and ``column_name``.
+def find_violations(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """Each row that breaks a rule, once per rule, given all rows of all tables as lines.
 
-    ``rows`` holds each table's rows as lines. Only the marks are shuffled to find those that are
-    held twice, or linked to and not held; the rows then meet just these.
+    Only the marks are shuffled, to find those that are held twice, or linked to and not held.
+    The rows then meet just these.
     """
-    lines = [(rows[spec.name], [spec]) for spec in specs]
-    faults = union_all(_row_faults(*table, ["not_null", "length"]) for table in lines)
-    marked = union_all(marks(*table, MARK_RULES, "*") for table in lines)
+    faults = _row_faults(lines, specs, ["not_null", "length"])
+    marked = marks(lines, specs, MARK_RULES, "*")
     holders = marked.groupBy(MARK).agg(F.expr("count_if(rule_name != 'foreign_key') AS holders"))
-    clashes = skew_join(marked, stage(holders.where("holders != 1")), MARK)
+    clashes = skew_join(marked, holders.where("holders != 1"), MARK)
     clashes = clashes.where("holders = 0 OR rule_name != 'foreign_key'").select(faults.columns)
     return faults.union(clashes).withColumnRenamed("target_table", "table_name")
 
 
-def count_violations(violations: DataFrame, rows: Tables, specs: Sequence[TableSpec]) -> DataFrame:
+def count_violations(
+    violations: DataFrame, lines: DataFrame, specs: Sequence[TableSpec]
+) -> DataFrame:
     """One row per declared rule, broken or not, with the rows checked and the violations."""
-
-    def rules_of(spec: TableSpec) -> DataFrame:
-        labels = ", ".join(f"struct({_label(rule)})" for rule in declared_rules(spec))
-        size = rows[spec.name].selectExpr("count(*) AS rows_checked")
-        return size.selectExpr(f"'{spec.name}' AS table_name", f"inline(array({labels}))", "*")
-
-    rule = ["table_name", "rule_name", "column_name"]
-    counts = violations.groupBy(rule).agg(F.expr("count(*) AS violations"))
-    return union_all(map(rules_of, specs)).join(counts, rule, "left").fillna(0, ["violations"])
+    labels = ", ".join(
+        f"struct('{spec.name}' AS table_name, {_label(rule)})"
+        for spec in specs
+        for rule in declared_rules(spec)
+    )
+    rules = lines.sparkSession.sql(f"SELECT inline(array({labels}))")
+    sizes = lines.groupBy("target_table").count().toDF("table_name", "rows_checked")
+    counts = violations.groupBy(rules.columns).agg(F.expr("count(*) AS violations"))
+    return rules.join(sizes, "table_name", "left").join(counts, rules.columns, "left").fillna(0)
 
 
 def _row_faults(lines: DataFrame, specs: Sequence[TableSpec], rules: Sequence[str]) -> DataFrame:
     """Each line once per rule among ``rules`` that it breaks all by itself."""
 
-    def tests(spec: TableSpec) -> str | None:
-        entries = [
+    def tests(spec: TableSpec) -> list[str]:
+        return [
             f"struct({_label(rule)}, {rule.broken_if} AS is_broken)"
             for rule in declared_rules(spec)
             if rule.name in rules
         ]
-        return f"array({', '.join(entries)})" if entries else None
 
-    tested = lines.selectExpr("*", f"inline({per_table(specs, tests)})")
-    return tested.where("is_broken").drop("is_broken")
+    return lines.selectExpr("*", _per_line(specs, tests)).where("is_broken").drop("is_broken")
+
+
+def _per_line(specs: Sequence[TableSpec], structs: Callable[[TableSpec], list[str]]) -> str:
+    """SQL that expands a line into one row per struct of its table, or a row of nulls for none.
+
+    The outer variant spares Spark from building every array twice to test it for emptiness.
+    """
+    wanted = [spec for spec in specs if structs(spec)]
+    arrays = per_table(wanted, lambda spec: f"array({', '.join(structs(spec))})")
+    return f"inline_outer({arrays})"
 
 
 def _clashes(lines: DataFrame, specs: Sequence[TableSpec], tables: Tables, rule: str) -> DataFrame:

@@ -32,6 +32,14 @@ def skew_join(
     return joined.withColumns(detached)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, ahead of a step that multiplies them.
+
+    Spark sizes tasks by their input, and would leave such a step to far too few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:
     """Add the number of rows in each row's group, without gathering the group in one task."""
     return skew_join(rows, rows.groupBy(group).agg(F.count("*").alias(name)), group)
@@ -40,7 +48,7 @@ def with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:
 def pairs_within(
     rows: DataFrame, group: str, member: str, block_size: int = PAIR_BLOCK_SIZE
 ) -> DataFrame:
-    """Pair the distinct members of each group, for results that consist of those pairs.
+    """Pair the members of each group, given once each, for results that consist of those pairs.
 
     Returns ``group``, ``low`` and ``high``. A large group is hashed into blocks, and every two
     blocks meet under a join key of their own, so no task pairs more than two blocks per key.
@@ -57,7 +65,7 @@ def pairs_within(
         group, f"{member} AS other", "block AS j", "explode(sequence(0, block)) AS i"
     )
     return (
-        one.hint("merge")
+        spread(one, group, "i", "j")
         .join(other, [group, "i", "j"])
         .where("i < j OR one < other")
         .selectExpr(group, "least(one, other) AS low", "greatest(one, other) AS high")

@@ -19,7 +19,7 @@ from rolodisc.operators import integrity, remainder
 from rolodisc.operators.integrity import MARK, MARK_RULES
 from rolodisc.operators.joins import skew_join, union_all
 from rolodisc.schema import Tables, TableSpec, generations
-from rolodisc.sources.scratch import stage
+from rolodisc.sources.scratch import stage, stage_counted
 
 UNIT = ["target_table", "unit"]
 
@@ -30,13 +30,14 @@ def load_statements(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec]
     Besides the tables' new rows, ``statement_outcomes`` gains a row per statement and
     ``rejected_lines`` the lines of the refused ones.
     """
-    lines, verdicts = judge_units(tables, lines, specs, "statement_id")
-    changes = _append_sound_lines(lines, specs)
-    changes.append["rejected_lines"] = lines.where("reason IS NOT NULL")
-    changes.append["statement_outcomes"] = verdicts.selectExpr(
-        "unit AS statement_id",
+    judged = judge_lines(tables, lines, specs, "statement_id")
+    changes = _append_sound_lines(judged, specs)
+    changes.append["rejected_lines"] = judged.where("reason IS NOT NULL")
+    statements = judged.groupBy("statement_id", "target_table", "reason").count()
+    changes.append["statement_outcomes"] = statements.selectExpr(
+        "statement_id",
         "target_table AS table_name",
-        "line_count",
+        "count AS line_count",
         "if(reason IS NULL, 'loaded', 'rejected') AS status",
         "reason",
     )
@@ -49,11 +50,11 @@ def load_sound_lines(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec
     Besides the tables' new rows, ``line_outcomes`` gains a row per line and ``quarantined_lines``
     the refused ones.
     """
-    lines, verdicts = judge_units(tables, lines, specs, "line_id")
-    changes = _append_sound_lines(lines, specs)
-    changes.append["quarantined_lines"] = lines.where("reason IS NOT NULL")
-    changes.append["line_outcomes"] = verdicts.selectExpr(
-        "unit AS line_id",
+    judged = judge_lines(tables, lines, specs, "line_id")
+    changes = _append_sound_lines(judged, specs)
+    changes.append["quarantined_lines"] = judged.where("reason IS NOT NULL")
+    changes.append["line_outcomes"] = judged.selectExpr(
+        "line_id",
         "target_table AS table_name",
         "if(reason IS NULL, 'loaded', 'quarantined') AS status",
         "reason",
@@ -61,34 +62,48 @@ def load_sound_lines(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec
     return changes
 
 
-def judge_units(
+def judge_lines(
     tables: Tables, lines: DataFrame, specs: Sequence[TableSpec], unit: str
-) -> tuple[DataFrame, DataFrame]:
-    """Return the distinct lines, and their units, with the first broken rule as ``reason``.
+) -> DataFrame:
+    """Return each line once, with the first rule that its unit breaks as ``reason``, or null.
 
     ``unit`` is the column that groups and orders the lines of a table.
     """
-    lines = stage(lines.distinct()).selectExpr("*", f"{unit} AS unit")
-    offered = integrity.marks(integrity.as_stored(lines, specs), specs, MARK_RULES, *UNIT)
-    offered = offered.groupBy(*UNIT, "rule_name", *MARK).count()
-    # A link to a stored parent needs no more thought.
-    marks = stage(
-        integrity.with_is_stored(offered, tables, specs, ["primary_key", "unique"])
-        .where("NOT (rule_name = 'foreign_key' AND is_stored)")
-        .selectExpr("*", "rule_name != 'foreign_key' AND (is_stored OR count > 1) AS clashes")
+    in_units = lines.selectExpr("*", f"{unit} AS unit")
+    marks = stage(_doubtful_marks(tables, in_units, specs))
+    broken = skew_join(marks, _award_marks(marks, specs), MARK, "left").where(
+        "is_hopeless OR if(rule_name = 'foreign_key', owner IS NULL, owner < unit)"
     )
-    faults = lines.selectExpr(*UNIT, f"{value_fault(specs)} AS rule_name", "1 AS lines")
-    hopeless = union_all([faults.where("rule_name IS NOT NULL"), marks.where("clashes")])
+    rule_names = ", ".join(map(repr, RULES))
+    first_rule = f"elt(int(min(array_position(array({rule_names}), rule_name))), {rule_names})"
+    refused = broken.groupBy(UNIT).agg(F.expr(f"{first_rule} AS reason"))
+    judged = skew_join(in_units.distinct(), refused, UNIT, "left")
+    return stage(judged.select(*lines.columns, "reason"))
 
-    broken = skew_join(marks, _award_marks(marks, hopeless, specs), MARK, "left").where(
-        "if(rule_name = 'foreign_key', owner IS NULL, clashes OR owner < unit)"
+
+def _doubtful_marks(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """Each unit's keys, unique values and links to parents that are not stored.
+
+    ``is_hopeless`` if one breaks its rule whatever the other units do; bad values are listed so
+    too, without a mark. ``is_contested`` if several units claim it.
+    """
+    offered = (
+        integrity.marks(integrity.as_stored(lines, specs), specs, MARK_RULES, "line_id", *UNIT)
+        .groupBy(*UNIT, "rule_name", *MARK)
+        .agg(F.expr("min(line_id) < max(line_id) AS is_repeated"))
+        .withColumn("is_claim", F.expr("rule_name != 'foreign_key'"))
+    )
+    offered = stage(offered)
+    demand = offered.groupBy(MARK).agg(F.expr("count_if(is_claim) > 1 AS is_contested"))
+    facts = integrity.with_is_stored(demand, tables, specs, ["primary_key", "unique"])
+    doubtful = (
+        skew_join(offered, facts, MARK)
+        .where("is_claim OR NOT is_stored")
+        .withColumn("is_hopeless", F.expr("is_claim AND (is_stored OR is_repeated)"))
+        .drop("is_stored", "is_repeated")
     )
-    first_rule = f"min_by(rule_name, find_in_set(rule_name, '{','.join(RULES)}')) AS reason"
-    units = union_all([faults, broken]).groupBy(UNIT)
-    verdicts = stage(units.agg(F.expr("sum(lines) AS line_count"), F.expr(first_rule)))
-    refused = verdicts.where("reason IS NOT NULL").drop("line_count")
-    judged = lines.join(refused, UNIT, "left").select(*lines.columns, "reason").drop("unit")
-    return judged, verdicts
+    faults = lines.selectExpr(*UNIT, f"{value_fault(specs)} AS rule_name", "true AS is_hopeless")
+    return union_all([doubtful, faults.where("rule_name IS NOT NULL")])
 
 
 def _append_sound_lines(judged: DataFrame, specs: Sequence[TableSpec]) -> Changes:
@@ -101,31 +116,30 @@ def _append_sound_lines(judged: DataFrame, specs: Sequence[TableSpec]) -> Change
     )
 
 
-def _award_marks(marks: DataFrame, hopeless: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+def _award_marks(marks: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Return the keys and unique values that get loaded, each with its unit as ``owner``."""
-    awarded = marks.selectExpr(*MARK, "unit AS owner").limit(0)
+    awarded = marks.selectExpr(*MARK, "unit AS owner").where("false")
     for generation in generations(specs):
-        in_generation = F.col("target_table").isin([spec.name for spec in generation])
-        links = marks.where(in_generation).where("rule_name = 'foreign_key'")
-        orphans = links.join(awarded, MARK, "left_anti")
-        refused = union_all([hopeless.where(in_generation), orphans]).select(UNIT).distinct()
-        claims = marks.where(in_generation).where("rule_name != 'foreign_key'").select(*UNIT, *MARK)
-        claims = stage(skew_join(claims, refused, UNIT, "left_anti"))
-        granted = claims.join(_outbid_units(claims), UNIT, "left_anti")
-        awarded = awarded.union(granted.select(*MARK, "unit"))
+        own = marks.where(F.col("target_table").isin([spec.name for spec in generation]))
+        orphans = own.where("NOT is_claim").join(awarded, MARK, "left_anti")
+        refused = own.where("is_hopeless").unionByName(orphans).select(UNIT).distinct()
+        claims = skew_join(own.where("is_claim"), refused, UNIT, "left_anti")
+        claims, contested = stage_counted(claims, "is_contested")
+        if contested:
+            outbid = _outbid_units(claims.where("is_contested").select(*UNIT, *MARK), contested)
+            claims = claims.join(outbid, UNIT, "left_anti")
+        awarded = awarded.union(claims.select(*MARK, "unit"))
     return awarded
 
 
-def _outbid_units(claims: DataFrame) -> DataFrame:
+def _outbid_units(claims: DataFrame, size: int) -> DataFrame:
     """Return the units that claim a mark which an earlier, successful unit has claimed.
 
     Each pass lets through the units that are the earliest claimant of all their marks, and
     refuses their rivals. If that settles little, the units overlap in long chains, and the next
     pass also walks through the oldest ones in order.
     """
-    losers = []
-    claims = _contested(claims)
-    size, stalled = claims.count(), False
+    losers, stalled = [], False
     while size > remainder.REMAINDER_ROWS:
         winners = _unopposed(claims)
         if stalled:
@@ -136,12 +150,11 @@ def _outbid_units(claims: DataFrame) -> DataFrame:
         settled = skew_join(claims, taken, MARK).selectExpr(*UNIT, "unit = owner AS wins")
         settled = stage(settled.distinct())
         losers.append(settled.where("NOT wins"))
-        claims = stage(_contested(claims.join(settled, UNIT, "left_anti")))
-        earlier_size, size = size, claims.count()
-        stalled = size > earlier_size / 2
+        claims, left = stage_counted(_contested(claims.join(settled, UNIT, "left_anti")))
+        size, stalled = left, left > size / 2
     if size:
         losers.append(stage(_walk_units(claims).where("NOT wins")))
-    return union_all([claims.limit(0), *losers]).select(UNIT)
+    return union_all(losers).select(UNIT)
 
 
 def _contested(claims: DataFrame) -> DataFrame:

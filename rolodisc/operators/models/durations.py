@@ -40,7 +40,7 @@ def fit_album_durations(tables: Tables, training: DataFrame) -> DataFrame:
     ).first()
 
     priors = _artist_priors(tables, observed, overall)
-    estimate = f"exp((coalesce(n * mean, 0) + {pull}D * coalesce(prior, {overall}D)) / (n + {pull}D))"
+    estimate = f"exp((nvl(n * mean, 0) + {pull}D * nvl(prior, {overall}D)) / (n + {pull}D))"
     return albums.join(priors, "album_id", "left").selectExpr(
         "album_id", f"least(greatest({estimate}, {MIN_SECONDS}), {MAX_SECONDS}) predicted_seconds"
     )

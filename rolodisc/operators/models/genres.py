@@ -1,9 +1,9 @@
 """Suggest a genre for an artist from the features it shares with labelled artists.
 
 The features are the words in the artist's track titles, its albums, which stand for its
-collaborators, and the typical track lengths of those albums. Each feature votes for a genre with the
-square of that genre's share among its labelled artists. Features that are spread over all genres
-thus say next to nothing.
+collaborators, and the typical track lengths of those albums. Each feature votes for a genre with
+the square of that genre's share among its labelled artists. Features that are spread over all
+genres thus say next to nothing.
 """
 
 from __future__ import annotations
@@ -35,13 +35,14 @@ def predict_genres(tables: Tables, labels: DataFrame, artists: DataFrame) -> Dat
         .agg(F.expr("sum(1 / genres) AS support"))
     )
     totals = support.groupBy("feature").agg(F.expr("sum(support) AS total"))
-    # Summing decimals makes the winner independent of the order in which votes are added.
-    vote = f"CAST(pow(support / (total + {SMOOTHING}), 2) AS DECIMAL(8, 7))"
+    # Whole billionths add up alike in any order, so reruns break ties alike.
+    vote = f"bigint(1e9 * pow(support / (total + {SMOOTHING}), 2)) AS vote"
+    votes = support.join(totals, "feature").selectExpr("feature", "genre_id", vote)
+    asked = skew_join(features, artists.select("artist_id"), "artist_id")
     winners = (
-        features.join(artists, "artist_id", "left_semi")
-        .transform(skew_join, support.join(totals, "feature"), "feature")
+        skew_join(asked, votes, "feature")
         .groupBy("artist_id", "genre_id")
-        .agg(F.expr(f"sum({vote}) AS votes"))
+        .agg(F.expr("sum(vote) AS votes"))
         .groupBy("artist_id")
         .agg(F.expr("min(struct(-votes, genre_id)).genre_id AS predicted_genre_id"))
     )

@@ -131,7 +131,9 @@ def _candidates(records: DataFrame, numbers: DataFrame) -> DataFrame:
     blocks = [
         records.dropna(subset="email").selectExpr("client_id", "xxhash64(1, email) AS key"),
         numbers.selectExpr("client_id", "xxhash64(2, digits) AS key"),
-        numbers.join(last, "client_id").selectExpr("client_id", "xxhash64(3, digits, near) AS key"),
+        skew_join(numbers, last, "client_id").selectExpr(
+            "client_id", "xxhash64(3, digits, near) AS key"
+        ),
         last.selectExpr("client_id", "xxhash64(4, first_name, near) AS key"),
         first.selectExpr("client_id", "xxhash64(5, last_name, near) AS key"),
     ]
@@ -174,7 +176,7 @@ def _compare(candidates: DataFrame, records: DataFrame, numbers: DataFrame) -> D
 
 
 def _chance_agreements(records: DataFrame, numbers: DataFrame) -> dict[tuple[str, str], float]:
-    """Count the pairs of records per field and level from value frequencies, without listing any."""
+    """Count the pairs of records per field and level from value frequencies, listing none."""
 
     def keyed(rows: DataFrame, field: str, level: str, value: str = "0") -> DataFrame:
         return rows.selectExpr(f"'{field}' AS field", f"{level} level", f"xxhash64({value}) value")

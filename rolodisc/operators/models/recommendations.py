@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolodisc.operators.joins import skew_join, with_group_size
+from rolodisc.operators.joins import skew_join, spread, with_group_size
 from rolodisc.operators.ordering import assign_keys, top_per_group
 from rolodisc.sources.scratch import stage
 
@@ -27,13 +27,13 @@ def recommend_tracks(links: DataFrame, count: int = 10) -> DataFrame:
 
     If the walk finds too few, the most compiled tracks fill the list.
     """
-    sized = with_group_size(links, "track_id", "holders")
+    sized = with_group_size(links.distinct(), "track_id", "holders")
     sized = stage(with_group_size(sized, "compilation_id", "size"))
     scores = _walk(sized).join(links, LINK, "left_anti")
     best = stage(top_per_group(scores, "compilation_id", "score DESC, track_id", count))
 
     complete = best.where(F.col("place") == count)
-    fillers = popular_tracks(links, links.join(complete, "compilation_id", "left_anti"), count)
+    fillers = popular_tracks(links, skew_join(links, complete, LINK[0], "left_anti"), count)
     ranked = (
         best.selectExpr(*LINK, "place AS rank")
         .union(fillers.selectExpr(*LINK, f"place + {count}"))
@@ -50,7 +50,7 @@ def popular_tracks(links: DataFrame, own: DataFrame, count: int) -> DataFrame:
     They are among the first ``count`` plus its own size on the chart, so it is joined to those.
     """
     popularity = links.groupBy("track_id").agg(F.expr("-count(*) AS rarity"))
-    chart = assign_keys(popularity, "rank", ["rarity", "track_id"]).rows
+    chart, _ = assign_keys(popularity, "rank", ["rarity", "track_id"])
     last_of_row = f"least(depth, start + {_RANKS_PER_ROW - 1})"
     candidates = (
         own.groupBy("compilation_id")
@@ -103,5 +103,5 @@ def _walk(links: DataFrame) -> DataFrame:
         "track_id",
         f"pmod(xxhash64(track_id), {compilation_lanes}) AS lane",
     )
-    reached = neighbours.hint("merge").join(offers, ["neighbour", "lane"])
+    reached = spread(neighbours, "compilation_id", "lane").join(offers, ["neighbour", "lane"])
     return reached.groupBy(LINK).agg(F.expr("sum(weight) AS score"))

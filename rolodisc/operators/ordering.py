@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,21 +19,15 @@ POSITION_BITS = 33
 MAX_KEY = 2**63 - 1
 BEFORE_ALL, AFTER_ALL = "-1L", f"{MAX_KEY}L"
 
+_SLICE = f"int(shiftright(place, {POSITION_BITS}))"
 _COMBINE = {"min": "least({}, {})", "max": "greatest({}, {})", "sum": "nvl({}, 0) + nvl({}, 0)"}
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-class Keyed(NamedTuple):
-    """Rows with their new keys, and the last key used, at which the next batch continues."""
-
-    rows: DataFrame
-    last_key: int
-
-
-def with_place(rows: DataFrame, order_by: Sequence[str], name: str = "place") -> DataFrame:
+def with_place(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Stage the rows with their places. ``order_by`` must have no ties."""
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    return stage(ordered.withColumn(name, F.monotonically_increasing_id()))
+    return stage(ordered.withColumn("place", F.monotonically_increasing_id()))
 
 
 def highest_key(rows: DataFrame, key: str) -> int:
@@ -42,18 +35,34 @@ def highest_key(rows: DataFrame, key: str) -> int:
     return rows.selectExpr(f"coalesce(max({key}), 0)").first()[0]
 
 
-def assign_keys(rows: DataFrame, key: str, order_by: Sequence[str], start_after: int = 0) -> Keyed:
-    """Number the rows ``start_after + 1, + 2, ...`` in the given order, as a sequence would."""
-    placed = with_place(rows, order_by, key)
-    in_slice = f"CAST(shiftright({key}, {POSITION_BITS}) AS INT)"
-    slice_sizes = dict(placed.groupBy(F.expr(in_slice)).count().collect())
-    sizes = [slice_sizes.get(index, 0) for index in range(max(slice_sizes, default=0) + 1)]
-    *offsets, last_key = accumulate(sizes, initial=start_after)
-    if last_key > MAX_KEY:
-        raise OverflowError(f"{key} has no room for {sum(sizes)} keys after {start_after}")
-    offset = f"array({', '.join(f'{value}L' for value in offsets)})[{in_slice}]"
-    position = f"({key} & {2**POSITION_BITS - 1})"
-    return Keyed(placed.withColumn(key, F.expr(f"{offset} + {position} + 1")), last_key)
+def assign_keys(
+    rows: DataFrame, key: str, order_by: Sequence[str], start_after: int = 0
+) -> tuple[DataFrame, int]:
+    """Number the rows ``start_after + 1, + 2, ...`` in the given order, as a sequence would.
+
+    Returns the rows and the last key used, after which the next batch continues.
+    """
+    placed = with_place(rows, order_by)
+    numbered = placed.withColumn(key, F.expr(f"(place & {2**POSITION_BITS - 1}) + 1"))
+    keyed, last_keys = _continue_over_slices(numbered, {key: start_after})
+    return keyed.drop("place"), last_keys[key]
+
+
+def draw_keys(
+    rows: DataFrame, sequences: Mapping[str, tuple[str, int]]
+) -> tuple[DataFrame, dict[str, int]]:
+    """Let rows that have a ``place`` draw from several sequences, in order, and stage them.
+
+    A sequence is given as ``column: (SQL for how many keys a row takes, key to start after)``.
+    The column gets the last key drawn up to and including the row. Also returns each sequence's
+    last key.
+    """
+    so_far = f"OVER (PARTITION BY {_SLICE} ORDER BY place)"
+    drawn = [f"sum({takes}) {so_far} AS {column}" for column, (takes, _) in sequences.items()]
+    numbered = stage(rows.selectExpr("*", *drawn))
+    if not sequences:
+        return numbered, {}
+    return _continue_over_slices(numbered, {name: start for name, (_, start) in sequences.items()})
 
 
 def running(
@@ -79,7 +88,7 @@ def running(
         carried.append(f"{function}({name}) OVER ({across}) AS {name}")
         combined = _COMBINE[function].format(name, f"{function}({value}) OVER ({within})")
         results.append(f"{combined} AS {name}")
-    sliced = rows.selectExpr("*", f"shiftright(place, {POSITION_BITS}) AS slice")
+    sliced = rows.selectExpr("*", f"{_SLICE} AS slice")
     other_slices = sliced.groupBy(*keys, "slice").agg(*totals).selectExpr(*keys, "slice", *carried)
     return sliced.join(other_slices, [*keys, "slice"]).selectExpr(*rows.columns, *results)
 
@@ -91,3 +100,24 @@ def top_per_group(rows: DataFrame, group: str, order_by: str, count: int) -> Dat
     """
     place = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY {order_by})")
     return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _continue_over_slices(
+    rows: DataFrame, starts: Mapping[str, int]
+) -> tuple[DataFrame, dict[str, int]]:
+    """Turn counters that restart in every slice into ones that run on from ``starts``.
+
+    This collects one row per slice, and there are no more slices than shuffle partitions.
+    """
+    ends = rows.groupBy(F.expr(_SLICE)).agg(*(F.max(name).alias(name) for name in starts)).collect()
+    by_slice = {end[0]: end for end in ends}
+    slices = range(max(by_slice, default=0) + 1)
+    last_keys = {}
+    for name, start in starts.items():
+        sizes = [by_slice[index][name] if index in by_slice else 0 for index in slices]
+        *offsets, last_keys[name] = accumulate(sizes, initial=start)
+        if last_keys[name] > MAX_KEY:
+            raise OverflowError(f"{name} has no room for {sum(sizes)} keys after {start}")
+        offset = f"array({', '.join(f'{value}L' for value in offsets)})[{_SLICE}]"
+        rows = rows.withColumn(name, F.expr(f"{offset} + {name}"))
+    return rows, last_keys

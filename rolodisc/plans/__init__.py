@@ -2,8 +2,8 @@
 
 Every job is a function of ``(spark, data_dir)`` that reads ``<data_dir>/<table>.parquet`` and
 returns a DataFrame. Further keyword arguments go to its operator. Jobs that write also take an
-``output_dir``, which becomes a ``Warehouse``: running them again with the same one resumes or
-repeats safely. Without it they write to scratch space.
+``output_dir``, and use scratch space without one. None of them writes over existing files: those
+that keep a ``Warehouse`` there resume or add a version, and the plain exports refuse.
 
 The ``sql`` folder states in plain SQL, for DuckDB, what most of the jobs must return.
 """

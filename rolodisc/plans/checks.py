@@ -49,15 +49,12 @@ def catalog_integrity_audit(
     The offending rows go to ``violations``, those from the feed with their ``line_id``.
     """
     source = TableFolder(spark, data_dir)
-    rows = {
-        spec.name: integrity.as_lines(source[spec.name], spec).union(
-            integrity.as_lines(_inserts(source, spec), spec, "line_id").distinct()
-        )
-        for spec in CATALOG
-    }
-    violations = integrity.find_violations(rows, CATALOG)
-    written = Warehouse(spark, output_dir).replace({"violations": violations})
-    return integrity.count_violations(written["violations"], rows, CATALOG)
+    unchecked = _inserts(source, *CATALOG).drop("statement_id", "sent_at", "received_at", "verb")
+    stored = (integrity.as_lines(source[spec.name], spec) for spec in CATALOG)
+    lines = union_all([unchecked.distinct(), *stored])
+    violations = integrity.find_violations(lines, CATALOG)
+    violations = Warehouse(spark, output_dir).save("violations", violations)
+    return integrity.count_violations(violations, lines, CATALOG)
 
 
 def _inserts(source: TableFolder, *specs: TableSpec) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from rolodisc.changes import Changes
 from rolodisc.operators import ordering
-from rolodisc.operators.directory import edits, history, listing, search
+from rolodisc.operators.directory import edits, history, listing, search, sign_ups
 from rolodisc.operators.directory.outcomes import judge_edits
-from rolodisc.operators.directory.requests import CLIENT_VALUES, EDIT_TYPES
+from rolodisc.operators.directory.requests import CLIENT_VALUES, EDIT_TYPES, of_types
 from rolodisc.operators.joins import union_all
 from rolodisc.schema import CLIENTS, DIRECTORY, PHONES, REQUESTS
 from rolodisc.sources.tables import TableFolder
@@ -115,7 +115,7 @@ def clients_upsert_by_email(
     warehouse.create_tables(DIRECTORY, start_from=source)
     merged = warehouse.apply(
         f"upsert by email {source.fingerprint(REQUESTS.name)}",
-        lambda tables: edits.upsert_by_email(tables, source[REQUESTS.name], tables.last_keys),
+        lambda tables: sign_ups.upsert_by_email(tables, source[REQUESTS.name], tables.last_keys),
     )
     return merged.written("email_upserts")
 
@@ -128,15 +128,13 @@ def assign_keys(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     source, warehouse = TableFolder(spark, data_dir), Warehouse(spark, output_dir)
 
     def reserve(tables: Snapshot) -> Changes:
-        sign_ups = source[REQUESTS.name].where("request_type = 'add_client'").select("request_id")
+        waiting = of_types(source[REQUESTS.name], "add_client").select("request_id").distinct()
         if "reserved_keys" in tables:
-            sign_ups = sign_ups.join(tables["reserved_keys"], "request_id", "left_anti")
+            waiting = waiting.join(tables["reserved_keys"], "request_id", "left_anti")
         last_key = tables.last_keys.get(CLIENTS.name)
         if last_key is None:
             last_key = ordering.highest_key(tables[CLIENTS.name], "client_id")
-        rows, last_key = ordering.assign_keys(
-            sign_ups.distinct(), "client_id", ["request_id"], last_key
-        )
+        rows, last_key = ordering.assign_keys(waiting, "client_id", ["request_id"], last_key)
         return Changes(append={"reserved_keys": rows}, last_keys={CLIENTS.name: last_key})
 
     warehouse.create_tables([CLIENTS], start_from=source)
@@ -153,14 +151,14 @@ def directory_session(
     ``listing_after_<type>`` tables are then written side by side from those versions.
     """
     source, warehouse = TableFolder(spark, data_dir), Warehouse(spark, output_dir)
-    last_known_client = ordering.highest_key(source[CLIENTS.name], "client_id")
+    last_known_client = edits.highest_client_id(source)
     after = {
         kind: _apply_requests(warehouse, data_dir, [kind], last_known_client)
         for kind in SESSION_STAGES
         if kind in EDIT_TYPES
     }
     after["find_client"] = after["delete_phone"]
-    searches = source[REQUESTS.name].where("request_type = 'find_client'")
+    searches = of_types(source[REQUESTS.name], "find_client")
 
     def search_and_list(_: Snapshot) -> Changes:
         outputs = {"search_results": search.find_clients_batch(after["find_client"], searches)}

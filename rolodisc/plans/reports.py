@@ -27,7 +27,7 @@ def catalog_report_run(
 
 
 def control_totals(outputs: Tables) -> DataFrame:
-    """Per named output: its rows, the code points of all its text and the sum of all its numbers."""
+    """Per named output: its rows, the code points of all its text and the sum of its numbers."""
     parts = []
     for name, rows in outputs.items():
         lengths = [f"nvl(length({column}), 0)" for column, kind in rows.dtypes if kind == "string"]

@@ -1,6 +1,8 @@
 -- Every artist's albums, tracks, playing time, years and compilations.
 WITH works AS (
-    FROM artist_album JOIN albums USING (album_id) LEFT JOIN tracks USING (album_id)
+    FROM (SELECT DISTINCT * FROM artist_album)
+    JOIN albums USING (album_id)
+    LEFT JOIN tracks USING (album_id)
 ),
 reach AS (
     SELECT artist_id, count(DISTINCT compilation_id) AS compilations

@@ -1,7 +1,8 @@
 -- Weighted PageRank over shared albums after twenty iterations.
 WITH RECURSIVE links AS (
     SELECT a.artist_id, b.artist_id AS other_id,
-           count(*) / sum(count(*)) OVER (PARTITION BY a.artist_id) AS share
+           count(DISTINCT album_id)
+               / sum(count(DISTINCT album_id)) OVER (PARTITION BY a.artist_id) AS share
     FROM artist_album a JOIN artist_album b USING (album_id)
     WHERE a.artist_id != b.artist_id
     GROUP BY a.artist_id, b.artist_id

@@ -1,6 +1,6 @@
 -- Every compilation's tracks, playing time, artists and genres.
 WITH held AS (
-    SELECT compilation_id, track_id, duration_seconds, album_id
+    SELECT DISTINCT compilation_id, track_id, duration_seconds, album_id
     FROM compilation_track JOIN tracks USING (track_id)
 ),
 variety AS (

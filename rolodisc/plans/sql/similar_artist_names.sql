@@ -10,6 +10,7 @@ FROM names a JOIN names b ON a.folded < b.folded AND abs(length(a.folded) - leng
 WHERE (a.folded[:2] = b.folded[:2] OR a.folded[-2:] = b.folded[-2:])
   AND list_bool_or([
           a.folded[:i - 1] = b.folded[:i - 1]
-          AND (a.folded[i + 1:] IN (b.folded[i + 1:], b.folded[i:]) OR a.folded[i:] = b.folded[i + 1:])
+          AND (a.folded[i + 1:] IN (b.folded[i + 1:], b.folded[i:])
+               OR a.folded[i:] = b.folded[i + 1:])
           FOR i IN range(1, length(a.folded) + 2)
       ])

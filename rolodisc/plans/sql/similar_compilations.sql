@@ -1,7 +1,7 @@
 -- Pairs of compilations of five or more tracks with a Jaccard similarity of 0.7 or more.
 WITH links AS (
     SELECT *, count(*) OVER (PARTITION BY compilation_id) AS size
-    FROM compilation_track
+    FROM (SELECT DISTINCT * FROM compilation_track)
     QUALIFY size >= 5
 )
 SELECT a.compilation_id, b.compilation_id AS other_compilation_id, count(*) AS shared_tracks,

@@ -1,5 +1,5 @@
 -- One wide row per track of a known album.
-WITH credits AS (FROM artist_album JOIN artists USING (artist_id)),
+WITH credits AS (SELECT DISTINCT * FROM artist_album JOIN artists USING (artist_id)),
 artist_lists AS (
     SELECT album_id, string_agg(name, '|' ORDER BY artist_id) AS artist_names
     FROM credits

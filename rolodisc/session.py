@@ -20,6 +20,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every column expression dominates the time to build large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat their stages, so compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 CONCURRENT_ACTIONS = 8
 

@@ -12,7 +12,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rolodisc.sources.files import FileSystem
 
@@ -57,6 +58,13 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Stage ``rows`` and count, in the same pass, those that meet an SQL condition."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, F.expr(f"count_if({condition}) AS matching")))
+    return staged, observation.get["matching"]
+
+
 def _application_folder(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     owner = (spark.sparkContext.applicationId, root)

@@ -47,7 +47,7 @@ class TableFolder(Mapping[str, DataFrame]):
         return sha256(described.encode()).hexdigest()[:16]
 
     def check(self, name: str) -> None:
-        """Fail if a table is missing or lacks a column, which a plain read would fill with nulls."""
+        """Fail if a table is missing or lacks a column, which a plain read fills with nulls."""
         if name not in self:
             raise FileNotFoundError(f"there is no table {name} in {self.folder}")
         if self[name].inputFiles():

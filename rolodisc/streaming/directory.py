@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolodisc.changes import Changes
-from rolodisc.operators.directory.edits import apply_edits
+from rolodisc.operators.directory.edits import apply_edits, highest_client_id
 from rolodisc.operators.directory.listing import clients_with_origin
-from rolodisc.operators.directory.requests import parse_edits
+from rolodisc.operators.directory.requests import of_types, parse_edits
 from rolodisc.operators.joins import skew_join, union_all
-from rolodisc.operators.ordering import highest_key
 from rolodisc.schema import CLIENTS, DIRECTORY, PHONES, REQUESTS, Tables
 from rolodisc.sources.scratch import stage
 from rolodisc.sources.tables import TableFolder
@@ -20,7 +19,6 @@ from rolodisc.sources.warehouse import Snapshot
 from rolodisc.streaming import runner
 
 ENTRY = ["client_id", "phone_number"]
-PHONE_BOOK_TYPES = ["add_phone", "delete_phone", "delete_client"]
 
 
 def stream_directory_apply(
@@ -35,7 +33,7 @@ def stream_directory_apply(
     """
     source, warehouse = TableFolder(spark, data_dir), runner.open_warehouse(spark, output_dir)
     warehouse.create_tables(DIRECTORY, start_from=source)
-    last_known_client = highest_key(source[CLIENTS.name], "client_id")
+    last_known_client = highest_client_id(source)
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> Changes:
         return apply_edits(
@@ -62,7 +60,7 @@ def stream_phone_book(
     stored = _entries(source, source[PHONES.name])
     warehouse.apply("start phone book", lambda _: Changes(replace={"phone_book": stored}))
     requests = runner.read_log(spark, data_dir, REQUESTS, files_per_batch)
-    requests = requests.where(F.col("request_type").isin(PHONE_BOOK_TYPES))
+    requests = of_types(requests, "add_phone", "delete_phone", "delete_client")
     merge = partial(_merge_phone_book, source)
     return runner.merge_stream(requests, warehouse, "phone_book", merge)["phone_book"]
 
@@ -73,8 +71,8 @@ def _merge_phone_book(stored: Tables, tables: Snapshot, batch: DataFrame) -> Cha
     An entry has the rows added after its last delete, or all its rows if it was never deleted.
     That doesn't depend on the order of arrival, and a redelivered request changes nothing.
     """
-    arrived = parse_edits(batch, PHONE_BOOK_TYPES).where("verdict IS NULL")
-    arrived = stage(arrived.selectExpr("client_id", "phone phone_number", "request_type", "request_id"))
+    arrived = parse_edits(batch).where("verdict IS NULL").withColumnRenamed("phone", "phone_number")
+    arrived = stage(arrived.select(*ENTRY, "request_type", "request_id"))
     history = arrived.union(tables["phone_requests"]) if "phone_requests" in tables else arrived
     is_departure = "request_type = 'delete_client'"
     touched = arrived.select(ENTRY).dropna().distinct()

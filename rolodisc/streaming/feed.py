@@ -19,6 +19,7 @@ from rolodisc.sources.warehouse import Snapshot
 from rolodisc.streaming import runner
 
 MATCH_SPAN = "1 HOUR"
+TRACK_VERSION = ["line_id", "album_id", "duration_seconds"]
 
 
 def stream_feed_validation(
@@ -31,9 +32,10 @@ def stream_feed_validation(
 
     A line is judged alone: by its table, its values and whether its key is stored.
     """
-    inserts = runner.read_log(spark, data_dir, CATALOG_FEED, files_per_batch).where("verb = 'insert'")
+    warehouse = runner.open_warehouse(spark, output_dir)
+    lines = runner.read_log(spark, data_dir, CATALOG_FEED, files_per_batch)
     route = partial(_route_lines, TableFolder(spark, data_dir))
-    routed = runner.merge_stream(inserts, runner.open_warehouse(spark, output_dir), "screen", route)
+    routed = runner.merge_stream(lines.where("verb = 'insert'"), warehouse, "screening", route)
     passed = [
         routed[f"staged_{spec.name}"].selectExpr(
             "line_id", f"'{spec.name}' AS target_table", "'passed' AS verdict"
@@ -58,9 +60,8 @@ def stream_album_average_duration(
         runner.read_log(spark, data_dir, CATALOG_FEED, files_per_batch)
         .where("target_table = 'tracks' AND track_id IS NOT NULL")
         .where("verb = 'delete' OR verb = 'insert' AND album_id IS NOT NULL")
-        .selectExpr(
-            "track_id", "line_id", "if(verb = 'insert', album_id, NULL) album_id", "duration_seconds"
-        )
+        .withColumn("album_id", F.expr("if(verb = 'insert', album_id, NULL)"))
+        .select("track_id", *TRACK_VERSION)
     )
     current = runner.merge_stream(lines, warehouse, "albums", partial(_merge_tracks, tracks))
     return current["album_summary"].selectExpr("album_id", "tracks track_count", "average_duration")
@@ -93,7 +94,8 @@ def _route_lines(stored: Tables, tables: Snapshot, batch: DataFrame) -> Changes:
     taken = integrity.with_is_stored(keys, stored, CATALOG, ["primary_key"]).where("is_stored")
     known_tables = ", ".join(repr(spec.name) for spec in CATALOG)
     verdict = f"""coalesce(if(target_table IN ({known_tables}), NULL, 'unknown_table'),
-                           {value_fault(CATALOG)}, if(is_stored, 'primary_key', 'passed')) verdict"""
+                           {value_fault(CATALOG)},
+                           if(is_stored, 'primary_key', 'passed')) AS verdict"""
     judged = lines.join(taken.select("line_id", "is_stored").distinct(), "line_id", "left")
     judged = stage(judged.selectExpr(*batch.columns, verdict))
 
@@ -142,7 +144,7 @@ def _merge_tracks(stored: DataFrame, tables: Snapshot, batch: DataFrame) -> Chan
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
-    return versions.groupBy("track_id").agg(F.max(F.struct("line_id", "album_id", "duration_seconds")))
+    return versions.groupBy("track_id").agg(F.max(F.struct(*TRACK_VERSION)))
 
 
 def _with_average(totals: DataFrame) -> DataFrame:
@@ -159,7 +161,8 @@ def _merge_matches(stored_albums: DataFrame, tables: Snapshot, batch: DataFrame)
         waiting = skew_join(tables["track_matches"], announced, "album_id", "left_semi")
         tracks = stage(tracks.union(waiting.select(tracks.columns)).distinct())
         needed = tracks.select("album_id").distinct()
-        albums = albums.unionByName(skew_join(tables["album_lines"], needed, "album_id", "left_semi"))
+        earlier = skew_join(tables["album_lines"], needed, "album_id", "left_semi")
+        albums = new_albums.unionByName(earlier)
     status = "if(album_line_id IS NULL, 'unmatched', 'matched') AS status"
     matches = skew_join(tracks, _first_album_lines(tracks, albums), ["album_id", "sent_at"])
     return Changes(

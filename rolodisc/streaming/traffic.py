@@ -21,7 +21,7 @@ def stream_request_archive(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """File each request exactly once in ``request_archive``, in a folder for the day it was sent."""
+    """File each request exactly once in ``request_archive``, under the day it was sent."""
     root = output_dir or scratch_path(spark)
     requests = (
         runner.read_log(spark, data_dir, REQUESTS, files_per_batch)

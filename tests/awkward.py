@@ -1,4 +1,4 @@
-"""Tiny random tables that are dense with odd values, dangling links and conflicting edits.
+"""Tiny random tables that are dense with odd values, dangling or repeated links and conflicts.
 
 All names, addresses and numbers are made up for the tests. Values come from small pools, so that
 nearly every row collides with another.
@@ -57,7 +57,7 @@ def _catalog(random, ids):
     pick = random.choice
 
     def links(one, other, count):
-        return sorted({(pick(ids[one]), pick(other)) for _ in range(count)})
+        return [(pick(ids[one]), pick(other)) for _ in range(count)]
 
     albums = [(key, pick(TEXTS), pick(YEARS)) for key in _most(random, ids["album_id"])]
     tracks = [
@@ -75,8 +75,10 @@ def _catalog(random, ids):
         "albums": albums,
         "artist_album": links("artist_id", ids["album_id"], 65),
         "tracks": tracks,
-        "compilations": [(k, pick(TEXTS), pick(YEARS)) for k in _most(random, ids["compilation_id"])],
-        "compilation_track": sorted({*compiled, *links("compilation_id", ids["track_id"], 15)}),
+        "compilations": [
+            (key, pick(TEXTS), pick(YEARS)) for key in _most(random, ids["compilation_id"])
+        ],
+        "compilation_track": compiled + links("compilation_id", ids["track_id"], 15),
     }
 
 

@@ -101,7 +101,7 @@ class Directory:
         return 1
 
     def tables(self):
-        phones = [(key, owner, number) for owner, held in self.phones.items() for key, number in held]
+        phones = [(key, owner, text) for owner, held in self.phones.items() for key, text in held]
         return {"directory_clients": list(self.clients.values()), "phones": phones}
 
     def listing(self):

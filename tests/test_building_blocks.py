@@ -16,13 +16,13 @@ from tests.support import assert_rows, plan_of
 def test_keys_are_consecutive_however_the_rows_are_split(spark, as_if_large, partitions):
     ids = [-(2**63), *range(300), *(2**power for power in range(9, 63)), 2**63 - 1]
     rows = spark.createDataFrame([(n,) for n in ids], "id bigint").repartition(partitions)
-    keyed = ordering.assign_keys(rows, "key", ["id"], start_after=2**40)
-    assert_rows(keyed.rows, [(n, key) for key, n in enumerate(ids, start=2**40 + 1)])
-    assert keyed.last_key == 2**40 + len(ids)
+    keyed, last_key = ordering.assign_keys(rows, "key", ["id"], start_after=2**40)
+    assert_rows(keyed, [(n, key) for key, n in enumerate(ids, start=2**40 + 1)])
+    assert last_key == 2**40 + len(ids)
 
 
 def test_keys_never_wrap_around(spark):
-    assert ordering.assign_keys(spark.range(2), "key", ["id"], 2**63 - 3).last_key == 2**63 - 1
+    assert ordering.assign_keys(spark.range(2), "key", ["id"], 2**63 - 3)[1] == 2**63 - 1
     with pytest.raises(OverflowError):
         ordering.assign_keys(spark.range(3), "key", ["id"], 2**63 - 3)
 

@@ -42,7 +42,7 @@ def test_bad_lines_are_quarantined_one_by_one(spark, data_dir, tmp_path):
     tables, verdicts = one_at_a_time.load(read_tables(data_dir), "line_id")
     assert_rows(
         catalog_edits.catalog_load_quarantine(spark, data_dir, tmp_path),
-        [(unit, table, "quarantined" if why else "loaded", why) for unit, table, _, why in verdicts],
+        [(key, table, "quarantined" if why else "loaded", why) for key, table, _, why in verdicts],
     )
     published = Warehouse(spark, tmp_path).latest()
     for name, rows in {**tables, "quarantined_lines": refused_lines(verdicts)}.items():
@@ -81,8 +81,8 @@ def test_in_a_chain_of_overlaps_every_other_statement_loads(as_if_large, make_ta
 
 
 def test_a_refused_genre_claims_neither_key_nor_name(make_tables):
-    full = "x" * 50
-    offers = [(1, "Pop"), (1, "Dub"), (2, "Pop"), (2, "Dub"), (3, full), (4, full + " "), (4, "pop")]
+    offers = [(1, "Pop"), (1, "Dub"), (2, "Pop"), (2, "Dub")]
+    offers += [(3, "x" * 50), (4, "x" * 50 + " "), (4, "pop")]
     feed = [line(n, n, "genres", genre_id=key, name=name) for n, (key, name) in enumerate(offers)]
     source = make_tables(catalog_feed=feed)
     changes = loading.load_sound_lines(source, source["catalog_feed"], [GENRES])

@@ -18,7 +18,7 @@ def test_options_are_text_unless_marked_as_json(spark, make_tables, tmp_path, ca
         phones=[(1, 1, "555 0101")],
     ).folder
     result = str(tmp_path / "result")
-    command_line.main(["tracks_at_least", folder, "--option", "seconds:=30", "--result-dir", result])
+    command_line.main(["tracks_at_least", folder, "--option=seconds:=30", "--result-dir", result])
     assert_rows(spark.read.parquet(result), [("Ebb",)])
 
     command_line.main(["find_clients", folder, "--option", "phone=555"])

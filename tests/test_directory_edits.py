@@ -3,7 +3,7 @@
 import pytest
 
 from rolodisc.jobs import expected_sql
-from rolodisc.operators.directory import edits, listing, search
+from rolodisc.operators.directory import edits, listing, search, sign_ups
 from rolodisc.operators.directory.outcomes import judge_edits
 from rolodisc.plans import directory_edits
 from rolodisc.sources.tables import TableFolder
@@ -97,11 +97,9 @@ def test_distributed_passes_settle_dense_conflicts(spark, as_if_large, tmp_path,
 
 
 def test_history_of_a_client_that_spans_all_slices(spark, as_if_large, make_tables):
-    changes = [
-        request(n, "change_client", 1, first_name=f"Ann {n // 50}" if n % 25 == 0 else None,
-                last_name=f"Lee {n // 3}")
-        for n in range(200)
-    ]
+    changes = [request(n, "change_client", 1, last_name=f"Lee {n // 3}") for n in range(200)]
+    for change in changes[::40]:
+        change["first_name"] = f"Ann {change['request_id'] // 80}"
     source = make_tables(
         directory_clients=[(1, "Ann", "Lee", None)],
         directory_requests=[*changes, request(190_000, "delete_client", 1)],
@@ -187,10 +185,11 @@ def test_reserved_keys_are_never_given_out_again(spark, make_tables, tmp_path):
 def test_importing_sign_ups_again_changes_no_table(spark, awkward_dir, tmp_path):
     added = directory_edits.clients_upsert_by_email(spark, awkward_dir, tmp_path).toArrow()
     source, once = TableFolder(spark, awkward_dir), Warehouse(spark, tmp_path).latest()
-    assert once["phones"].count() == source["phones"].count() + sum(added["phones_added"].to_pylist())
+    gained = sum(added["phones_added"].to_pylist())
+    assert once["phones"].count() == source["phones"].count() + gained
     named = added.select(["client_id", "first_name", "last_name", "email"])
     assert set(rows_of(named)) <= set(rows_of(once["directory_clients"]))
 
-    twice = edits.upsert_by_email(once, source["directory_requests"], once.last_keys)
+    twice = sign_ups.upsert_by_email(once, source["directory_requests"], once.last_keys)
     for name in ("directory_clients", "phones"):
         assert_rows(twice.result(once, name), once[name])

@@ -2,44 +2,53 @@
 
 import pytest
 
+from rolodisc.jobs import expected_sql
 from rolodisc.plans import analytics
 from tests.support import rows_of, run_sql
 
-TRACK_GENRES = """
-    SELECT DISTINCT genre_id, track_id, duration_seconds
-    FROM tracks JOIN artist_album USING (album_id) JOIN artist_genre USING (artist_id)
-"""
-
 
 @pytest.fixture(params=["large", "awkward"])
 def folder(request, test_data, awkward_dir):
     return test_data / "sf0.1" if request.param == "large" else awkward_dir
 
 
+def exact(folder, name):
+    return rows_of(run_sql(folder, expected_sql()[f"exact_{name}"]))
+
+
+def assert_frequent_words(spark, folder):
+    result = rows_of(analytics.approx_frequent_title_words(spark, folder))
+    estimates = {(year, word): estimate for year, word, estimate in result}
+    for year, word, count, tracks in exact(folder, "title_word_counts"):
+        if (year, word) in estimates:
+            assert abs(estimates.pop((year, word)) - count) <= 0.005 * tracks <= count
+        else:
+            assert 100 * count < tracks
+    assert not estimates
+
+
 def test_reach_is_close_to_the_distinct_count(spark, folder):
-    exact = f"""
-        SELECT if(grouping(release_year), 'all', 'year'), genre_id, release_year,
-               count(DISTINCT track_id)
-        FROM ({TRACK_GENRES})
-        JOIN compilation_track USING (track_id)
-        JOIN compilations USING (compilation_id)
-        GROUP BY genre_id, ROLLUP (release_year)
-    """
-    counts = {row[:3]: row[3] for row in rows_of(run_sql(folder, exact))}
+    counts = {row[:3]: row[3] for row in exact(folder, "genre_reach")}
     estimates = {row[:3]: row[3] for row in rows_of(analytics.approx_genre_reach(spark, folder))}
     assert estimates == pytest.approx(counts, rel=0.05, abs=2)
 
 
 def test_quantiles_are_durations_near_their_rank(spark, folder):
-    exact = f"""
-        SELECT genre_id, list(duration_seconds ORDER BY duration_seconds)
-        FROM ({TRACK_GENRES}) WHERE duration_seconds IS NOT NULL GROUP BY genre_id
-    """
-    by_genre = dict(rows_of(run_sql(folder, exact)))
-    estimates = rows_of(analytics.approx_duration_quantiles(spark, folder))
-    assert {genre: count for genre, count, *_ in estimates} == {g: len(d) for g, d in by_genre.items()}
-    for genre, count, *quantiles in estimates:
-        assert quantiles == sorted(quantiles)
+    by_genre = dict(exact(folder, "genre_durations"))
+    for genre, count, *quantiles in rows_of(analytics.approx_duration_quantiles(spark, folder)):
+        durations = by_genre.pop(genre)
+        assert count == len(durations) and quantiles == sorted(quantiles)
         for share, estimate in zip([0.1, 0.5, 0.9, 0.99], quantiles):
-            places = (n for n, value in enumerate(by_genre[genre], start=1) if value == estimate)
+            places = (n for n, value in enumerate(durations, start=1) if value == estimate)
             assert min(abs(place - share * count) for place in places) <= 0.005 * count + 1
+    assert not by_genre
+
+
+def test_frequent_words_are_all_found(spark, folder):
+    assert_frequent_words(spark, folder)
+
+
+def test_frequent_words_stand_out_of_a_vocabulary_larger_than_the_sketch(spark, make_tables):
+    titles = (f"a{n:x} b{n:x} c{n % 100} d{n % 201}" for n in range(100_000))
+    tracks = [(key, title, 60, 1) for key, title in enumerate(titles)]
+    assert_frequent_words(spark, make_tables(albums=[(1, "Tide", 2020)], tracks=tracks).folder)

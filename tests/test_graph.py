@@ -41,10 +41,19 @@ def test_the_middle_of_a_long_chain_goes_to_the_lower_end(make_tables):
     assert_rows(network.artist_distance(tables, "END"), expected)
 
 
+def test_unreachable_artists_do_not_hold_up_a_long_search(make_tables, monkeypatch):
+    monkeypatch.setattr(remainder, "REMAINDER_ROWS", 2500)
+    links = [(key, album) for key in range(1000) for album in (key, key + 1)]
+    links += [(key, key // 2) for key in range(10_000, 13_000)]
+    artists = [(key, "Link" if key else "End") for key in {key for key, _ in links}]
+    distances = network.artist_distance(make_tables(artists=artists, artist_album=links), "End")
+    assert_rows(distances, [(key, key, 0) for key in range(1000)])
+
+
 def test_a_huge_album_is_ranked_without_listing_its_pairs(make_tables):
     size = 60_000
     tables = make_tables(artist_album=[*((key, 1) for key in range(size)), (0, 2), (-1, 2)])
-    ranked = {key: (count, score) for key, count, score in rows_of(network.artist_influence(tables, 2))}
+    ranked = {row[0]: row[1:] for row in rows_of(network.artist_influence(tables, iterations=2))}
     assert [ranked[key][0] for key in (-1, 0, 1)] == [1, size, size - 1]
     assert sum(score for _, score in ranked.values()) == pytest.approx(1)
 

@@ -126,8 +126,8 @@ def people_stored_twice(count, copies):
     """Made-up clients, some with a mistyped second record, plus households and a switchboard."""
     random = Random(4)
 
-    def name(syllables):
-        return "".join(random.choice("bdklmnrst") + random.choice("aeiou") for _ in range(syllables))
+    def name(parts):
+        return "".join(random.choice("bdklmnrst") + random.choice("aeiou") for _ in range(parts))
 
     first_names = [name(3).title() for _ in range(150)]
     clients, numbers = [], []

@@ -7,7 +7,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from rolodisc.operators.directory.search import find_clients, find_clients_batch
-from tests.support import assert_rows, request, rows_of
+from rolodisc.plans import directory_lookups
+from tests.support import assert_matches_sql, assert_rows, request, rows_of
 
 TEXT = st.text("aAbEQя%_\\.$(\n🎵", max_size=14)
 
@@ -43,6 +44,12 @@ def test_fragments_of_random_values(make_tables, values):
     assert_batch_finds_what_fits(make_tables, values, [*values, *(text[2:7] for text in values)])
 
 
+def test_a_batch_too_large_to_broadcast_is_shuffled(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("rolodisc.operators.directory.search.MAX_BROADCAST_GRAMS", 0)
+    found = directory_lookups.find_clients_batch(spark, awkward_dir)
+    assert_matches_sql(found, awkward_dir, "find_clients_batch")
+
+
 def test_one_search_needs_all_its_terms_and_any_one_phone(make_tables):
     tables = make_tables(
         directory_clients=[(1, "Ann", "abc", "a@x.test"), (2, "Ann", "a_c", None)],

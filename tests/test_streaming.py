@@ -121,7 +121,7 @@ def test_a_late_album_line_matches_the_tracks_within_its_hour(spark, tmp_path):
     assert_rows(matches.select("line_id", "album_line_id"), enumerate([None, 20, 20, None]))
 
 
-def test_the_archive_has_a_folder_per_day_and_leaves_the_session_alone(spark, make_tables, tmp_path):
+def test_the_archive_has_daily_folders_and_leaves_the_session_alone(spark, make_tables, tmp_path):
     requests = [request(1, "x"), request(2, "x", sent_at=None, received_at=at(days=1))]
     traffic.stream_request_archive(spark, make_tables(directory_requests=requests).folder, tmp_path)
     days = {folder.name for folder in (tmp_path / "request_archive").glob("sent_date=*")}
