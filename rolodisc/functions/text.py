@@ -29,10 +29,14 @@ def phone_digits(number: Column | str) -> Column:
     return F.regexp_substr(digits, F.lit(rf"^(?!(.)\1*+$).{{{MIN_PHONE_DIGITS},}}"))
 
 
-def deletions(text: Column | str) -> Column:
-    """The texts left by deleting one code point, in the order of the deleted place."""
-    places = F.slice(F.sequence(F.lit(1), F.length(text)), 1, F.length(text))
-    return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
+def places(text: Column | str) -> Column:
+    """The places of the text's code points, from 1, and the place just past its end."""
+    return F.sequence(F.lit(1), F.length(text) + 1)
+
+
+def without_place(text: Column | str, place: Column | str) -> Column:
+    """The text less one code point. Over all ``places``, texts one typing error apart meet."""
+    return F.overlay(text, F.lit(""), place, 1)
 
 
 def multiset_fingerprint(*values: Column | str) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolodisc.changes import Changes
-from rolodisc.functions.text import deletions, fold, multiset_fingerprint
-from rolodisc.operators.joins import pairs_within, skew_join, with_group_size
+from rolodisc.functions.text import fold, multiset_fingerprint, places, without_place
+from rolodisc.operators.joins import pairs_within, skew_join, spread, with_group_size
 from rolodisc.schema import Tables
 from rolodisc.sources.scratch import stage
 
@@ -89,17 +89,23 @@ def merge_duplicate_artists(tables: Tables) -> Changes:
 def similar_artist_names(tables: Tables, min_length: int = 5) -> DataFrame:
     """Pairs of folded artist names that differ by one inserted, deleted or replaced code point.
 
-    Both joins are on a name with one code point deleted, and every match is a wanted pair. Names
-    that agree on all but one place are at most as many as the alphabet has letters.
+    Both joins are on the hash of a name with one code point deleted, so their matches are wanted
+    pairs. Names that agree on all but one place are at most as many as there are letters.
     """
     folded = tables["artists"].select(fold("name").alias("name"))
-    names = folded.where(F.length("name") >= min_length).groupBy("name").count()
-    shortened = names.select("*", F.posexplode(deletions("name")).alias("place", "rest"))
+    names = stage(folded.where(F.length("name") >= min_length).groupBy("name").count())
+    shortened = (
+        spread(names)
+        .withColumn("place", F.explode(places("name")))
+        .where("place <= length(name)")
+        .withColumn("rest", F.xxhash64(without_place("name", "place")))
+    )
     others = shortened.toDF("other", "other_count", "place", "rest")
     columns = ["name", "count", "other", "other_count"]
-    replaced = shortened.join(others, ["place", "rest"]).where("name < other").select(columns)
-    inserted = names.join(others, F.expr("name = rest")).select(columns).distinct()
-    return replaced.union(inserted).selectExpr(
+    replaced = shortened.join(others, ["rest", "place"]).where("name < other").select(columns)
+    inserted = others.join(names, F.expr("rest = xxhash64(name)")).select(columns).distinct()
+    pairs = replaced.union(inserted).where("levenshtein(name, other) = 1")
+    return pairs.selectExpr(
         "least(name, other) AS name_a",
         "greatest(name, other) AS name_b",
         "if(name < other, count, other_count) AS artists_a",

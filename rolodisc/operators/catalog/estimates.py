@@ -41,17 +41,19 @@ def genre_reach(tables: Tables, precision: int = 14) -> DataFrame:
     )
 
 
-def duration_quantiles(tables: Tables, rank_error: float = 0.001) -> DataFrame:
+def duration_quantiles(tables: Tables, sketch_size: int = 2000) -> DataFrame:
     """Estimate the 10th, 50th, 90th and 99th percentile of each genre's known durations.
 
-    Each is a duration that occurs, at a rank that is off by at most ``rank_error`` of the tracks.
+    Each is a duration that occurs. With the default size of the KLL sketches, its rank is within
+    0.15% of the genre's tracks 99 times in 100.
     """
     timed = tables["tracks"].where("duration_seconds IS NOT NULL")
-    quantiles = F.percentile_approx("duration_seconds", [0.1, 0.5, 0.9, 0.99], ceil(1 / rank_error))
+    sketch = f"kll_sketch_agg_bigint(duration_seconds, {int(sketch_size)})"
+    quantiles = f"kll_sketch_get_quantile_bigint({sketch}, array(0.1D, 0.5D, 0.9D, 0.99D))"
     return (
         skew_join(timed, album_genres(tables), "album_id")
         .groupBy("genre_id")
-        .agg(F.expr("count(*) AS track_count"), quantiles.alias("q"))
+        .agg(F.expr("count(*) AS track_count"), F.expr(f"CAST({quantiles} AS ARRAY<INT>) AS q"))
         .selectExpr(
             "genre_id", "track_count", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90", "q[3] AS p99"
         )

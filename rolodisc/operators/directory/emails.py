@@ -6,7 +6,7 @@ client's previous address. So a verdict can hang on earlier ones, in chains of a
 The work is done on *events*, one per stored address, claim or release:
 
 - ``place``: its position in request order; stored addresses come before all requests.
-- ``is_new``, ``party``: the stored client's id, or the place of the request that adds a client.
+- ``party``, ``is_new``: the stored client's id, or the place of the request that adds a client.
 - ``email``: the address, or null if the party merely gives up the one it had.
 - ``granted``: null while the claim is open.
 - ``until``: a place by which the party is certain to have given this address up again.
@@ -24,7 +24,7 @@ from rolodisc.operators.joins import skew_join, union_all
 from rolodisc.operators.ordering import AFTER_ALL, BEFORE_ALL, running
 from rolodisc.sources.scratch import stage, stage_counted
 
-PARTY = ["is_new", "party"]
+PARTY = ["party", "is_new"]
 EVENT = ["place", *PARTY, "email", "granted", "until"]
 
 
@@ -122,8 +122,8 @@ def _settle_oldest(judged: DataFrame, size: int) -> DataFrame:
 def _walk_events(events: DataFrame) -> DataFrame:
     def judge_in_order(rows: Iterator[tuple]) -> Iterator[tuple]:
         address_of, holders_of = {}, {}
-        for place, is_new, party_id, email, granted, until in rows:
-            party = (is_new, party_id)
+        for place, party_id, is_new, email, granted, until in rows:
+            party = (party_id, is_new)
             holders = holders_of.setdefault(email, {})
             if granted is None:
                 granted = all(other == party or end < place for other, end in holders.items())

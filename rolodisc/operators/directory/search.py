@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rolodisc.functions.patterns import contains_term, literal_runs
 from rolodisc.operators.directory.requests import CLIENT_VALUES
-from rolodisc.operators.joins import skew_join, spread
+from rolodisc.operators.joins import prefilter, skew_join, spread
 from rolodisc.schema import CLIENTS, Tables
 from rolodisc.sources.scratch import stage, stage_counted
 
@@ -21,8 +21,6 @@ TERMS = [f"{field}_term" for field in FIELDS]
 # Lengths of the substrings on which searches and values are joined. Each length in use costs one
 # pass over a field's characters; longer substrings leave fewer false candidates.
 GRAM_WIDTHS = (0, 1, 2, 3, 4, 6, 8, 12)
-# A gram takes eight bytes. Beyond this many they are joined by shuffle.
-MAX_BROADCAST_GRAMS = 2_000_000
 
 
 def find_clients(
@@ -72,7 +70,7 @@ def _candidates(tables: Tables, searches: DataFrame) -> DataFrame:
     grams, gram_count = stage_counted(_search_grams(searches))
     widths_in_use = dict(grams.groupBy("field").agg(F.collect_set("width")).collect())
     postings = _value_grams(tables, widths_in_use)
-    frequencies = _having_grams(postings, grams, gram_count).groupBy("gram").count()
+    frequencies = prefilter(postings, grams, ["gram"], gram_count).groupBy("gram").count()
     anchors, anchor_count = stage_counted(
         skew_join(grams, frequencies, "gram", "left")
         .groupBy("search_id")
@@ -80,15 +78,8 @@ def _candidates(tables: Tables, searches: DataFrame) -> DataFrame:
         .select("search_id", "rarest", "rarest.gram")
     )
     is_match = F.expr("field = rarest.field") & contains_term(F.col("value"), F.col("rarest.term"))
-    matches = _having_grams(postings, anchors, anchor_count).join(anchors, "gram").where(is_match)
-    return matches.select("search_id", "field", "client_id").distinct()
-
-
-def _having_grams(postings: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
-    """Drop unwanted postings ahead of a shuffle, if the ``count`` wanted grams fit a broadcast."""
-    if count > MAX_BROADCAST_GRAMS:
-        return postings
-    return postings.join(F.broadcast(wanted.select("gram")), "gram", "left_semi")
+    sharing_gram = prefilter(postings, anchors, ["gram"], anchor_count).join(anchors, "gram")
+    return sharing_gram.where(is_match).select("search_id", "field", "client_id").distinct()
 
 
 def _search_grams(searches: DataFrame) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolodisc.functions.rules import per_table, stored_form, too_long
-from rolodisc.operators.joins import skew_join, union_all
+from rolodisc.operators.joins import prefilter, skew_join, union_all
 from rolodisc.schema import Tables, TableSpec
-from rolodisc.sources.scratch import stage
+from rolodisc.sources.scratch import stage, stage_counted
 
-# A mark's scope is a table for keys and links, and "table.column" for unique values.
-MARK = ["scope", "first_id", "second_id", "text"]
+# A mark's scope is a table for keys and links, and "table.column" for unique values. The ids come
+# first because Spark sorts fastest when the leading column tells most rows apart.
+MARK = ["first_id", "second_id", "scope", "text"]
 MARK_RULES = ("primary_key", "unique", "foreign_key")
 
 
@@ -93,23 +94,31 @@ def as_stored(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     return lines
 
 
-def with_is_stored(
+def with_holders(
     offers: DataFrame, tables: Tables, specs: Sequence[TableSpec], rules: Sequence[str]
 ) -> DataFrame:
-    """Tell for rows with a mark whether one of the tables holds that mark under ``rules``.
+    """Tell for each row of ``marks`` who holds its mark, or would.
 
-    The stored marks are first narrowed to the offered ones. For a small batch Spark then
-    broadcasts the offers and merely scans the tables' key columns.
+    ``is_stored`` if one of the tables holds it under ``rules``; ``claims`` counts the offers of it
+    as a key or unique value. For a batch of moderate size the tables are scanned, not shuffled.
     """
+    offers, count = stage_counted(offers)
     stored = union_all(
         tables[spec.name].selectExpr(f"struct('{rule.scope}' AS scope, {rule.mark}) AS mark")
         for spec in specs
         for rule in declared_rules(spec)
         if rule.name in rules
-    ).select("mark.*")
-    found = stored.join(offers.select(MARK).distinct(), MARK).distinct()
-    flagged = skew_join(offers, found.withColumn("is_stored", F.lit(True)), MARK, "left")
-    return flagged.fillna(False, ["is_stored"])
+    )
+    stored = prefilter(stored.selectExpr("mark.*", "NULL AS rule_name"), offers, MARK, count)
+    holders = (
+        stored.unionByName(offers.select(*MARK, "rule_name"))
+        .groupBy(MARK)
+        .agg(
+            F.expr("any(rule_name IS NULL) AS is_stored"),
+            F.expr("count_if(rule_name != 'foreign_key') AS claims"),
+        )
+    )
+    return skew_join(offers, holders, MARK)
 
 
 def check_not_null(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
@@ -135,9 +144,7 @@ def check_length(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 
 def check_primary_key(lines: DataFrame, specs: Sequence[TableSpec], tables: Tables) -> DataFrame:
     """One row per key that several lines offer, or that a line offers and its table holds."""
-    row_key = per_table(
-        specs, lambda spec: f"concat_ws(',', {', '.join(MARK[1 : 1 + len(spec.key)])})"
-    )
+    row_key = per_table(specs, lambda spec: f"concat_ws(',', {', '.join(MARK[: len(spec.key)])})")
     return _clashes(lines, specs, tables, "primary_key").selectExpr(
         "target_table AS table_name",
         f"{row_key} AS row_key",
@@ -162,16 +169,10 @@ def check_foreign_key(lines: DataFrame, specs: Sequence[TableSpec], tables: Tabl
     """One row per line and link whose parent is neither stored nor offered by any line."""
     parent_names = {link.parent for spec in specs for link in spec.foreign_keys}
     parents = [spec for spec in specs if spec.name in parent_names]
-    links = marks(lines, specs, ["foreign_key"], "line_id", "target_table")
-    unoffered = (
-        marks(lines, specs, ["primary_key", "foreign_key"])
-        .groupBy(MARK)
-        .agg(F.expr("every(rule_name = 'foreign_key') AS only_linked"))
-        .where("only_linked")
-    )
-    unknown = with_is_stored(unoffered, tables, parents, ["primary_key"]).where("NOT is_stored")
+    offers = marks(lines, specs, ["primary_key", "foreign_key"], "line_id", "target_table")
     return (
-        skew_join(links, unknown, MARK, "left_semi")
+        with_holders(offers, tables, parents, ["primary_key"])
+        .where("claims = 0 AND NOT is_stored")
         .selectExpr(
             "line_id",
             "target_table AS table_name",
@@ -192,7 +193,7 @@ def find_violations(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     faults = _row_faults(lines, specs, ["not_null", "length"])
     marked = marks(lines, specs, MARK_RULES, "*")
     holders = marked.groupBy(MARK).agg(F.expr("count_if(rule_name != 'foreign_key') AS holders"))
-    clashes = skew_join(marked, holders.where("holders != 1"), MARK)
+    clashes = skew_join(marked, stage(holders.where("holders != 1")), MARK)
     clashes = clashes.where("holders = 0 OR rule_name != 'foreign_key'").select(faults.columns)
     return faults.union(clashes).withColumnRenamed("target_table", "table_name")
 
@@ -238,10 +239,10 @@ def _per_line(specs: Sequence[TableSpec], structs: Callable[[TableSpec], list[st
 def _clashes(lines: DataFrame, specs: Sequence[TableSpec], tables: Tables, rule: str) -> DataFrame:
     offers = (
         marks(lines, specs, [rule], "line_id", "target_table")
-        .groupBy("target_table", "column_name", *MARK)
+        .groupBy(*MARK, "target_table", "rule_name", "column_name")
         .agg(F.expr("count(DISTINCT line_id) AS line_count"), F.expr("min(line_id) first_line_id"))
     )
-    return with_is_stored(stage(offers), tables, specs, [rule]).where("is_stored OR line_count > 1")
+    return with_holders(offers, tables, specs, [rule]).where("is_stored OR line_count > 1")
 
 
 def _mark(first_id: str = "0", second_id: str = "0", *, text: str = "''") -> str:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAIR_BLOCK_SIZE = 1_000
+# Keys are broadcast as 64-bit hashes, so this bounds a broadcast whatever their types.
+MAX_BROADCAST_KEYS = 4_000_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -32,6 +34,19 @@ def skew_join(
     return joined.withColumns(detached)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Drop rows whose keys cannot be among the ``count`` rows of ``wanted``, without a shuffle.
+
+    This only saves work for an exact step that follows: some unwanted rows may stay, and all do
+    if ``wanted`` is too large to broadcast.
+    """
+    if count > MAX_BROADCAST_KEYS:
+        return rows
+    digest = f"xxhash64({', '.join(keys)})"
+    digests = F.broadcast(wanted.selectExpr(f"{digest} AS wanted_digest"))
+    return rows.join(digests, F.expr(f"{digest} = wanted_digest"), "left_semi")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all shuffle partitions, ahead of a step that multiplies them.
 

@@ -21,7 +21,7 @@ from rolodisc.operators.joins import skew_join, union_all
 from rolodisc.schema import Tables, TableSpec, generations
 from rolodisc.sources.scratch import stage, stage_counted
 
-UNIT = ["target_table", "unit"]
+UNIT = ["unit", "target_table"]
 
 
 def load_statements(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec]) -> Changes:
@@ -91,16 +91,13 @@ def _doubtful_marks(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec]
         integrity.marks(integrity.as_stored(lines, specs), specs, MARK_RULES, "line_id", *UNIT)
         .groupBy(*UNIT, "rule_name", *MARK)
         .agg(F.expr("min(line_id) < max(line_id) AS is_repeated"))
-        .withColumn("is_claim", F.expr("rule_name != 'foreign_key'"))
     )
-    offered = stage(offered)
-    demand = offered.groupBy(MARK).agg(F.expr("count_if(is_claim) > 1 AS is_contested"))
-    facts = integrity.with_is_stored(demand, tables, specs, ["primary_key", "unique"])
     doubtful = (
-        skew_join(offered, facts, MARK)
+        integrity.with_holders(offered, tables, specs, ["primary_key", "unique"])
+        .selectExpr("*", "rule_name != 'foreign_key' AS is_claim", "claims > 1 AS is_contested")
         .where("is_claim OR NOT is_stored")
-        .withColumn("is_hopeless", F.expr("is_claim AND (is_stored OR is_repeated)"))
-        .drop("is_stored", "is_repeated")
+        .selectExpr("*", "is_claim AND (is_stored OR is_repeated) AS is_hopeless")
+        .drop("is_stored", "is_repeated", "claims")
     )
     faults = lines.selectExpr(*UNIT, f"{value_fault(specs)} AS rule_name", "true AS is_hopeless")
     return union_all([doubtful, faults.where("rule_name IS NOT NULL")])
@@ -177,5 +174,5 @@ def _walk_units(claims: DataFrame) -> DataFrame:
                 taken |= wanted
             yield *unit, wins
 
-    schema = "target_table string, unit bigint, wins boolean"
+    schema = "unit bigint, target_table string, wins boolean"
     return remainder.walk(claims.select(*UNIT, *MARK), UNIT, first_come_first_served, schema)

@@ -12,13 +12,13 @@ from collections import Counter
 from collections.abc import Mapping
 from math import prod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolodisc.functions.text import deletions, fold, fold_email
+from rolodisc.functions.text import fold, fold_email, places, without_place
 from rolodisc.operators import graph
 from rolodisc.operators.directory.contacts import dialable_phones
-from rolodisc.operators.joins import skew_join, union_all, with_group_size
+from rolodisc.operators.joins import skew_join, spread, union_all, with_group_size
 from rolodisc.schema import Tables
 from rolodisc.session import in_parallel
 from rolodisc.sources.scratch import stage
@@ -115,9 +115,10 @@ def _records(clients: DataFrame, numbers: DataFrame) -> DataFrame:
     return counted.select("client_id", *names, mailbox.alias("email"), F.expr("count AS numbers"))
 
 
-def _near_spellings(name: str) -> Column:
-    """A name and its deletions. Two names one typing error apart have one of these in common."""
-    return F.explode_outer(F.array_union(F.array(name), deletions(name)))
+def _near_spellings(rows: DataFrame, name: str) -> DataFrame:
+    """Repeat each row with its name, and each deletion of one code point from it, as ``near``."""
+    shortened = rows.withColumn("place", F.explode(places(name)))
+    return shortened.withColumn("near", without_place(name, "place"))
 
 
 def _candidates(records: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -126,18 +127,21 @@ def _candidates(records: DataFrame, numbers: DataFrame) -> DataFrame:
     The keys are so specific that a block rarely holds two people. Records that a crowded block
     fails to pair, such as a switchboard's, meet under the key that adds their name.
     """
-    last = records.withColumn("near", _near_spellings("last_name")).dropna(subset="near")
-    first = records.withColumn("near", _near_spellings("first_name")).dropna(subset="near")
-    blocks = [
-        records.dropna(subset="email").selectExpr("client_id", "xxhash64(1, email) AS key"),
-        numbers.selectExpr("client_id", "xxhash64(2, digits) AS key"),
-        skew_join(numbers, last, "client_id").selectExpr(
-            "client_id", "xxhash64(3, digits, near) AS key"
-        ),
-        last.selectExpr("client_id", "xxhash64(4, first_name, near) AS key"),
-        first.selectExpr("client_id", "xxhash64(5, last_name, near) AS key"),
-    ]
-    return graph.star_edges(stage(union_all(blocks).toDF("node", "group_id")))
+    by_last_name = _near_spellings(spread(records), "last_name")
+    by_first_name = _near_spellings(spread(records), "first_name")
+    crowded = skew_join(numbers.where("holders > 2"), records, "client_id")
+    blocks = {
+        "email": records.dropna(subset="email"),
+        "digits": numbers.where("holders > 1"),
+        "digits, near": _near_spellings(crowded, "last_name"),
+        "first_name, near": by_last_name,
+        "near, last_name": by_first_name,
+    }
+    keys = union_all(
+        rows.selectExpr("client_id AS node", f"xxhash64({key}) AS group_id")
+        for key, rows in blocks.items()
+    )
+    return graph.star_edges(stage(keys))
 
 
 def _compare(candidates: DataFrame, records: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -178,25 +182,25 @@ def _compare(candidates: DataFrame, records: DataFrame, numbers: DataFrame) -> D
 def _chance_agreements(records: DataFrame, numbers: DataFrame) -> dict[tuple[str, str], float]:
     """Count the pairs of records per field and level from value frequencies, listing none."""
 
-    def keyed(rows: DataFrame, field: str, level: str, value: str = "0") -> DataFrame:
-        return rows.selectExpr(f"'{field}' AS field", f"{level} level", f"xxhash64({value}) value")
+    def keyed(rows: DataFrame, field: str, level: str, value: str, count: str = "1") -> DataFrame:
+        return rows.selectExpr(f"'{field}'", level, f"xxhash64({value})", f"double({count})").toDF(
+            "field", "level", "value", "n"
+        )
 
     phone_level = f"if(holders <= {PERSONAL_HOLDERS}, 'equal', 'close')"
     values = [
-        keyed(records, "record", "'any'"),
-        keyed(records.dropna(subset="numbers"), "phone", "'any'"),
-        keyed(numbers, "phone", phone_level, "digits"),
+        keyed(records, "record", "'any'", "0"),
+        keyed(records.dropna(subset="numbers"), "phone", "'any'", "0"),
+        keyed(numbers.where("holders > 1"), "phone", phone_level, "digits"),
     ]
     for field in (*NAMES, "email"):
         given = records.dropna(subset=field)
-        values += [keyed(given, field, "'any'"), keyed(given, field, "'equal'", field)]
+        values += [keyed(given, field, "'any'", "0"), keyed(given, field, "'equal'", field)]
         if field in NAMES:
-            near = given.withColumn("near", _near_spellings(field))
-            values += [keyed(near, field, "'close'", "near")]
-            values += [keyed(near, field, "'same spelling'", f"near, {field}")]
-    frequencies = union_all(values).groupBy("field", "level", "value").count()
-    totals = frequencies.groupBy("field", "level").agg(F.expr("sum(count / 2 * (count - 1))"))
-    pairs = {(field, level): total for field, level, total in totals.collect()}
-    for name in NAMES:
-        pairs[name, "close"] = pairs.get((name, "close"), 0) - pairs.pop((name, "same spelling"), 0)
-    return pairs
+            spellings = _near_spellings(given.groupBy(field).count(), field)
+            values.append(keyed(spellings, field, "'close'", "near", "count"))
+    # Each row stands for n records; these are the pairs of records from different rows.
+    across_rows = F.expr("(sum(n) * sum(n) - sum(n * n)) / 2 AS pairs")
+    per_value = union_all(values).groupBy("value", "field", "level").agg(across_rows)
+    totals = per_value.groupBy("field", "level").sum("pairs")
+    return {(field, level): pairs for field, level, pairs in totals.collect()}

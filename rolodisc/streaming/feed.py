@@ -91,7 +91,7 @@ def stream_track_album_match(
 def _route_lines(stored: Tables, tables: Snapshot, batch: DataFrame) -> Changes:
     lines = runner.first_deliveries(batch, tables, "screened_lines", "line_id")
     keys = integrity.marks(batch, CATALOG, ["primary_key"], "line_id")
-    taken = integrity.with_is_stored(keys, stored, CATALOG, ["primary_key"]).where("is_stored")
+    taken = integrity.with_holders(keys, stored, CATALOG, ["primary_key"]).where("is_stored")
     known_tables = ", ".join(repr(spec.name) for spec in CATALOG)
     verdict = f"""coalesce(if(target_table IN ({known_tables}), NULL, 'unknown_table'),
                            {value_fault(CATALOG)},

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from rolodisc.operators import remainder
+from rolodisc.operators import joins, remainder
 from rolodisc.session import build_session
 from rolodisc.sources.tables import TableFolder
 from tests import awkward
@@ -81,3 +81,4 @@ def as_if_large(settings, monkeypatch):
     """Send small data down the paths that large data takes: many slices and distributed passes."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(remainder, "REMAINDER_ROWS", 24)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 24)

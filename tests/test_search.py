@@ -45,7 +45,7 @@ def test_fragments_of_random_values(make_tables, values):
 
 
 def test_a_batch_too_large_to_broadcast_is_shuffled(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr("rolodisc.operators.directory.search.MAX_BROADCAST_GRAMS", 0)
+    monkeypatch.setattr("rolodisc.operators.joins.MAX_BROADCAST_KEYS", 0)
     found = directory_lookups.find_clients_batch(spark, awkward_dir)
     assert_matches_sql(found, awkward_dir, "find_clients_batch")
 
