@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rolodisc.changes import Changes
 from rolodisc.operators.directory.outcomes import judge_edits
-from rolodisc.operators.directory.requests import CLIENT_VALUES, EDIT_TYPES
-from rolodisc.operators.joins import skew_join, union_all
+from rolodisc.operators.directory.requests import CLIENT_VALUES, EDIT_TYPES, of_types
+from rolodisc.operators.joins import not_in, skew_join, union_all
 from rolodisc.operators.ordering import draw_keys, highest_key
 from rolodisc.schema import CLIENTS, PHONES, Tables
 from rolodisc.session import in_parallel
@@ -38,9 +38,9 @@ def apply_edits(
     given and, for a deleted client, the number of ``phones_removed``. Requests that this table
     holds already are skipped.
     """
-    types = set(types)
+    types, requests = set(types), of_types(requests, *types)
     if "request_outcomes" in tables:
-        requests = requests.join(tables["request_outcomes"], "request_id", "left_anti")
+        requests = not_in(requests, of_types(tables["request_outcomes"], *types), "request_id")
     judged, last_keys = in_parallel(
         requests.sparkSession,
         [
@@ -79,21 +79,18 @@ def keys_in_use(
 ) -> dict[str, int]:
     """Complete ``last_keys`` for the tables that requests of these types add to or delete from.
 
-    Noting a key before its row is deleted keeps it from being given out again.
+    Noting a key before its row is deleted keeps it from being given out again. A client id that
+    only a stray phone row carries is in use too, or a new client would inherit that phone.
     """
     keys = dict(last_keys or {})
     if CLIENTS.name not in keys and types & {"add_client", "delete_client"}:
-        keys[CLIENTS.name] = highest_client_id(tables)
+        both = union_all([tables[CLIENTS.name], tables[PHONES.name]])
+        keys[CLIENTS.name] = highest_key(both, "client_id")
     if PHONES.name not in keys and types - {"change_client"}:
         keys[PHONES.name] = highest_key(tables[PHONES.name], "phone_id")
     return keys
 
 
-def highest_client_id(tables: Tables) -> int:
-    """The highest client id in use. A stray phone's counts, or a new client would inherit it."""
-    return highest_key(union_all([tables[CLIENTS.name], tables[PHONES.name]]), "client_id")
-
-
 def _give_keys(
     judged: DataFrame, types: set[str], last_keys: Mapping[str, int]
 ) -> tuple[DataFrame, dict[str, int]]:

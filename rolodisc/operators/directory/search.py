@@ -7,6 +7,8 @@ describes the wildcards.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,33 +57,29 @@ def find_clients_batch(tables: Tables, searches: DataFrame) -> DataFrame:
     terms = [f"lower(coalesce({field}, '')) AS {field}_term" for field in FIELDS]
     asked = searches.selectExpr("request_id", *terms).where(f"concat({', '.join(TERMS)}) != ''")
     distinct = stage(asked.groupBy(TERMS).agg(F.expr("min(request_id) AS search_id")))
+    grams, gram_count = stage_counted(_search_grams(distinct))
+    widths = dict(grams.groupBy("field").agg(F.collect_set("width")).collect())
+    of_clients, of_phones = _field_values(tables)
+    postings = _postings(of_clients.union(of_phones), widths)
 
-    found = _candidates(tables, distinct).join(distinct, "search_id")
-    found = skew_join(found, tables[CLIENTS.name], "client_id")
+    frequencies = prefilter(postings, grams, ["gram"], gram_count).groupBy("gram").count()
+    anchors, anchor_count = stage_counted(_rarest_grams(grams, frequencies))
+    found = (
+        prefilter(postings, anchors, ["gram"], anchor_count)
+        .join(anchors, ["gram", "field"])
+        .where(contains_term(F.col("value"), F.col("term")))
+        .select("search_id", "client_id", "phone_gram")
+        .distinct()
+        .join(distinct, "search_id")
+        .transform(skew_join, tables[CLIENTS.name], "client_id")
+    )
     for field in CLIENT_VALUES:
         term = F.col(f"{field}_term")
         found = found.where((term == "") | contains_term(F.lower(field), term))
-    answers = _with_matching_phone(stage(found), tables["phones"])
+    answers = _with_matching_phone(stage(found), of_phones, widths)
     return skew_join(asked.distinct(), answers, TERMS).select("request_id", *CLIENTS.columns)
 
 
-def _candidates(tables: Tables, searches: DataFrame) -> DataFrame:
-    """Pair each search with the clients that match its term in one ``field``, the most telling."""
-    grams, gram_count = stage_counted(_search_grams(searches))
-    widths_in_use = dict(grams.groupBy("field").agg(F.collect_set("width")).collect())
-    postings = _value_grams(tables, widths_in_use)
-    frequencies = prefilter(postings, grams, ["gram"], gram_count).groupBy("gram").count()
-    anchors, anchor_count = stage_counted(
-        skew_join(grams, frequencies, "gram", "left")
-        .groupBy("search_id")
-        .agg(F.expr("min_by(struct(gram, field, term), coalesce(count, 0)) AS rarest"))
-        .select("search_id", "rarest", "rarest.gram")
-    )
-    is_match = F.expr("field = rarest.field") & contains_term(F.col("value"), F.col("rarest.term"))
-    sharing_gram = prefilter(postings, anchors, ["gram"], anchor_count).join(anchors, "gram")
-    return sharing_gram.where(is_match).select("search_id", "field", "client_id").distinct()
-
-
 def _search_grams(searches: DataFrame) -> DataFrame:
     """The widest grams of each literal stretch of each term; the empty gram if it has none."""
     by_field = ", ".join(f"'{field}', {field}_term" for field in FIELDS)
@@ -97,21 +95,39 @@ def _search_grams(searches: DataFrame) -> DataFrame:
     )
 
 
-def _value_grams(tables: Tables, widths: dict[str, list[int]]) -> DataFrame:
-    """Every gram of every lower-cased value, in the widths that searches use for its field."""
+def _rarest_grams(grams: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each search's rarest gram and, unless that is a phone's, its rarest ``phone_gram``."""
+    return (
+        skew_join(grams, frequencies, "gram", "left")
+        .fillna(0, ["count"])
+        .groupBy("search_id")
+        .agg(
+            F.expr("min_by(struct(gram, field, term), count) AS rarest"),
+            F.expr("min_by(gram, count) FILTER (WHERE field = 'phone') AS of_phone"),
+        )
+        .withColumn("phone_gram", F.expr("if(rarest.field = 'phone', NULL, of_phone)"))
+        .select("search_id", "rarest.*", "phone_gram")
+    )
+
+
+def _field_values(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The clients' and the phones' texts in lower case, as ``client_id``, ``field``, ``value``."""
     by_field = ", ".join(f"'{field}', lower({field})" for field in CLIENT_VALUES)
-    of_clients = f"stack({len(CLIENT_VALUES)}, {by_field}) AS (field, value)"
-    values = (
-        tables[CLIENTS.name]
-        .selectExpr("client_id", of_clients)
-        .union(tables["phones"].selectExpr("client_id", "'phone'", "lower(phone_number)"))
-        .where(F.col("field").isin(list(widths)))
+    stacked = f"stack({len(CLIENT_VALUES)}, {by_field}) AS (field, value)"
+    return (
+        tables[CLIENTS.name].selectExpr("client_id", stacked),
+        tables["phones"].selectExpr("client_id", "'phone' field", "lower(phone_number) value"),
     )
+
+
+def _postings(values: DataFrame, widths: Mapping[str, list[int]]) -> DataFrame:
+    """Every gram of every value, in the widths that searches use for its field."""
     choices = " ".join(
         f"WHEN '{field}' THEN array({', '.join(map(str, sorted(widths.get(field, [0]))))})"
         for field in FIELDS
     )
-    sized = spread(values).selectExpr("*", f"explode(CASE field {choices} END) AS width")
+    searched = spread(values.where(F.col("field").isin(list(widths))))
+    sized = searched.selectExpr("*", f"explode(CASE field {choices} END) AS width")
     return _with_grams(sized.where("length(value) >= width"), "value")
 
 
@@ -122,13 +138,19 @@ def _with_grams(rows: DataFrame, text: str) -> DataFrame:
     return rows.selectExpr("*", starts).selectExpr("*", gram)
 
 
-def _with_matching_phone(found: DataFrame, phones: DataFrame) -> DataFrame:
-    """Test the phone term of the candidates that were found through another field."""
-    untested = F.expr("phone_term != '' AND field != 'phone'")
+def _with_matching_phone(
+    found: DataFrame, phones: DataFrame, widths: Mapping[str, list[int]]
+) -> DataFrame:
+    """Test the phone term of the candidates that were found through another field.
+
+    Joining on the gram too keeps a search from meeting every number of a client who has very many.
+    """
+    untested = found.where("phone_gram IS NOT NULL").selectExpr("*", "phone_gram AS gram")
+    theirs = skew_join(phones, untested.select("client_id").distinct(), "client_id", "left_semi")
     confirmed = (
-        skew_join(found.where(untested), phones, "client_id")
-        .where(contains_term(F.lower("phone_number"), F.col("phone_term")))
+        skew_join(_postings(theirs, widths), untested, ["gram", "client_id"])
+        .where(contains_term(F.col("value"), F.col("phone_term")))
         .select(found.columns)
         .distinct()
     )
-    return found.where(~untested).union(confirmed)
+    return found.where("phone_gram IS NULL").union(confirmed)

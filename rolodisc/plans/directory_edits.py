@@ -151,7 +151,8 @@ def directory_session(
     ``listing_after_<type>`` tables are then written side by side from those versions.
     """
     source, warehouse = TableFolder(spark, data_dir), Warehouse(spark, output_dir)
-    last_known_client = edits.highest_client_id(source)
+    log = source.fingerprint(REQUESTS.name)
+    last_known_client = open_directory(warehouse, source, f"open session {log}")
     after = {
         kind: _apply_requests(warehouse, data_dir, [kind], last_known_client)
         for kind in SESSION_STAGES
@@ -166,11 +167,24 @@ def directory_session(
             outputs[f"listing_after_{kind}"] = listing.clients_with_phones(after[kind])
         return Changes(replace=outputs)
 
-    step = f"search and list {source.fingerprint(REQUESTS.name)}"
-    matches = warehouse.apply(step, search_and_list)["search_results"]
+    matches = warehouse.apply(f"search and list {log}", search_and_list)["search_results"]
     return _session_totals(after, searches, matches)
 
 
+def open_directory(warehouse: Warehouse, source: TableFolder, step: str) -> int:
+    """Prepare for edits in several batches; return the highest client id that they can name.
+
+    The warehouse gets the directory tables that it lacks, empty if the source has none either.
+    The id is recorded under ``step``, so a restart finds the same one.
+    """
+
+    def note_keys(tables: Snapshot) -> Changes:
+        return Changes(last_keys=edits.keys_in_use(tables, set(EDIT_TYPES), tables.last_keys))
+
+    warehouse.create_tables(DIRECTORY, start_from=source if CLIENTS.name in source else None)
+    return warehouse.apply(step, note_keys).last_keys[CLIENTS.name]
+
+
 def _session_totals(
     after: dict[str, Snapshot], searches: DataFrame, matches: DataFrame
 ) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolodisc.changes import Changes
-from rolodisc.operators.directory.edits import apply_edits, highest_client_id
+from rolodisc.operators.directory.edits import apply_edits
 from rolodisc.operators.directory.listing import clients_with_origin
 from rolodisc.operators.directory.requests import of_types, parse_edits
 from rolodisc.operators.joins import skew_join, union_all
-from rolodisc.schema import CLIENTS, DIRECTORY, PHONES, REQUESTS, Tables
+from rolodisc.plans.directory_edits import open_directory
+from rolodisc.schema import CLIENTS, PHONES, REQUESTS, Tables
 from rolodisc.sources.scratch import stage
 from rolodisc.sources.tables import TableFolder
 from rolodisc.sources.warehouse import Snapshot
@@ -32,8 +33,7 @@ def stream_directory_apply(
     Log files must land in order of ``received_at``; the order of rows within a batch is free.
     """
     source, warehouse = TableFolder(spark, data_dir), runner.open_warehouse(spark, output_dir)
-    warehouse.create_tables(DIRECTORY, start_from=source)
-    last_known_client = highest_client_id(source)
+    last_known_client = open_directory(warehouse, source, "start edits")
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> Changes:
         return apply_edits(

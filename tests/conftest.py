@@ -22,6 +22,10 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.buffer.pageSize": "1m",
             # An offset of a fraction of an hour exposes any dependence on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

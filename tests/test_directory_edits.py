@@ -10,7 +10,15 @@ from rolodisc.sources.tables import TableFolder
 from rolodisc.sources.warehouse import Warehouse
 from tests import awkward
 from tests.one_at_a_time import Directory
-from tests.support import assert_rows, read_tables, request, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_rows,
+    read_tables,
+    request,
+    rows_of,
+    run_sql,
+    write_table,
+    write_tables,
+)
 
 OUTCOME = ["request_id", "request_type", "status", "reason", "rows_affected"]
 
@@ -87,6 +95,14 @@ def test_session_runs_its_stages_in_order(spark, data_dir, tmp_path, tmp_path_fa
         assert_rows(published[f"listing_after_{kind}"], listed[kind])
 
 
+def test_a_session_can_start_without_any_directory(spark, tmp_path):
+    sign_up = request(1, "add_client", first_name="Ann", last_name="Lee", phones=["555 0101"])
+    log = [sign_up, request(2, "find_client", phone="0101"), request(3, "delete_client", 1)]
+    write_table(tmp_path / "directory_requests.parquet", "directory_requests", log)
+    totals = rows_of(directory_edits.directory_session(spark, tmp_path))
+    assert totals[-2:] == [(5, "find_client", 1, 1, 1, 1, 1), (6, "delete_client", 1, 0, 0, 1, 1)]
+
+
 @pytest.mark.parametrize("seed", [2, 3])
 def test_distributed_passes_settle_dense_conflicts(spark, as_if_large, tmp_path, seed):
     folder = write_tables(tmp_path, awkward.tables(seed))
