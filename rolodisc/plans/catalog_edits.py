@@ -89,8 +89,8 @@ def merge_duplicate_artists(
     """Merge artists whose names differ only in case or spacing; return the survivors."""
     warehouse = Warehouse(spark, output_dir)
     specs = [ARTISTS, ARTIST_GENRE, ARTIST_ALBUM]
-    before = warehouse.create_tables(specs, start_from=TableFolder(spark, data_dir))
-    merged = warehouse.apply("merge artists", duplicates.merge_duplicate_artists, before.version)
+    warehouse.create_tables(specs, start_from=TableFolder(spark, data_dir))
+    merged = warehouse.apply_if_changed("merge artists", duplicates.merge_duplicate_artists)
 
     def counts(table: str, artist: str, name: str) -> DataFrame:
         return merged[table].groupBy(artist).count().toDF("artist_id", name)

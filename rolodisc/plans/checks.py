@@ -1,12 +1,14 @@
-"""Check incoming rows against the declared rules before they are loaded."""
+"""Check incoming and stored rows against the declared rules."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rolodisc.operators import integrity
 from rolodisc.operators.joins import union_all
-from rolodisc.schema import CATALOG, CLIENTS, GENRES, TableSpec
+from rolodisc.schema import CATALOG, CLIENTS, DIRECTORY, GENRES, TableSpec
 from rolodisc.sources.tables import TableFolder
 from rolodisc.sources.warehouse import Warehouse
 
@@ -49,12 +51,26 @@ def catalog_integrity_audit(
     The offending rows go to ``violations``, those from the feed with their ``line_id``.
     """
     source = TableFolder(spark, data_dir)
-    unchecked = _inserts(source, *CATALOG).drop("statement_id", "sent_at", "received_at", "verb")
-    stored = (integrity.as_lines(source[spec.name], spec) for spec in CATALOG)
-    lines = union_all([unchecked.distinct(), *stored])
-    violations = integrity.find_violations(lines, CATALOG)
-    violations = Warehouse(spark, output_dir).save("violations", violations)
-    return integrity.count_violations(violations, lines, CATALOG)
+    inserts = _inserts(source, *CATALOG).drop("statement_id", "sent_at", "received_at", "verb")
+    return _audit(source, CATALOG, Warehouse(spark, output_dir), inserts.distinct())
+
+
+def directory_integrity_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count the violations of every rule among the stored clients and phones.
+
+    The offending rows go to ``violations``.
+    """
+    return _audit(TableFolder(spark, data_dir), DIRECTORY, Warehouse(spark, output_dir))
+
+
+def _audit(
+    source: TableFolder, specs: Sequence[TableSpec], warehouse: Warehouse, *more: DataFrame
+) -> DataFrame:
+    lines = union_all([*more, *(integrity.as_lines(source[spec.name], spec) for spec in specs)])
+    violations = warehouse.save("violations", integrity.find_violations(lines, specs))
+    return integrity.count_violations(violations, lines, specs)
 
 
 def _inserts(source: TableFolder, *specs: TableSpec) -> DataFrame:

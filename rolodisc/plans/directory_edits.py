@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from rolodisc.changes import Changes
 from rolodisc.operators import ordering
-from rolodisc.operators.directory import edits, history, listing, search, sign_ups
+from rolodisc.operators.directory import edits, history, listing, merging, search, sign_ups
 from rolodisc.operators.directory.outcomes import judge_edits
 from rolodisc.operators.directory.requests import CLIENT_VALUES, EDIT_TYPES, of_types
 from rolodisc.operators.joins import union_all
+from rolodisc.operators.models.linkage import link_clients
 from rolodisc.schema import CLIENTS, DIRECTORY, PHONES, REQUESTS
 from rolodisc.sources.tables import TableFolder
 from rolodisc.sources.warehouse import Snapshot, Warehouse
@@ -120,6 +121,22 @@ def clients_upsert_by_email(
     return merged.written("email_upserts")
 
 
+def merge_duplicate_clients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = 0.99
+) -> DataFrame:
+    """Merge the client records that are almost surely one person; return the removed ones."""
+    source, warehouse = TableFolder(spark, data_dir), Warehouse(spark, output_dir)
+
+    def merge(tables: Snapshot) -> Changes:
+        people, _ = link_clients(tables, threshold)
+        changes = merging.merge_clients(tables, people)
+        changes.last_keys = edits.keys_in_use(tables, {"delete_client"}, tables.last_keys)
+        return changes
+
+    warehouse.create_tables(DIRECTORY, start_from=source)
+    return warehouse.apply_if_changed("merge clients", merge).written("client_merges")
+
+
 def assign_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reserve consecutive client ids for all sign-ups, in ``reserved_keys``.
 

@@ -149,6 +149,13 @@ class Warehouse:
             self._write(listing, f"{step} {batch}", changes)
         return self._commit(listing)
 
+    def apply_if_changed(self, step: str, edit: Callable[[Snapshot], Changes]) -> Snapshot:
+        """Apply a step that reads only the warehouse, unless it was the last one published."""
+        latest = self.latest()
+        if latest.listing["steps"].get(step, {}).get("version") == latest.version:
+            return latest
+        return self.apply(step, edit, batch=latest.version)
+
     def replace(self, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> Snapshot:
         """Publish new contents for some tables in place of what they held."""
         listing = _successor(self.latest())

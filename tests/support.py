@@ -94,7 +94,8 @@ def assert_rows(actual, expected):
 
 def assert_matches_sql(result, folder, job):
     """Assert that a result has the columns, types and rows of the job's SQL."""
-    actual, expected = result.toArrow(), run_sql(folder, expected_sql()[job])
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(folder, expected_sql()[job])
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, expected)

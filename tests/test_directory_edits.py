@@ -3,9 +3,12 @@
 import pytest
 
 from rolodisc.jobs import expected_sql
-from rolodisc.operators.directory import edits, listing, search, sign_ups
+from rolodisc.operators import integrity
+from rolodisc.operators.directory import edits, listing, merging, search, sign_ups
 from rolodisc.operators.directory.outcomes import judge_edits
+from rolodisc.operators.joins import union_all
 from rolodisc.plans import directory_edits
+from rolodisc.schema import DIRECTORY
 from rolodisc.sources.tables import TableFolder
 from rolodisc.sources.warehouse import Warehouse
 from tests import awkward
@@ -209,3 +212,33 @@ def test_importing_sign_ups_again_changes_no_table(spark, awkward_dir, tmp_path)
     twice = sign_ups.upsert_by_email(once, source["directory_requests"], once.last_keys)
     for name in ("directory_clients", "phones"):
         assert_rows(twice.result(once, name), once[name])
+
+
+def test_merged_records_hand_over_their_phones_and_a_missing_email(spark, make_tables):
+    source = make_tables(
+        directory_clients=[
+            (1, "Ann", "Lee", None),
+            (2, "ANN", "Lee", "old@x.test"),
+            (3, "Ann", "Le", "new@x.test"),
+            (4, "Bo", "Ng", "bo@x.test"),
+            (5, "Bo", "NG", "BO@x.test"),
+        ],
+        phones=[(10, 1, "555"), (11, 3, "555"), (12, 5, "")],
+    )
+    people = spark.sql("VALUES (1L, 1L), (2, 1), (3, 1), (4, 4), (5, 4)")
+    merged = merging.merge_clients(source, people.toDF("client_id", "person_id")).applied_to(source)
+    survivors = [(1, "Ann", "Lee", "old@x.test"), (4, "Bo", "Ng", "bo@x.test")]
+    assert_rows(merged["directory_clients"], survivors)
+    assert_rows(merged["phones"], [(10, 1, "555"), (11, 1, "555"), (12, 4, "")])
+
+
+def test_merging_clients_loses_no_phone_and_breaks_no_rule(spark, test_data, tmp_path):
+    source = TableFolder(spark, test_data / "sf0.01")
+    removed = directory_edits.merge_duplicate_clients(spark, source.folder, tmp_path)
+    assert_rows(directory_edits.merge_duplicate_clients(spark, source.folder, tmp_path), removed)
+
+    merged = Warehouse(spark, tmp_path).latest()
+    lost = [source[spec.name].count() - merged[spec.name].count() for spec in DIRECTORY]
+    assert lost == [removed.count(), 0] and lost[0] > 0
+    lines = union_all(integrity.as_lines(merged[spec.name], spec) for spec in DIRECTORY)
+    assert integrity.find_violations(lines, DIRECTORY).isEmpty()

@@ -1,5 +1,8 @@
 """Every job whose result SQL can state returns exactly that, on realistic and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from rolodisc.jobs import all_jobs, expected_sql
@@ -9,15 +12,34 @@ JOBS = all_jobs()
 SUMMARY_ROWS = {"catalog_report_run": 14, "catalog_load_and_report": 22, "directory_session": 6}
 
 
+@pytest.fixture(scope="module")
+def run_all(spark):
+    """Run jobs on a folder side by side, since on small tables each one mostly waits."""
+
+    @cache
+    def run(folder, names):
+        with ThreadPoolExecutor(6) as pool:
+            return {n: pool.submit(lambda n: JOBS[n](spark, folder).toArrow(), n) for n in names}
+
+    return run
+
+
+@pytest.fixture
+def result_of(request, run_all):
+    """Get a job's result, computed together with those of the other selected cases of this test."""
+    cases = [item for item in request.session.items if item.function is request.function]
+    names = frozenset(case.callspec.params["job"] for case in cases)
+    return lambda job, folder: run_all(folder, names)[job].result()
+
+
 @pytest.mark.parametrize("job", sorted(JOBS.keys() & expected_sql()))
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(JOBS[job](spark, data_dir), data_dir, job)
+def test_job_matches_its_sql(result_of, data_dir, job):
+    assert_matches_sql(result_of(job, data_dir), data_dir, job)
 
 
 @pytest.mark.parametrize("job", sorted(JOBS))
-def test_job_copes_with_empty_tables(spark, empty_dir, job):
-    result = JOBS[job](spark, empty_dir)
+def test_job_copes_with_empty_tables(result_of, empty_dir, job):
     if job in expected_sql():
-        assert_matches_sql(result, empty_dir, job)
+        assert_matches_sql(result_of(job, empty_dir), empty_dir, job)
     else:
-        assert result.count() == SUMMARY_ROWS.get(job, 0)
+        assert result_of(job, empty_dir).num_rows == SUMMARY_ROWS.get(job, 0)
