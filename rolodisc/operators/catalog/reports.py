@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rolodisc.functions import text
 from rolodisc.operators.joins import skew_join
 from rolodisc.schema import Tables
+from rolodisc.sources.scratch import stage
 
 
 def longest_track(tables: Tables, count: int = 1) -> DataFrame:
@@ -114,8 +115,9 @@ def compilations_with_artist(tables: Tables, artist: str) -> DataFrame:
     """
     named = tables["artists"].where(F.col("name").ilike(artist))
     credits = tables["artist_album"].join(named, "artist_id", "left_semi")
-    albums = credits.select("album_id").distinct()
-    tracks = skew_join(tables["tracks"], albums, "album_id", "left_semi")
+    # Staging shows Spark how few rows one artist has, so the two largest tables are only scanned.
+    albums = stage(credits.select("album_id").distinct())
+    tracks = stage(tables["tracks"].join(albums, "album_id", "left_semi").select("track_id"))
     links = tables["compilation_track"].join(tracks, "track_id", "left_semi")
     return (
         tables["compilations"]

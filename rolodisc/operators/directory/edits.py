@@ -15,6 +15,7 @@ from rolodisc.operators.joins import not_in, skew_join, union_all
 from rolodisc.operators.ordering import draw_keys, highest_key
 from rolodisc.schema import CLIENTS, PHONES, Tables
 from rolodisc.session import in_parallel
+from rolodisc.sources.scratch import stage
 
 # Per table, how many keys an applied request of each type takes.
 KEYS_TAKEN = {
@@ -67,7 +68,7 @@ def apply_edits(
     if types & {"add_client", "add_phone"}:
         changes.append[PHONES.name] = new_phones.join(gone, "client_id", "left_anti")
     if types & {"delete_phone", "delete_client"}:
-        dropped = _dropped_phones(tables[PHONES.name], applied)
+        dropped = stage(_dropped_phones(tables[PHONES.name], applied))
         changes.remove[PHONES.name] = dropped.select("phone_id")
         orphaned.append(dropped.where("is_named IS NULL"))
     changes.append["request_outcomes"] = _outcomes(judged, applied, union_all(orphaned))
@@ -141,6 +142,7 @@ def _dropped_phones(phones: DataFrame, applied: Tables) -> DataFrame:
         skew_join(phones, named.distinct(), ["client_id", "phone_number"], "left")
         .join(gone, "client_id", "left")
         .where("is_named OR is_orphaned")
+        .select("phone_id", "client_id", "is_named")
     )
 
 

@@ -25,8 +25,8 @@ def merge_clients(tables: Tables, people: DataFrame) -> Changes:
         .agg(F.expr("min_by(email, client_id) AS email"))
     )
     blank = tables[CLIENTS.name].where("coalesce(trim(email), '') = ''").drop("email")
-    completed = blank.join(spare_emails, "client_id")
-    moved = skew_join(tables[PHONES.name], absorbed, "client_id")
+    completed = stage(blank.join(spare_emails, "client_id"))
+    moved = stage(skew_join(tables[PHONES.name], absorbed.select(moves.columns), "client_id"))
     return Changes(
         remove={
             CLIENTS.name: absorbed.select("client_id").union(completed.select("client_id")),

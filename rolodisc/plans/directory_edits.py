@@ -16,7 +16,7 @@ from rolodisc.operators import ordering
 from rolodisc.operators.directory import edits, history, listing, merging, search, sign_ups
 from rolodisc.operators.directory.outcomes import judge_edits
 from rolodisc.operators.directory.requests import CLIENT_VALUES, EDIT_TYPES, of_types
-from rolodisc.operators.joins import union_all
+from rolodisc.operators.joins import not_in, union_all
 from rolodisc.operators.models.linkage import link_clients
 from rolodisc.schema import CLIENTS, DIRECTORY, PHONES, REQUESTS
 from rolodisc.sources.tables import TableFolder
@@ -147,7 +147,7 @@ def assign_keys(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     def reserve(tables: Snapshot) -> Changes:
         waiting = of_types(source[REQUESTS.name], "add_client").select("request_id").distinct()
         if "reserved_keys" in tables:
-            waiting = waiting.join(tables["reserved_keys"], "request_id", "left_anti")
+            waiting = not_in(waiting, tables["reserved_keys"], "request_id")
         last_key = tables.last_keys.get(CLIENTS.name)
         if last_key is None:
             last_key = ordering.highest_key(tables[CLIENTS.name], "client_id")

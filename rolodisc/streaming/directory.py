@@ -57,7 +57,7 @@ def stream_phone_book(
 ) -> DataFrame:
     """Keep ``phone_book``: each client's numbers as if requests had arrived in the order made."""
     source, warehouse = TableFolder(spark, data_dir), runner.open_warehouse(spark, output_dir)
-    stored = _entries(source, source[PHONES.name])
+    stored = _entries(source[PHONES.name]).join(source[CLIENTS.name], "client_id", "left_semi")
     warehouse.apply("start phone book", lambda _: Changes(replace={"phone_book": stored}))
     requests = runner.read_log(spark, data_dir, REQUESTS, files_per_batch)
     requests = of_types(requests, "add_phone", "delete_phone", "delete_client")
@@ -71,34 +71,29 @@ def _merge_phone_book(stored: Tables, tables: Snapshot, batch: DataFrame) -> Cha
     An entry has the rows added after its last delete, or all its rows if it was never deleted.
     That doesn't depend on the order of arrival, and a redelivered request changes nothing.
     """
-    arrived = parse_edits(batch).where("verdict IS NULL").withColumnRenamed("phone", "phone_number")
+    valid = parse_edits(batch).where("verdict IS NULL").withColumnRenamed("phone", "phone_number")
+    arrived = valid.join(stored[CLIENTS.name].select("client_id"), "client_id")
     arrived = stage(arrived.select(*ENTRY, "request_type", "request_id"))
     history = arrived.union(tables["phone_requests"]) if "phone_requests" in tables else arrived
-    is_departure = "request_type = 'delete_client'"
-    touched = arrived.select(ENTRY).dropna().distinct()
+
+    named = arrived.select("client_id").distinct()
+    departed = of_types(history, "delete_client").join(named, "client_id").select("client_id")
+    departed = stage(departed.distinct())
+    touched = arrived.select(ENTRY).dropna().distinct().join(departed, "client_id", "left_anti")
+    closed = tables["phone_book"].join(departed, "client_id").select(ENTRY)
 
     requests = skew_join(history, touched, ENTRY, "left_semi")
-    last_deletes = requests.where("request_type = 'delete_phone'").groupBy(ENTRY)
-    rows = union_all(
-        [
-            requests.where("request_type = 'add_phone'").distinct(),
-            skew_join(stored[PHONES.name].select(ENTRY), touched, ENTRY, "left_semi"),
-        ]
-    )
-    left = skew_join(rows, last_deletes.agg(F.expr("max(request_id) AS deleted_by")), ENTRY, "left")
-    recounted = _entries(stored, left.where("deleted_by IS NULL OR request_id > deleted_by"))
-    departed = history.where(is_departure).select("client_id").distinct()
-    departing = arrived.where(is_departure).select("client_id").distinct()
-    closed = skew_join(tables["phone_book"], departing, "client_id", "left_semi").select(ENTRY)
+    last_deletes = of_types(requests, "delete_phone").groupBy(ENTRY)
+    last_deletes = last_deletes.agg(F.expr("max(request_id) AS deleted_by"))
+    stored_rows = skew_join(stored[PHONES.name].select(ENTRY), touched, ENTRY, "left_semi")
+    rows = union_all([of_types(requests, "add_phone").distinct(), stored_rows])
+    left = skew_join(rows, last_deletes, ENTRY, "left")
+    left = left.where("deleted_by IS NULL OR request_id > deleted_by")
     return Changes(
         remove={"phone_book": touched.union(closed)},
-        append={
-            "phone_book": skew_join(recounted, departed, "client_id", "left_anti"),
-            "phone_requests": arrived,
-        },
+        append={"phone_book": _entries(left), "phone_requests": arrived},
     )
 
 
-def _entries(stored: Tables, phones: DataFrame) -> DataFrame:
-    counts = phones.groupBy(ENTRY).agg(F.expr("count(*) AS row_count"))
-    return counts.join(stored[CLIENTS.name], "client_id", "left_semi")
+def _entries(phones: DataFrame) -> DataFrame:
+    return phones.groupBy(ENTRY).agg(F.expr("count(*) AS row_count"))

@@ -11,7 +11,7 @@ from rolodisc.changes import Changes
 from rolodisc.functions.rules import stored_row, value_fault
 from rolodisc.operators import integrity
 from rolodisc.operators.catalog.links import duration_totals
-from rolodisc.operators.joins import skew_join, union_all
+from rolodisc.operators.joins import not_in, skew_join, union_all
 from rolodisc.schema import CATALOG, CATALOG_FEED, Tables
 from rolodisc.sources.scratch import stage
 from rolodisc.sources.tables import TableFolder
@@ -153,7 +153,7 @@ def _with_average(totals: DataFrame) -> DataFrame:
 
 def _merge_matches(stored_albums: DataFrame, tables: Snapshot, batch: DataFrame) -> Changes:
     """Match a batch's track lines, and match earlier ones anew if a line for their album came."""
-    fresh = stage(batch.distinct().join(stored_albums, "album_id", "left_anti"))
+    fresh = stage(not_in(batch, stored_albums, "album_id").distinct())
     new_albums = albums = fresh.where("target_table = 'albums'").drop("target_table")
     tracks = fresh.where("target_table = 'tracks'").drop("target_table")
     if "track_matches" in tables:

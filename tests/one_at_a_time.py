@@ -1,6 +1,6 @@
 """Plain Python that applies edits one by one, as a database would. The batch jobs must agree."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from rolodisc.schema import SPECS
 
@@ -27,6 +27,7 @@ class Directory:
             self.phones[row["client_id"]].append((row["phone_id"], row["phone_number"]))
         self.last_client = max([*self.clients, *self.phones], default=0)
         self.last_phone = max((row["phone_id"] for row in tables["phones"]), default=0)
+        self.holders = Counter(client["email"] for client in self.clients.values())
         self.added_by, self.outcomes = {}, []
         self.versions = {key: [(None, dict(row))] for key, row in self.clients.items()}
 
@@ -55,6 +56,7 @@ class Directory:
             return "email_taken"
         self.last_client += 1
         self.clients[self.last_client] = {"client_id": self.last_client, **values}
+        self.holders[values["email"]] += 1
         self.added_by[self.last_client] = row["request_id"]
         for number in numbers:
             self._store_phone(self.last_client, number)
@@ -82,6 +84,8 @@ class Directory:
         changed = {**self.clients[key], **values}
         if changed != self.clients[key]:
             self.versions[key].append((row["request_id"], changed))
+        self.holders[self.clients[key]["email"]] -= 1
+        self.holders[changed["email"]] += 1
         self.clients[key] = changed
         return 1
 
@@ -95,7 +99,7 @@ class Directory:
     def delete_client(self, row):
         if not self._can_name(row["client_id"]):
             return "not_found"
-        del self.clients[row["client_id"]]
+        self.holders[self.clients.pop(row["client_id"])["email"]] -= 1
         self.phones.pop(row["client_id"], None)
         self.versions[row["client_id"]].append((row["request_id"], None))
         return 1
@@ -133,8 +137,8 @@ class Directory:
         return key in self.clients and key not in self.added_by
 
     def _is_taken(self, email, by_other_than):
-        holders = (key for key, client in self.clients.items() if client["email"] == email)
-        return email is not None and any(key != by_other_than for key in holders)
+        is_own = by_other_than in self.clients and self.clients[by_other_than]["email"] == email
+        return email is not None and self.holders[email] > int(is_own)
 
     def _store_phone(self, key, number):
         self.last_phone += 1
