@@ -24,12 +24,6 @@ def album_genres(tables: Tables) -> DataFrame:
     return credits.select("album_id", "genre_id").distinct()
 
 
-def dated_credits(tables: Tables) -> DataFrame:
-    """The credits on known albums, with the album's ``release_year``."""
-    years = tables["albums"].select("album_id", "release_year")
-    return skew_join(tables["artist_album"], years, "album_id")
-
-
 def compiled_tracks(tables: Tables) -> DataFrame:
     """Each known track once for each ``compilation_id`` that holds it."""
     return skew_join(tables["compilation_track"], tables["tracks"], "track_id")

@@ -9,14 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolodisc.operators.catalog.links import (
-    album_genres,
-    compiled_tracks,
-    dated_credits,
-    duration_totals,
-)
+from rolodisc.operators.catalog.links import album_genres, compiled_tracks, duration_totals
 from rolodisc.operators.joins import pairs_within, skew_join
 from rolodisc.operators.ordering import top_per_group
+from rolodisc.operators.reach import count_reached, is_crowded
 from rolodisc.schema import Tables
 from rolodisc.sources.scratch import stage
 
@@ -67,11 +63,8 @@ def artist_discography(tables: Tables) -> DataFrame:
             F.expr("max(release_year) AS last_year"),
         )
     )
-    reach = (
-        skew_join(_compiled_albums(tables), dated_credits(tables), "album_id")
-        .groupBy("artist_id")
-        .agg(F.expr("count(DISTINCT compilation_id) AS compilation_count"))
-    )
+    compiled = skew_join(_compiled_albums(tables), albums, "album_id", "left_semi")
+    reach = _compilations_per_artist(tables, compiled)
     return (
         tables["artists"]
         .join(releases, "artist_id", "left")
@@ -89,21 +82,15 @@ def compilation_summary(tables: Tables) -> DataFrame:
         F.expr("sum(tracks - timed) AS untimed_count"),
         F.expr("sum(seconds) AS total_seconds"),
     )
-    # The join with the genres implies this filter; stating it lets both counts share a shuffle.
-    credits = albums.join(tables["artist_album"], "album_id").where("artist_id IS NOT NULL")
-    artists = credits.select("compilation_id", "artist_id").distinct()
-    artist_counts = artists.groupBy("compilation_id").agg(F.expr("count(*) AS artist_count"))
-    genre_counts = (
-        artists.join(tables["artist_genre"], "artist_id")
-        .groupBy("compilation_id")
-        .agg(F.expr("count(DISTINCT genre_id) AS genre_count"))
-    )
+    credits, via = tables["artist_album"], ("compilation_id", "album_id")
+    artists = count_reached(albums, credits, (*via, "artist_id"), is_crowded(credits, "album_id"))
+    genres = count_reached(albums, album_genres(tables), (*via, "genre_id"), crowded=False)
     return (
         tables["compilations"]
         .select("compilation_id", "title")
         .join(totals, "compilation_id", "left")
-        .join(artist_counts, "compilation_id", "left")
-        .join(genre_counts, "compilation_id", "left")
+        .join(artists.toDF("compilation_id", "artist_count"), "compilation_id", "left")
+        .join(genres.toDF("compilation_id", "genre_count"), "compilation_id", "left")
         .fillna(0)
     )
 
@@ -152,12 +139,8 @@ def top_compiled_artists_per_year(tables: Tables, places: int = 10) -> DataFrame
     """
     years = tables["compilations"].select("compilation_id", "release_year")
     albums = skew_join(_compiled_albums(tables), years, "compilation_id")
-    counts = stage(
-        albums.join(tables["artist_album"], "album_id")
-        .groupBy("release_year", "artist_id")
-        .agg(F.expr("count(DISTINCT compilation_id) AS compilation_count"))
-        .join(tables["artists"], "artist_id")
-    )
+    counts = _compilations_per_artist(tables, albums, "release_year")
+    counts = stage(counts.join(tables["artists"], "artist_id"))
     up_to_here = "sum(count) OVER (PARTITION BY release_year ORDER BY compilation_count DESC)"
     chart = (
         counts.groupBy("release_year", "compilation_count")
@@ -191,7 +174,8 @@ def genre_overlap(tables: Tables) -> DataFrame:
 
 def artist_release_gaps(tables: Tables) -> DataFrame:
     """Every stretch of years between two of an artist's albums in which none came out."""
-    active_years = dated_credits(tables).select("artist_id", "release_year").distinct()
+    credits = skew_join(tables["artist_album"], tables["albums"], "album_id")
+    active_years = credits.select("artist_id", "release_year").distinct()
     previous = "lag(release_year) OVER (PARTITION BY artist_id ORDER BY release_year) AS previous"
     return (
         active_years.selectExpr("*", previous)
@@ -206,7 +190,13 @@ def artist_release_gaps(tables: Tables) -> DataFrame:
 
 
 def _compiled_albums(tables: Tables) -> DataFrame:
-    return compiled_tracks(tables).select("compilation_id", "album_id").distinct()
+    return compiled_tracks(tables).select("album_id", "compilation_id").distinct()
+
+
+def _compilations_per_artist(tables: Tables, compiled_albums: DataFrame, *by: str) -> DataFrame:
+    credits, path = tables["artist_album"], ("artist_id", "album_id", "compilation_id")
+    counts = count_reached(credits, compiled_albums, path, is_crowded(credits, "album_id"), by)
+    return counts.withColumnRenamed("reached", "compilation_count")
 
 
 def _names_by(key: str) -> Column:

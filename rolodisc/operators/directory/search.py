@@ -57,7 +57,13 @@ def find_clients_batch(tables: Tables, searches: DataFrame) -> DataFrame:
     terms = [f"lower(coalesce({field}, '')) AS {field}_term" for field in FIELDS]
     asked = searches.selectExpr("request_id", *terms).where(f"concat({', '.join(TERMS)}) != ''")
     distinct = stage(asked.groupBy(TERMS).agg(F.expr("min(request_id) AS search_id")))
-    grams, gram_count = stage_counted(_search_grams(distinct))
+    answers = skew_join(asked.distinct(), _answers(tables, distinct), TERMS)
+    return answers.select("request_id", *CLIENTS.columns)
+
+
+def _answers(tables: Tables, searches: DataFrame) -> DataFrame:
+    """Each distinct search's terms with each client that it finds."""
+    grams, gram_count = stage_counted(_search_grams(searches))
     widths = dict(grams.groupBy("field").agg(F.collect_set("width")).collect())
     of_clients, of_phones = _field_values(tables)
     postings = _postings(of_clients.union(of_phones), widths)
@@ -70,14 +76,13 @@ def find_clients_batch(tables: Tables, searches: DataFrame) -> DataFrame:
         .where(contains_term(F.col("value"), F.col("term")))
         .select("search_id", "client_id", "phone_gram")
         .distinct()
-        .join(distinct, "search_id")
+        .join(searches, "search_id")
         .transform(skew_join, tables[CLIENTS.name], "client_id")
     )
     for field in CLIENT_VALUES:
         term = F.col(f"{field}_term")
         found = found.where((term == "") | contains_term(F.lower(field), term))
-    answers = _with_matching_phone(stage(found), of_phones, widths)
-    return skew_join(asked.distinct(), answers, TERMS).select("request_id", *CLIENTS.columns)
+    return _with_matching_phone(stage(found), of_phones, widths)
 
 
 def _search_grams(searches: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Graph algorithms on *memberships*: rows of ``node`` and ``group_id``.
 
 Nodes are neighbours if they share a group. Values travel from nodes to their groups and back by
-aggregation, so a group costs as much as it has members and its pairs are never listed. Iterations
-are staged, which keeps plans short and lets a job survive the loss of executors.
+aggregation, so a large group costs as much as it has members, not as many as it has pairs.
+Iterations are staged, which keeps plans short and lets a job survive the loss of executors.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rolodisc.operators import remainder
 from rolodisc.operators.joins import skew_join, union_all, with_group_size
+from rolodisc.operators.reach import count_reached, is_crowded
 from rolodisc.sources.scratch import stage, stage_counted
 
 HOPS_PER_PRUNING = 3
@@ -95,24 +96,10 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def neighbour_counts(members: DataFrame) -> DataFrame:
-    """Count each node's distinct ``neighbours`` in ``shared_groups``.
-
-    A node's largest group counts by its size alone. Only its other groups are listed, for the
-    neighbours that the largest lacks, so one dominant group costs nothing.
-    """
-    homes = members.groupBy("node").agg(F.expr("max(struct(group_size, group_id)) AS home"))
-    away = skew_join(members, homes, "node").where("group_id != home.group_id")
-    others = members.selectExpr("group_id", "node AS other")
-    further = (
-        away.join(others, "group_id")
-        .selectExpr("node", "home.group_id", "other")
-        .distinct()
-        .transform(skew_join, others, ["group_id", "other"], "left_anti")
-        .groupBy("node")
-        .count()
-    )
-    neighbours = "home.group_size - 1 + coalesce(count, 0) AS neighbours"
-    return homes.join(further, "node", "left").selectExpr("node", neighbours)
+    """Count each node's distinct ``neighbours`` in ``shared_groups``."""
+    others, path = members.withColumnRenamed("node", "other"), ("node", "group_id", "other")
+    counts = count_reached(members, others, path, is_crowded(members, "group_id"))
+    return counts.selectExpr("node", "reached - 1 AS neighbours")
 
 
 def page_rank(members: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Suggest a genre for an artist from the features it shares with labelled artists.
+"""Suggest a genre for an artist from what its albums share with those of labelled artists.
 
-The features are the words in the artist's track titles, its albums, which stand for its
-collaborators, and the typical track lengths of those albums. Each feature votes for a genre with
-the square of that genre's share among its labelled artists. Features that are spread over all
-genres thus say next to nothing.
+An album's features are the words in its track titles, its typical track length and its own id,
+which stands for the collaborators on it. Each feature votes for a genre with the square of that
+genre's share among the labelled albums that have it. Features that are spread over all genres thus
+say next to nothing. Working by album keeps an album's words from being multiplied by its artists.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ from rolodisc.operators.models.durations import PLAUSIBLE
 from rolodisc.schema import Tables
 from rolodisc.sources.scratch import stage
 
-# Artists of no genre that are added to each feature, so that one seen once is not trusted fully.
+# Albums of no genre that are added to each feature, so that one seen once is not trusted fully.
 SMOOTHING = 2
+# A genre with a smaller share of a feature gets no vote from it.
+MIN_SHARE = 0.05
 # The width of a band of track lengths, in natural logarithms: about a fifth.
 LENGTH_BAND = 0.2
 
@@ -28,21 +30,21 @@ def predict_genres(tables: Tables, labels: DataFrame, artists: DataFrame) -> Dat
 
     An artist without any telling feature gets the commonest genre.
     """
-    features = stage(_features(tables))
-    support = stage(
-        skew_join(features, with_group_size(labels, "artist_id", "genres"), "artist_id")
-        .groupBy("feature", "genre_id")
-        .agg(F.expr("sum(1 / genres) AS support"))
+    credits, features = tables["artist_album"], stage(_features(tables))
+    votes = stage(_learn_votes(features, _album_labels(credits, labels)))
+    asked = skew_join(with_group_size(credits, "album_id", "members"), artists, "artist_id")
+    album_votes = (
+        skew_join(features, asked.select("album_id").distinct(), "album_id")
+        .transform(skew_join, votes, "feature")
+        .groupBy("album_id", "genre_id")
+        .agg(F.expr("sum(vote) AS votes"))
+        .selectExpr("*", "sum(votes) OVER (PARTITION BY album_id) AS total")
     )
-    totals = support.groupBy("feature").agg(F.expr("sum(support) AS total"))
-    # Whole billionths add up alike in any order, so reruns break ties alike.
-    vote = f"bigint(1e9 * pow(support / (total + {SMOOTHING}), 2)) AS vote"
-    votes = support.join(totals, "feature").selectExpr("feature", "genre_id", vote)
-    asked = skew_join(features, artists.select("artist_id"), "artist_id")
+    # A very long album, or one with a large cast, must not drown out an artist's other albums.
     winners = (
-        skew_join(asked, votes, "feature")
+        skew_join(asked, album_votes, "album_id")
         .groupBy("artist_id", "genre_id")
-        .agg(F.expr("sum(vote) AS votes"))
+        .agg(F.expr("sum(bigint(1e3 * votes / sqrt(total) / members)) AS votes"))
         .groupBy("artist_id")
         .agg(F.expr("min(struct(-votes, genre_id)).genre_id AS predicted_genre_id"))
     )
@@ -78,22 +80,39 @@ def evaluate_genres(
 
 
 def _features(tables: Tables) -> DataFrame:
-    """Each artist's distinct features, hashed to 64 bits."""
-    tracks, credits = tables["tracks"], tables["artist_album"]
+    """Each album's distinct features, hashed to 64 bits."""
+    tracks = tables["tracks"]
     words = tracks.select("album_id", F.explode_outer(text.words("title")).alias("word")).dropna()
     band = F.expr(f"floor(ln(avg(duration_seconds)) / {LENGTH_BAND}) AS band")
     lengths = tracks.where(PLAUSIBLE).groupBy("album_id").agg(band)
-    of_albums = union_all(
-        [
-            words.selectExpr("album_id", "xxhash64('word', word) AS feature"),
-            lengths.selectExpr("album_id", "xxhash64('length', band) AS feature"),
-        ]
+    kinds = {"word": words, "band": lengths, "album_id": tables["artist_album"]}
+    return union_all(
+        rows.selectExpr("album_id", f"xxhash64('{kind}', {kind}) AS feature")
+        for kind, rows in kinds.items()
+    ).distinct()
+
+
+def _album_labels(credits: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``weight`` of each genre for each album. Very prolific artists say less about one."""
+    shares = with_group_size(labels, "artist_id", "genres")
+    return (
+        skew_join(with_group_size(credits, "artist_id", "albums"), shares, "artist_id")
+        .groupBy("album_id", "genre_id")
+        .agg(F.expr("sum(1 / genres / sqrt(albums)) AS share"))
+        .selectExpr("*", "share / greatest(sum(share) OVER (PARTITION BY album_id), 1) AS weight")
     )
+
+
+def _learn_votes(features: DataFrame, album_labels: DataFrame) -> DataFrame:
+    """Each feature's ``vote`` per genre, in whole millionths, which add up alike in any order."""
+    total = f"sum(support) OVER (PARTITION BY feature) + {SMOOTHING}"
     return (
-        skew_join(of_albums, credits, "album_id")
-        .select("artist_id", "feature")
-        .union(credits.selectExpr("artist_id", "xxhash64('album', album_id)"))
-        .distinct()
+        skew_join(features, album_labels, "album_id")
+        .groupBy("feature", "genre_id")
+        .agg(F.expr("sum(weight) AS support"))
+        .selectExpr("*", f"support / ({total}) AS share")
+        .where(f"share >= {MIN_SHARE}")
+        .selectExpr("feature", "genre_id", "bigint(1e6 * share * share) AS vote")
     )
 
 

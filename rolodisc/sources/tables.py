@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from hashlib import sha256
 from urllib.parse import unquote, urlparse
 
@@ -75,6 +75,12 @@ class TableFolder(Mapping[str, DataFrame]):
         return FileSystem(self.spark, self.folder)
 
 
+def no_rows(spark: SparkSession, columns: Iterable[tuple[str, str]]) -> DataFrame:
+    """Return a table with the given column names and types that Spark knows to be empty."""
+    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns]
+    return spark.range(1).selectExpr(nulls).where("false")
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a new Parquet folder, optionally with one subfolder per value of a column.
 

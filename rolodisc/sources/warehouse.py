@@ -25,13 +25,17 @@ from rolodisc.schema import Field, TableSpec
 from rolodisc.session import in_parallel
 from rolodisc.sources.files import FileSystem
 from rolodisc.sources.scratch import scratch_path, scratch_scope
-from rolodisc.sources.tables import TableFolder, write_parquet
+from rolodisc.sources.tables import TableFolder, no_rows, write_parquet
 
 _EMPTY = {"version": 0, "tables": {}, "steps": {}, "last_keys": {}}
 
 
 class Snapshot(Mapping[str, DataFrame]):
-    """The tables of one version, by name. Later versions don't affect it."""
+    """The tables of one version, by name. Later versions don't affect it.
+
+    ``listing`` gives each table's folders with the version that added them, and any folders of
+    removed keys. A removed key hides the rows of earlier versions only.
+    """
 
     def __init__(self, spark: SparkSession, root: str, listing: dict) -> None:
         self.spark, self.root, self.listing = spark, root, listing
@@ -69,7 +73,12 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.listing["tables"])
 
+    def has_run(self, step: str, batch: int = 0) -> bool:
+        """Whether this batch of a step has been published."""
+        return self.listing["steps"].get(step, {"batch": -1})["batch"] >= batch
+
     def has_files(self, name: str) -> bool:
+        """Whether anything has been put into a table since its creation."""
         return bool(self.listing["tables"][name]["folders"])
 
     def written(self, name: str) -> DataFrame:
@@ -86,8 +95,7 @@ class Snapshot(Mapping[str, DataFrame]):
     def _read(self, columns: Mapping[str, str], folders: Iterable[str]) -> DataFrame:
         paths = [folder if ":" in folder else f"{self.root}/{folder}" for folder in folders]
         if not paths:
-            nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in columns.items()]
-            return self.spark.range(1).selectExpr(nulls).where("false")
+            return no_rows(self.spark, columns.items())
         ddl = ", ".join(f"{column} {kind}" for column, kind in columns.items())
         return self.spark.read.schema(ddl).parquet(*paths).selectExpr(*columns)
 
@@ -139,9 +147,8 @@ class Warehouse:
         gets the same tables, because folders finished by a stopped attempt are kept.
         """
         before = self.latest()
-        done = before.listing["steps"].get(step)
-        if done and done["batch"] >= batch:
-            return self._snapshot(done["version"])
+        if before.has_run(step, batch):
+            return self._snapshot(before.listing["steps"][step]["version"])
         listing = _successor(before)
         listing["steps"][step] = {"batch": batch, "version": listing["version"]}
         with scratch_scope(self.spark):

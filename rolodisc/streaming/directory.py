@@ -45,7 +45,7 @@ def stream_directory_apply(
         )
 
     requests = runner.read_log(spark, data_dir, REQUESTS, files_per_batch)
-    current = runner.merge_stream(requests, warehouse, "edits", apply_batch)
+    current = runner.merge_stream(requests, warehouse, "request_outcomes", apply_batch)
     return clients_with_origin(current, current["request_outcomes"])
 
 

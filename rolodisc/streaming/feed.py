@@ -35,7 +35,7 @@ def stream_feed_validation(
     warehouse = runner.open_warehouse(spark, output_dir)
     lines = runner.read_log(spark, data_dir, CATALOG_FEED, files_per_batch)
     route = partial(_route_lines, TableFolder(spark, data_dir))
-    routed = runner.merge_stream(lines.where("verb = 'insert'"), warehouse, "screening", route)
+    routed = runner.merge_stream(lines.where("verb = 'insert'"), warehouse, "quarantine", route)
     passed = [
         routed[f"staged_{spec.name}"].selectExpr(
             "line_id", f"'{spec.name}' AS target_table", "'passed' AS verdict"
@@ -63,7 +63,7 @@ def stream_album_average_duration(
         .withColumn("album_id", F.expr("if(verb = 'insert', album_id, NULL)"))
         .select("track_id", *TRACK_VERSION)
     )
-    current = runner.merge_stream(lines, warehouse, "albums", partial(_merge_tracks, tracks))
+    current = runner.merge_stream(lines, warehouse, "album_summary", partial(_merge_tracks, tracks))
     return current["album_summary"].selectExpr("album_id", "tracks track_count", "average_duration")
 
 
@@ -84,7 +84,8 @@ def stream_track_album_match(
         .dropna()
     )
     merge = partial(_merge_matches, TableFolder(spark, data_dir)["albums"])
-    current = runner.merge_stream(lines, runner.open_warehouse(spark, output_dir), "matches", merge)
+    warehouse = runner.open_warehouse(spark, output_dir)
+    current = runner.merge_stream(lines, warehouse, "track_matches", merge)
     return current["track_matches"].select("line_id", "album_id", "album_line_id", "status")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rolodisc.changes import Changes
 from rolodisc.schema import TableSpec
 from rolodisc.sources.scratch import stage
+from rolodisc.sources.tables import no_rows
 from rolodisc.sources.warehouse import Snapshot, Warehouse
 
 Merge = Callable[[Snapshot, DataFrame], Changes]
@@ -55,25 +56,29 @@ def run_to_end(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -
     query.awaitTermination()
 
 
-def merge_stream(stream: DataFrame, warehouse: Warehouse, name: str, merge: Merge) -> Snapshot:
+def merge_stream(stream: DataFrame, warehouse: Warehouse, table: str, merge: Merge) -> Snapshot:
     """Publish ``merge(tables, batch)`` for each micro-batch, and return the final tables.
 
-    A batch's number is published with its changes, so one that Spark delivers again after a stop
-    is skipped. A log without any file yet counts as one empty batch, which creates the tables.
+    The stream's id and the batch's number are published with the changes, so a batch that Spark
+    delivers again after a stop is skipped. ``table`` is one that ``merge`` writes. It names the
+    checkpoint, and is created from an empty batch if the log has no file yet.
     """
+    spark = warehouse.spark
 
     def publish(batch: DataFrame, number: int) -> None:
-        published = warehouse.latest().version
-        after = warehouse.apply(name, lambda tables: merge(tables, _detach(batch, tables)), number)
-        if after.version <= published:
+        step = f"stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')} to {table}"
+        if warehouse.latest().has_run(step, number):
             # Stateful operators commit their state only when the batch is read.
             batch.count()
+        else:
+            # Staging moves the batch into the caller's session, which has adaptive execution.
+            warehouse.apply(step, lambda tables: merge(tables, stage(batch, spark)), number)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
-    run_to_end(warehouse.spark, writer, f"{warehouse.root}/_checkpoints/{name}")
-    no_rows = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
-    empty = warehouse.spark.range(0).select(no_rows)
-    warehouse.apply(name, lambda tables: merge(tables, empty), batch=-1)
+    run_to_end(spark, writer, f"{warehouse.root}/_checkpoints/{table}")
+    if table not in warehouse.latest():
+        empty = no_rows(spark, stream.dtypes)
+        warehouse.apply(f"create {table}", lambda tables: merge(tables, empty))
     return warehouse.latest()
 
 
@@ -89,8 +94,3 @@ def first_deliveries(batch: DataFrame, tables: Snapshot, ledger: str, key: str)
     first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span)
     seen = tables[ledger].where(F.col("received_at").between(first, last))
     return batch.distinct().join(seen, key, "left_anti")
-
-
-def _detach(batch: DataFrame, tables: Snapshot) -> DataFrame:
-    """Stage a micro-batch into the caller's session, where adaptive execution is available."""
-    return stage(batch, tables.spark)

@@ -56,7 +56,8 @@ def stream_request_counts(
         return Changes(remove={"request_counts": hours}, append={"request_counts": updated})
 
     warehouse = Warehouse(spark, output_dir)
-    return runner.merge_stream(counts, warehouse, "counts", overwrite_hours)["request_counts"]
+    current = runner.merge_stream(counts, warehouse, "request_counts", overwrite_hours)
+    return current["request_counts"]
 
 
 def stream_client_sessions(
@@ -72,7 +73,8 @@ def stream_client_sessions(
         .dropna()
     )
     warehouse = runner.open_warehouse(spark, output_dir)
-    return runner.merge_stream(requests, warehouse, "sessions", _merge_sessions)["client_sessions"]
+    current = runner.merge_stream(requests, warehouse, "client_sessions", _merge_sessions)
+    return current["client_sessions"]
 
 
 def _merge_sessions(tables: Snapshot, batch: DataFrame) -> Changes:

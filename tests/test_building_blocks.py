@@ -6,10 +6,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from rolodisc.operators import ordering
+from rolodisc.jobs import all_jobs
+from rolodisc.operators import ordering, reach
 from rolodisc.operators.joins import pairs_within, skew_join
 from rolodisc.schema import CATALOG, generations
-from tests.support import assert_rows, plan_of
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
@@ -71,6 +72,20 @@ def test_a_hot_key_is_split_between_two_aggregates(spark, settings):
     assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "artist_discography",
+        "artist_influence",
+        "compilation_summary",
+        "top_compiled_artists_per_year",
+    ],
+)
+def test_counting_around_crowded_albums_is_exact(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(reach, "CROWD_SIZE", 0)
+    assert_matches_sql(all_jobs()[job](spark, awkward_dir), awkward_dir, job)
+
+
 def test_parents_come_before_their_children():
     assert [{spec.name for spec in group} for group in generations(CATALOG)] == [
         {"artists", "genres", "albums", "compilations"},

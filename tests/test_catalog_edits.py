@@ -1,4 +1,7 @@
-"""Loads, merges and deletes leave the catalogue as a database would."""
+"""Loads, merges and deletes leave the catalogue as a database would.
+
+All people, addresses and numbers here are made up for the tests.
+"""
 
 from collections import Counter
 

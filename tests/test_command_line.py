@@ -1,4 +1,7 @@
-"""The command line passes folders and options to a job."""
+"""The command line passes folders and options to a job.
+
+All people, addresses and numbers here are made up for the tests.
+"""
 
 import pytest
 

@@ -1,4 +1,7 @@
-"""Hundreds of small, independent conflicts at once, settled by every mix of the two methods."""
+"""Hundreds of small, independent conflicts at once, settled by every mix of the two methods.
+
+All people, addresses and numbers here are made up for the tests.
+"""
 
 from random import Random
 

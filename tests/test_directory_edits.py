@@ -1,4 +1,7 @@
-"""Batch edits of the directory give what running the requests one at a time gives."""
+"""Batch edits of the directory give what running the requests one at a time gives.
+
+All people, addresses and numbers here are made up for the tests.
+"""
 
 import pytest
 
@@ -144,7 +147,6 @@ def test_a_long_chain_of_takeovers_follows_its_first_link(
 
 
 def test_a_directory_is_built_up_call_by_call(spark, make_tables):
-    # These people, addresses and numbers are made up.
     def edit(*requests):
         changes = edits.apply_edits(
             tables,

@@ -82,6 +82,17 @@ def test_genres_beat_the_commonest_without_seeing_the_answers(
     assert_rows(models.predict_artist_genre(spark, blind.folder), predicted)
 
 
+def test_an_album_that_credits_everybody_does_not_decide_their_genres(
+    spark, generated, make_tables, tmp_path
+):
+    tables = read_tables(generated)
+    ((longest, _),) = Counter(row["album_id"] for row in tables["tracks"]).most_common(1)
+    tables["artist_album"] += [(row["artist_id"], longest) for row in tables["artists"]]
+    models.predict_artist_genre(spark, make_tables(**tables).folder, tmp_path)
+    scores = Warehouse(spark, tmp_path).latest()["genre_evaluation"].first()
+    assert scores.model_hit_rate >= scores.baseline_hit_rate + 0.2
+
+
 @pytest.mark.parametrize(("labels", "genre"), [([(1, 8), (1, 7), (5, 3)], 7), ([(5, 3)], None)])
 def test_an_artist_without_albums_gets_the_commonest_genre(spark, make_tables, labels, genre):
     tables = make_tables(artists=[(2, "Echo"), (5, "Marlow")], artist_genre=labels)

@@ -1,4 +1,7 @@
-"""Search terms mean the same alone, in a batch, and to a plain regular expression."""
+"""Search terms mean the same alone, in a batch, and to a plain regular expression.
+
+All people, addresses and numbers here are made up for the tests.
+"""
 
 import re
 from itertools import product

@@ -1,6 +1,7 @@
 """Streams end in the same tables whatever the batches, the order of arrival and the stops."""
 
 from random import Random
+from shutil import copytree, ignore_patterns
 
 import pytest
 
@@ -97,6 +98,18 @@ def test_a_batch_that_fails_is_counted_once(spark, awkward_dir, tmp_path, name,
     assert_matches_sql(job(spark, inbox.folder, tmp_path / "out"), awkward_dir, name)
 
 
+def test_tables_that_outlive_their_checkpoint_still_get_new_rows(spark, awkward_dir, tmp_path):
+    rows = read_tables(awkward_dir)["directory_requests"]
+    inbox = Inbox(tmp_path / "in", {}, "directory_requests")
+    inbox.deliver(rows[:250])
+    traffic.stream_client_sessions(spark, inbox.folder, tmp_path / "out")
+
+    copytree(tmp_path / "out", tmp_path / "restored", ignore=ignore_patterns("_checkpoints"))
+    inbox.deliver(rows[250:])
+    sessions = traffic.stream_client_sessions(spark, inbox.folder, tmp_path / "restored")
+    assert_matches_sql(sessions, awkward_dir, "stream_client_sessions")
+
+
 def test_a_late_request_joins_two_sessions(spark, tmp_path):
     inbox = Inbox(tmp_path / "in", {}, "directory_requests")
     moments = [at(0), at(60), at(90, seconds=1)]
