@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 
 from rolodisc.changes import Changes
 from rolodisc.functions.rules import row_key
+from rolodisc.operators.integrity import as_lines
 from rolodisc.operators.joins import skew_join, union_all
 from rolodisc.schema import Tables, TableSpec, generations
 from rolodisc.session import in_parallel
 from rolodisc.sources.scratch import stage_counted
 
 
+def delete_rows(
+    tables: Tables, spec: TableSpec, keys: DataFrame, specs: Sequence[TableSpec]
+) -> Changes:
+    """Delete the rows of one table that have the given keys; see ``cascade_delete``."""
+    keys = keys.select(*spec.key)
+    lines = [as_lines(keys if other == spec else keys.limit(0), other) for other in specs]
+    return cascade_delete(tables, union_all(lines), specs)
+
+
 def cascade_delete(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec]) -> Changes:
     """Remove the stored rows whose keys the lines name, and their children, to any depth.
 
@@ -46,7 +56,7 @@ def _doomed_keys(rows: DataFrame, lines: DataFrame, spec: TableSpec, doomed: Tab
     """The keys of a table's rows that are named or lose a parent, each with its ``cause``."""
     named = lines.where(F.col("target_table") == spec.name).select(*spec.key).distinct()
     rows = rows.join(named.selectExpr("*", "'direct' AS cause"), list(spec.key), "left")
-    for link in spec.foreign_keys:
+    for link in (link for link in spec.foreign_keys if link.parent in doomed):
         parents = doomed[link.parent].toDF(link.name, "parent_cause")
         cause = F.expr("coalesce(cause, nvl2(parent_cause, 'cascade', NULL))")
         rows = skew_join(rows, parents, link.name, "left")

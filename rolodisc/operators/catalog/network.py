@@ -44,12 +44,8 @@ def artist_distance(tables: Tables, artist: str) -> DataFrame:
 def artist_influence(tables: Tables, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of every artist with collaborators, weighted by their common albums."""
     credits = tables["artist_album"].selectExpr("artist_id AS node", "album_id AS group_id")
-    members = graph.shared_groups(credits)
-    return (
-        graph.neighbour_counts(members)
-        .join(graph.page_rank(members, iterations, damping), "node")
-        .toDF("artist_id", "collaborator_count", "score")
-    )
+    ranked = graph.page_rank(graph.shared_groups(credits), iterations, damping)
+    return ranked.toDF("artist_id", "collaborator_count", "score")
 
 
 def artist_communities(tables: Tables, min_affinity: float = 0.1) -> DataFrame:

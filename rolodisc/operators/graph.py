@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,10 @@ from rolodisc.sources.scratch import stage, stage_counted
 
 HOPS_PER_PRUNING = 3
 HOPS_PER_REACH_CHECK = 3 * HOPS_PER_PRUNING
-PAGE_RANK_ITERATIONS_PER_STAGE = 4
+PAGE_RANK_ITERATIONS_PER_STAGE = 5
+
+# From each node's ``score`` to what each node has ``received``.
+Flow = Callable[[DataFrame], DataFrame]
 
 
 def shared_groups(memberships: DataFrame) -> DataFrame:
@@ -95,38 +98,61 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     return union_all(layers)
 
 
-def neighbour_counts(members: DataFrame) -> DataFrame:
-    """Count each node's distinct ``neighbours`` in ``shared_groups``."""
-    others, path = members.withColumnRenamed("node", "other"), ("node", "group_id", "other")
-    counts = count_reached(members, others, path, is_crowded(members, "group_id"))
-    return counts.selectExpr("node", "reached - 1 AS neighbours")
-
-
 def page_rank(members: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Compute PageRank over ``shared_groups``; a pair's weight is its number of common groups.
+    """Give each ``node`` of ``shared_groups`` its number of ``neighbours`` and PageRank ``score``.
 
-    A node gives every neighbour in every group an equal part of its score. So it receives the sum
-    of the parts in its groups, less its own. That correction travels through a private group per
-    node, which makes an iteration two sparse matrix products.
+    A node gives every neighbour in every group an equal part of its score, so a pair's weight is
+    its number of common groups.
     """
-    nodes = members.groupBy("node").agg(F.expr("sum(group_size - 1) parts"), F.expr("count(*) own"))
-    shared = skew_join(members, nodes, "node").selectExpr(
-        "node", "group_id", "false AS is_private", "1 / parts AS gives", "1L AS takes"
+    crowded = is_crowded(members, "group_id")
+    nodes, node_count = stage_counted(
+        members.groupBy("node").agg(F.expr("sum(group_size - 1) parts"), F.expr("count(*) groups"))
     )
-    private = nodes.selectExpr("node", "node", "true", "1 / parts", "-own")
-    links, node_count = stage_counted(shared.union(private), "is_private")
-    even_share = 1 / max(node_count, 1)
+    givers = skew_join(members, nodes, "node")
+    flow = _flow_through_groups(givers, nodes) if crowded else _flow_to_neighbours(givers, members)
 
-    group = ["group_id", "is_private"]
-    pooled = F.expr("sum(score * gives) AS pool")
-    score = F.expr(f"{(1 - damping) * even_share}D + {damping}D * sum(pool * takes) AS score")
-    scores = links.where("is_private").selectExpr("node", f"{even_share}D AS score")
+    even_share = 1 / max(node_count, 1)
+    scores = nodes.selectExpr("node", f"{even_share}D AS score")
+    new_score = f"{(1 - damping) * even_share}D + {damping}D * received AS score"
     for done in range(iterations):
         if done and done % PAGE_RANK_ITERATIONS_PER_STAGE == 0:
             scores = stage(scores)
-        pools = skew_join(links, scores, "node").groupBy(group).agg(pooled)
-        scores = skew_join(links, pools, group).groupBy("node").agg(score)
-    return scores
+        scores = flow(scores).selectExpr("node", new_score)
+
+    others = members.withColumnRenamed("node", "other")
+    counts = count_reached(members, others, ("node", "group_id", "other"), crowded)
+    return counts.join(scores, "node").selectExpr("node", "reached - 1 AS neighbours", "score")
+
+
+def _flow_to_neighbours(givers: DataFrame, members: DataFrame) -> Flow:
+    """Pass scores on in one join. All groups must be known to be small."""
+    links = stage(
+        givers.join(members.selectExpr("group_id", "node AS other"), "group_id")
+        .where("node != other")
+        .groupBy("node", "other")
+        .agg(F.expr("sum(1 / parts) AS gives"))
+    )
+    received = F.expr("sum(score * gives) AS received")
+    taker = F.expr("other AS node")
+    return lambda scores: skew_join(links, scores, "node").groupBy(taker).agg(received)
+
+
+def _flow_through_groups(givers: DataFrame, nodes: DataFrame) -> Flow:
+    """Pass scores on in two joins, for groups of any size.
+
+    A node receives the sum of the parts in its groups, less its own. That correction travels
+    through a private group per node.
+    """
+    shared = givers.selectExpr("node", "group_id", "false private", "1 / parts gives", "1L takes")
+    links = stage(shared.union(nodes.selectExpr("node", "node", "true", "1 / parts", "-groups")))
+    group = ["group_id", "private"]
+
+    def flow(scores: DataFrame) -> DataFrame:
+        given = skew_join(links, scores, "node").groupBy(group)
+        taken = skew_join(links, given.agg(F.expr("sum(score * gives) AS pool")), group)
+        return taken.groupBy("node").agg(F.expr("sum(pool * takes) AS received"))
+
+    return flow
 
 
 def _connected_to(memberships: DataFrame, nodes: DataFrame) -> DataFrame:

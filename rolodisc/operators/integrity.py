@@ -2,7 +2,7 @@
 
 The checks take *lines*: rows with a ``line_id`` and the name of their table in ``target_table``.
 Keys, unique values and links to parents are all reduced to *marks* of one shape, so that a single
-join or aggregate serves every table.
+join or aggregate serves every table. A key may consist of one or two integer columns.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rolodisc.functions.rules import per_table, stored_form, too_long
 from rolodisc.operators.joins import prefilter, skew_join, union_all
-from rolodisc.schema import Tables, TableSpec
+from rolodisc.schema import Tables, TableSpec, parents_of
 from rolodisc.sources.scratch import stage, stage_counted
 
 # A mark's scope is a table for keys and links, and "table.column" for unique values. The ids come
@@ -58,7 +58,7 @@ def feed_lines(feed: DataFrame, verb: str, specs: Sequence[TableSpec]) -> DataFr
 def as_lines(rows: DataFrame, spec: TableSpec, line_id: str = "CAST(NULL AS BIGINT)") -> DataFrame:
     """Present rows of one table as lines; ``line_id`` is the SQL that identifies a row."""
     columns = [
-        field.name if field.name in rows.columns else f"CAST(NULL AS {field.data_type})"
+        f"CAST({field.name if field.name in rows.columns else 'NULL'} AS {field.data_type})"
         for field in spec.fields
     ]
     lines = rows.selectExpr(line_id, f"'{spec.name}'", *columns)
@@ -167,11 +167,9 @@ def check_unique(lines: DataFrame, specs: Sequence[TableSpec], tables: Tables) -
 
 def check_foreign_key(lines: DataFrame, specs: Sequence[TableSpec], tables: Tables) -> DataFrame:
     """One row per line and link whose parent is neither stored nor offered by any line."""
-    parent_names = {link.parent for spec in specs for link in spec.foreign_keys}
-    parents = [spec for spec in specs if spec.name in parent_names]
     offers = marks(lines, specs, ["primary_key", "foreign_key"], "line_id", "target_table")
     return (
-        with_holders(offers, tables, parents, ["primary_key"])
+        with_holders(offers, tables, parents_of(specs), ["primary_key"])
         .where("claims = 0 AND NOT is_stored")
         .selectExpr(
             "line_id",

@@ -18,12 +18,34 @@ from rolodisc.functions.rules import RULES, stored_row, value_fault
 from rolodisc.operators import integrity, remainder
 from rolodisc.operators.integrity import MARK, MARK_RULES
 from rolodisc.operators.joins import skew_join, union_all
-from rolodisc.schema import Tables, TableSpec, generations
+from rolodisc.operators.ordering import assign_keys, highest_key
+from rolodisc.schema import Tables, TableSpec, generations, parents_of
 from rolodisc.sources.scratch import stage, stage_counted
 
 UNIT = ["unit", "target_table"]
 
 
+def insert_rows(
+    tables: Tables, spec: TableSpec, rows: DataFrame, last_key: int | None = None
+) -> Changes:
+    """Insert rows into one table as a single statement; see ``load_statements``.
+
+    Rows without the key column get keys after ``last_key``, by default the highest stored one, in
+    the order of their values. Refused rows go to ``rejected_<table>``, and as with a sequence
+    their keys stay spent.
+    """
+    key, last_keys = spec.key[0], {}
+    if len(spec.key) == 1 and key not in rows.columns:
+        last_key = highest_key(tables[spec.name], key) if last_key is None else last_key
+        rows, last_keys[spec.name] = assign_keys(rows, key, rows.columns, last_key)
+    numbered, _ = assign_keys(rows, "line_id", rows.columns)
+    lines = integrity.as_lines(numbered, spec, "line_id").selectExpr("*", "1L AS statement_id")
+    changes = load_statements(tables, lines, [spec])
+    changes.append[f"rejected_{spec.name}"] = changes.append.pop("rejected_lines")
+    changes.last_keys = last_keys
+    return changes
+
+
 def load_statements(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec]) -> Changes:
     """Load multi-row insert statements; one bad line refuses its whole statement.
 
@@ -92,8 +114,9 @@ def _doubtful_marks(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec]
         .groupBy(*UNIT, "rule_name", *MARK)
         .agg(F.expr("min(line_id) < max(line_id) AS is_repeated"))
     )
+    involved = list(dict.fromkeys([*specs, *parents_of(specs)]))
     doubtful = (
-        integrity.with_holders(offered, tables, specs, ["primary_key", "unique"])
+        integrity.with_holders(offered, tables, involved, ["primary_key", "unique"])
         .selectExpr("*", "rule_name != 'foreign_key' AS is_claim", "claims > 1 AS is_contested")
         .where("is_claim OR NOT is_stored")
         .selectExpr("*", "is_claim AND (is_stored OR is_repeated) AS is_hopeless")

@@ -97,10 +97,10 @@ def learn_probabilities(
             ratios = (in_matches[found] / by_chance(*found) for found in evidence(pattern))
             odds = matches / chance["record", "any"] * prod(ratios)
             learned[pattern] = odds / (1 + odds)
-            for field, level in [*evidence(pattern), ("record", "any")]:
+            for field, level in evidence(pattern):
                 seen[field, level] += count * learned[pattern]
                 seen[field] += count * learned[pattern]
-        matches = seen["record"]
+        matches = sum(patterns[pattern] * share for pattern, share in learned.items())
         for field, level in in_matches:
             in_matches[field, level] = (seen[field, level] + FIRST_GUESS[level]) / (seen[field] + 1)
     return learned
@@ -183,9 +183,8 @@ def _chance_agreements(records: DataFrame, numbers: DataFrame) -> dict[tuple[str
     """Count the pairs of records per field and level from value frequencies, listing none."""
 
     def keyed(rows: DataFrame, field: str, level: str, value: str, count: str = "1") -> DataFrame:
-        return rows.selectExpr(f"'{field}'", level, f"xxhash64({value})", f"double({count})").toDF(
-            "field", "level", "value", "n"
-        )
+        labelled = rows.selectExpr(f"'{field}'", level, f"xxhash64({value})", f"double({count})")
+        return labelled.toDF("field", "level", "value", "n")
 
     phone_level = f"if(holders <= {PERSONAL_HOLDERS}, 'equal', 'close')"
     values = [

@@ -29,11 +29,11 @@ def recommend_tracks(links: DataFrame, count: int = 10) -> DataFrame:
     """
     sized = with_group_size(links.distinct(), "track_id", "holders")
     sized = stage(with_group_size(sized, "compilation_id", "size"))
-    scores = _walk(sized).join(links, LINK, "left_anti")
-    best = stage(top_per_group(scores, "compilation_id", "score DESC, track_id", count))
+    best = stage(top_per_group(_walk(sized), "compilation_id", "score DESC, track_id", count))
 
     complete = best.where(F.col("place") == count)
-    fillers = popular_tracks(links, skew_join(links, complete, LINK[0], "left_anti"), count)
+    of_incomplete = skew_join(links, complete, "compilation_id", "left_anti")
+    fillers = popular_tracks(links, of_incomplete, count)
     ranked = (
         best.selectExpr(*LINK, "place AS rank")
         .union(fillers.selectExpr(*LINK, f"place + {count}"))
@@ -81,7 +81,7 @@ def evaluate_recommendations(
 
 
 def _walk(links: DataFrame) -> DataFrame:
-    """Sum up the weight of the walks from each compilation to each track."""
+    """Sum up the weight of the walks from each compilation to each track that it lacks."""
     track_lanes = f"ceil(holders / {COMPILATIONS_PER_LANE})"
     compilation_lanes = f"ceil(size / {TRACKS_PER_LANE})"
     shared = links.where("holders > 1").selectExpr(
@@ -104,4 +104,12 @@ def _walk(links: DataFrame) -> DataFrame:
         f"pmod(xxhash64(track_id), {compilation_lanes}) AS lane",
     )
     reached = spread(neighbours, "compilation_id", "lane").join(offers, ["neighbour", "lane"])
-    return reached.groupBy(LINK).agg(F.expr("sum(weight) AS score"))
+    # Own tracks enter without a weight, which drops them without a join over all candidates.
+    return (
+        reached.select(*LINK, "weight")
+        .union(links.selectExpr(*LINK, "NULL"))
+        .groupBy(LINK)
+        .agg(F.expr("sum(weight) AS score"), F.expr("any(weight IS NULL) AS is_own"))
+        .where("NOT is_own")
+        .drop("is_own")
+    )

@@ -25,7 +25,7 @@ _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def with_place(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Stage the rows with their places. ``order_by`` must have no ties."""
+    """Stage the rows with their places. Only equal rows may tie under ``order_by``."""
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     return stage(ordered.withColumn("place", F.monotonically_increasing_id()))
 

@@ -1,7 +1,8 @@
 """Fit models, publish their predictions and measure them on data they have not seen.
 
-One row in ``FOLDS`` is held out of training, chosen by its ids so that every run agrees. Each job
-publishes its score beside a naive baseline's in a one-row ``..._evaluation`` table, and logs it.
+Where the answers are known, one row in ``FOLDS`` is held out of training, chosen by its ids so that
+every run agrees. The job then publishes its score beside a naive baseline's in a one-row
+``..._evaluation`` table, and logs it.
 """
 
 from __future__ import annotations

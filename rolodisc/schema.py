@@ -6,7 +6,7 @@ integrity, loading and delete operators derive their checks from them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
 
@@ -191,3 +191,10 @@ REQUESTS = TableSpec(
 )
 
 SPECS = {spec.name: spec for spec in (*CATALOG, *DIRECTORY, CATALOG_FEED, REQUESTS)}
+
+
+def parents_of(specs: Sequence[TableSpec]) -> list[TableSpec]:
+    """Return the tables that some of ``specs`` link to, from among them or the declared ones."""
+    known = {**SPECS, **{spec.name: spec for spec in specs}}
+    names = dict.fromkeys(link.parent for spec in specs for link in spec.foreign_keys)
+    return [known[name] for name in names]

@@ -6,13 +6,14 @@ field is null and a quoted empty field is the empty text.
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rolodisc.schema import TableSpec
-from rolodisc.sources.scratch import stage
+from rolodisc.sources.scratch import stage_counted
 
 DIALECT = {
     "header": True,
@@ -24,6 +25,8 @@ DIALECT = {
 # Values may hold line breaks, so one task reads a whole file; this keeps the files small.
 RECORDS_PER_FILE = 1_000_000
 
+logger = logging.getLogger(__name__)
+
 
 class CsvImport(NamedTuple):
     """The records that fit the declared schema, and the others with the file they came from."""
@@ -52,8 +55,11 @@ def import_csv(spark: SparkSession, spec: TableSpec, path: str, line_end: str =
         nullValue=uuid4().hex,
         **DIALECT,
     )
-    parsed = stage(records.selectExpr("*", "_metadata.file_path"))
+    is_malformed = "malformed_record IS NOT NULL"
+    parsed, malformed = stage_counted(records.selectExpr("*", "_metadata.file_path"), is_malformed)
+    if malformed:
+        logger.warning("%d records in %s don't fit table %s", malformed, path, spec.name)
     return CsvImport(
-        parsed.where("malformed_record IS NULL").select(spec.columns),
-        parsed.where("malformed_record IS NOT NULL").select("file_path", "malformed_record"),
+        parsed.where(f"NOT {is_malformed}").select(spec.columns),
+        parsed.where(is_malformed).select("file_path", "malformed_record"),
     )

@@ -1,9 +1,9 @@
 """Structured Streaming jobs over the request log and the catalogue feed.
 
-Every job is a function of ``(spark, data_dir, output_dir=None, files_per_batch=None)``. It consumes
-the log files that have arrived, stops, and returns its table as it then stands. Run again with the
-same ``output_dir``, it resumes from its checkpoint. There are no watermarks, because no row may be
-dropped for being late: a late row corrects what was published before.
+Every job is a function of ``(spark, data_dir)`` that also takes an ``output_dir`` and a number of
+``files_per_batch``. It consumes the log files that have arrived, stops, and returns its table as it
+then stands. Run again with the same ``output_dir``, it resumes from its checkpoint. There are no
+watermarks, because no row may be dropped for being late: it corrects what was published before.
 
 The ``sql`` folder states in plain SQL, for DuckDB, what most of the jobs must return in the end.
 """

@@ -30,7 +30,8 @@ def stream_directory_apply(
 ) -> DataFrame:
     """Apply editing requests in order of arrival; return the clients that are left.
 
-    Log files must land in order of ``received_at``; the order of rows within a batch is free.
+    Rows are put in order within a batch, which by default is all that has arrived. Files that go
+    to different batches must land in order of ``received_at``.
     """
     source, warehouse = TableFolder(spark, data_dir), runner.open_warehouse(spark, output_dir)
     last_known_client = open_directory(warehouse, source, "start edits")
@@ -53,7 +54,7 @@ def stream_phone_book(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = runner.FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``phone_book``: each client's numbers as if requests had arrived in the order made."""
     source, warehouse = TableFolder(spark, data_dir), runner.open_warehouse(spark, output_dir)

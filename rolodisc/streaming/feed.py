@@ -26,7 +26,7 @@ def stream_feed_validation(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = runner.FILES_PER_BATCH,
 ) -> DataFrame:
     """Route each insert to ``staged_<table>`` or to ``quarantine``; return every line's verdict.
 
@@ -49,7 +49,7 @@ def stream_album_average_duration(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = runner.FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``album_summary``, each album's track count and mean duration, as tracks change."""
     tracks = TableFolder(spark, data_dir)["tracks"].drop("title")
@@ -71,7 +71,7 @@ def stream_track_album_match(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = runner.FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``track_matches``: each track of a new album with the album line sent within an hour.
 

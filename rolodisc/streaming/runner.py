@@ -16,6 +16,8 @@ from rolodisc.sources.warehouse import Snapshot, Warehouse
 
 Merge = Callable[[Snapshot, DataFrame], Changes]
 
+# A long backlog is worked off in batches of this size, each of which is kept after a stop.
+FILES_PER_BATCH = 10_000
 # A table is rewritten once in this many batches; the others write only their changes.
 BATCHES_PER_REWRITE = 32
 # Streaming state belongs on disk. These apply unless the session has chosen otherwise.
@@ -33,9 +35,9 @@ def open_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
 
 
 def read_log(
-    spark: SparkSession, data_dir: str, log: TableSpec, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, log: TableSpec, files_per_batch: int | None
 ) -> DataFrame:
-    """Stream a log with its declared schema, oldest files first."""
+    """Stream a log with its declared schema, oldest files first; ``None`` takes all at once."""
     reader = spark.readStream.schema(log.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

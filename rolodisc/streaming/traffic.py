@@ -19,7 +19,7 @@ def stream_request_archive(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = runner.FILES_PER_BATCH,
 ) -> DataFrame:
     """File each request exactly once in ``request_archive``, under the day it was sent."""
     root = output_dir or scratch_path(spark)
@@ -39,7 +39,7 @@ def stream_request_counts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = runner.FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``request_counts``: the requests, and the late ones, per hour sent and type."""
     counts = (
@@ -64,7 +64,7 @@ def stream_client_sessions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = runner.FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``client_sessions``: each client's bursts of requests, split by long pauses."""
     requests = (

@@ -9,6 +9,7 @@ import pytest
 
 from rolodisc.jobs import expected_sql
 from rolodisc.operators import integrity, loading
+from rolodisc.operators.cascade import delete_rows
 from rolodisc.operators.catalog.duplicates import merge_duplicate_artists
 from rolodisc.operators.upsert import upsert
 from rolodisc.plans import catalog_edits
@@ -106,6 +107,29 @@ def test_the_loader_works_for_the_directory_tables_too(make_tables):
     assert_rows(refused.select("line_id", "reason"), expected)
 
 
+def test_a_catalogue_is_built_up_from_plain_dataframes(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.create_tables(CATALOG)
+
+    def insert(spec, values):
+        def edit(tables):
+            last_key = tables.last_keys.get(spec.name)
+            return loading.insert_rows(tables, spec, spark.sql(f"VALUES {values}"), last_key)
+
+        return warehouse.apply(values, edit).written("statement_outcomes").first().reason
+
+    assert insert(ALBUMS, "('Tide', 2020), ('Dust', 2019) AS t(title, release_year)") is None
+    assert insert(TRACKS, "('Ebb', 2), ('Lost', 3) AS t(title, album_id)") == "foreign_key"
+    assert insert(TRACKS, "('Ebb', 2), ('Ash', 1), ('Ash', 1) AS t(title, album_id)") is None
+    assert insert(GENRES, "(1, 'Dub'), (1, 'Dub') AS t(genre_id, name)") == "primary_key"
+
+    tide = spark.sql("SELECT 2 AS album_id")
+    left = warehouse.apply("drop", lambda tables: delete_rows(tables, ALBUMS, tide, CATALOG))
+    assert_rows(left["albums"], [(1, "Dust", 2019)])
+    assert_rows(left["tracks"], [(3, "Ash", None, 1), (4, "Ash", None, 1)])
+    assert_rows(left["removed_rows"], [("albums", "2", "direct"), ("tracks", "5", "cascade")])
+
+
 def test_removed_and_remaining_rows_make_up_the_input(spark, data_dir, tmp_path):
     removed = {row[:2] for row in rows_of(catalog_edits.cascade_delete(spark, data_dir, tmp_path))}
     tables, published = read_tables(data_dir), Warehouse(spark, tmp_path).latest()
