@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolodisc.operators.graph import relabel
+from rolodisc.operators.components import relabel
 from rolodisc.operators.joins import skew_join, with_group_size
 from rolodisc.sources.scratch import stage, stage_counted
 

@@ -7,7 +7,6 @@ Iterations are staged, which keeps plans short and lets a job survive the loss o
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolodisc.operators import remainder
+from rolodisc.operators.components import component_labels
 from rolodisc.operators.joins import skew_join, union_all, with_group_size
 from rolodisc.operators.reach import count_reached, is_crowded
 from rolodisc.sources.scratch import stage, stage_counted
@@ -41,28 +41,8 @@ def star_edges(memberships: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each ``node`` the lowest node it is connected to as ``label``, and their number.
-
-    Each pass merges every node into its neighbour with the lowest hash. That removes a constant
-    share of the nodes whatever the graph's shape, so long chains need no more passes than stars
-    (Bögeholz, Brand and Todor, In-database connected component analysis, ICDE 2020).
-    """
-    merges, edges, size = [], stage(edges), math.inf
-    while size > remainder.REMAINDER_ROWS:
-        ends = "stack(4, node, other, other, node, node, node, other, other) AS (node, other)"
-        chosen = F.expr(f"min_by(other, xxhash64(other, {len(merges)})) AS label")
-        merges.append(stage(edges.selectExpr(ends).groupBy("node").agg(chosen)))
-        edges, size = stage_counted(_contract(edges, merges[-1]))
-    labels = _walk_edges(edges)
-    for merge in reversed(merges):
-        labels = stage(relabel(merge, labels))
-    return name_groups(nodes, labels)
-
-
-def relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
-    """Replace each ``label`` that is a ``node`` of ``merges`` by its label there."""
-    merged = skew_join(labels, merges.selectExpr("node AS label", "label AS new"), "label", "left")
-    return merged.selectExpr("node", "coalesce(new, label) AS label")
+    """Give each ``node`` the lowest node it is connected to as ``label``, and their number."""
+    return name_groups(nodes, component_labels(edges))
 
 
 def name_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -162,33 +142,6 @@ def _connected_to(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
     return skew_join(memberships, skew_join(parts, touched, "label"), "node", "left_semi")
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    return (
-        edges.join(merges.toDF("node", "one"), "node")
-        .join(merges.toDF("other", "two"), "other")
-        .where("one != two")
-        .selectExpr("greatest(one, two) AS node", "least(one, two) AS other")
-        .distinct()
-    )
-
-
-def _walk_edges(edges: DataFrame) -> DataFrame:
-    def union_find(pairs: Iterator[tuple]) -> Iterator[tuple]:
-        parent = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for node, other in pairs:
-            parent[root(node)] = root(other)
-        return ((node, root(node)) for node in parent)
-
-    return remainder.walk(edges, ["node"], union_find, "node bigint, label bigint")
-
-
 def _walk_outwards(memberships: DataFrame, frontier: DataFrame, next_hop: int) -> DataFrame:
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         groups_of, unreached, layer = defaultdict(list), defaultdict(list), []

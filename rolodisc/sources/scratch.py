@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from rolodisc.sources.files import FileSystem
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,7 +57,9 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _staged_paths[staged] = path
+    return staged
 
 
 def stage_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
@@ -65,6 +69,13 @@ def stage_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame,
     return staged, observation.get["matching"]
 
 
+def release(*staged: DataFrame) -> None:
+    """Remove tables that ``stage`` returned, once nothing will read them again."""
+    for rows in staged:
+        path = _staged_paths.pop(rows)
+        FileSystem(rows.sparkSession, path).delete(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     owner = (spark.sparkContext.applicationId, root)
