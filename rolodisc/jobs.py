@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,14 +26,14 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
-def expected_sql() -> dict[str, str]:
+def expected_sql(*packages: ModuleType) -> dict[str, str]:
     """Return DuckDB SQL over the input tables, by the name of the job whose result it states.
 
     The statements named ``exact_...`` give the true figures that the estimating jobs approach.
     """
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for package in (plans, streaming)
+        for package in packages or (plans, streaming)
         for file in (resources.files(package) / "sql").iterdir()
     }
 
