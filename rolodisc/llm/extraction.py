@@ -19,6 +19,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -41,7 +42,7 @@ FURNITURE_CAPTION = re.compile(
     r"|leave a (comment|reply)|related( \w+)?|most (read|popular))\W*(\d+\W*)?",
     re.IGNORECASE,
 )
-# Elements that lay a page out. The others, like lists and tables, structure text within those.
+# Elements that lay a page out, as do table cells of several blocks. The others structure its text.
 CONTAINERS = frozenset("article body center div form html main section".split())
 # Blocks that articles often wrap in a container of their own.
 INSERTS = frozenset("blockquote caption figcaption pre td th".split())
@@ -54,7 +55,11 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 
 
 class _Place(NamedTuple):
-    """Where an element lies. Paths are numbered; ``distance`` counts steps up from the headline."""
+    """Where an element lies. Paths are numbered.
+
+    ``distance`` grows by two with each container that one must leave on the way from the headline,
+    and by one if the element comes before the headline.
+    """
 
     path: int
     distance: int
@@ -93,11 +98,13 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     page = parse_page(html)
     furniture = _furniture(page)
     blocks = [x for x in page.blocks if x.element not in furniture and not _is_mostly_links(x)]
+    if not blocks:
+        return ""
     headline = _headline(blocks, page.title)
-    places = _places(page, headline)
-    article = headline and places[headline.element].article
+    anchor = (headline or _opening_block(page, blocks)).element
+    places = _places(page, anchor)
     body = [block for block in blocks if block is not headline]
-    if article:
+    if article := places[anchor].article:
         body = [block for block in body if places[block.element].article is article]
 
     paths = _aggregate(body, places)
@@ -110,15 +117,12 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 
 def _aggregate(blocks: list[Block], places: dict[Element, _Place]) -> dict[int, _Path]:
     paths: dict[int, _Path] = {}
-    sizes = Counter(places[block.element].container for block in blocks)
     for block in blocks:
         place = places[block.element]
         path = paths.get(place.path) or paths.setdefault(place.path, _Path(block.element))
         path.length += block.unlinked
         path.marks += sum(map(block.text.count, PUNCTUATION))
-        # A container around a single block is just that block's wrapping.
-        is_wrapping = sizes[place.container] == 1 and place.container.parent
-        path.containers.add(place.container.parent if is_wrapping else place.container)
+        path.containers.add(place.container)
     return paths
 
 
@@ -135,9 +139,11 @@ def _smooth(paths: dict[int, _Path], places: dict[Element, _Place]) -> dict[int,
         pools[pool] = [pooled + own for pooled, own in zip(pools[pool], path.ratios())]
     smoothed = {}
     for key, path in paths.items():
-        pool, parent = pool_of(path.leaf), places[path.leaf].container.parent
-        outer = pool_of(parent) if parent else pool
-        share = 0 if outer == pool else 1 if path.leaf.tag in INSERTS else NESTED_SHARE
+        container = places[path.leaf].container
+        pool, outer = pool_of(path.leaf), pool_of(container.parent or container)
+        is_subsection = container.tag == "section" and not container.names
+        share = 1 if is_subsection or path.leaf.tag in INSERTS else NESTED_SHARE
+        share *= outer != pool
         smoothed[key] = [near + share * far for near, far in zip(pools[pool], pools[outer])]
     return smoothed
 
@@ -151,20 +157,22 @@ def _fuse(ratios: dict[int, list[float]], distances: dict[int, int]) -> dict[int
     }
 
 
-def _places(page: Page, headline: Block | None) -> dict[Element, _Place]:
-    around_headline = {x: steps for steps, x in enumerate(_lineage(headline and headline.element))}
-    parents = {element.parent for element in page.elements}
+def _places(page: Page, anchor: Element) -> dict[Element, _Place]:
+    divided = {element.parent for element in page.elements}
+    divided |= {one.element for one, two in pairwise(page.blocks) if one.element is two.element}
+    containers = {x for x in page.elements if x.tag in CONTAINERS or x.tag == "td" and x in divided}
+    around = {x: 2 * up for up, x in enumerate(filter(containers.__contains__, _lineage(anchor)))}
     root, numbers = page.elements[0], {}
-    places = {root: _Place(-1, around_headline.get(root, 0), root, None)}
+    places, is_before = {root: _Place(-1, around[root], root, None)}, anchor is not root
     for element in page.elements[1:]:
         outer = places[element.parent]
-        distance = around_headline.get(element, outer.distance)
+        is_before &= element is not anchor
+        distance = around.get(element, outer.distance // 2 * 2 + is_before)
         step = (outer.path, element.tag, element.classes, distance)
-        is_container = element.tag in CONTAINERS or element.tag == "td" and element in parents
         places[element] = _Place(
             numbers.setdefault(step, len(numbers)),
             distance,
-            element if is_container else outer.container,
+            element if element in containers else outer.container,
             element if element.tag == "article" else outer.article,
         )
     return places
@@ -173,11 +181,24 @@ def _places(page: Page, headline: Block | None) -> dict[Element, _Place]:
 def _headline(blocks: list[Block], title: str) -> Block | None:
     """The longest heading that the title repeats, or else the first heading of the top level."""
     headings = [block for block in blocks if block.element.tag in ("h1", "h2")]
-    in_title = [block for block in headings if block.text in title]
+    in_title = [x for x in headings if x.text in title or title and x.text.startswith(title)]
     top_level = (block for block in headings if block.element.tag == "h1" and block.unlinked)
     return max(in_title, key=lambda block: len(block.text), default=next(top_level, None))
 
 
+def _opening_block(page: Page, blocks: list[Block]) -> Block:
+    """Stands in for a headline: the first block of the fullest container, in an article if any."""
+    places, lengths = _places(page, page.elements[0]), Counter()
+    for block in blocks:
+        lengths[places[block.element].container] += block.unlinked
+
+    def weight(block: Block) -> tuple[bool, int]:
+        place = places[block.element]
+        return place.article is not None, lengths[place.container]
+
+    return max(blocks, key=weight)
+
+
 def _furniture(page: Page) -> set[Element]:
     """The elements marked as furniture and all inside them, but for wrappers of the whole page."""
     lengths, firsts, with_main = Counter(), {}, set()
@@ -209,7 +230,9 @@ def _furniture(page: Page) -> set[Element]:
 
 
 def _is_mostly_links(block: Block) -> bool:
-    return 3 * block.unlinked < len(block.text) and block.element.tag not in HEADINGS
+    is_sentence = block.element.tag == "p" and block.unlinked and block.text[-1] in PUNCTUATION
+    is_exempt = is_sentence or block.element.tag in HEADINGS
+    return 3 * block.unlinked < len(block.text) and not is_exempt
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:
