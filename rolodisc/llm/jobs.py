@@ -23,8 +23,7 @@ from rolodisc.llm.rows import whole_text
 from rolodisc.llm.secret_scan import RANDOM, SHAPES, scan_secrets
 from rolodisc.llm.simhash import find_near_duplicates
 from rolodisc.llm.token_counts import count_tokens
-from rolodisc.operators.joins import prefilter
-from rolodisc.sources.scratch import stage, stage_counted
+from rolodisc.sources.scratch import stage
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -126,13 +125,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Score every document's quality; the labels of a fifth of them are held out of training."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    held_out = _held_out(folds=5, fold=0)
+    documents, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=5, fold=0)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    labels, count = stage_counted(labels.selectExpr("bigint(doc_id) AS doc_id", "quality AS label"))
-    texts = documents.withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    examples = prefilter(texts, labels, ["doc_id"], count).join(labels, "doc_id")
-    scored = score_quality(documents, train_quality_model(examples))
+    model = train_quality_model(documents, labels.selectExpr("doc_id", "quality AS label"))
+    scored = score_quality(documents, model)
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out, "score", predicted)
 

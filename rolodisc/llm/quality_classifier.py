@@ -16,15 +16,18 @@ from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rolodisc.llm.features import code_points, count_buckets, ngram_hashes, sample_examples
 from rolodisc.llm.rows import map_texts
+from rolodisc.sources.scratch import scratch_scope, stage
 
 # Words and character n-grams have this many bits of buckets each.
 BUCKET_BITS = 17
 WORD_NGRAM_SIZES = (1, 2)
 CHARACTER_NGRAM_SIZES = (1, 4)
 CLASSES = 2
+MAX_PASSES = 50
 
 
 @dataclass(frozen=True)
@@ -43,28 +46,34 @@ class QualityModel:
 
 
 def train_quality_model(
-    examples: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
     max_examples: int = 5000,
     max_characters: int = 20_000_000,
     dimensions: int = 8,
     steps: int = 25_000,
     learning_rate: float = 0.25,
 ) -> QualityModel:
-    """Learn from rows of ``text`` and ``label``; those with no text or no 0 or 1 are skipped.
+    """Learn from the documents' texts and ``labels``, which has ``doc_id`` and a 0 or 1 ``label``.
 
-    The model is fitted on a sample of at most ``max_examples`` distinct texts and
-    ``max_characters`` characters. Each of the ``steps`` learns from one text, at a rate that falls
-    to zero; a small sample stops after 50 passes. With no examples, every score is 0.5.
+    Rows without an id, a text or such a label are skipped. The model is fitted on a sample of at
+    most ``max_examples`` labels, chosen by a hash of the id, and ``max_characters`` characters.
+    Each of the ``steps`` learns from one text, at a rate that falls to zero; a small sample stops
+    after ``MAX_PASSES``. With no examples, every score is 0.5.
     """
-    labelled = examples.where("label IN (0, 1)").selectExpr("string(text) text", "int(label) label")
-    sample = sample_examples(labelled, max_examples, max_characters)
+    usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", "label")
+    drawn = usable.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
+    labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    with scratch_scope(documents.sparkSession):
+        examples = stage(labelled.selectExpr("string(text) AS text", "int(label) AS label"))
+        sample = sample_examples(examples, max_examples, max_characters)
     bags = [(*subwords(text), label) for text, label in sample]
     random = np.random.default_rng(0)
     embeddings = np.zeros((2 * 2**BUCKET_BITS, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (dimensions, CLASSES)).astype(np.float32)
     bias = np.zeros(CLASSES, np.float32)
 
-    passes = min(-(-steps // max(len(bags), 1)), 50)
+    passes = min(-(-steps // max(len(bags), 1)), MAX_PASSES)
     order = np.concatenate([random.permutation(len(bags)) for _ in range(passes)])[:steps]
     for done, index in enumerate(order.tolist()):
         buckets, shares, label = bags[index]

@@ -72,8 +72,9 @@ def test_models_with_one_label_or_none(documents):
     blank = train_language_model(unlabelled)
     assert blank.predict("word") == ("und", 0, None)
     assert_rows(keep_identified(unlabelled, blank).select("text"), [("word",)])
-    assert train_quality_model(unlabelled.selectExpr("text", "7 AS label")).score("word") == 0.5
-    assert train_quality_model(unlabelled.selectExpr("text", "1 AS label")).score("word") > 0.9
+    unusable, good = (unlabelled.selectExpr("doc_id", f"{label} AS label") for label in (7, 1))
+    assert train_quality_model(unlabelled, unusable).score("word") == 0.5
+    assert train_quality_model(unlabelled, good).score("word") > 0.9
 
 
 def test_held_out_labels_are_never_learned(spark, documents, tmp_path):
