@@ -55,7 +55,7 @@ class TokenCounter:
         pre_tokens = pc.split_pattern(pa.array(map(_single_spaced, texts), pa.large_string()), " ")
         words = pre_tokens.flatten().dictionary_encode()
         is_whole = np.array(pc.is_in(words.dictionary, self.whole_words))
-        rest = words.dictionary.filter(~is_whole).to_pylist()
+        rest = words.dictionary.filter(~is_whole).to_numpy(zero_copy_only=False).tolist()
         tokens = np.ones(len(is_whole), np.int64)
         if rest:
             tokens[~is_whole] = list(map(len, self.model.encode(rest, num_threads=1)))
