@@ -6,19 +6,18 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from rolodisc.jobs import all_jobs
+from rolodisc.jobs import Job, all_jobs
 from rolodisc.session import build_session
-from rolodisc.sources.tables import TableFolder
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
     summaries = (f"  {name:32s}{job.__doc__.splitlines()[0]}" for name, job in sorted(jobs.items()))
     parser = argparse.ArgumentParser(
         prog="rolodisc",
-        description="Run one job on the music catalogue or the client directory.",
+        description="Run one job on a folder of Parquet tables.",
         epilog="\n".join(["jobs:", *summaries]).replace("%", "%%"),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
@@ -46,9 +45,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rolodisc").setLevel(logging.INFO)
     spark = build_session(f"rolodisc {arguments.job}")
-    inputs = TableFolder(spark, arguments.data_dir)
-    for table in inputs:
-        inputs.check(table)
     result = job(spark, arguments.data_dir, **options)
     if arguments.result_dir:
         result.write.parquet(arguments.result_dir)

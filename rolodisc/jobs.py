@@ -15,10 +15,13 @@ from rolodisc import plans, streaming
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """Return the public functions of ``plans`` and ``streaming`` that need only a data folder."""
+def all_jobs(*packages: ModuleType) -> dict[str, Job]:
+    """Return the public functions that need only a data folder.
+
+    The packages searched are by default ``plans`` and ``streaming``.
+    """
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages or (plans, streaming):
         for found in iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
                 if not name.startswith("_") and _required(function) == ["spark", "data_dir"]:
