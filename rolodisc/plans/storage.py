@@ -51,8 +51,8 @@ def scan_table(
 ) -> DataFrame:
     """Store a table in one folder per release year and read it back with its declared schema."""
     target = TableFolder(spark, output_dir or scratch_path(spark))
-    target.store(table, TableFolder(spark, data_dir).scan(table), partition_by)
-    return target.scan(table)
+    target.store(table, TableFolder(spark, data_dir)[table], partition_by)
+    return target[table]
 
 
 def tracks_csv_round_trip(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -20,14 +21,20 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def count_entries(self, folder: str) -> int:
-        return len(self._files.listStatus(self._path(folder))) if self.exists(folder) else 0
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """Return the last name in a folder, in sorted order, among those that match a glob."""
+        literal_folder = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)
+        found = self._files.globStatus(self._path(f"{literal_folder}/{pattern}"))
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def modified(self, path: str) -> int:
+        return self._files.getFileStatus(self._path(path)).getModificationTime()
 
     def fingerprint(self, path: str) -> str:
         """Describe a file or folder by a text that changes when it is rewritten or added to."""
         content = self._files.getContentSummary(self._path(path))
-        modified = self._files.getFileStatus(self._path(path)).getModificationTime()
-        return f"{self.absolute(path)} {content.getFileCount()} {content.getLength()} {modified}"
+        size = f"{content.getFileCount()} {content.getLength()}"
+        return f"{self.absolute(path)} {size} {self.modified(path)}"
 
     def read_text(self, path: str) -> str:
         with closing(self._files.open(self._path(path))) as stream:

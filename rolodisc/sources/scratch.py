@@ -52,21 +52,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         FileSystem(spark, folder).delete(folder)
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it, in ``spark`` if given."""
+def stage(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return a scan of it, in ``spark`` if given.
+
+    ``partition_by`` names a column of few values, for readers that want one value at a time.
+    """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     staged = spark.read.schema(rows.schema).parquet(path)
+    if partition_by:
+        staged = staged.select(rows.columns)
     _staged_paths[staged] = path
     return staged
 
 
-def stage_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Stage ``rows`` and count, in the same pass, those that meet an SQL condition."""
+def stage_counted(rows: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Stage ``rows`` and count, in the same pass, those that meet each SQL condition, or all."""
     observation = Observation()
-    staged = stage(rows.observe(observation, F.expr(f"count_if({condition}) AS matching")))
-    return staged, observation.get["matching"]
+    counts = [f"count_if({test}) AS count_{n}" for n, test in enumerate(conditions or ["true"])]
+    staged = stage(rows.observe(observation, *map(F.expr, counts)))
+    observed = observation.get
+    return staged, *(observed[f"count_{n}"] for n in range(len(counts)))
 
 
 def release(*staged: DataFrame) -> None:

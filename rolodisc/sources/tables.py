@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import cached_property
 from hashlib import sha256
 from urllib.parse import unquote, urlparse
 
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rolodisc.schema import SPECS, TableSpec
 from rolodisc.sources.files import FileSystem
 
+# The tables found to be complete: path, time of the last change, and declared columns.
+_checked: set[tuple[str, int, str]] = set()
+
 
 class TableFolder(Mapping[str, DataFrame]):
     """The declared tables and logs in one folder, by name."""
@@ -24,12 +28,13 @@ class TableFolder(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         spec = self.specs[name]
+        self.check(name)
         rows = self.spark.read.schema(spec.ddl).parquet(self.path(name))
         # Spark moves a column that names subfolders to the end.
         return rows if rows.columns == spec.columns else rows.select(spec.columns)
 
     def __contains__(self, name: object) -> bool:
-        return name in self.specs and self._files().exists(self.path(name))
+        return name in self.specs and self._files.exists(self.path(name))
 
     def __iter__(self) -> Iterator[str]:
         return (name for name in self.specs if name in self)
@@ -42,35 +47,33 @@ class TableFolder(Mapping[str, DataFrame]):
 
     def fingerprint(self, *names: str) -> str:
         """Identify the present files of some tables, to tell a rerun from a run on new input."""
-        files = self._files()
+        files = self._files
         described = "\n".join(files.fingerprint(self.path(name)) for name in names)
         return sha256(described.encode()).hexdigest()[:16]
 
     def check(self, name: str) -> None:
-        """Fail if a table is missing or lacks a column, which a plain read fills with nulls."""
-        if name not in self:
+        """Fail if a table is missing or lacks a column, which Spark would fill with nulls."""
+        spec, path, files = self.specs[name], self.path(name), self._files
+        if not files.exists(path):
             raise FileNotFoundError(f"there is no table {name} in {self.folder}")
-        if self[name].inputFiles():
-            stored = self.spark.read.parquet(self.path(name)).columns
-            missing = [column for column in self.specs[name].columns if column not in stored]
-            if missing:
+        state = (path, files.modified(path), spec.ddl)
+        if state not in _checked and self.spark.read.schema(spec.ddl).parquet(path).inputFiles():
+            stored = self.spark.read.parquet(path).columns
+            if missing := [column for column in spec.columns if column not in stored]:
                 raise ValueError(f"table {name} in {self.folder} lacks {', '.join(missing)}")
-
-    def scan(self, name: str) -> DataFrame:
-        """Check a table and read it."""
-        self.check(name)
-        return self[name]
+        _checked.add(state)
 
     def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Write a new table. Neither an existing table nor the source of ``rows`` is replaced."""
         if name in self:
-            target = urlparse(self._files().absolute(self.path(name))).path + "/"
+            target = urlparse(self._files.absolute(self.path(name))).path + "/"
             sources = (unquote(urlparse(file).path) + "/" for file in rows.inputFiles())
             being_read = any(source.startswith(target) for source in sources)
             problem = "is being read" if being_read else "exists already"
             raise FileExistsError(f"refusing to write over {self.path(name)}: it {problem}")
         write_parquet(rows.select(self.specs[name].columns), self.path(name), partition_by)
 
+    @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.folder)
 

@@ -52,6 +52,10 @@ class Snapshot(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         table = self.listing["tables"][name]
         columns = table["columns"]
+        for path, fingerprint in table.get("borrowed", {}).items():
+            files = FileSystem(self.spark, path)
+            if not files.exists(path) or files.fingerprint(path) != fingerprint:
+                raise RuntimeError(f"table {name} is built on {path}, which has changed since")
         if not table["removals"]:
             return self._read(columns, table["folders"])
         parts = [
@@ -117,7 +121,8 @@ class Warehouse:
 
     def latest(self) -> Snapshot:
         """Return the tables as last published."""
-        return self._snapshot(self._files.count_entries(f"{self.root}/_versions"))
+        newest = self._files.last_name(f"{self.root}/_versions", "[0-9]" * 6 + ".json")
+        return self._snapshot(int(newest.removesuffix(".json")) if newest else 0)
 
     def create_tables(
         self, specs: Iterable[TableSpec], start_from: TableFolder | None = None
@@ -125,7 +130,7 @@ class Warehouse:
         """Create the tables that are missing and leave the others alone.
 
         New tables are empty, or begin with the files in ``start_from``. Those files are neither
-        copied nor ever changed, and must stay where they are.
+        copied nor ever changed. If anybody else changes them, reading the table fails.
         """
         before = self.latest()
         missing = [spec for spec in specs if spec.name not in before]
@@ -136,7 +141,10 @@ class Warehouse:
             table = _new_table((field.name, field.data_type) for field in spec.fields)
             if start_from is not None:
                 path = start_from.path(spec.name)
-                table["folders"][FileSystem(self.spark, path).absolute(path)] = 0
+                start_from.check(spec.name)
+                files = FileSystem(self.spark, path)
+                table["folders"][files.absolute(path)] = 0
+                table["borrowed"] = {files.absolute(path): files.fingerprint(path)}
             listing["tables"][spec.name] = {**table, "definition": asdict(spec)}
         return self._commit(listing)
 
@@ -239,4 +247,4 @@ def _successor(snapshot: Snapshot) -> dict:
 
 
 def _new_table(columns: Iterable[tuple[str, str]]) -> dict:
-    return {"columns": dict(columns), "folders": {}, "removals": []}
+    return {"columns": dict(columns), "folders": {}, "removals": [], "borrowed": {}}

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rolodisc.changes import Changes
 from rolodisc.schema import TableSpec
 from rolodisc.sources.scratch import stage
-from rolodisc.sources.tables import no_rows
+from rolodisc.sources.tables import TableFolder, no_rows
 from rolodisc.sources.warehouse import Snapshot, Warehouse
 
 Merge = Callable[[Snapshot, DataFrame], Changes]
@@ -38,6 +38,7 @@ def read_log(
     spark: SparkSession, data_dir: str, log: TableSpec, files_per_batch: int | None
 ) -> DataFrame:
     """Stream a log with its declared schema, oldest files first; ``None`` takes all at once."""
+    TableFolder(spark, data_dir).check(log.name)
     reader = spark.readStream.schema(log.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

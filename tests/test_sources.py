@@ -7,14 +7,14 @@ from pyspark.errors import PySparkException
 
 from rolodisc.changes import Changes
 from rolodisc.jobs import all_jobs
-from rolodisc.plans import analytics, storage
+from rolodisc.plans import analytics, reports, storage
 from rolodisc.schema import ALBUMS, ARTISTS, CLIENTS, GENRES, TRACKS
 from rolodisc.sources.csv import export_csv, import_csv
-from rolodisc.sources.scratch import scratch_scope, stage
+from rolodisc.sources.scratch import release, scratch_scope, stage
 from rolodisc.sources.tables import TableFolder
 from rolodisc.sources.warehouse import Warehouse
 from tests.awkward import TEXTS
-from tests.support import Stop, assert_rows, stopping_at_commit
+from tests.support import Stop, assert_rows, stopping_at_commit, write_table
 
 
 @pytest.fixture
@@ -127,10 +127,38 @@ def test_a_table_is_not_written_over(spark, make_tables, tmp_path):
 def test_a_missing_table_or_column_is_named(spark, make_tables, tmp_path):
     folder = TableFolder(spark, tmp_path)
     with pytest.raises(FileNotFoundError, match="no table albums"):
-        folder.scan(ALBUMS.name)
+        folder[ALBUMS.name]
     make_tables()["albums"].drop("title").write.parquet(folder.path("albums"))
     with pytest.raises(ValueError, match="lacks title"):
-        folder.scan(ALBUMS.name)
+        folder[ALBUMS.name]
+
+
+def test_jobs_refuse_a_table_that_lacks_a_column(spark, make_tables, tmp_path):
+    make_tables()["tracks"].drop("duration_seconds").write.parquet(f"{tmp_path}/tracks.parquet")
+    with pytest.raises(ValueError, match="lacks duration_seconds"):
+        reports.longest_track(spark, tmp_path)
+    with pytest.raises(ValueError, match="lacks duration_seconds"):
+        Warehouse(spark).create_tables([TRACKS], TableFolder(spark, tmp_path))
+
+
+def test_a_table_whose_input_was_replaced_cannot_be_read(spark, make_tables, artists):
+    source, warehouse = make_tables(artists=[(1, "Echo"), (2, "Marlow")]), Warehouse(spark)
+    assert warehouse.create_tables([ARTISTS], source)["artists"].count() == 2
+    write_table(source.path("artists"), "artists", [(1, "Other")])
+    with pytest.raises(RuntimeError, match="artists.parquet, which has changed"):
+        warehouse.latest()["artists"]
+    assert_rows(warehouse.save("artists", artists((3, "Own"))), [(3, "Own")])
+
+
+def test_the_latest_version_is_the_highest_listing(spark, tmp_path):
+    root = tmp_path / "odd [name]"
+    warehouse = Warehouse(spark, root)
+    for spec in (ARTISTS, GENRES, TRACKS):
+        warehouse.create_tables([spec])
+    for stray in ("notes.txt", "000009.json.bak"):
+        (root / "_versions" / stray).touch()
+    (root / "_versions" / "000001.json").unlink()
+    assert (warehouse.latest().version, len(warehouse.latest())) == (3, 3)
 
 
 def test_csv_keeps_null_empty_and_odd_text_apart(spark, make_tables, tmp_path):
@@ -158,3 +186,7 @@ def test_staged_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark
         assert file.is_file() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
     assert outer.count() == 3
+
+    file = Path(outer.inputFiles()[0].removeprefix("file://"))
+    release(outer)
+    assert not file.exists()
