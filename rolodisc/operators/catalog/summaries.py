@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rolodisc.operators.catalog.links import album_genres, compiled_tracks, duration_totals
 from rolodisc.operators.joins import pairs_within, skew_join
 from rolodisc.operators.ordering import top_per_group
-from rolodisc.operators.reach import count_reached, is_crowded
+from rolodisc.operators.reach import count_reached
 from rolodisc.schema import Tables
 from rolodisc.sources.scratch import stage
 
@@ -83,8 +83,8 @@ def compilation_summary(tables: Tables) -> DataFrame:
         F.expr("sum(seconds) AS total_seconds"),
     )
     credits, via = tables["artist_album"], ("compilation_id", "album_id")
-    artists = count_reached(albums, credits, (*via, "artist_id"), is_crowded(credits, "album_id"))
-    genres = count_reached(albums, album_genres(tables), (*via, "genre_id"), crowded=False)
+    artists = count_reached(albums, credits, (*via, "artist_id"))
+    genres = count_reached(albums, album_genres(tables), (*via, "genre_id"))
     return (
         tables["compilations"]
         .select("compilation_id", "title")
@@ -195,7 +195,7 @@ def _compiled_albums(tables: Tables) -> DataFrame:
 
 def _compilations_per_artist(tables: Tables, compiled_albums: DataFrame, *by: str) -> DataFrame:
     credits, path = tables["artist_album"], ("artist_id", "album_id", "compilation_id")
-    counts = count_reached(credits, compiled_albums, path, is_crowded(credits, "album_id"), by)
+    counts = count_reached(credits, compiled_albums, path, by)
     return counts.withColumnRenamed("reached", "compilation_count")
 
 

@@ -7,25 +7,18 @@ Iterations are staged, which keeps plans short and lets a job survive the loss o
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolodisc.operators import remainder
 from rolodisc.operators.components import component_labels
 from rolodisc.operators.joins import skew_join, union_all, with_group_size
-from rolodisc.operators.reach import count_reached, is_crowded
-from rolodisc.sources.scratch import stage, stage_counted
+from rolodisc.operators.paths import shortest_paths
+from rolodisc.operators.reach import count_reached
+from rolodisc.sources.scratch import release, stage, stage_counted
 
-HOPS_PER_PRUNING = 3
-HOPS_PER_REACH_CHECK = 3 * HOPS_PER_PRUNING
+BREADTH_FIRST_HOPS = 8
 PAGE_RANK_ITERATIONS_PER_STAGE = 5
 
-# From each node's ``score`` to what each node has ``received``.
-Flow = Callable[[DataFrame], DataFrame]
-
 
 def shared_groups(memberships: DataFrame) -> DataFrame:
     """Stage the distinct memberships of groups with several nodes, with their ``group_size``."""
@@ -55,26 +48,21 @@ def name_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Give each reachable ``node`` its ``hops`` to the nearest source, and the lowest such source.
 
-    This is a breadth-first search. Every few hops it drops the nodes behind its frontier and, if
-    it drags on, those it can never reach, until the rest is small enough to finish in one step.
+    A few hops of breadth-first search cover the dense part of a network. What lies further out
+    consists of long chains, which are contracted instead of being followed hop by hop.
     """
     frontier, size = stage_counted(sources.selectExpr("node", "0 AS hops", "node AS source"))
     layers = [frontier]
-    while size:
-        if len(layers) % HOPS_PER_PRUNING == 0:
-            behind = union_all(layers[-HOPS_PER_PRUNING - 1 : -1])
-            ahead = memberships.join(behind, "node", "left_anti")
-            if len(layers) % HOPS_PER_REACH_CHECK == 0:
-                ahead = _connected_to(ahead, frontier)
-            memberships, left = stage_counted(ahead)
-            if left <= remainder.REMAINDER_ROWS:
-                return union_all([*layers, _walk_outwards(memberships, frontier, len(layers))])
+    while size and len(layers) <= BREADTH_FIRST_HOPS:
         nearest = F.expr("min(source) AS source")
         groups = memberships.join(frontier, "node").groupBy("group_id").agg(nearest)
         reached = skew_join(memberships, groups, "group_id").groupBy("node").agg(nearest)
         fresh = reached.join(union_all(layers[-2:]), "node", "left_anti")
         frontier, size = stage_counted(fresh.selectExpr("node", f"{len(layers)} AS hops", "source"))
         layers.append(frontier)
+    if size:
+        ahead = stage(memberships.join(union_all(layers[:-1]), "node", "left_anti"))
+        layers[-1] = _search_chains(_connected_to(ahead, frontier), frontier)
     return union_all(layers)
 
 
@@ -82,59 +70,34 @@ def page_rank(members: DataFrame, iterations: int = 20, damping: float = 0.85) -
     """Give each ``node`` of ``shared_groups`` its number of ``neighbours`` and PageRank ``score``.
 
     A node gives every neighbour in every group an equal part of its score, so a pair's weight is
-    its number of common groups.
+    its number of common groups. A node thus receives the sum of the parts in its groups, less its
+    own, and that correction travels through a private group per node.
     """
-    crowded = is_crowded(members, "group_id")
     nodes, node_count = stage_counted(
         members.groupBy("node").agg(F.expr("sum(group_size - 1) parts"), F.expr("count(*) groups"))
     )
-    givers = skew_join(members, nodes, "node")
-    flow = _flow_through_groups(givers, nodes) if crowded else _flow_to_neighbours(givers, members)
+    shared = skew_join(members, nodes, "node").selectExpr(
+        "node", "group_id", "false AS private", "1 / parts AS gives", "1L AS takes"
+    )
+    links = stage(shared.union(nodes.selectExpr("node", "node", "true", "1 / parts", "-groups")))
 
-    even_share = 1 / max(node_count, 1)
-    scores = nodes.selectExpr("node", f"{even_share}D AS score")
-    new_score = f"{(1 - damping) * even_share}D + {damping}D * received AS score"
+    even_share, group = 1 / max(node_count, 1), ["group_id", "private"]
+    scores, staged = nodes.selectExpr("node", f"{even_share}D AS score"), nodes
+    new_score = f"{(1 - damping) * even_share}D + {damping}D * sum(pool * takes) AS score"
     for done in range(iterations):
         if done and done % PAGE_RANK_ITERATIONS_PER_STAGE == 0:
             scores = stage(scores)
-        scores = flow(scores).selectExpr("node", new_score)
+            release(staged)
+            staged = scores
+        given = skew_join(links, scores, "node").groupBy(group)
+        pools = given.agg(F.expr("sum(score * gives) AS pool"))
+        scores = skew_join(links, pools, group).groupBy("node").agg(F.expr(new_score))
 
     others = members.withColumnRenamed("node", "other")
-    counts = count_reached(members, others, ("node", "group_id", "other"), crowded)
+    counts = count_reached(members, others, ("node", "group_id", "other"))
     return counts.join(scores, "node").selectExpr("node", "reached - 1 AS neighbours", "score")
 
 
-def _flow_to_neighbours(givers: DataFrame, members: DataFrame) -> Flow:
-    """Pass scores on in one join. All groups must be known to be small."""
-    links = stage(
-        givers.join(members.selectExpr("group_id", "node AS other"), "group_id")
-        .where("node != other")
-        .groupBy("node", "other")
-        .agg(F.expr("sum(1 / parts) AS gives"))
-    )
-    received = F.expr("sum(score * gives) AS received")
-    taker = F.expr("other AS node")
-    return lambda scores: skew_join(links, scores, "node").groupBy(taker).agg(received)
-
-
-def _flow_through_groups(givers: DataFrame, nodes: DataFrame) -> Flow:
-    """Pass scores on in two joins, for groups of any size.
-
-    A node receives the sum of the parts in its groups, less its own. That correction travels
-    through a private group per node.
-    """
-    shared = givers.selectExpr("node", "group_id", "false private", "1 / parts gives", "1L takes")
-    links = stage(shared.union(nodes.selectExpr("node", "node", "true", "1 / parts", "-groups")))
-    group = ["group_id", "private"]
-
-    def flow(scores: DataFrame) -> DataFrame:
-        given = skew_join(links, scores, "node").groupBy(group)
-        taken = skew_join(links, given.agg(F.expr("sum(score * gives) AS pool")), group)
-        return taken.groupBy("node").agg(F.expr("sum(pool * takes) AS received"))
-
-    return flow
-
-
 def _connected_to(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
     """The memberships of the components that hold any of ``nodes``."""
     parts = connected_components(memberships.select("node").distinct(), star_edges(memberships))
@@ -142,26 +105,13 @@ def _connected_to(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
     return skew_join(memberships, skew_join(parts, touched, "label"), "node", "left_semi")
 
 
-def _walk_outwards(memberships: DataFrame, frontier: DataFrame, next_hop: int) -> DataFrame:
-    def search(rows: Iterator[tuple]) -> Iterator[tuple]:
-        groups_of, unreached, layer = defaultdict(list), defaultdict(list), []
-        for node, group, source in rows:
-            if source is None:
-                unreached[group].append(node)
-            elif node not in groups_of:
-                layer.append((node, source))
-            groups_of[node].append(group)
-        # Layers stay sorted by source, so the first to reach a node is its lowest.
-        hops, seen = next_hop, set()
-        while layer:
-            previous, layer = layer, []
-            for node, source in previous:
-                for group in groups_of[node]:
-                    for other in set(unreached.pop(group, ())) - seen:
-                        seen.add(other)
-                        layer.append((other, source))
-                        yield other, hops, source
-            hops += 1
-
-    rows = memberships.join(frontier, "node", "left").select("node", "group_id", "source")
-    return remainder.walk(rows, ["source"], search, "node bigint, hops int, source bigint")
+def _search_chains(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Search on from the frontier in the graph of nodes and groups, where a hop takes two steps."""
+    node = "struct(node AS id, false AS is_group)"
+    group = "struct(group_id AS id, true AS is_group)"
+    edges = f"stack(2, {node}, {group}, {group}, {node}) AS (node, other)"
+    starts = frontier.selectExpr(f"{node} AS node", "2L * hops AS distance", "source")
+    found = shortest_paths(memberships.selectExpr(edges, "1L AS length"), starts)
+    return found.where("NOT node.is_group").selectExpr(
+        "node.id AS node", "int(distance DIV 2) AS hops", "source"
+    )

@@ -7,23 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rolodisc.functions.text import multiset_fingerprint
 from rolodisc.operators.joins import skew_join
 from rolodisc.sources.scratch import stage
 
-# With more rows than this on one value, a join through it may multiply the other side too much.
-CROWD_SIZE = 64
-
-
-def is_crowded(rows: DataFrame, column: str) -> bool:
-    """Whether some value of the column has more than ``CROWD_SIZE`` rows."""
-    return not rows.groupBy(column).count().where(F.col("count") > CROWD_SIZE).isEmpty()
+# A middle with more starts and more ends than this is a hub. A join through any other middle
+# multiplies the rows by this at most.
+HUB_SIZE = 64
 
 
 def count_reached(
     first_step: DataFrame,
     second_step: DataFrame,
     path: tuple[str, str, str],
-    crowded: bool,
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Count the distinct ends that each start leads to, as ``reached``.
@@ -31,34 +27,49 @@ def count_reached(
     ``path`` names the start, middle and end columns; the two steps share the middle. ``by`` names
     attributes of the end to count by. Starts that lead nowhere get no row.
 
-    Pass ``crowded`` unless every middle is known to have few starts or few ends. Then each start's
-    middle with the most ends counts by its size alone, and only the other middles are joined, for
-    the ends which that one lacks. A dominant middle is thus never multiplied out.
+    Hubs are never multiplied out. Starts with the same set of hubs are of one *kind*, and so are
+    such ends, so it is enough to find which kinds meet and how many ends each kind has. The other
+    middles are joined, for the ends whose kind the start's does not meet.
     """
     start, middle, end = path
-    first_step, second_step = first_step.select(start, middle), second_step.select(middle, end, *by)
-    if not crowded:
-        paths = skew_join(first_step, second_step, middle)
-        return paths.groupBy(start, *by).agg(F.count_distinct(end).alias("reached"))
+    first_step = first_step.select(start, middle)
+    second_step = stage(second_step.select(middle, end, *by).distinct())
+    hubs = stage(_crowded(first_step, middle).join(_crowded(second_step, middle), middle))
+    start_kinds, entries = _kinds(first_step, hubs, [start], "start_kind")
+    end_kinds, exits = _kinds(second_step, hubs, [end, *by], "end_kind")
+    meetings = stage(skew_join(entries, exits, middle).drop(middle).distinct())
 
-    second_step = stage(second_step.distinct())
-    largest = stage(
-        skew_join(first_step, second_step.groupBy(middle).count(), middle)
-        .groupBy(start)
-        .agg(F.expr(f"max(struct(count, {middle})).{middle} AS {middle}"))
+    per_kind = (
+        skew_join(meetings, end_kinds.groupBy("end_kind", *by).count(), "end_kind")
+        .groupBy("start_kind", *by)
+        .agg(F.expr("sum(count) AS count"))
     )
-    by_size = skew_join(largest, second_step.groupBy(middle, *by).count(), middle)
-    further = (
-        first_step.join(largest, [start, middle], "left_anti")
-        .join(second_step, middle)
+    through_hubs = skew_join(start_kinds, per_kind, "start_kind")
+    through_others = (
+        skew_join(skew_join(first_step, hubs, middle, "left_anti"), second_step, middle)
         .drop(middle)
         .distinct()
-        .join(largest, start)
-        .transform(skew_join, second_step.select(middle, end), [middle, end], "left_anti")
+        .join(start_kinds, start, "left")
+        .join(end_kinds.drop(*by), end, "left")
+        .transform(skew_join, meetings, ["start_kind", "end_kind"], "left_anti")
     )
     return (
-        by_size.select(start, *by, "count")
-        .union(further.select(start, *by, F.lit(1)))
+        through_hubs.select(start, *by, "count")
+        .union(through_others.select(start, *by, F.lit(1)))
         .groupBy(start, *by)
         .agg(F.expr("sum(count) AS reached"))
     )
+
+
+def _crowded(step: DataFrame, middle: str) -> DataFrame:
+    return step.groupBy(middle).count().where(F.col("count") > HUB_SIZE).select(middle)
+
+
+def _kinds(
+    step: DataFrame, hubs: DataFrame, side: list[str], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """The kind of each start or end that touches a hub, and the hubs of each kind."""
+    (middle,) = hubs.columns
+    links = skew_join(step, hubs, middle, "left_semi").distinct()
+    kinds = links.groupBy(side).agg(multiset_fingerprint(middle).alias(name))
+    return kinds, skew_join(links, kinds, side[0]).select(name, middle).distinct()

@@ -82,7 +82,7 @@ def test_a_hot_key_is_split_between_two_aggregates(spark, settings):
     ],
 )
 def test_counting_around_crowded_albums_is_exact(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr(reach, "CROWD_SIZE", 0)
+    monkeypatch.setattr(reach, "HUB_SIZE", 2)
     assert_matches_sql(all_jobs()[job](spark, awkward_dir), awkward_dir, job)
 
 
