@@ -8,31 +8,29 @@ what counts as a community doesn't change as the rest of the graph grows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolodisc.operators.components import relabel
+from rolodisc.operators.components import follow_merges
 from rolodisc.operators.joins import skew_join, with_group_size
-from rolodisc.sources.scratch import stage, stage_counted
+from rolodisc.sources.scratch import release, stage, stage_counted
 
 
-def find_communities(members: DataFrame, min_affinity: float, max_passes: int = 8) -> DataFrame:
+def find_communities(members: DataFrame, min_affinity: float) -> DataFrame:
     """Give each ``node`` of ``graph.shared_groups`` the ``label`` of its community.
 
     In each pass every community chooses its closest neighbour. Two that choose each other merge,
-    together with all that chose either of them.
+    together with all that chose either of them. That goes on until no two have ``min_affinity``.
     """
-    ties, passes = _ties(members), []
-    for _ in range(max_passes):
-        ties = stage(ties)
-        labels, merged = stage_counted(_merge_closest(ties, min_affinity), "node != label")
-        passes.append(labels)
-        if not merged:
-            break
-        ties = _contract(ties, labels)
-    return reduce(lambda later, earlier: relabel(earlier, later), reversed(passes))
+    ties = stage(_ties(members))
+    merges, merged = stage_counted(_merge_closest(ties, min_affinity), "node != label")
+    passes = [merges]
+    while merged:
+        finer, ties = ties, stage(_contract(ties, merges))
+        release(finer)
+        merges, merged = stage_counted(_merge_closest(ties, min_affinity), "node != label")
+        passes.append(merges)
+    return follow_merges(passes)
 
 
 def _ties(members: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +33,20 @@ def component_labels(edges: DataFrame) -> DataFrame:
         contracted, left = stage_counted(_contract(edges, merges[-1]))
         release(edges)
         edges = contracted
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later, labels = labels, stage(relabel(merge, labels))
-        release(merge, later)
-    return labels
+    return follow_merges(merges)
+
 
+def follow_merges(passes: Sequence[DataFrame]) -> DataFrame:
+    """Give the first pass's nodes their final ``label``; each pass's labels are the next's nodes.
 
-def relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
-    """Replace each ``label`` that is a ``node`` of ``merges`` by its label there."""
-    merged = skew_join(labels, merges.selectExpr("node AS label", "label AS new"), "label", "left")
-    return merged.selectExpr("node", "coalesce(new, label) AS label")
+    The passes must be staged tables, and are used up.
+    """
+    labels = passes[-1]
+    for merges in reversed(passes[:-1]):
+        followed = skew_join(merges, labels.toDF("label", "final"), "label", "left")
+        later, labels = labels, stage(followed.selectExpr("node", "coalesce(final, label) label"))
+        release(merges, later)
+    return labels
 
 
 def as_stars(edges: Iterable[np.ndarray], seed: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,12 +1,14 @@
 """Graph results hold for long chains, hubs and the paths that large graphs take."""
 
 from collections import Counter, defaultdict
+from heapq import heappop, heappush
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from rolodisc.jobs import all_jobs
-from rolodisc.operators import remainder
+from rolodisc.operators import communities, paths
 from rolodisc.operators.catalog import network
 from rolodisc.plans import network as jobs
 from tests.support import assert_matches_sql, assert_rows, rows_of
@@ -23,14 +25,12 @@ def chain(make_tables, length):
 
 
 @pytest.mark.parametrize("job", ["artist_components", "artist_distance", "client_contact_clusters"])
-def test_distributed_passes_alone_reach_the_result(spark, test_data, monkeypatch, job):
-    monkeypatch.setattr(remainder, "REMAINDER_ROWS", 0)
+def test_many_partitions_reach_the_same_result(spark, test_data, as_if_large, job):
     folder = test_data / "sf0.001"
     assert_matches_sql(all_jobs()[job](spark, folder), folder, job)
 
 
-def test_a_long_chain_is_one_component(make_tables, monkeypatch):
-    monkeypatch.setattr(remainder, "REMAINDER_ROWS", 500)
+def test_a_long_chain_is_one_component(make_tables, as_if_large):
     ids, tables = chain(make_tables, 3000)
     assert_rows(network.artist_components(tables), [(key, min(ids), 3000) for key in ids])
 
@@ -41,8 +41,7 @@ def test_the_middle_of_a_long_chain_goes_to_the_lower_end(make_tables):
     assert_rows(network.artist_distance(tables, "END"), expected)
 
 
-def test_unreachable_artists_do_not_hold_up_a_long_search(make_tables, monkeypatch):
-    monkeypatch.setattr(remainder, "REMAINDER_ROWS", 2500)
+def test_unreachable_artists_do_not_hold_up_a_long_search(make_tables):
     links = [(key, album) for key in range(1000) for album in (key, key + 1)]
     links += [(key, key // 2) for key in range(10_000, 13_000)]
     artists = [(key, "Link" if key else "End") for key in {key for key, _ in links}]
@@ -58,6 +57,47 @@ def test_a_huge_album_is_ranked_without_listing_its_pairs(make_tables):
     assert sum(score for _, score in ranked.values()) == pytest.approx(1)
 
 
+def test_three_huge_overlapping_albums_are_ranked_without_listing_their_pairs(make_tables):
+    casts = [range(start, start + 60_000) for start in (0, 20_000, 40_000)]
+    credits = [(key, album) for album, cast in enumerate(casts) for key in cast]
+    tables = make_tables(artist_album=[*credits, (0, 9), (1, 9), (99_999, 9)])
+    ranked = {row[0]: row[1] for row in rows_of(network.artist_influence(tables, iterations=1))}
+    counts = [ranked[key] for key in (0, 2, 20_000, 40_000, 99_999)]
+    assert counts == [60_000, 59_999, 79_999, 99_999, 60_001]
+
+
+def test_bypassing_nodes_changes_no_distance(spark):
+    random = Random(6)
+    pairs = [(n, max(n - random.randint(1, 3), 0)) for n in range(1, 120)]
+    pairs += [random.sample(range(20), 2) for _ in range(50)] + [(200, 201), (201, 202), (202, 200)]
+    lengths = {frozenset(pair): random.randint(1, 3) for pair in pairs}
+    edges = [(*ends, length) for (a, b), length in lengths.items() for ends in ((a, b), (b, a))]
+
+    expected, waiting = {}, [(0, 7, 7), (0, 100, 100)]
+    while waiting:
+        distance, source, node = heappop(waiting)
+        if expected.setdefault(node, (node, distance, source)) == (node, distance, source):
+            for _, other, length in (edge for edge in edges if edge[0] == node):
+                if other not in expected:
+                    heappush(waiting, (distance + length, source, other))
+    starts = spark.sql("VALUES (7L, 0L, 7L), (100L, 0L, 100L) AS t(node, distance, source)")
+    graph = spark.createDataFrame(edges, "node long, other long, length long")
+    assert_rows(paths.shortest_paths(graph, starts), expected.values())
+
+
+def test_circles_merge_for_as_many_passes_as_it_takes(make_tables):
+    # Ties that grow along a chain make everybody choose the same side, so one group forms per pass.
+    albums = [(n, n + 1) for n in range(1, 24) for _ in range(n)]
+    tables = make_tables(
+        artists=[(key, "Echo") for key in range(1, 25)],
+        artist_album=[(artist, n) for n, artists in enumerate(albums) for artist in artists],
+    )
+    with patch.object(communities, "_contract", wraps=communities._contract) as contract:
+        found = network.artist_communities(tables, min_affinity=0)
+    assert_rows(found, [(key, 1, 24) for key in range(1, 25)])
+    assert contract.call_count > 8
+
+
 def test_planted_circles_are_found_despite_a_hub_and_guests(make_tables):
     random, hub = Random(11), -1
     circles = [range(start, start + 8) for start in range(0, 320, 8)]
