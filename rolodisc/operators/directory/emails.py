@@ -19,31 +19,46 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolodisc.operators import remainder
+from rolodisc.operators.conflicts import walk_conflicts, with_conflict
 from rolodisc.operators.joins import skew_join, union_all
 from rolodisc.operators.ordering import AFTER_ALL, BEFORE_ALL, running
-from rolodisc.sources.scratch import stage, stage_counted
+from rolodisc.sources.scratch import stage_counted
 
 PARTY = ["party", "is_new"]
 EVENT = ["place", *PARTY, "email", "granted", "until"]
+EVENTS_PER_OPEN_CLAIM = 16
+
+
+def refused_sign_ups(clients: DataFrame, edits: DataFrame) -> DataFrame:
+    """Do what ``refused_claims`` does, for edits that add clients and free no address."""
+    claims = edits.where("email IS NOT NULL").select("email", "place")
+    stored = clients.join(claims.select("email").distinct(), "email", "left_semi")
+    firsts = claims.union(stored.selectExpr("email", BEFORE_ALL)).groupBy("email")
+    judged = skew_join(claims, firsts.agg(F.expr("min(place) AS first")), "email")
+    return judged.where("place > first").select("place")
 
 
 def refused_claims(clients: DataFrame, edits: DataFrame) -> DataFrame:
     """Return the ``place`` of every edit whose email another client holds at that moment.
 
-    ``edits`` are requests that succeed unless their email is taken. Distributed passes settle
-    every claim whose verdict no longer depends on an open one. If a pass settles little, the
-    claims form long chains, and the oldest are also walked in order.
+    ``edits`` are requests that succeed unless their email is taken. A distributed pass settles
+    every claim whose verdict depends on no open one. The rest fall into independent conflicts,
+    which are walked in order, side by side.
     """
     events, size = stage_counted(_contested_events(clients, edits))
-    verdicts = []
-    while size > remainder.REMAINDER_ROWS:
-        judged, left = stage_counted(_deduce(events), "due IS NOT NULL")
-        if left > max(size / 2, remainder.REMAINDER_ROWS):
-            judged = stage(_settle_oldest(judged, left))
+    verdicts, undecided = [events.where("false")], size
+    while undecided:
+        judged, left, undecided = stage_counted(_deduce(events), "matters", "granted IS NULL")
         verdicts.append(judged)
-        events, size = judged.where("due IS NOT NULL AND granted IS NOT FALSE").select(EVENT), left
-    verdicts.append(_walk_events(events))
+        events = judged.where("matters").select(EVENT)
+        # The claims that a pass grants drop out only in the next, which pays if they are many.
+        is_stalled = len(verdicts) > 2 and 2 * left > size
+        if undecided and (left <= EVENTS_PER_OPEN_CLAIM * undecided or is_stalled):
+            conflicts = with_conflict(events, PARTY, ["email"])
+            schema = "place bigint, granted boolean"
+            verdicts.append(walk_conflicts(conflicts, ["place"], _judge_in_order, schema))
+            break
+        size = left
     return union_all(verdicts).where("NOT granted").select("place")
 
 
@@ -81,7 +96,7 @@ def _deduce(events: DataFrame) -> DataFrame:
     """Settle the claims that come out the same however the earlier open ones do.
 
     A party keeps an address at least until its next event and at most until its next granted one.
-    ``due`` is the first place at which an event still matters, and null if it never will.
+    An event still ``matters`` if it is open, or may hold its address against an open claim.
     """
     tenures = running(
         events,
@@ -104,35 +119,21 @@ def _deduce(events: DataFrame) -> DataFrame:
                       WHEN surely_held_until > place THEN false
                       WHEN surely_held_until = place AND stored_holders < 2 THEN true
                       WHEN maybe_held_until IS NULL OR maybe_held_until < place THEN true END"""
-    due = """CASE WHEN granted IS NULL THEN if(verdict IS FALSE, NULL, place)
-                  WHEN next_open < until THEN next_open END"""
+    matters = "if(granted IS NULL, verdict IS NOT FALSE, next_open < until) AS matters"
     judged = contests.selectExpr("*", f"{verdict} AS verdict")
-    return judged.selectExpr("place", *PARTY, "email", "verdict AS granted", "until", f"{due} due")
-
-
-def _settle_oldest(judged: DataFrame, size: int) -> DataFrame:
-    bound = remainder.cutoff(judged, "due", remainder.REMAINDER_ROWS, size)
-    walked = _walk_events(judged.where(F.col("due") <= bound)).toDF("place", "verdict")
-    stored = judged.where(f"place = {BEFORE_ALL}")
-    requested = judged.where(f"place > {BEFORE_ALL}").join(walked, "place", "left")
-    requested = requested.withColumn("granted", F.coalesce("granted", "verdict")).drop("verdict")
-    return requested.unionByName(stored)
-
-
-def _walk_events(events: DataFrame) -> DataFrame:
-    def judge_in_order(rows: Iterator[tuple]) -> Iterator[tuple]:
-        address_of, holders_of = {}, {}
-        for place, party_id, is_new, email, granted, until in rows:
-            party = (party_id, is_new)
-            holders = holders_of.setdefault(email, {})
-            if granted is None:
-                granted = all(other == party or end < place for other, end in holders.items())
-                yield place, granted
-                if granted:
-                    holders.clear()
-            if granted:
-                holders_of.get(address_of.get(party), {}).pop(party, None)
-                address_of[party], holders[party] = email, until
+    return judged.selectExpr("place", *PARTY, "email", "verdict AS granted", "until", matters)
 
-    schema = "place bigint, granted boolean"
-    return remainder.walk(events.select(EVENT), ["place"], judge_in_order, schema)
+
+def _judge_in_order(events: Iterator[tuple]) -> Iterator[tuple]:
+    address_of, holders_of = {}, {}
+    for place, party_id, is_new, email, granted, until in events:
+        party = (party_id, is_new)
+        holders = holders_of.setdefault(email, {})
+        if granted is None:
+            granted = all(other == party or end < place for other, end in holders.items())
+            yield place, granted
+            if granted:
+                holders.clear()
+        if granted:
+            holders_of.get(address_of.get(party), {}).pop(party, None)
+            address_of[party], holders[party] = email, until

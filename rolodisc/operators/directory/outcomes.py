@@ -11,7 +11,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolodisc.operators.directory.emails import refused_claims
+from rolodisc.operators.directory.emails import refused_claims, refused_sign_ups
 from rolodisc.operators.directory.requests import CLIENT_VALUES, EDIT_TYPES, of_types, parse_edits
 from rolodisc.operators.joins import skew_join, union_all
 from rolodisc.operators.ordering import BEFORE_ALL, running, with_place
@@ -36,10 +36,9 @@ def judge_edits(
     """
     requests = of_types(requests, *types)
     edits = parse_edits(requests, keep=order_by)
+    is_known = "true" if last_known_client is None else f"client_id <= {last_known_client}"
     if not set(types) <= {"add_client", "delete_phone"}:
-        clients = tables["directory_clients"]
-        if last_known_client is not None:
-            clients = clients.where(F.col("client_id") <= last_known_client)
+        clients = tables["directory_clients"].where(is_known)
         edits = _require_current_client(edits, requests, clients, order_by)
     edits = with_place(edits, order_by)
 
@@ -47,10 +46,12 @@ def judge_edits(
     no_effect = ["false AS is_refused", "false AS is_undone", "0L AS rows_removed"]
     effects = [edits.selectExpr("place", *no_effect).where("false")]
     if {"add_client", "change_client"} & set(types):
-        refused = refused_claims(tables["directory_clients"], live)
+        frees_emails = {"change_client", "delete_client"} & set(types)
+        judge = refused_claims if frees_emails else refused_sign_ups
+        refused = judge(tables["directory_clients"], live)
         effects.append(refused.selectExpr("place", "true AS is_refused"))
     if "delete_phone" in types:
-        effects.append(_phone_removals(tables["phones"], live))
+        effects.append(_phone_removals(tables["phones"].where(is_known), live))
 
     verdict = """CASE WHEN verdict IS NOT NULL THEN verdict
                       WHEN is_refused THEN 'email_taken'

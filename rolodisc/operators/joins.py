@@ -34,14 +34,14 @@ def skew_join(
     return joined.withColumns(detached)
 
 
-def not_in(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """Keep the rows of a batch whose key a far larger table lacks.
+def not_in(batch: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
+    """Keep the rows of a batch whose keys a far larger table lacks.
 
     An anti-join could only shuffle that table. Narrowing it to the batch's keys first lets Spark
     broadcast them, if they are few, and merely scan it.
     """
-    known = history.select(key).join(batch.select(key).distinct(), key, "left_semi")
-    return skew_join(batch, known, key, "left_anti").select(batch.columns)
+    known = history.select(*keys).join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return skew_join(batch, known, keys, "left_anti").select(batch.columns)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int) -> DataFrame:

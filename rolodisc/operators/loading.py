@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from rolodisc.changes import Changes
 from rolodisc.functions.rules import RULES, stored_row, value_fault
-from rolodisc.operators import integrity, remainder
+from rolodisc.functions.text import multiset_fingerprint
+from rolodisc.operators import integrity
+from rolodisc.operators.conflicts import walk_conflicts, with_conflict
 from rolodisc.operators.integrity import MARK, MARK_RULES
-from rolodisc.operators.joins import skew_join, union_all
+from rolodisc.operators.joins import not_in, skew_join, union_all
 from rolodisc.operators.ordering import assign_keys, highest_key
 from rolodisc.schema import Tables, TableSpec, generations, parents_of
 from rolodisc.sources.scratch import stage, stage_counted
@@ -46,6 +48,17 @@ def insert_rows(
     return changes
 
 
+def load_new_statements(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec]) -> Changes:
+    """Load the statements that ``statement_outcomes`` doesn't hold yet; see ``load_statements``.
+
+    A verdict is final, so lines that arrive after their statement was judged are ignored.
+    """
+    if "statement_outcomes" in tables:
+        judged = tables["statement_outcomes"].withColumnRenamed("table_name", "target_table")
+        lines = not_in(lines, judged, "statement_id", "target_table")
+    return load_statements(tables, lines, specs)
+
+
 def load_statements(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec]) -> Changes:
     """Load multi-row insert statements; one bad line refuses its whole statement.
 
@@ -70,8 +83,10 @@ def load_sound_lines(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec
     """Load every line that keeps the rules, whatever its statement.
 
     Besides the tables' new rows, ``line_outcomes`` gains a row per line and ``quarantined_lines``
-    the refused ones.
+    the refused ones. Lines that have an outcome already are skipped.
     """
+    if "line_outcomes" in tables:
+        lines = not_in(lines, tables["line_outcomes"], "line_id")
     judged = judge_lines(tables, lines, specs, "line_id")
     changes = _append_sound_lines(judged, specs)
     changes.append["quarantined_lines"] = judged.where("reason IS NOT NULL")
@@ -92,15 +107,25 @@ def judge_lines(
     ``unit`` is the column that groups and orders the lines of a table.
     """
     in_units = lines.selectExpr("*", f"{unit} AS unit")
-    marks = stage(_doubtful_marks(tables, in_units, specs))
+    refused = refused_units(stage(_doubtful_marks(tables, in_units, specs)), specs)
+    judged = skew_join(in_units.distinct(), refused, UNIT, "left")
+    return stage(judged.select(*lines.columns, "reason"), partition_by="target_table")
+
+
+def refused_units(marks: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """Return the units that break a rule, with the first as ``reason``; see ``_doubtful_marks``."""
     broken = skew_join(marks, _award_marks(marks, specs), MARK, "left").where(
         "is_hopeless OR if(rule_name = 'foreign_key', owner IS NULL, owner < unit)"
     )
     rule_names = ", ".join(map(repr, RULES))
     first_rule = f"elt(int(min(array_position(array({rule_names}), rule_name))), {rule_names})"
-    refused = broken.groupBy(UNIT).agg(F.expr(f"{first_rule} AS reason"))
-    judged = skew_join(in_units.distinct(), refused, UNIT, "left")
-    return stage(judged.select(*lines.columns, "reason"))
+    return broken.groupBy(UNIT).agg(F.expr(f"{first_rule} AS reason"))
+
+
+def value_faults(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """The units with a line that breaks a rule all by itself."""
+    faults = lines.selectExpr(*UNIT, f"{value_fault(specs)} AS rule_name", "true AS is_hopeless")
+    return faults.where("rule_name IS NOT NULL")
 
 
 def _doubtful_marks(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
@@ -122,8 +147,7 @@ def _doubtful_marks(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec]
         .selectExpr("*", "is_claim AND (is_stored OR is_repeated) AS is_hopeless")
         .drop("is_stored", "is_repeated", "claims")
     )
-    faults = lines.selectExpr(*UNIT, f"{value_fault(specs)} AS rule_name", "true AS is_hopeless")
-    return union_all([doubtful, faults.where("rule_name IS NOT NULL")])
+    return union_all([doubtful, value_faults(lines, specs)])
 
 
 def _append_sound_lines(judged: DataFrame, specs: Sequence[TableSpec]) -> Changes:
@@ -138,64 +162,51 @@ def _append_sound_lines(judged: DataFrame, specs: Sequence[TableSpec]) -> Change
 
 def _award_marks(marks: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Return the keys and unique values that get loaded, each with its unit as ``owner``."""
+    disputes, count = stage_counted(_disputed_claims(marks))
+    disputes = with_conflict(disputes, ["stake"], MARK) if count else None
     awarded = marks.selectExpr(*MARK, "unit AS owner").where("false")
     for generation in generations(specs):
-        own = marks.where(F.col("target_table").isin([spec.name for spec in generation]))
-        orphans = own.where("NOT is_claim").join(awarded, MARK, "left_anti")
-        refused = own.where("is_hopeless").unionByName(orphans).select(UNIT).distinct()
-        claims = skew_join(own.where("is_claim"), refused, UNIT, "left_anti")
-        claims, contested = stage_counted(claims, "is_contested")
-        if contested:
-            outbid = _outbid_units(claims.where("is_contested").select(*UNIT, *MARK), contested)
-            claims = claims.join(outbid, UNIT, "left_anti")
-        awarded = awarded.union(claims.select(*MARK, "unit"))
+        is_own = F.col("target_table").isin([spec.name for spec in generation])
+        orphans = marks.where(is_own).where("NOT is_claim").join(awarded, MARK, "left_anti")
+        refused = marks.where(is_own).where("is_hopeless").unionByName(orphans).select(UNIT)
+        if disputes:
+            rivals = disputes.where(is_own)
+            winners = _winners(skew_join(rivals, refused.distinct(), UNIT, "left_anti"))
+            contested = marks.where(is_own).where("is_claim AND is_contested").select(UNIT)
+            refused = refused.union(skew_join(contested, winners, UNIT, "left_anti"))
+        claims = marks.where(is_own).where("is_claim")
+        granted = skew_join(claims, refused.distinct(), UNIT, "left_anti")
+        awarded = awarded.union(stage(granted.select(*MARK, "unit")))
     return awarded
 
 
-def _outbid_units(claims: DataFrame, size: int) -> DataFrame:
-    """Return the units that claim a mark which an earlier, successful unit has claimed.
+def _disputed_claims(marks: DataFrame) -> DataFrame:
+    """The contested claims, with their unit's ``stake``: a digest of all its contested marks."""
+    claims = marks.where("is_claim AND is_contested AND NOT is_hopeless").select(*UNIT, *MARK)
+    stakes = claims.groupBy(UNIT).agg(
+        multiset_fingerprint(*MARK).alias("stake"), F.expr("count(*) AS stake_size")
+    )
+    return skew_join(claims, stakes, UNIT)
+
+
+def _winners(rivals: DataFrame) -> DataFrame:
+    """Return the units that claim no mark which an earlier, successful unit has claimed.
 
-    Each pass lets through the units that are the earliest claimant of all their marks, and
-    refuses their rivals. If that settles little, the units overlap in long chains, and the next
-    pass also walks through the oldest ones in order.
+    Crowds are thinned out by an aggregate. Of the units with one stake only the first can win.
+    And once a unit that wants nothing else has had its turn, a mark is taken either way.
     """
-    losers, stalled = [], False
-    while size > remainder.REMAINDER_ROWS:
-        winners = _unopposed(claims)
-        if stalled:
-            bound = remainder.cutoff(claims, "unit", remainder.REMAINDER_ROWS, size)
-            walked = _walk_units(claims.where(F.col("unit") < bound))
-            winners = winners.union(walked.where("wins").select(UNIT))
-        taken = skew_join(claims, winners, UNIT, "left_semi").selectExpr(*MARK, "unit AS owner")
-        settled = skew_join(claims, taken, MARK).selectExpr(*UNIT, "unit = owner AS wins")
-        settled = stage(settled.distinct())
-        losers.append(settled.where("NOT wins"))
-        claims, left = stage_counted(_contested(claims.join(settled, UNIT, "left_anti")))
-        size, stalled = left, left > size / 2
-    if size:
-        losers.append(stage(_walk_units(claims).where("NOT wins")))
-    return union_all(losers).select(UNIT)
-
-
-def _contested(claims: DataFrame) -> DataFrame:
-    return skew_join(claims, claims.groupBy(MARK).count().where("count > 1"), MARK, "left_semi")
-
-
-def _unopposed(claims: DataFrame) -> DataFrame:
-    earliest = claims.groupBy(MARK).agg(F.expr("min(unit) AS earliest"))
-    units = skew_join(claims, earliest, MARK).groupBy(UNIT)
-    return units.agg(F.expr("every(unit = earliest) AS wins")).where("wins").select(UNIT)
-
-
-def _walk_units(claims: DataFrame) -> DataFrame:
-    def first_come_first_served(rows: Iterator[tuple]) -> Iterator[tuple]:
-        taken = set()
-        for unit, unit_rows in groupby(rows, key=lambda row: row[:2]):
-            wanted = {row[2:] for row in unit_rows}
-            wins = taken.isdisjoint(wanted)
-            if wins:
-                taken |= wanted
-            yield *unit, wins
-
-    schema = "unit bigint, target_table string, wins boolean"
-    return remainder.walk(claims.select(*UNIT, *MARK), UNIT, first_come_first_served, schema)
+    firsts = rivals.groupBy(rivals.drop("unit").columns).agg(F.expr("min(unit) AS unit"))
+    deadlines = firsts.where("stake_size = 1").selectExpr(*MARK, "unit AS deadline")
+    late = skew_join(firsts, deadlines, MARK).where("unit > deadline").select(UNIT)
+    contenders = firsts.join(late, UNIT, "left_anti").select("conflict", *UNIT, *MARK)
+    schema = "unit bigint, target_table string"
+    return walk_conflicts(contenders, UNIT, _first_come_first_served, schema)
+
+
+def _first_come_first_served(claims: Iterator[tuple]) -> Iterator[tuple]:
+    taken = set()
+    for unit, unit_claims in groupby(claims, key=lambda claim: claim[:2]):
+        wanted = {claim[2:] for claim in unit_claims}
+        if taken.isdisjoint(wanted):
+            taken |= wanted
+            yield unit

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from rolodisc.operators import joins, remainder
+from rolodisc.operators import components, joins
 from rolodisc.session import build_session
 from rolodisc.sources.tables import TableFolder
 from tests import awkward
@@ -38,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def test_data():
     """The folder that holds the generated tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -82,7 +84,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings, monkeypatch):
-    """Send small data down the paths that large data takes: many slices and distributed passes."""
+    """Treat small data like large: in many slices and small chunks, and not broadcast by hint."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(remainder, "REMAINDER_ROWS", 24)
+    monkeypatch.setattr(components, "EDGES_PER_CHUNK", 24)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 24)

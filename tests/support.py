@@ -1,8 +1,6 @@
 """Write test tables, and compare results with rows or with SQL run by DuckDB."""
 
-from contextlib import redirect_stdout
 from datetime import datetime, timedelta
-from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -37,6 +35,17 @@ def request(request_id, request_type, client_id=None, **values):
     return {"sent_at": START, "received_at": START, **given, **values}
 
 
+def edits_of_a_new_client(client_id):
+    """A made-up sign-up that will get this id, and then each kind of edit aimed at that id."""
+    return [
+        request(1, "add_client", first_name="Ann", last_name="Lee", phones=["555"]),
+        request(2, "add_phone", client_id, phone="777"),
+        request(3, "change_client", client_id, last_name="Roy"),
+        request(4, "delete_phone", client_id, phone="555"),
+        request(5, "delete_client", client_id),
+    ]
+
+
 def line(line_id, statement_id, target_table, verb="insert", **values):
     """A row of the catalogue feed."""
     given = {"line_id": line_id, "statement_id": statement_id, "target_table": target_table}
@@ -103,9 +112,8 @@ def assert_matches_sql(result, folder, job):
 
 def plan_of(result):
     """The physical plan as text; after an action, as adaptive execution left it."""
-    with redirect_stdout(StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 class Stop(Exception):

@@ -1,4 +1,4 @@
-"""Hundreds of small, independent conflicts at once, settled by every mix of the two methods.
+"""Hundreds of small, independent conflicts at once, each settled as if alone.
 
 All people, addresses and numbers here are made up for the tests.
 """
@@ -6,8 +6,10 @@ All people, addresses and numbers here are made up for the tests.
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from rolodisc.operators import loading, remainder
+from rolodisc.operators import loading
+from rolodisc.operators.conflicts import walk_conflicts, with_conflict
 from rolodisc.operators.directory.outcomes import judge_edits
 from rolodisc.schema import CATALOG
 from tests import one_at_a_time
@@ -16,9 +18,10 @@ from tests.support import assert_rows, line, read_tables, request
 WORLDS = 300
 
 
-@pytest.fixture(params=[150, 10**6], ids=["mostly in passes", "in one walk"], autouse=True)
-def remainder_rows(request, as_if_large, monkeypatch):
-    monkeypatch.setattr(remainder, "REMAINDER_ROWS", request.param)
+@pytest.fixture(params=["in many partitions", "in few partitions"], autouse=True)
+def layout(request):
+    if request.param == "in many partitions":
+        request.getfixturevalue("as_if_large")
 
 
 def test_clients_competing_for_a_few_emails(make_tables):
@@ -59,3 +62,30 @@ def test_statements_competing_for_a_few_keys_and_names(make_tables):
         judged.select("line_id", "reason"),
         [(row["line_id"], reason) for _, _, lines, reason in verdicts for row in lines],
     )
+
+
+def test_independent_conflicts_are_walked_whole_in_order_and_in_several_tasks(spark, as_if_large):
+    rows = spark.range(400).selectExpr(
+        "id", "id % 40 AS world", "id DIV 80 AS party", "string((id + 40) DIV 80) AS prize"
+    )
+    conflicts = with_conflict(rows, ["world", "party"], ["world", "prize"])
+    walked = walk_conflicts(
+        conflicts, ["id"], lambda conflict: [([row[0] for row in conflict],)], "ids array<bigint>"
+    )
+    assert_rows(walked, [(list(range(world, 400, 40)),) for world in range(40)])
+    assert walked.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_a_crowd_of_statements_for_one_key_is_thinned_before_the_walk(make_tables, monkeypatch):
+    def counting(rows, *arguments):
+        walked.append(rows.count())
+        return walk_conflicts(rows, *arguments)
+
+    walked = []
+    monkeypatch.setattr(loading, "walk_conflicts", counting)
+    claims = [(n, key) for n in range(1, 500) for key in (-1, n // 2)]
+    feed = [line(n, x, "artists", artist_id=key, name="Echo") for n, (x, key) in enumerate(claims)]
+    source = make_tables(catalog_feed=feed)
+    judged = loading.judge_lines(source, source["catalog_feed"], CATALOG, "statement_id")
+    assert_rows(judged.where("reason IS NULL").select("statement_id"), [(1,), (1,)])
+    assert sum(walked) == 1

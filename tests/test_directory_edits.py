@@ -18,6 +18,7 @@ from tests import awkward
 from tests.one_at_a_time import Directory
 from tests.support import (
     assert_rows,
+    edits_of_a_new_client,
     read_tables,
     request,
     rows_of,
@@ -109,6 +110,16 @@ def test_a_session_can_start_without_any_directory(spark, tmp_path):
     assert totals[-2:] == [(5, "find_client", 1, 1, 1, 1, 1), (6, "delete_client", 1, 0, 0, 1, 1)]
 
 
+def test_no_edit_of_a_session_reaches_a_client_that_it_added(spark, make_tables, tmp_path):
+    stored = [(7, "Bo", "Ng", None)]
+    source = make_tables(directory_clients=stored, directory_requests=edits_of_a_new_client(8))
+    totals = rows_of(directory_edits.directory_session(spark, source.folder, tmp_path))
+    assert [row[3] for row in totals] == [1, 0, 0, 0, 0, 0]
+    published = Warehouse(spark, tmp_path).latest()
+    assert_rows(published["directory_clients"], [*stored, (8, "Ann", "Lee", None)])
+    assert_rows(published["phones"], [(1, 8, "555")])
+
+
 @pytest.mark.parametrize("seed", [2, 3])
 def test_distributed_passes_settle_dense_conflicts(spark, as_if_large, tmp_path, seed):
     folder = write_tables(tmp_path, awkward.tables(seed))

@@ -14,6 +14,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     at,
+    edits_of_a_new_client,
     line,
     read_tables,
     request,
@@ -86,6 +87,19 @@ def test_edits_and_keys_do_not_depend_on_batch_bounds(spark, awkward_dir, tmp_pa
     assert published["request_outcomes"].count() == len(expected.outcomes)
 
 
+def test_no_later_batch_reaches_a_client_that_the_stream_added(spark, tmp_path):
+    stored = {"directory_clients": [(7, "Bo", "Ng", None)], "phones": []}
+    inbox = Inbox(tmp_path / "in", stored, "directory_requests")
+    sign_up, *others = edits_of_a_new_client(8)
+    for batch in ([sign_up], others):
+        inbox.deliver(batch)
+        directory.stream_directory_apply(spark, inbox.folder, tmp_path / "out")
+    published = Warehouse(spark, tmp_path / "out").latest()
+    assert published["request_outcomes"].where("status = 'applied'").count() == 1
+    assert_rows(published["directory_clients"], [(7, "Bo", "Ng", None), (8, "Ann", "Lee", None)])
+    assert_rows(published["phones"], [(1, 8, "555")])
+
+
 @pytest.mark.parametrize("name", ["stream_request_counts", "stream_client_sessions"])
 @pytest.mark.parametrize("published", [False, True])
 def test_a_batch_that_fails_is_counted_once(spark, awkward_dir, tmp_path, name, published):
