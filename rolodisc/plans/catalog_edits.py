@@ -1,7 +1,8 @@
 """Apply the catalogue feed: load, merge and delete rows.
 
 Each job edits the warehouse in ``output_dir``, whose tables start out as those in ``data_dir``. A
-rerun on the same feed files returns the first run's result and changes nothing.
+rerun on the same feed files returns the first run's result and changes nothing. On a feed that has
+grown, a load judges and returns only what is new.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolodisc.changes import Changes
-from rolodisc.operators import cascade, loading
+from rolodisc.operators import cascade, loading, replay
 from rolodisc.operators.catalog import duplicates, reports
 from rolodisc.operators.integrity import feed_lines
 from rolodisc.operators.upsert import upsert
@@ -38,7 +39,7 @@ def catalog_bulk_load(
 ) -> DataFrame:
     """Load the feed's insert statements, each whole or not at all; return their outcomes."""
     warehouse = Warehouse(spark, output_dir)
-    loaded = _apply_feed(warehouse, data_dir, loading.load_statements, "insert", CATALOG)
+    loaded = _apply_feed(warehouse, data_dir, loading.load_new_statements, "insert", CATALOG)
     return loaded.written("statement_outcomes")
 
 
@@ -57,7 +58,7 @@ def catalog_load_and_report(
     """Create the catalogue, load the feed and write the reports; return their control totals."""
     warehouse = Warehouse(spark, output_dir)
     fill_tables(warehouse, TableFolder(spark, data_dir), CATALOG)
-    loaded = _apply_feed(warehouse, data_dir, loading.load_statements, "insert", CATALOG)
+    loaded = _apply_feed(warehouse, data_dir, loading.load_new_statements, "insert", CATALOG)
     tables = {spec.name: loaded[spec.name] for spec in CATALOG}
     written = Warehouse(spark, f"{warehouse.root}/reports").apply(
         f"report on version {loaded.version} for {artist}",
@@ -76,6 +77,13 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
     return remaining.written("removed_rows")
 
 
+def catalog_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the feed's inserts and deletes in the order they were sent; return the rows left."""
+    warehouse = Warehouse(spark, output_dir)
+    current = _apply_feed(warehouse, data_dir, replay.replay_statements, None, CATALOG)
+    return replay.rows_with_origin(current, current.written("inserted_rows"), CATALOG)
+
+
 def tracks_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's albums and tracks by key; return all tracks with what happened to them."""
     merged = _apply_feed(Warehouse(spark, output_dir), data_dir, upsert, "insert", [ALBUMS, TRACKS])
@@ -109,11 +117,11 @@ def _apply_feed(
     warehouse: Warehouse,
     data_dir: str,
     operator: Callable[[Tables, DataFrame, Sequence[TableSpec]], Changes],
-    verb: str,
+    verb: str | None,
     specs: Sequence[TableSpec],
 ) -> Snapshot:
     source = TableFolder(warehouse.spark, data_dir)
     warehouse.create_tables(specs, start_from=source)
-    lines = feed_lines(source["catalog_feed"], verb, specs)
+    lines = feed_lines(source["catalog_feed"], verb, specs) if verb else source["catalog_feed"]
     step = f"{operator.__name__} {source.fingerprint('catalog_feed')}"
     return warehouse.apply(step, lambda tables: operator(tables, lines, specs))

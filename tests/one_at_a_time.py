@@ -166,13 +166,40 @@ def load(tables, unit):
     return loaded, verdicts
 
 
+def replay(tables):
+    """Run inserts and deletes in order; return rows by table and key, and reasons by line id."""
+    live = {name: {_key(name, row): row for row in tables[name]} for name in PARENTS_FIRST}
+    statements, reasons = defaultdict(dict), {}
+    for row in tables["catalog_feed"]:
+        if row["target_table"] in live and row["verb"] in ("insert", "delete"):
+            statements[row["statement_id"], row["verb"], row["target_table"]][row["line_id"]] = row
+
+    def delete(name, keys):
+        gone = {key for key in keys if live[name].pop(key, None)}
+        for child, rows in live.items():
+            for link in SPECS[child].foreign_keys:
+                if gone and link.parent == name:
+                    delete(child, [key for key, row in rows.items() if (row[link.name],) in gone])
+
+    for (_, verb, name), by_id in sorted(statements.items()):
+        lines = by_id.values()
+        if verb == "delete":
+            delete(name, [_key(name, row) for row in lines])
+        elif reason := _first_broken_rule(name, lines, live, live["genres"].values()):
+            reasons.update(dict.fromkeys(by_id, reason))
+        else:
+            for row in lines:
+                live[name][_key(name, row)] = {**_stored(name, row), "line_id": row["line_id"]}
+    return live, reasons
+
+
 def _first_broken_rule(name, lines, keys, genres):
     cells = [(field, row[field.name]) for row in lines for field in SPECS[name].fields]
     if any(field.required and value is None for field, value in cells):
         return "not_null"
     if any(field.max_length and not fits(value, field.max_length) for field, value in cells):
         return "length"
-    if len({_key(name, row) for row in lines} - keys[name]) < len(lines):
+    if len({_key(name, row) for row in lines}.difference(keys[name])) < len(lines):
         return "primary_key"
     if name == "genres":
         new_names = {_stored(name, row)["name"] for row in lines} - {row["name"] for row in genres}

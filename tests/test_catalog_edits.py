@@ -3,7 +3,9 @@
 All people, addresses and numbers here are made up for the tests.
 """
 
+import os
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -17,7 +19,15 @@ from rolodisc.schema import ALBUMS, CATALOG, DIRECTORY, GENRES, TRACKS
 from rolodisc.sources.tables import TableFolder
 from rolodisc.sources.warehouse import Warehouse
 from tests import awkward, one_at_a_time
-from tests.support import assert_rows, line, read_tables, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_rows,
+    line,
+    read_tables,
+    rows_of,
+    run_sql,
+    write_table,
+    write_tables,
+)
 
 
 def statement_outcomes(verdicts):
@@ -53,6 +63,61 @@ def test_bad_lines_are_quarantined_one_by_one(spark, data_dir, tmp_path):
         assert_rows(published[name], rows)
 
 
+@pytest.mark.parametrize(
+    ("job", "outcomes"),
+    [
+        (catalog_edits.catalog_bulk_load, "statement_outcomes"),
+        (catalog_edits.catalog_load_quarantine, "line_outcomes"),
+    ],
+)
+def test_a_grown_or_touched_feed_is_not_judged_again(spark, make_tables, tmp_path, job, outcomes):
+    feed = [line(n, n, "artists", artist_id=key, name="Echo") for n, key in enumerate([7, 8, 7])]
+    source = make_tables(catalog_feed=feed[:1])
+    job(spark, source.folder, tmp_path)
+    write_table(source.path("catalog_feed"), "catalog_feed", feed)
+    assert job(spark, source.folder, tmp_path).count() == 2
+    os.utime(source.path("catalog_feed"), (0, 0))
+    assert job(spark, source.folder, tmp_path).isEmpty()
+
+    published = Warehouse(spark, tmp_path).latest()
+    assert_rows(published[outcomes].select("reason"), [(None,), (None,), ("primary_key",)])
+    assert_rows(published["artists"], [(7, "Echo"), (8, "Echo")])
+
+
+def assert_replayed(spark, folder, output_dir):
+    live, reasons = one_at_a_time.replay(read_tables(folder))
+    expected = [
+        (name, ",".join(map(str, key)), row.get("line_id"), row.get("name", row.get("title")))
+        for name, rows in live.items()
+        for key, row in rows.items()
+    ]
+    for _ in range(2):
+        assert_rows(catalog_edits.catalog_replay(spark, folder, output_dir), expected)
+    published = Warehouse(spark, output_dir).latest()
+    assert_rows(published["refused_lines"].select("line_id", "reason"), reasons.items())
+    tracks = [[row[column] for column in TRACKS.columns] for row in live["tracks"].values()]
+    assert_rows(published["tracks"], tracks)
+
+
+def test_a_mixed_feed_is_replayed_in_order(spark, data_dir, tmp_path):
+    assert_replayed(spark, data_dir, tmp_path)
+
+
+def test_keys_and_names_come_and_go_many_times(spark, make_tables, tmp_path):
+    random, feed = Random(12), []
+
+    def values(spec, world):
+        ids = {c: 10 * world + random.randrange(2) for c in spec.columns if c.endswith("_id")}
+        return {**ids, "name": f"{world} {random.randrange(3)}", "title": "", "release_year": 2020}
+
+    stored = {spec.name: [values(spec, world) for world in range(50)] for spec in CATALOG}
+    for statement in random.sample(range(10**6), 6000):
+        world, spec = random.randrange(100), random.choice(CATALOG)
+        for verb in random.choices(["insert", "delete"], [3, 1], k=random.choice([1, 1, 2])):
+            feed.append(line(len(feed), statement, spec.name, verb, **values(spec, world)))
+    assert_replayed(spark, make_tables(**stored, catalog_feed=feed).folder, tmp_path)
+
+
 def test_reports_follow_the_load(spark, data_dir, tmp_path):
     tables, _ = one_at_a_time.load(read_tables(data_dir), "statement_id")
     loaded = write_tables(tmp_path, tables)
