@@ -1,11 +1,11 @@
-"""Recommend tracks for compilations by a three-step walk over the links.
-
-The walk goes from a compilation to its tracks, on to the other compilations that hold them, and on
-to their tracks. Steps through popular tracks and long compilations weigh less.
-
-Walking through a hit track or a catch-all compilation in full would pair everything with
-everything. So the links of such a hub are hashed into *lanes*; each visitor takes one lane and
-weighs it up accordingly. Every link stays in use, and the work grows linearly with the links.
+"""Recommend tracks for compilations by overlapping MinHash clusters.
+
+Compilations are clustered several times over, each time by the lowest hash among their tracks, so
+that two of them share a cluster about as often as their track sets overlap. Every link then votes
+for its track in each cluster of its compilation. A cluster nominates its leading tracks to its
+members, and a track's score is the sum over the clusters that nominate it (Das, Datar, Garg and
+Rajaram, WWW 2007). The work is linear in the links, whatever hit tracks or catch-all compilations
+there are.
 """
 
 from __future__ import annotations
@@ -18,18 +18,19 @@ from rolodisc.operators.ordering import assign_keys, top_per_group
 from rolodisc.sources.scratch import stage
 
 LINK = ["compilation_id", "track_id"]
-COMPILATIONS_PER_LANE, TRACKS_PER_LANE = 16, 64
+CLUSTER = ["founder", "clustering"]
 _RANKS_PER_ROW = 10_000
 
 
-def recommend_tracks(links: DataFrame, count: int = 10) -> DataFrame:
+def recommend_tracks(links: DataFrame, count: int = 10, clusterings: int = 16) -> DataFrame:
     """Return for each compilation, by ``place``, the ``count`` best tracks that it lacks.
 
-    If the walk finds too few, the most compiled tracks fill the list.
+    If its clusters nominate too few, the most compiled tracks fill the list.
     """
     sized = with_group_size(links.distinct(), "track_id", "holders")
     sized = stage(with_group_size(sized, "compilation_id", "size"))
-    best = stage(top_per_group(_walk(sized), "compilation_id", "score DESC, track_id", count))
+    scores = _scores(sized, count, clusterings)
+    best = stage(top_per_group(scores, "compilation_id", "score DESC, track_id", count))
 
     complete = best.where(F.col("place") == count)
     of_incomplete = skew_join(links, complete, "compilation_id", "left_anti")
@@ -51,15 +52,9 @@ def popular_tracks(links: DataFrame, own: DataFrame, count: int) -> DataFrame:
     """
     popularity = links.groupBy("track_id").agg(F.expr("-count(*) AS rarity"))
     chart, _ = assign_keys(popularity, "rank", ["rarity", "track_id"])
-    last_of_row = f"least(depth, start + {_RANKS_PER_ROW - 1})"
-    candidates = (
-        own.groupBy("compilation_id")
-        .agg(F.expr(f"count(*) + {count} AS depth"))
-        .selectExpr("*", f"explode(sequence(1L, depth, {_RANKS_PER_ROW})) AS start")
-        .selectExpr("compilation_id", f"explode(sequence(start, {last_of_row})) AS rank")
-        .join(chart, "rank")
-        .join(own, LINK, "left_anti")
-    )
+    sizes = own.groupBy("compilation_id").count()
+    wanted = _with_ranks(sizes, "1L", f"count + {count}")
+    candidates = wanted.join(chart, "rank").join(own, LINK, "left_anti")
     return top_per_group(candidates, "compilation_id", "rank", count).select(*LINK, "place")
 
 
@@ -80,36 +75,59 @@ def evaluate_recommendations(
     )
 
 
-def _walk(links: DataFrame) -> DataFrame:
-    """Sum up the weight of the walks from each compilation to each track that it lacks."""
-    track_lanes = f"ceil(holders / {COMPILATIONS_PER_LANE})"
-    compilation_lanes = f"ceil(size / {TRACKS_PER_LANE})"
-    shared = links.where("holders > 1").selectExpr(
-        "*", f"pmod(xxhash64(compilation_id, track_id), {track_lanes}) AS lane"
-    )
-    others = shared.selectExpr("track_id", "lane", "compilation_id AS neighbour", "size")
-    # Whole millionths add up alike in any order, so reruns break ties alike.
-    weight = f"bigint(1e6 * {track_lanes} * {compilation_lanes} / sqrt(holders) / size)"
-    neighbours = (
-        shared.drop("size")
-        .join(others, ["track_id", "lane"])
-        .where("compilation_id != neighbour")
-        .groupBy("compilation_id", "neighbour", "size")
-        .agg(F.expr(f"sum({weight}) AS weight"))
-        .selectExpr("*", f"pmod(xxhash64(compilation_id, neighbour), {compilation_lanes}) AS lane")
-    )
-    offers = links.selectExpr(
-        "compilation_id AS neighbour",
-        "track_id",
-        f"pmod(xxhash64(track_id), {compilation_lanes}) AS lane",
+def _scores(links: DataFrame, count: int, clusterings: int) -> DataFrame:
+    """Score the tracks that each compilation lacks and its clusters nominate.
+
+    As in ``popular_tracks``, a cluster nominates ``count`` tracks more than the member has.
+    """
+    members = stage(_cluster(links, clusterings))
+    # Whole numbers add up alike in any order, so reruns break ties alike.
+    vote = "bigint(1e12 / size / sqrt(members)) + bigint(ln(holders) * 100)"
+    votes = (
+        skew_join(spread(links), members, "compilation_id")
+        .groupBy(*CLUSTER, "track_id")
+        .agg(F.expr(f"-sum({vote}) AS deficit"))
     )
-    reached = spread(neighbours, "compilation_id", "lane").join(offers, ["neighbour", "lane"])
-    # Own tracks enter without a weight, which drops them without a join over all candidates.
+    charts, _ = assign_keys(votes, "rank", [*CLUSTER, "deficit", "track_id"])
+    extents = charts.groupBy(CLUSTER).agg(F.expr("min(rank) AS top"), F.expr("max(rank) AS bottom"))
+    readers = skew_join(members, extents, CLUSTER)
+    wanted = _with_ranks(spread(readers), "top", f"least(bottom, top + tracks + {count - 1})")
+    nominated = skew_join(wanted, charts.select("rank", "track_id", "deficit"), "rank")
+    # Own tracks enter without votes, which drops them without a join over all candidates.
     return (
-        reached.select(*LINK, "weight")
+        nominated.select(*LINK, "deficit")
         .union(links.selectExpr(*LINK, "NULL"))
         .groupBy(LINK)
-        .agg(F.expr("sum(weight) AS score"), F.expr("any(weight IS NULL) AS is_own"))
+        .agg(F.expr("-sum(deficit) AS score"), F.expr("any(deficit IS NULL) AS is_own"))
         .where("NOT is_own")
         .drop("is_own")
     )
+
+
+def _cluster(links: DataFrame, clusterings: int) -> DataFrame:
+    """Put each compilation into one cluster per clustering, named after its ``founder`` track.
+
+    The founder wins a race of hashed waiting times in which rare tracks are the faster, since
+    they say more about a compilation. A track that nobody else holds would lead nowhere.
+    """
+    uniform = "(shiftrightunsigned(xxhash64(track_id, {}), 11) + 1) / pow(2, 53)"
+    founders = ", ".join(
+        f"min_by(track_id, -ln({uniform.format(seed)}) * sqrt(holders))"
+        for seed in range(clusterings)
+    )
+    members = (
+        links.where("holders > 1")
+        .groupBy("compilation_id", F.expr("size AS tracks"))
+        .agg(F.expr(f"array({founders}) AS founders"))
+        .selectExpr("compilation_id", "tracks", "posexplode(founders) AS (clustering, founder)")
+    )
+    sizes = members.groupBy(CLUSTER).agg(F.expr("count(*) AS members"))
+    return skew_join(members, sizes.where("members > 1"), CLUSTER)
+
+
+def _with_ranks(compilations: DataFrame, first: str, last: str) -> DataFrame:
+    """Repeat each ``compilation_id`` for every ``rank`` in a range, which may be very long."""
+    starts = f"explode(sequence({first}, {last}, {_RANKS_PER_ROW})) AS start"
+    ranks = f"explode(sequence(start, least(last, start + {_RANKS_PER_ROW - 1}))) AS rank"
+    stretches = compilations.selectExpr("compilation_id", f"{last} AS last", starts)
+    return stretches.selectExpr("compilation_id", ranks)
