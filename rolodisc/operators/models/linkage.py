@@ -1,9 +1,10 @@
 """Learn, without labels, which client records describe the same person.
 
-This is the model of Fellegi and Sunter (A theory for record linkage, 1969). Two records agree on
-each of first name, last name, email and phone at some level. How often a level arises by chance is
-counted from the values' frequencies. How often it arises between records of one person is learned
-by expectation maximisation. Together they give each candidate pair a probability.
+This is the model of Fellegi and Sunter (A theory for record linkage, 1969), with a third class: two
+records are one person, two members of a household, or strangers. They agree on each of first name,
+last name, email and phone at some level. Strangers do so by chance, as often as the value in
+question occurs, so a rare surname says more than a common one. How often the other two classes
+agree is learned by expectation maximisation.
 """
 
 from __future__ import annotations
@@ -15,23 +16,39 @@ from math import prod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolodisc.functions.text import fold, fold_email, places, without_place
+from rolodisc.functions.text import fold, fold_email, multiset_fingerprint, places, without_place
 from rolodisc.operators import graph
 from rolodisc.operators.directory.contacts import dialable_phones
 from rolodisc.operators.joins import skew_join, spread, union_all, with_group_size
 from rolodisc.schema import Tables
-from rolodisc.session import in_parallel
-from rolodisc.sources.scratch import stage
+from rolodisc.sources.scratch import stage, stage_counted
 
 NAMES = ("first_name", "last_name")
 FIELDS = (*NAMES, "email", "phone")
-# A number that more clients hold than this is a switchboard's: agreeing on it is only 'close'.
-PERSONAL_HOLDERS = 5
-# Where learning starts: the share of true matches that agree on a field at each level.
-FIRST_GUESS = {"equal": 0.7, "close": 0.2, "different": 0.1}
+LEVELS = ("equal", "close", "different")
+# Sharing a name or a contact with more records than this makes no match likely by itself.
+SELECTIVE_BLOCK_SIZE = 24
+# Where learning starts: the share of each class's pairs that agree on a field at each level.
+FIRST_GUESS = {
+    "person": {
+        "first_name": (0.85, 0.145, 0.005),
+        "last_name": (0.75, 0.2, 0.05),
+        "email": (0.5, 0, 0.5),
+        "phone": (0.7, 0, 0.3),
+    },
+    "household": {
+        "first_name": (0, 0.0001, 0.9999),
+        "last_name": (0.4, 0.2, 0.4),
+        "email": (0.05, 0, 0.95),
+        "phone": (0.9, 0, 0.1),
+    },
+}
+# First names are what tells the two classes apart, so their shares are not left to drift.
+LEARNED_FIELDS = ("last_name", "email", "phone")
 LEARNING_STEPS = 30
 
-Pattern = tuple[str, ...]
+# A level for each field, and the bits of surprise that the agreements would be for strangers.
+Pattern = tuple[str, str, str, str, int]
 
 
 def link_clients(tables: Tables, threshold: float = 0.5) -> tuple[DataFrame, DataFrame]:
@@ -40,21 +57,16 @@ def link_clients(tables: Tables, threshold: float = 0.5) -> tuple[DataFrame, Dat
     A person is all records connected by pairs with a ``match_probability`` of ``threshold`` or
     more, and is named by the lowest ``client_id``. Pairs show each field's level of agreement.
     """
-    numbers = dialable_phones(tables).select("client_id", "digits").distinct()
-    numbers = stage(with_group_size(numbers, "digits", "holders"))
-    records = stage(_records(tables["directory_clients"], numbers))
-    pairs, chance = in_parallel(
-        records.sparkSession,
-        [
-            lambda: stage(_compare(_candidates(records, numbers), records, numbers)),
-            lambda: _chance_agreements(records, numbers),
-        ],
-    )
-    # There are at most four levels for each of the four fields, however many pairs there are.
-    patterns = {tuple(row[:-1]): row[-1] for row in pairs.groupBy(*FIELDS).count().collect()}
-    learned = learn_probabilities(patterns, chance)
-    table = ", ".join(f"'{' '.join(pattern)}', {value}D" for pattern, value in learned.items())
-    probability = f"map({table})[concat_ws(' ', {', '.join(FIELDS)})]" if learned else "0D"
+    numbers = stage(dialable_phones(tables).select("client_id", "digits").distinct())
+    records, count = stage_counted(_records(tables["directory_clients"], numbers), "is_original")
+    records, numbers = _with_frequencies(records, numbers)
+    pairs = stage(_compare(_candidates(records, numbers), records, numbers, count))
+    # A few levels for each field and some 150 bits at most bound the number of patterns.
+    counted = pairs.groupBy(*FIELDS, "surprise").count().collect()
+    learned = learn_probabilities({row[:-1]: row[-1] for row in counted}, count)
+    table = ", ".join(f"'{' '.join(map(str, key))}', {value}D" for key, value in learned.items())
+    pattern = f"concat_ws(' ', {', '.join(FIELDS)}, surprise)"
+    probability = f"map({table})[{pattern}]" if learned else "0D"
     links = pairs.selectExpr("*", f"{probability} AS match_probability")
     links = links.where(F.col("match_probability") >= threshold)
 
@@ -72,95 +84,156 @@ def link_clients(tables: Tables, threshold: float = 0.5) -> tuple[DataFrame, Dat
     )
 
 
-def learn_probabilities(
-    patterns: Mapping[Pattern, int], chance: Mapping[tuple[str, str], float]
-) -> dict[Pattern, float]:
-    """Return for each pattern of agreement levels the probability that such a pair is one person.
+def learn_probabilities(patterns: Mapping[Pattern, int], records: int) -> dict[Pattern, float]:
+    """Return for each pattern the probability that such a pair is one person.
 
-    ``patterns`` counts the candidate pairs. ``chance`` counts, among all pairs of records, those
-    that agree at each field and level, and under the level 'any' those that both have the field.
+    ``patterns`` counts the candidate pairs; all other pairs of the ``records`` are strangers.
     """
-
-    def by_chance(field: str, level: str) -> float:
-        if level == "different":
-            return 1.0
-        return (chance.get((field, level), 0) + 1) / (chance[field, "any"] + 1)
-
-    def evidence(pattern: Pattern) -> list[tuple[str, str]]:
-        return [pair for pair in zip(FIELDS, pattern) if pair[1] != "missing"]
-
-    in_matches = {(f, level): share for f in FIELDS for level, share in FIRST_GUESS.items()}
-    matches, learned = sum(patterns.values()) / 2, {}
+    shares = {
+        (kind, field, level): share
+        for kind, fields in FIRST_GUESS.items()
+        for field, guesses in fields.items()
+        for level, share in zip(LEVELS, guesses)
+    }
+    all_pairs = max(records * (records - 1) / 2, 1)
+    sizes, learned = dict.fromkeys(FIRST_GUESS, min(sum(patterns.values()), records) / 10), {}
     for _ in range(LEARNING_STEPS):
         seen = Counter()
-        for pattern, count in sorted(patterns.items()):
-            ratios = (in_matches[found] / by_chance(*found) for found in evidence(pattern))
-            odds = matches / chance["record", "any"] * prod(ratios)
-            learned[pattern] = odds / (1 + odds)
-            for field, level in evidence(pattern):
-                seen[field, level] += count * learned[pattern]
-                seen[field] += count * learned[pattern]
-        matches = sum(patterns[pattern] * share for pattern, share in learned.items())
-        for field, level in in_matches:
-            in_matches[field, level] = (seen[field, level] + FIRST_GUESS[level]) / (seen[field] + 1)
+        for (*levels, surprise), count in sorted(patterns.items()):
+            known = [pair for pair in zip(FIELDS, levels) if pair[1] != "missing"]
+            odds = {
+                kind: size / all_pairs * 2**surprise * prod(shares[kind, *pair] for pair in known)
+                for kind, size in sizes.items()
+            }
+            chances = {kind: own / (1 + sum(odds.values())) for kind, own in odds.items()}
+            learned[*levels, surprise] = chances["person"]
+            for kind, chance in chances.items():
+                for key in (kind, *((kind, *pair) for pair in known)):
+                    seen[key] += count * chance
+        sizes = {kind: seen[kind] + 1 for kind in FIRST_GUESS}
+        for kind, fields in FIRST_GUESS.items():
+            for field in LEARNED_FIELDS:
+                counts = [seen[kind, field, x] + guess for x, guess in zip(LEVELS, fields[field])]
+                # A typing error is never better evidence than the same spelling.
+                counts[1] = min(counts[:2])
+                shares |= {(kind, field, x): n / sum(counts) for x, n in zip(LEVELS, counts)}
     return learned
 
 
 def _records(clients: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Clients with comparable values, null where blank, and their count of distinct numbers."""
+    """Clients with comparable values, null where blank, and their count of distinct ``numbers``.
+
+    Records that have a contact and are alike in everything name the first of them as ``original``.
+    """
     # Dots and a +tag before the @ are common other spellings of one mailbox.
     mailbox = F.regexp_replace(fold_email("email"), r"(\+[^@]*|\.)(?=[^@]*@)", "")
     names = [F.nullif(fold(name), F.lit("")).alias(name) for name in NAMES]
-    counted = clients.join(numbers.groupBy("client_id").count(), "client_id", "left")
-    return counted.select("client_id", *names, mailbox.alias("email"), F.expr("count AS numbers"))
+    phone_sets = numbers.groupBy("client_id").agg(
+        F.expr("count(*) AS numbers"), multiset_fingerprint("digits").alias("phones")
+    )
+    profile = """struct(first_name, last_name, email, phones,
+                        if(email IS NULL AND phones IS NULL, client_id, NULL) AS own)"""
+    records = (
+        clients.join(phone_sets, "client_id", "left")
+        .select("client_id", *names, mailbox.alias("email"), "numbers", "phones")
+        .withColumn("profile", F.expr(profile))
+    )
+    originals = records.groupBy("profile").agg(F.expr("min(client_id) AS original"))
+    return skew_join(records, originals, "profile").selectExpr(
+        "client_id",
+        *NAMES,
+        "email",
+        "struct(first_name, last_name) AS full_name",
+        "numbers",
+        "original",
+        "client_id = original AS is_original",
+    )
 
 
-def _near_spellings(rows: DataFrame, name: str) -> DataFrame:
-    """Repeat each row with its name, and each deletion of one code point from it, as ``near``."""
-    shortened = rows.withColumn("place", F.explode(places(name)))
-    return shortened.withColumn("near", without_place(name, "place"))
+def _with_frequencies(records: DataFrame, numbers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Count the originals with each value, as ``<column>_count`` and a number's ``holders``."""
+    originals = records.where("is_original")
+    for column in (*NAMES, "full_name", "email"):
+        counts = originals.groupBy(column).agg(F.count("*").alias(f"{column}_count"))
+        records = skew_join(records, counts, column, "left")
+    held = skew_join(numbers, originals, "client_id", "left_semi")
+    holders = held.groupBy("digits").agg(F.expr("count(*) AS holders"))
+    return stage(records.drop("full_name")), stage(skew_join(numbers, holders, "digits"))
 
 
 def _candidates(records: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Pair each record with the lowest one that has the same value of a blocking key.
+    """Return the pairs worth scoring, as ``node`` and the lower ``other``.
 
-    The keys are so specific that a block rarely holds two people. Records that a crowded block
-    fails to pair, such as a switchboard's, meet under the key that adds their name.
+    All originals with a common contact or nearly the same name are paired, if they are few. The
+    holders of a crowded contact, such as a switchboard, are divided by name. Where even that leaves
+    a crowd, its members have all the same evidence, and each is paired with the first. A copy is
+    paired with its original.
     """
-    by_last_name = _near_spellings(spread(records), "last_name")
-    by_first_name = _near_spellings(spread(records), "first_name")
-    crowded = skew_join(numbers.where("holders > 2"), records, "client_id")
-    blocks = {
-        "email": records.dropna(subset="email"),
-        "digits": numbers.where("holders > 1"),
-        "digits, near": _near_spellings(crowded, "last_name"),
-        "first_name, near": by_last_name,
-        "near, last_name": by_first_name,
-    }
-    keys = union_all(
-        rows.selectExpr("client_id AS node", f"xxhash64({key}) AS group_id")
-        for key, rows in blocks.items()
+    originals = records.where("is_original").withColumnRenamed("client_id", "node")
+    names = stage(union_all(_spellings(originals, *order) for order in (NAMES, NAMES[::-1])))
+    own_numbers = numbers.withColumnRenamed("client_id", "node").where("holders > 1")
+    own_numbers = skew_join(own_numbers, originals, "node", "left_semi")
+    emails = originals.where("email_count > 1")
+    contacts = own_numbers.selectExpr("node", "xxhash64(digits) AS group_id", "holders").union(
+        emails.selectExpr("node", "xxhash64(email)", "email_count")
     )
-    return graph.star_edges(stage(keys))
+    is_selective = F.col("holders") <= SELECTIVE_BLOCK_SIZE
+    divided = skew_join(contacts.where(~is_selective), names.toDF("node", "name"), "node")
+    keys = [
+        names,
+        contacts.where(is_selective).drop("holders"),
+        divided.selectExpr("node", "xxhash64(group_id, name) AS group_id", "true AS is_final"),
+    ]
+    blocks = with_group_size(union_all(keys), "group_id", "holders")
+    blocks = stage(blocks.where((F.col("holders") > 1) & (is_selective | F.col("is_final"))))
+    selective = blocks.where(is_selective).select("group_id", "node")
+    pairs = [
+        selective.join(selective.toDF("group_id", "other"), "group_id").where("node > other"),
+        graph.star_edges(blocks.where(~is_selective)),
+        records.where("NOT is_original").selectExpr("client_id AS node", "original AS other"),
+    ]
+    return union_all(pairs).select("node", "other").distinct()
+
 
+def _spellings(records: DataFrame, exact: str, mistyped: str) -> DataFrame:
+    """Keys that records share if one name is equal and the other at most a typing error away."""
+    shortened = F.transform(places(mistyped), lambda place: without_place(mistyped, place))
+    keys = F.transform(shortened, lambda name: F.xxhash64(F.lit(exact), exact, name))
+    return spread(records).select("node", F.explode(F.array_distinct(keys)).alias("group_id"))
 
-def _compare(candidates: DataFrame, records: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Give each pair a level per field: 'equal', 'close', 'different' or 'missing'."""
+
+def _compare(pairs: DataFrame, records: DataFrame, numbers: DataFrame, count: int) -> DataFrame:
+    """Give each pair a level per field, or 'missing', and the ``surprise`` of its agreements."""
 
     def level(field: str, is_close: str = "false") -> str:
         return f"""CASE WHEN a.{field} IS NULL OR b.{field} IS NULL THEN 'missing'
                         WHEN a.{field} = b.{field} THEN 'equal'
                         WHEN {is_close} THEN 'close' ELSE 'different' END AS {field}"""
 
+    def chance(field: str) -> str:
+        return f"""CASE {field} WHEN 'equal' THEN a.{field}_count / {count}
+                   WHEN 'close' THEN (a.{field}_count + b.{field}_count) / {count} ELSE 1 END"""
+
+    # First and last names go together, so further namesakes count beside the two frequencies.
+    both_agree = " AND ".join(f"{name} IN ('equal', 'close')" for name in NAMES)
+    of_other_name = "if(first_name = 'equal' AND last_name = 'equal', 0, b.full_name_count)"
+    namesakes = f"greatest(a.full_name_count + {of_other_name} - 2, 0)"
+    by_name = f"{' * '.join(map(chance, NAMES))} + if({both_agree}, {namesakes}, 0) / {count}"
     packed = records.selectExpr("client_id", "struct(*)")
     compared = stage(
-        candidates.join(packed.toDF("node", "a"), "node")
+        pairs.join(packed.toDF("node", "a"), "node")
         .join(packed.toDF("other", "b"), "other")
         .selectExpr(
-            "node",
-            "other",
+            "*",
             *(level(name, f"levenshtein(a.{name}, b.{name}) = 1") for name in NAMES),
             level("email"),
+        )
+        .selectExpr(
+            "node",
+            "other",
+            *NAMES,
+            "email",
+            f"least({by_name}, 1) * {chance('email')} AS chance",
             "a.numbers + b.numbers IS NOT NULL AS have_numbers",
             "if(a.numbers <= b.numbers, node, other) AS fewer",
         )
@@ -173,33 +246,8 @@ def _compare(candidates: DataFrame, records: DataFrame, numbers: DataFrame) -> D
         .groupBy("node", "other")
         .agg(F.expr("min(holders) AS holders"))
     )
-    phone = f"""CASE WHEN holders <= {PERSONAL_HOLDERS} THEN 'equal' WHEN holders > 0 THEN 'close'
-                     WHEN have_numbers THEN 'different' ELSE 'missing' END AS phone"""
+    phone = """CASE WHEN holders > 0 THEN 'equal' WHEN have_numbers THEN 'different'
+                    ELSE 'missing' END AS phone"""
+    surprise = f"int(round(-log2(chance * coalesce(holders / {count}, 1)))) AS surprise"
     judged = compared.join(shared, ["node", "other"], "left")
-    return judged.selectExpr("node", "other", *NAMES, "email", phone)
-
-
-def _chance_agreements(records: DataFrame, numbers: DataFrame) -> dict[tuple[str, str], float]:
-    """Count the pairs of records per field and level from value frequencies, listing none."""
-
-    def keyed(rows: DataFrame, field: str, level: str, value: str, count: str = "1") -> DataFrame:
-        labelled = rows.selectExpr(f"'{field}'", level, f"xxhash64({value})", f"double({count})")
-        return labelled.toDF("field", "level", "value", "n")
-
-    phone_level = f"if(holders <= {PERSONAL_HOLDERS}, 'equal', 'close')"
-    values = [
-        keyed(records, "record", "'any'", "0"),
-        keyed(records.dropna(subset="numbers"), "phone", "'any'", "0"),
-        keyed(numbers.where("holders > 1"), "phone", phone_level, "digits"),
-    ]
-    for field in (*NAMES, "email"):
-        given = records.dropna(subset=field)
-        values += [keyed(given, field, "'any'", "0"), keyed(given, field, "'equal'", field)]
-        if field in NAMES:
-            spellings = _near_spellings(given.groupBy(field).count(), field)
-            values.append(keyed(spellings, field, "'close'", "near", "count"))
-    # Each row stands for n records; these are the pairs of records from different rows.
-    across_rows = F.expr("(sum(n) * sum(n) - sum(n * n)) / 2 AS pairs")
-    per_value = union_all(values).groupBy("value", "field", "level").agg(across_rows)
-    totals = per_value.groupBy("field", "level").sum("pairs")
-    return {(field, level): pairs for field, level, pairs in totals.collect()}
+    return judged.selectExpr("node", "other", *NAMES, "email", phone, surprise)

@@ -133,7 +133,7 @@ def test_recommendations_beat_popularity_without_seeing_the_answers(
     assert_rows(recommendations.recommend_tracks(blind["compilation_track"]), picks)
 
 
-def people_stored_twice(count, copies):
+def people_stored_twice(count, copies, families=0, namesakes=0):
     """Made-up clients, some with a mistyped second record, plus households and a switchboard."""
     random = Random(4)
 
@@ -155,11 +155,21 @@ def people_stored_twice(count, copies):
         clients.append((count + key, f" {first}", typo, address))
         if random.random() < 0.8:
             numbers.append((count + key, f"1 (555) {key:07d}"))
+    for key, first, last, _ in random.choices(clients[:count], k=families):
+        relative = random.choice([other for other in first_names if other != first])
+        clients.append((-len(clients), relative, random.choice([last, last + "a"]), None))
+        numbers.append((clients[-1][0], f"+1555{key:07d}"))
+    for n in range(namesakes):
+        common = random.choice(["Ann", "Bo", "Cy", "Di"]), f"{'LNRT'[n % 4]}{'eo'[n % 7 % 2] * 3}"
+        clients.append((-len(clients), *common, random.choice([None, f"same{n}@x.test"])))
+        if n % 2:
+            numbers.append((clients[-1][0], f"+1777{n:07d}"))
     return clients, [(key, *number) for key, number in enumerate(numbers)]
 
 
-def test_second_records_are_linked_and_housemates_are_not(make_tables):
-    clients, phones = people_stored_twice(count=2000, copies=200)
+@pytest.mark.parametrize("others", [{}, {"families": 400, "namesakes": 300}], ids=["few", "many"])
+def test_second_records_are_linked_but_not_housemates_or_namesakes(make_tables, others):
+    clients, phones = people_stored_twice(count=2000, copies=200, **others)
     people, links = linkage.link_clients(make_tables(directory_clients=clients, phones=phones))
     records = grouped((row.person_id, row.client_id) for row in people.collect())
     found = {pair for group in records.values() for pair in combinations(sorted(group), 2)}
@@ -168,6 +178,18 @@ def test_second_records_are_linked_and_housemates_are_not(make_tables):
     assert set(rows_of(links.select("other_client_id", "client_id"))) <= found
 
 
+def test_a_true_pair_is_linked_past_an_earlier_housemate_and_namesake(make_tables):
+    clients, phones = people_stored_twice(count=2000, copies=200)
+    clients += [(-2, "Boris", "Kovrova", None), (-1, "Anna", "Kovrova", "other@x.test")]
+    clients += [(5001, "Anna", "Kovrova", "anna@x.test"), (5002, "anna", "KOVROVA", None)]
+    phones += [(9000 + key, key, "+1 777 555 0123") for key in (-2, 5001, 5002)]
+    clients += [(key, "Test", "Test", "test@x.test") for key in range(6000, 7000)]
+    people, _ = linkage.link_clients(make_tables(directory_clients=clients, phones=phones), 0.99)
+    person_of = {row.client_id: row.person_id for row in people.collect()}
+    assert [person_of[key] for key in (-2, -1, 5001, 5002)] == [-2, -1, 5001, 5001]
+    assert {person_of[key] for key in range(6000, 7000)} == {6000}
+
+
 def test_every_client_belongs_to_one_person(spark, data_dir):
     people = rows_of(models.client_record_linkage(spark, data_dir))
     clients = [row["client_id"] for row in read_tables(data_dir)["directory_clients"]]
