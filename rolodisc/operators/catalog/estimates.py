@@ -15,7 +15,7 @@ from rolodisc.sources.scratch import stage
 
 # A frequent-items sketch is off by at most this many times its input divided by its capacity.
 FREQUENT_ITEMS_ERROR = 3.5
-# The largest capacity that Spark allows; titles within their length limit never need it.
+# The largest capacity that Spark allows. Valid titles never need it at the default error.
 MAX_SKETCH_ITEMS = 1_000_000
 
 
@@ -75,7 +75,9 @@ def frequent_title_words(tables: Tables, support: float = 0.01, error: float = 0
         .agg(F.expr("sum(tracks) AS tracks"), F.expr("sum(max_words) AS max_words"))
     )
     needed = f"least(max_words, {FREQUENT_ITEMS_ERROR / error} * max_words / tracks)"
-    capacity = min(ceil(totals.selectExpr(f"max({needed})").first()[0] or 1), MAX_SKETCH_ITEMS)
+    capacity = ceil(totals.selectExpr(f"max({needed})").first()[0] or 1)
+    if capacity > MAX_SKETCH_ITEMS:
+        raise ValueError(f"an error of {error} needs a larger sketch than Spark allows: {capacity}")
     words = F.explode_outer(F.array_distinct(text.words("title"))).alias("word")
     return (
         tracks.join(years, "album_id")

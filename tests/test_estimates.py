@@ -3,6 +3,7 @@
 import pytest
 
 from rolodisc.jobs import expected_sql
+from rolodisc.operators.catalog import estimates
 from rolodisc.plans import analytics
 from tests.support import rows_of, run_sql
 
@@ -52,3 +53,10 @@ def test_frequent_words_stand_out_of_a_vocabulary_larger_than_the_sketch(spark,
     titles = (f"a{n:x} b{n:x} c{n % 100} d{n % 201}" for n in range(100_000))
     tracks = [(key, title, 60, 1) for key, title in enumerate(titles)]
     assert_frequent_words(spark, make_tables(albums=[(1, "Tide", 2020)], tracks=tracks).folder)
+
+
+def test_an_error_that_no_sketch_can_keep_is_refused(make_tables):
+    tracks = [(key, "a " * 125, 60, 1) for key in range(9000)]
+    tables = make_tables(albums=[(1, "Tide", 2020)], tracks=tracks)
+    with pytest.raises(ValueError, match="larger sketch"):
+        estimates.frequent_title_words(tables, error=0.0001)
