@@ -10,10 +10,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def prepare_term(term: Column) -> Column:
+    """Work out once how to test a term: by ``min_length`` alone, by ``regex``, or as ``text``."""
+    is_wildcards = term.rlike(r"\A[%_]*\z")
+    return F.struct(
+        term.alias("text"),
+        F.when(is_wildcards, F.length(F.replace(term, F.lit("%")))).alias("min_length"),
+        F.when(~is_wildcards & term.rlike(r"[%_\\]"), _as_regex(term)).alias("regex"),
+    )
+
+
 def contains_term(value: Column, term: Column) -> Column:
-    """Whether the term occurs in the value, comparing case exactly; null for a null value."""
-    is_pattern = term.rlike(r"[%_\\]")
-    return F.when(is_pattern, F.rlike(value, _as_regex(term))).otherwise(F.contains(value, term))
+    """Whether a prepared term occurs in the value, comparing case exactly; null for null."""
+    return (
+        F.when(term["min_length"].isNotNull(), F.length(value) >= term["min_length"])
+        .when(term["regex"].isNotNull(), F.rlike(value, term["regex"]))
+        .otherwise(F.contains(value, term["text"]))
+    )
 
 
 def literal_runs(term: Column) -> Column:

@@ -7,12 +7,10 @@ describes the wildcards.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolodisc.functions.patterns import contains_term, literal_runs
+from rolodisc.functions.patterns import contains_term, literal_runs, prepare_term
 from rolodisc.operators.directory.requests import CLIENT_VALUES
 from rolodisc.operators.joins import prefilter, skew_join, spread
 from rolodisc.schema import CLIENTS, Tables
@@ -22,7 +20,7 @@ FIELDS = (*CLIENT_VALUES, "phone")
 TERMS = [f"{field}_term" for field in FIELDS]
 # Lengths of the substrings on which searches and values are joined. Each length in use costs one
 # pass over a field's characters; longer substrings leave fewer false candidates.
-GRAM_WIDTHS = (0, 1, 2, 3, 4, 6, 8, 12)
+GRAM_WIDTHS = (0, 1, 2, 3, 5, 9)
 
 
 def find_clients(
@@ -35,7 +33,7 @@ def find_clients(
     """Run one search. The phones are read only if there is a term for them."""
 
     def matches(column: str, term: str) -> Column:
-        return contains_term(F.lower(column), F.lower(F.lit(term)))
+        return contains_term(F.lower(column), prepare_term(F.lower(F.lit(term))))
 
     found = tables[CLIENTS.name].where(F.lit(any([first_name, last_name, email, phone])))
     for column, term in zip(CLIENT_VALUES, [first_name, last_name, email]):
@@ -56,47 +54,55 @@ def find_clients_batch(tables: Tables, searches: DataFrame) -> DataFrame:
     """
     terms = [f"lower(coalesce({field}, '')) AS {field}_term" for field in FIELDS]
     asked = searches.selectExpr("request_id", *terms).where(f"concat({', '.join(TERMS)}) != ''")
-    distinct = stage(asked.groupBy(TERMS).agg(F.expr("min(request_id) AS search_id")))
-    answers = skew_join(asked.distinct(), _answers(tables, distinct), TERMS)
-    return answers.select("request_id", *CLIENTS.columns)
+    distinct = asked.groupBy(TERMS).agg(F.expr("min(request_id) AS search_id"))
+    tests = {f"{field}_test": prepare_term(F.col(f"{field}_term")) for field in FIELDS}
+    answers = _answers(tables, stage(distinct.withColumns(tests)))
+    return skew_join(asked.distinct(), answers, TERMS).select("request_id", *CLIENTS.columns)
 
 
 def _answers(tables: Tables, searches: DataFrame) -> DataFrame:
     """Each distinct search's terms with each client that it finds."""
     grams, gram_count = stage_counted(_search_grams(searches))
-    widths = dict(grams.groupBy("field").agg(F.collect_set("width")).collect())
     of_clients, of_phones = _field_values(tables)
-    postings = _postings(of_clients.union(of_phones), widths)
+    values = of_clients.union(of_phones)
+    postings = stage(prefilter(_postings(values, grams), grams, ["gram"], gram_count))
 
-    frequencies = prefilter(postings, grams, ["gram"], gram_count).groupBy("gram").count()
-    anchors, anchor_count = stage_counted(_rarest_grams(grams, frequencies))
+    frequencies = postings.groupBy("gram").agg(F.expr("sum(holders) AS count"))
+    anchors = _rarest_grams(grams, frequencies).join(searches, "search_id")
+    candidates = skew_join(postings.select("gram", "value_id"), anchors, "gram")
+    anchor_test = " ".join(f"WHEN '{field}' THEN {field}_test" for field in FIELDS)
     found = (
-        prefilter(postings, anchors, ["gram"], anchor_count)
-        .join(anchors, ["gram", "field"])
-        .where(contains_term(F.col("value"), F.col("term")))
+        skew_join(values, candidates, ["value_id", "field"])
+        .where(contains_term(F.col("value"), F.expr(f"CASE field {anchor_test} END")))
         .select("search_id", "client_id", "phone_gram")
         .distinct()
         .join(searches, "search_id")
         .transform(skew_join, tables[CLIENTS.name], "client_id")
     )
     for field in CLIENT_VALUES:
-        term = F.col(f"{field}_term")
-        found = found.where((term == "") | contains_term(F.lower(field), term))
-    return _with_matching_phone(stage(found), of_phones, widths)
+        test = F.col(f"{field}_test")
+        found = found.where((test["text"] == "") | contains_term(F.lower(field), test))
+    found = stage(found.select(*TERMS, *CLIENTS.columns, "phone_gram", "phone_test"))
+    return _with_matching_phone(found, of_phones, postings)
 
 
 def _search_grams(searches: DataFrame) -> DataFrame:
-    """The widest grams of each literal stretch of each term; the empty gram if it has none."""
-    by_field = ", ".join(f"'{field}', {field}_term" for field in FIELDS)
+    """The widest grams of each literal stretch of each term.
+
+    A term of wildcards alone gets an empty gram that stands for its least length, so that it too
+    meets only values that can match.
+    """
+    by_field = ", ".join(f"'{field}', {field}_test" for field in FIELDS)
     widest = " ".join(f"WHEN length(run) >= {width} THEN {width}" for width in GRAM_WIDTHS[::-1])
     return (
-        searches.selectExpr("search_id", f"stack({len(FIELDS)}, {by_field}) AS (field, term)")
-        .where("term != ''")
-        .withColumn("run", F.explode_outer(literal_runs(F.col("term"))))
+        searches.selectExpr("search_id", f"stack({len(FIELDS)}, {by_field}) AS (field, test)")
+        .where("test.text != ''")
+        .withColumn("run", F.explode_outer(literal_runs(F.col("test.text"))))
         .fillna("", ["run"])
         .withColumn("width", F.expr(f"CASE {widest} END"))
+        .withColumn("min_length", F.coalesce("test.min_length", "width"))
         .transform(_with_grams, "run")
-        .select("search_id", "field", "term", "width", "gram")
+        .select("search_id", "field", "width", "min_length", "gram")
     )
 
 
@@ -107,45 +113,44 @@ def _rarest_grams(grams: DataFrame, frequencies: DataFrame) -> DataFrame:
         .fillna(0, ["count"])
         .groupBy("search_id")
         .agg(
-            F.expr("min_by(struct(gram, field, term), count) AS rarest"),
-            F.expr("min_by(gram, count) FILTER (WHERE field = 'phone') AS of_phone"),
+            F.expr("min(struct(count, gram, field)) AS rarest"),
+            F.expr("min(struct(count, gram)) FILTER (WHERE field = 'phone') AS of_phone"),
         )
-        .withColumn("phone_gram", F.expr("if(rarest.field = 'phone', NULL, of_phone)"))
-        .select("search_id", "rarest.*", "phone_gram")
+        .withColumn("phone_gram", F.expr("if(rarest.field = 'phone', NULL, of_phone.gram)"))
+        .select("search_id", "rarest.gram", "rarest.field", "phone_gram")
     )
 
 
 def _field_values(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """The clients' and the phones' texts in lower case, as ``client_id``, ``field``, ``value``."""
+    """The clients' and the phones' texts in lower case, as ``client_id``, ``field``, ``value``.
+
+    ``value_id`` is a hash. A collision only adds candidates, which are tested anyway.
+    """
     by_field = ", ".join(f"'{field}', lower({field})" for field in CLIENT_VALUES)
     stacked = f"stack({len(CLIENT_VALUES)}, {by_field}) AS (field, value)"
-    return (
-        tables[CLIENTS.name].selectExpr("client_id", stacked),
+    parts = (
+        tables[CLIENTS.name].selectExpr("client_id", stacked).where("value IS NOT NULL"),
         tables["phones"].selectExpr("client_id", "'phone' field", "lower(phone_number) value"),
     )
+    return tuple(part.selectExpr("*", "xxhash64(field, value) AS value_id") for part in parts)
 
 
-def _postings(values: DataFrame, widths: Mapping[str, list[int]]) -> DataFrame:
-    """Every gram of every value, in the widths that searches use for its field."""
-    choices = " ".join(
-        f"WHEN '{field}' THEN array({', '.join(map(str, sorted(widths.get(field, [0]))))})"
-        for field in FIELDS
-    )
-    searched = spread(values.where(F.col("field").isin(list(widths))))
-    sized = searched.selectExpr("*", f"explode(CASE field {choices} END) AS width")
-    return _with_grams(sized.where("length(value) >= width"), "value")
+def _postings(values: DataFrame, grams: DataFrame) -> DataFrame:
+    """Each distinct value's ``gram``s of the shapes in use, with ``value_id`` and ``holders``."""
+    shapes = stage(grams.select("field", "width", "min_length").distinct())
+    distinct = values.groupBy("value_id", "field", "value").agg(F.expr("count(*) AS holders"))
+    sized = skew_join(spread(distinct), shapes, "field").where("length(value) >= min_length")
+    return _with_grams(sized, "value").select("gram", "value_id", "holders")
 
 
 def _with_grams(rows: DataFrame, text: str) -> DataFrame:
     """Repeat each row for every substring of its ``width``, hashed with its field into ``gram``."""
     starts = f"explode(sequence(1, if(width = 0, 1, length({text}) - width + 1))) AS start"
-    gram = f"xxhash64(field, substring({text}, start, width)) AS gram"
+    gram = f"xxhash64(field, min_length, substring({text}, start, width)) AS gram"
     return rows.selectExpr("*", starts).selectExpr("*", gram)
 
 
-def _with_matching_phone(
-    found: DataFrame, phones: DataFrame, widths: Mapping[str, list[int]]
-) -> DataFrame:
+def _with_matching_phone(found: DataFrame, phones: DataFrame, postings: DataFrame) -> DataFrame:
     """Test the phone term of the candidates that were found through another field.
 
     Joining on the gram too keeps a search from meeting every number of a client who has very many.
@@ -153,8 +158,8 @@ def _with_matching_phone(
     untested = found.where("phone_gram IS NOT NULL").selectExpr("*", "phone_gram AS gram")
     theirs = skew_join(phones, untested.select("client_id").distinct(), "client_id", "left_semi")
     confirmed = (
-        skew_join(_postings(theirs, widths), untested, ["gram", "client_id"])
-        .where(contains_term(F.col("value"), F.col("phone_term")))
+        skew_join(skew_join(postings, theirs, "value_id"), untested, ["gram", "client_id"])
+        .where(contains_term(F.col("value"), F.col("phone_test")))
         .select(found.columns)
         .distinct()
     )

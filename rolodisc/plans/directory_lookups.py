@@ -9,13 +9,21 @@ from rolodisc.operators.directory.requests import CLIENT_VALUES
 from rolodisc.sources.tables import TableFolder
 from rolodisc.sources.warehouse import Warehouse
 
-# The search that runs when no term is given; both names are Cyrillic.
+# A search that uses every field and both wildcards; the names are Cyrillic.
 EXAMPLE_SEARCH = {"first_name": "А", "last_name": "оВ", "email": "@_AIL%.example", "phone": "999%7"}
 
 
 def find_clients(spark: SparkSession, data_dir: str, **terms: str | None) -> DataFrame:
-    """Find clients by fragments of ``first_name``, ``last_name``, ``email`` and ``phone``."""
-    return search.find_clients(TableFolder(spark, data_dir), **(terms or EXAMPLE_SEARCH))
+    """Find clients by fragments of ``first_name``, ``last_name``, ``email`` and ``phone``.
+
+    A search without terms finds nobody.
+    """
+    return search.find_clients(TableFolder(spark, data_dir), **terms)
+
+
+def find_example_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``find_clients`` with the terms of ``EXAMPLE_SEARCH``."""
+    return find_clients(spark, data_dir, **EXAMPLE_SEARCH)
 
 
 def find_clients_batch(spark: SparkSession, data_dir: str) -> DataFrame:

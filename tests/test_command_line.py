@@ -6,6 +6,7 @@ All people, addresses and numbers here are made up for the tests.
 import pytest
 
 from rolodisc import __main__ as command_line
+from rolodisc.plans.directory_lookups import find_example_clients
 from tests.support import assert_rows
 
 
@@ -28,6 +29,13 @@ def test_options_are_text_unless_marked_as_json(spark, make_tables, tmp_path, ca
     assert "Ann" in capsys.readouterr().out
 
 
+def test_a_search_without_terms_finds_nobody(spark, test_data, tmp_path):
+    folder, result = str(test_data / "sf0.01"), str(tmp_path / "result")
+    command_line.main(["find_clients", folder, "--result-dir", result])
+    assert spark.read.parquet(result).isEmpty()
+    assert not find_example_clients(spark, folder).isEmpty()
+
+
 def test_a_job_that_writes_needs_a_lasting_folder(empty_dir, capsys):
     with pytest.raises(SystemExit):
         command_line.main(["add_phones", empty_dir])
