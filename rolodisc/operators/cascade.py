@@ -30,7 +30,8 @@ def cascade_delete(tables: Tables, lines: DataFrame, specs: Sequence[TableSpec])
     """Remove the stored rows whose keys the lines name, and their children, to any depth.
 
     A key that is not stored takes no children with it. ``removed_rows`` gains each row's table,
-    key and ``cause``: 'direct' if a line names it, else 'cascade'.
+    key and ``cause``: 'direct' if a line names it, else 'cascade'. Copies of a row go together
+    and are reported once.
     """
     doomed: dict[str, DataFrame] = {}
     changes = Changes()
@@ -61,4 +62,4 @@ def _doomed_keys(rows: DataFrame, lines: DataFrame, spec: TableSpec, doomed: Tab
         cause = F.expr("coalesce(cause, nvl2(parent_cause, 'cascade', NULL))")
         rows = skew_join(rows, parents, link.name, "left")
         rows = rows.withColumn("cause", cause).drop("parent_cause")
-    return rows.where("cause IS NOT NULL").select(*spec.key, "cause")
+    return rows.where("cause IS NOT NULL").select(*spec.key, "cause").distinct()

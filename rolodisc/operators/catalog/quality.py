@@ -31,7 +31,7 @@ def unlinked_rows(tables: Tables) -> DataFrame:
 
 
 def compilation_year_conflicts(tables: Tables) -> DataFrame:
-    """Tracks on a compilation that is dated before the track's album."""
+    """Tracks on a compilation that is dated before the track's album, each link once."""
     albums = tables["albums"].selectExpr("album_id", "release_year AS album_year")
     years = tables["compilations"].selectExpr("compilation_id", "release_year AS compilation_year")
     return (
@@ -40,6 +40,7 @@ def compilation_year_conflicts(tables: Tables) -> DataFrame:
         .join(years, "compilation_id")
         .where("compilation_year < album_year")
         .select("compilation_id", "track_id", "album_id", "compilation_year", "album_year")
+        .distinct()
     )
 
 

@@ -46,6 +46,6 @@ judged (table_name, row_key, is_named, lost_parent) AS (
                OR track_id IN (SELECT track_id FROM gone_tracks)
     FROM compilation_track link
 )
-SELECT table_name, row_key, if(is_named, 'direct', 'cascade') AS cause
+SELECT DISTINCT table_name, row_key, if(is_named, 'direct', 'cascade') AS cause
 FROM judged
 WHERE is_named OR lost_parent

@@ -1,5 +1,5 @@
 -- Tracks on a compilation that is dated before their album.
-SELECT compilation_id, track_id, album_id, compilations.release_year AS compilation_year,
+SELECT DISTINCT compilation_id, track_id, album_id, compilations.release_year AS compilation_year,
        albums.release_year AS album_year
 FROM compilation_track
 JOIN compilations USING (compilation_id)

@@ -1,6 +1,9 @@
 """No job contains a step that would gather a table in one task or pair all rows with all rows."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,34 +14,37 @@ from rolodisc.plans import analytics, reports
 from rolodisc.sources.warehouse import Warehouse
 from tests.support import plan_of
 
-FORBIDDEN = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|FlatMapGroupsIn"
-UNPARTITIONED_WINDOW = r"windowspecdefinition\([^,]+ (ASC|DESC) NULLS|windowspecdefinition\(spec"
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        "assign_keys",
-        "catalog_report_run",
-        "directory_replay",
-        "find_clients_batch",
-        "genre_overlap",
-        "recommend_compilation_tracks",
-        "similar_artist_names",
-        "similar_compilations",
-    ],
-)
-def test_every_step_of_a_job_is_keyed(spark, awkward_dir, monkeypatch, job):
-    plans, write = [], DataFrameWriter.parquet
+FORBIDDEN = [
+    "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|FlatMapGroupsIn",
+    r"windowspecdefinition\([^,]+ (ASC|DESC) NULLS|windowspecdefinition\(spec",
+    r"SinglePartition, REPARTITION|RoundRobinPartitioning\(1\)|\) Coalesce",
+]
+
+
+@pytest.fixture(scope="module")
+def plans_by_job(spark, awkward_dir):
+    """The plans of each job's result and of every table that it writes on the way."""
+    # Spark runs micro-batches in threads of its own, so their plans are held against every stream.
+    of_batches, write = [], DataFrameWriter.parquet
+    recorded = ContextVar("recorded", default=of_batches)
 
     def record_and_write(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
+        recorded.get().append(plan_of(writer._df))
         write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    monkeypatch.setattr("rolodisc.session.CONCURRENT_ACTIONS", 1)
-    plans.append(plan_of(all_jobs()[job](spark, awkward_dir)))
-    assert not re.search(f"{FORBIDDEN}|{UNPARTITIONED_WINDOW}", "\n".join(plans))
+    def run(job):
+        recorded.set(of_batches if job.__name__.startswith("stream") else [])
+        recorded.get().append(plan_of(job(spark, awkward_dir)))
+        return recorded.get()
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, job) for name, job in all_jobs().items()}
+
+
+@pytest.mark.parametrize("job", sorted(all_jobs()))
+def test_every_step_of_a_job_is_keyed(plans_by_job, job):
+    found = re.search("|".join(FORBIDDEN), "\n".join(plans_by_job[job].result()))
+    assert not found, found[0]
 
 
 def test_filters_and_columns_reach_the_scans(spark, awkward_dir):
