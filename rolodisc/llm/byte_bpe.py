@@ -1,33 +1,50 @@
-"""Encode many texts with a byte-level BPE tokenizer, passing each distinct word to it only once."""
+"""Give many texts the ids of a byte-level BPE file of the ``tokenizers`` library, quickly.
+
+Texts are cut where the pre-tokenizer is sure to cut, and each distinct word is encoded once. Short
+words in the European scripts go through ``tiktoken``, which merges several times faster. That is
+safe because the vocabulary is checked first: if ids follow the order of the merges, and every
+token merges back to itself, then merging by rank and merging by listed pairs are the same.
+"""
 
 from __future__ import annotations
 
 import json
 import re
 from collections.abc import Sequence
-from itertools import batched, chain
+from functools import cached_property
+from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-WORDS_PER_CALL = 256
+ID_TYPE = np.dtype("<u4")
+# The pattern by which the byte-level pre-tokenizer splits text.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Visible Latin, Greek and Cyrillic characters, on whose classes all Unicode versions in use agree.
+_PLAIN = r"!-~\x{A1}-\x{4FF}"
 _SENTENCE_MARK = re.compile(r"[.!?…][\"'”’»)\]]*\Z")
 _SENTENCE_BREAK = re.compile(r"[\n。！？]\Z")
 
 
 class ByteBpe:
-    """A tokenizer file of the ``tokenizers`` library, and what each of its tokens looks like."""
+    """A tokenizer file, and what each of its tokens looks like."""
 
     def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        _require_independent_words(json.loads(self._tokenizer.to_str()))
-        ids = range(self._tokenizer.get_vocab_size())
-        shown = [self._tokenizer.decode([token], skip_special_tokens=False) for token in ids]
+        self._definition = Path(path).read_text(encoding="utf-8")
+        tokenizer = Tokenizer.from_str(self._definition)
+        settings = json.loads(tokenizer.to_str())
+        _require_independent_words(settings)
+        self._added = [token["content"] for token in settings["added_tokens"]]
+        self._ranks = _merge_ranks(tokenizer, settings["model"])
+        ids = range(tokenizer.get_vocab_size())
+        shown = [tokenizer.decode([token], skip_special_tokens=False) for token in ids]
         # A byte-level token is spelled with one character for each byte.
-        self._byte_counts = np.array([len(self._tokenizer.id_to_token(token)) for token in ids])
+        self._byte_counts = np.array([len(tokenizer.id_to_token(token)) for token in ids])
         self._is_mark = np.array([bool(_SENTENCE_MARK.search(text)) for text in shown])
         self._is_break = np.array([bool(_SENTENCE_BREAK.search(text)) for text in shown])
         self._opens_word = np.array([text[:1].isspace() for text in shown])
@@ -40,38 +57,56 @@ class ByteBpe:
         is_cut[1:-1] = _word_breaks(data)
         is_cut[text_ends] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-
-        ids, starts, counts = self._encode_words(words.dictionary.to_pylist())
-        which = words.indices.to_numpy()
-        places = np.concatenate([[0], counts[which].cumsum()])
-        sources = np.repeat(starts[which] - places[:-1], counts[which])
-        sources += np.arange(len(sources))
-        return ids[sources], places[np.searchsorted(cuts, text_ends)]
+        words = slices(data, cuts).dictionary_encode()
+        _, offsets, ids = self._encode_words(words.dictionary).take(words.indices).buffers()
+        words_before_end = np.searchsorted(cuts, text_ends)
+        ends = np.frombuffer(offsets, np.int64)[words_before_end] // ID_TYPE.itemsize
+        return np.frombuffer(ids, ID_TYPE, ends[-1]), ends
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
         """Return the positions after a line break, or between a closing mark and white space."""
-        is_end = self._is_break[ids]
-        is_end[:-1] |= self._is_mark[ids[:-1]] & self._opens_word[ids[1:]]
+        is_end, marks = self._is_break[ids], np.flatnonzero(self._is_mark[ids[:-1]])
+        is_end[marks] |= self._opens_word[ids[marks + 1]]
         return np.flatnonzero(is_end) + 1
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return the ids of all words, and each word's start and count in them.
-
-        Words of the usual shape stay apart when strung together, which saves most calls.
-        """
-        is_usual = np.array([word[0] == " " and not word[-1].isspace() for word in words], bool)
-        order = np.argsort(~is_usual, kind="stable")
-        ordered, usual = [words[index] for index in order.tolist()], is_usual.sum()
-        calls = chain(map("".join, batched(ordered[:usual], WORDS_PER_CALL)), ordered[usual:])
-        encoded = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in calls)
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        byte_ends = np.fromiter((len(word.encode()) for word in ordered), np.int64).cumsum()
-        ends = np.searchsorted(self._byte_counts[ids].cumsum(), byte_ends, "right")
-        counts = np.diff(ends, prepend=0)
-        original = np.argsort(order)
-        return ids, (ends - counts)[original], counts[original]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Return each word's ids as bytes."""
+        words = words.cast(pa.large_string())
+        is_plain = np.array(pc.match_substring_regex(words, rf"^[\n {_PLAIN}]{{1,64}}$"))
+        for token in self._added:
+            is_plain &= ~np.array(pc.match_substring(words, token))
+        # Words that open with their only space stay apart when strung together for a single call.
+        is_spaced = is_plain & np.array(pc.match_substring_regex(words, r"^ \S+$"))
+        groups = [np.flatnonzero(x) for x in (is_spaced, is_plain & ~is_spaced, ~is_plain)]
+        spaced, plain, others = (words.take(x).to_numpy(zero_copy_only=False) for x in groups)
+        singly = chain(map(self._fast.encode_ordinary, plain), map(self._encode_any, others))
+        together = self._fast.encode_to_numpy("".join(spaced))
+        ids = np.append(together, np.fromiter(chain.from_iterable(singly), ID_TYPE))
+
+        order = np.concatenate(groups)
+        byte_bounds = np.append(0, pc.binary_length(words).to_numpy()[order].cumsum())
+        bounds = np.searchsorted(self._byte_counts[ids].cumsum(), byte_bounds, "right")
+        return slices(ids, bounds).take(np.argsort(order, kind="stable"))
+
+    def _encode_any(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    @cached_property
+    def _fast(self) -> Encoding:
+        return Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
+
+
+def slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """View the stretches of an array between consecutive bounds as binary values."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 def _word_breaks(data: np.ndarray) -> np.ndarray:
@@ -97,3 +132,14 @@ def _require_independent_words(settings: dict) -> None:
     )
     if not is_standard or splitter["add_prefix_space"] or settings["normalizer"] or spans_words:
         raise ValueError("expected a byte-level BPE that splits words in the standard way")
+
+
+def _merge_ranks(tokenizer: Tokenizer, model: dict) -> dict[bytes, int]:
+    merged = list(map("".join, model["merges"]))
+    ids = [model["vocab"][token] for token in merged]
+    if ids != sorted(ids) or any(len(parts) > 1 for parts in map(tokenizer.model.tokenize, merged)):
+        raise ValueError("expected a byte-level BPE whose ids follow the order of its merges")
+    # Visible Latin-1 characters spell their own byte; the other bytes follow from U+0100 on.
+    alphabet = sorted(ByteLevel.alphabet())
+    byte_of = dict(zip(alphabet, sorted(range(256), key=lambda byte: chr(byte) not in alphabet)))
+    return {bytes(map(byte_of.get, token)): model["vocab"][token] for token in alphabet + merged}

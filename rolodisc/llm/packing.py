@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolodisc.llm.byte_bpe import ByteBpe
+from rolodisc.llm.byte_bpe import ByteBpe, slices
 from rolodisc.llm.rows import whole_text
 from rolodisc.operators.joins import spread
 from rolodisc.operators.ordering import running, with_place
@@ -182,10 +182,10 @@ def _pack_run(
     first_sequence: int,
 ) -> pa.RecordBatch:
     ids, text_ends = tokenizer.encode(texts)
-    sentences = np.setdiff1d(tokenizer.sentence_ends(ids), text_ends)
+    sentences = np.setdiff1d(tokenizer.sentence_ends(ids), np.unique(text_ends), assume_unique=True)
     sentences += np.searchsorted(text_ends, sentences)
-    ids = np.insert(ids, text_ends, end_id).astype("<u4", copy=False)
-    bounds = np.concatenate([[0], text_ends + np.arange(1, len(texts) + 1)])
+    ids = np.insert(ids, text_ends, end_id)
+    bounds = np.concatenate([[0], text_ends + np.arange(1, len(doc_ids) + 1)])
 
     places, penalties = _possible_cuts(bounds, sentences, windows)
     cuts = np.array(choose_cuts(places.tolist(), penalties.tolist(), windows.length))
@@ -193,8 +193,6 @@ def _pack_run(
     starts = edges[:-1]
     document = np.searchsorted(bounds, starts, "right") - 1
     sequence = np.searchsorted(cuts, starts, "right") - 1
-    buffers = [None, pa.py_buffer(edges * ids.itemsize), pa.py_buffer(ids)]
-    token_ids = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
     return pa.record_batch(
         {
             "doc_id": pa.array(doc_ids, pa.int64()).take(document),
@@ -203,7 +201,7 @@ def _pack_run(
             "doc_tokens": np.diff(bounds)[document],
             "sequence_id": first_sequence + sequence,
             "offset": starts - cuts[sequence],
-            "token_ids": token_ids.cast(pa.binary()),
+            "token_ids": slices(ids, edges).cast(pa.binary()),
         }
     )
 
@@ -212,12 +210,12 @@ def _possible_cuts(
     document_bounds: np.ndarray, sentence_ends: np.ndarray, windows: Windows
 ) -> tuple[np.ndarray, np.ndarray]:
     """The places where a sequence may end, and their penalties."""
-    boundaries = np.union1d(document_bounds, sentence_ends)
+    boundaries = np.sort(np.append(document_bounds, sentence_ends))
     lengths, stride = np.diff(boundaries), gcd(windows.length, windows.stride)
     is_long = lengths > min(windows.truncation_penalty, windows.length)
     counts = np.where(is_long, (lengths - 1) // stride, 0)
     steps = np.arange(1, counts.sum() + 1) - np.repeat(counts.cumsum() - counts, counts)
-    places = np.union1d(boundaries, np.repeat(boundaries[:-1], counts) + steps * stride)
+    places = np.sort(np.append(boundaries, np.repeat(boundaries[:-1], counts) + steps * stride))
     penalties = np.full(len(places), windows.truncation_penalty)
     penalties[np.searchsorted(places, sentence_ends)] = windows.sentence_penalty
     penalties[np.searchsorted(places, document_bounds)] = 0

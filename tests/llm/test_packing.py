@@ -44,6 +44,11 @@ def test_encoding_word_by_word_changes_no_id(byte_bpe, encode, texts):
     assert [part.tolist() for part in np.split(ids, ends)] == [*map(encode, texts), []]
 
 
+def test_both_libraries_class_every_plain_character_alike(byte_bpe, encode):
+    text = "".join(f" a{x}'s 1{x}2 ({x}) {x} " for x in map(chr, range(0x600)))
+    assert byte_bpe.encode([text.encode()])[0].tolist() == encode(text)
+
+
 def test_a_tokenizer_that_rewrites_its_input_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteBpe(jobs.tokenizer_path("word_bpe_49k.json"))
