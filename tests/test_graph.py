@@ -87,14 +87,14 @@ def test_bypassing_nodes_changes_no_distance(spark):
 
 def test_circles_merge_for_as_many_passes_as_it_takes(make_tables):
     # Ties that grow along a chain make everybody choose the same side, so one group forms per pass.
-    albums = [(n, n + 1) for n in range(1, 24) for _ in range(n)]
+    albums = [(n, n + 1) for n in range(1, 28) for _ in range(n)]
     tables = make_tables(
-        artists=[(key, "Echo") for key in range(1, 25)],
+        artists=[(key, "Echo") for key in range(1, 29)],
         artist_album=[(artist, n) for n, artists in enumerate(albums) for artist in artists],
     )
     with patch.object(communities, "_contract", wraps=communities._contract) as contract:
         found = network.artist_communities(tables, min_affinity=0)
-    assert_rows(found, [(key, 1, 24) for key in range(1, 25)])
+    assert_rows(found, [(key, 1, 28) for key in range(1, 29)])
     assert contract.call_count > 8
 
 
