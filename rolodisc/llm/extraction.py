@@ -36,7 +36,9 @@ FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo recommended related replies reply respond responses
     share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
 )
-# The caption with which such a box may open.
+# Words that make a header the article's own.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+# The caption with which a box of furniture may open.
 FURNITURE_CAPTION = re.compile(
     r"\W*(\d+ )?(advertisement|sponsored|(readers?'? )?comments?|replies|responses"
     r"|leave a (comment|reply)|related( \w+)?|most (read|popular))\W*(\d+\W*)?",
@@ -214,15 +216,17 @@ def _furniture(page: Page) -> set[Element]:
 
     furniture, in_main = set(), set()
     for element in page.elements[1:]:
-        marks = {word.lower() for word in _NAME_WORD.findall(element.names)} & FURNITURE_WORDS
-        marks |= {element.tag} & FURNITURE_TAGS
-        if element.tag in ("article", "main") or element.parent in in_main:
+        words = {word.lower() for word in _NAME_WORD.findall(element.names)}
+        marks = words & FURNITURE_WORDS | {element.tag} & FURNITURE_TAGS
+        is_landmark = element.tag in ("article", "main")
+        if is_landmark or element.parent in in_main:
             in_main.add(element)
+        if element in in_main or words & ARTICLE_WORDS:
             marks.discard("header")
         if element.tag in CONTAINERS and element in firsts and element not in with_main:
             if FURNITURE_CAPTION.fullmatch(page.blocks[firsts[element]].text):
                 marks.add("caption")
-        wraps_page = element in with_main and 2 * lengths[element] > lengths[None]
+        wraps_page = element in with_main and (is_landmark or 2 * lengths[element] > lengths[None])
         is_exempt = element.tag == "body" or wraps_page and element.tag in CONTAINERS
         if element.parent in furniture or marks and not is_exempt:
             furniture.add(element)

@@ -28,6 +28,7 @@ IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     "a": ({"a"}, {"table"}),
 }
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -62,8 +63,10 @@ class Page:
 def parse_page(html: str) -> Page:
     """Read any string. Unclosed elements end where browsers end them; stray end tags do nothing."""
     reader = _Reader()
-    # Browsers take marked sections for comments, whereas the parser fails on unknown ones.
-    reader.feed(html.replace("<![", "<!_["))
+    # The parser fails on unknown marked sections and on endless numeric references.
+    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!_["))
+    # A last comment ends any tag or comment that was cut off, which would otherwise pass for text.
+    reader.feed(html + "<!--'\"-->")
     reader.close()
     reader.end_block()
     return reader.page

@@ -40,6 +40,8 @@ LAYOUTS = {
     "opaque classes": """<div class=a>{menu}</div><div class=b><p>{note}</div><div class=c>{h1}
         {body}<div class=d>{note}</div></div><div class=e>{remarks}</div>
         <div class=f>{note}</div>""",
+    "own header": "<div id=header>{note}</div><div><div class=post-header>{h1}</div>{body}</div>",
+    "misleading class": "<article class=has-comments>{h1}{body}</article><div>{remarks}</div>",
     "flat": "<p>{note}</p>{menu}{h1}{body}<div>{remarks}</div>",
     "no classes": """<div>{menu}</div><div><p>{note}</p></div><div>{h1}{body}</div>
         <div>{teasers}</div><div>{remarks}</div><div><p>{note}</p></div>""",
@@ -88,6 +90,9 @@ def test_short_blocks_inside_the_article_stay():
         ("<nav>Home</nav><footer>Bye.</footer><style>p{}</style>", ""),
         ("<![if x]><![odd]><p>text", "text"),
         pytest.param("<div>" * 50_000 + "deep", "deep", id="deep nesting"),
+        ('<p>cut <a href="/of', "cut"),
+        ("<p>cut <!-- <b>off", "cut"),
+        pytest.param(f"a&#{'9' * 5000};", "a\N{REPLACEMENT CHARACTER}", id="endless reference"),
         ("", ""),
     ],
 )
