@@ -162,45 +162,51 @@ def _append_sound_lines(judged: DataFrame, specs: Sequence[TableSpec]) -> Change
 
 def _award_marks(marks: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Return the keys and unique values that get loaded, each with its unit as ``owner``."""
-    disputes, count = stage_counted(_disputed_claims(marks))
-    disputes = with_conflict(disputes, ["stake"], MARK) if count else None
+    contenders, disputed = stage_counted(_contenders(marks))
+    if disputed:
+        contenders = with_conflict(contenders, UNIT, MARK)
     awarded = marks.selectExpr(*MARK, "unit AS owner").where("false")
     for generation in generations(specs):
         is_own = F.col("target_table").isin([spec.name for spec in generation])
-        orphans = marks.where(is_own).where("NOT is_claim").join(awarded, MARK, "left_anti")
-        refused = marks.where(is_own).where("is_hopeless").unionByName(orphans).select(UNIT)
-        if disputes:
-            rivals = disputes.where(is_own)
-            winners = _winners(skew_join(rivals, refused.distinct(), UNIT, "left_anti"))
-            contested = marks.where(is_own).where("is_claim AND is_contested").select(UNIT)
-            refused = refused.union(skew_join(contested, winners, UNIT, "left_anti"))
-        claims = marks.where(is_own).where("is_claim")
-        granted = skew_join(claims, refused.distinct(), UNIT, "left_anti")
-        awarded = awarded.union(stage(granted.select(*MARK, "unit")))
+        own = marks.where(is_own)
+        orphans = own.where("NOT is_claim").join(awarded, MARK, "left_anti")
+        refused = own.where("is_hopeless").unionByName(orphans).select(UNIT).distinct()
+        claims = skew_join(own.where("is_claim"), refused, UNIT, "left_anti")
+        if disputed:
+            rivals = skew_join(contenders.where(is_own), refused, UNIT, "left_anti")
+            schema = "unit bigint, target_table string"
+            winners = walk_conflicts(rivals, UNIT, _first_come_first_served, schema)
+            claimants = own.where("is_claim AND is_contested").select(UNIT).distinct()
+            claims = claims.join(claimants.join(winners, UNIT, "left_anti"), UNIT, "left_anti")
+        awarded = awarded.union(stage(claims.select(*MARK, "unit")))
     return awarded
 
 
-def _disputed_claims(marks: DataFrame) -> DataFrame:
-    """The contested claims, with their unit's ``stake``: a digest of all its contested marks."""
-    claims = marks.where("is_claim AND is_contested AND NOT is_hopeless").select(*UNIT, *MARK)
-    stakes = claims.groupBy(UNIT).agg(
-        multiset_fingerprint(*MARK).alias("stake"), F.expr("count(*) AS stake_size")
-    )
-    return skew_join(claims, stakes, UNIT)
-
-
-def _winners(rivals: DataFrame) -> DataFrame:
-    """Return the units that claim no mark which an earlier, successful unit has claimed.
+def _contenders(marks: DataFrame) -> DataFrame:
+    """The contested claims of the units that have a chance; aggregates thin out any crowd.
 
-    Crowds are thinned out by an aggregate. Of the units with one stake only the first can win.
-    And once a unit that wants nothing else has had its turn, a mark is taken either way.
+    A unit's *stake* is all that its verdict hangs on: its contested marks and its new parents. Of
+    the units with one stake only the first can win. And once a unit with nothing else at stake has
+    had its turn, a mark is taken either way.
     """
-    firsts = rivals.groupBy(rivals.drop("unit").columns).agg(F.expr("min(unit) AS unit"))
+    stakes = (
+        marks.where("is_hopeless OR is_contested OR NOT is_claim")
+        .groupBy(UNIT)
+        .agg(
+            multiset_fingerprint("rule_name", *MARK).alias("stake"),
+            F.expr("count(*) AS stake_size"),
+            F.expr("any(is_hopeless) AS is_lost"),
+        )
+        .where("NOT is_lost")
+    )
+    firsts = stage(
+        skew_join(marks.where("is_claim AND is_contested"), stakes, UNIT)
+        .groupBy("stake", "stake_size", "target_table", *MARK)
+        .agg(F.expr("min(unit) AS unit"))
+    )
     deadlines = firsts.where("stake_size = 1").selectExpr(*MARK, "unit AS deadline")
-    late = skew_join(firsts, deadlines, MARK).where("unit > deadline").select(UNIT)
-    contenders = firsts.join(late, UNIT, "left_anti").select("conflict", *UNIT, *MARK)
-    schema = "unit bigint, target_table string"
-    return walk_conflicts(contenders, UNIT, _first_come_first_served, schema)
+    late = firsts.join(deadlines, MARK).where("unit > deadline").select(UNIT)
+    return firsts.join(late, UNIT, "left_anti").select(*UNIT, *MARK)
 
 
 def _first_come_first_served(claims: Iterator[tuple]) -> Iterator[tuple]:
