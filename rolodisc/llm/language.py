@@ -13,10 +13,9 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rolodisc.llm.features import code_points, count_buckets, ngram_hashes, sample_examples
-from rolodisc.llm.rows import map_texts, named
+from rolodisc.llm.rows import filter_texts, map_texts
 
 UNDETERMINED = "und"
 # ISO 639-1 codes of closely related languages. Any other label is a family of its own.
@@ -145,13 +144,13 @@ def keep_identified(
     By default every learned language is wanted. Texts without letters always go. A model that
     has learned nothing has no grounds to reject any other text.
     """
-    if not model.languages:
-        return documents.where(F.col("text").rlike(r"\p{L}"))
-    row = F.struct(*named(documents, documents.columns)).alias("row")
-    identified = identify_languages(documents.select("text", row), model, keep=["row"])
-    language = F.col("lang_pred")
-    is_wanted = language != UNDETERMINED if languages is None else language.isin(list(languages))
-    return identified.where(is_wanted & (F.col("score") >= min_score)).select("row.*")
+
+    def accepts(text: str) -> bool:
+        language, score, _ = model.predict(text)
+        is_wanted = language != UNDETERMINED if languages is None else language in languages
+        return is_wanted and score >= min_score
+
+    return filter_texts(documents, accepts if model.languages else _has_letter)
 
 
 def vectorize(text: str) -> Vector:

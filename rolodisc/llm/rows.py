@@ -55,6 +55,17 @@ def map_texts(
     return numbered.mapInArrow(run, schema)
 
 
+def filter_texts(rows: DataFrame, accepts: Callable[[str], bool]) -> DataFrame:
+    """Keep the rows whose ``text`` is accepted. Only the text goes to Python, and only once."""
+
+    @F.arrow_udf("boolean")
+    def verdicts(texts: pa.Array) -> pa.Array:
+        decoded = (text.as_py().decode(errors="replace") for text in texts)
+        return pa.array(map(accepts, decoded), pa.bool_())
+
+    return rows.where(verdicts(whole_text().cast("binary")))
+
+
 def document_key(*columns: str) -> Column:
     """Tell documents apart by id and by the given columns, so that ids may be null or reused."""
     return F.struct("doc_id", F.xxhash64(*columns).alias("content")).alias("document")
