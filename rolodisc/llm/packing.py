@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 
 from rolodisc.llm.byte_bpe import ByteBpe, slices
 from rolodisc.llm.rows import whole_text
-from rolodisc.operators.joins import spread
 from rolodisc.operators.ordering import running, with_place
 from rolodisc.sources.scratch import scratch_scope, stage
 
-RUN_BYTES = 8 * 2**20
+RUN_BYTES = 4 * 2**20
 # Runs are dealt to tasks in at most so many shards, which bounds the list of their first keys.
 MAX_SHARDS = 100_000
 # A sequence's id is its shard's number followed by so many bits of its number in the shard.
@@ -97,8 +96,10 @@ def pack_documents(
                 next_id = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        spread(rows.withColumn("shard", shard_of("key")), "shard")
+        rows.withColumn("shard", shard_of("key"))
+        .repartitionById(partitions, "shard")
         .sortWithinPartitions("shard", "key")
         .select("shard", "doc_id", "text")
         .mapInArrow(pack, PIECE_FIELDS)
