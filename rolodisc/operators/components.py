@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rolodisc.operators.joins import skew_join
@@ -17,23 +17,31 @@ EDGES_PER_CHUNK = 1_000_000
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` that has an edge a ``label``: some node of its component.
+    """Give each ``node`` that has an edge a ``label``: some node of its component."""
+    edges = stage(edges.select("node", "other"))
+    labels = label_stored_edges(edges)
+    release(edges)
+    return labels
+
+
+def label_stored_edges(edges: DataFrame) -> DataFrame:
+    """Do what ``component_labels`` does, for edges that are cheap to read twice.
 
     In each pass, tasks connect the edges they happen to read, and every node merges into the one
     with the lowest hash among those found connected to it. These include all its neighbours, so a
     constant share of the nodes goes whatever the graph's shape, and chains take no more passes
     than stars (Bögeholz, Brand and Todor, In-database connected component analysis, ICDE 2020).
     """
-    edges, left = stage_counted(edges.select("node", "other"))
-    if not left:
-        return edges.toDF("node", "label")
-    merges = []
-    while left:
-        merges.append(stage(_merge_nearby(edges, seed=len(merges))))
-        contracted, left = stage_counted(_contract(edges, merges[-1]))
-        release(edges)
-        edges = contracted
-    return follow_merges(merges)
+    edges, passes, contracted, is_finished = edges.select("node", "other"), [], [], False
+    while not is_finished:
+        merges, is_finished = _merge_nearby(edges, seed=len(passes))
+        passes.append(merges)
+        if not is_finished:
+            edges, left = stage_counted(_contract(edges, merges))
+            release(*contracted)
+            contracted, is_finished = [edges], not left
+    release(*contracted)
+    return follow_merges(passes)
 
 
 def follow_merges(passes: Sequence[DataFrame]) -> DataFrame:
@@ -89,14 +97,24 @@ def _hash(nodes: np.ndarray, seed: int) -> np.ndarray:
     return (bits ^ (bits >> 31)).view(np.int64)
 
 
-def _merge_nearby(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_nearby(edges: DataFrame, seed: int) -> tuple[DataFrame, bool]:
+    """Stage each node's ``label``, and tell whether all chunks gave every node the same hub.
+
+    If they did, no edge joins two labels, and there is nothing left to contract.
+    """
+
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
         for nodes, hubs in as_stars(arrays, seed):
             yield pa.record_batch({"node": nodes, "hub": hubs, "rank": _hash(hubs, seed)})
 
     stars = edges.mapInArrow(connect, "node bigint, hub bigint, rank bigint")
-    return stars.groupBy("node").agg(F.expr("min_by(hub, rank) AS label"))
+    merges = stars.groupBy("node").agg(
+        F.expr("min_by(hub, rank) AS label"), F.expr("min(hub) < max(hub) AS is_torn")
+    )
+    torn = Observation()
+    staged = stage(merges.observe(torn, F.expr("count_if(is_torn) AS nodes")).drop("is_torn"))
+    return staged, not torn.get["nodes"]
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:

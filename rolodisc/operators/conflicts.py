@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rolodisc.operators.components import component_labels
+from rolodisc.operators.components import label_stored_edges
 from rolodisc.operators.joins import skew_join
 
 _RESULT_BATCH_ROWS = 10_000
@@ -27,10 +27,11 @@ _RESULT_BATCH_ROWS = 10_000
 def with_conflict(rows: DataFrame, party: Sequence[str], prize: Sequence[str]) -> DataFrame:
     """Add a ``conflict`` label that is equal for rows which share their party or their prize.
 
-    Both are hashed. A collision merely joins two conflicts, which changes no verdict.
+    Both are hashed. A collision merely joins two conflicts, which changes no verdict. The rows are
+    read several times, so they should come from a staged table.
     """
     linked = rows.withColumns({"node": F.xxhash64(*party), "other": F.xxhash64(*prize)})
-    labels = component_labels(linked).toDF("node", "conflict")
+    labels = label_stored_edges(linked).toDF("node", "conflict")
     return skew_join(linked, labels, "node").select(*rows.columns, "conflict")
 
 

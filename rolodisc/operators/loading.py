@@ -163,23 +163,35 @@ def _append_sound_lines(judged: DataFrame, specs: Sequence[TableSpec]) -> Change
 def _award_marks(marks: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Return the keys and unique values that get loaded, each with its unit as ``owner``."""
     contenders, disputed = stage_counted(_contenders(marks))
-    if disputed:
-        contenders = with_conflict(contenders, UNIT, MARK)
+    conflicts = stage(with_conflict(contenders, UNIT, MARK)) if disputed else None
     awarded = marks.selectExpr(*MARK, "unit AS owner").where("false")
-    for generation in generations(specs):
-        is_own = F.col("target_table").isin([spec.name for spec in generation])
-        own = marks.where(is_own)
-        orphans = own.where("NOT is_claim").join(awarded, MARK, "left_anti")
-        refused = own.where("is_hopeless").unionByName(orphans).select(UNIT).distinct()
-        claims = skew_join(own.where("is_claim"), refused, UNIT, "left_anti")
-        if disputed:
-            rivals = skew_join(contenders.where(is_own), refused, UNIT, "left_anti")
-            schema = "unit bigint, target_table string"
-            winners = walk_conflicts(rivals, UNIT, _first_come_first_served, schema)
-            claimants = own.where("is_claim AND is_contested").select(UNIT).distinct()
-            claims = claims.join(claimants.join(winners, UNIT, "left_anti"), UNIT, "left_anti")
-        awarded = awarded.union(stage(claims.select(*MARK, "unit")))
-    return awarded
+    *ancestors, youngest = generations(specs)
+    for generation in ancestors:
+        awarded = awarded.union(stage(_award_generation(marks, conflicts, awarded, generation)))
+    return awarded.union(_award_generation(marks, conflicts, awarded, youngest))
+
+
+def _award_generation(
+    marks: DataFrame, conflicts: DataFrame | None, parents: DataFrame, specs: Sequence[TableSpec]
+) -> DataFrame:
+    """Award the marks of tables whose new ``parents`` are settled.
+
+    A unit loads if nothing puts it in doubt, or if it has its parents and wins its conflict.
+    """
+    is_own = F.col("target_table").isin([spec.name for spec in specs])
+    own = marks.where(is_own)
+    # Tables without parents have no links, and saying so spares Spark from looking for any.
+    links = own.where("NOT is_claim" if parents_of(specs) else "false")
+    orphans = links.join(parents, MARK, "left_anti").select(UNIT).distinct()
+    doubtful = own.where("is_hopeless OR is_claim AND is_contested").select(UNIT).distinct()
+    claims = own.where("is_claim")
+    loaded = skew_join(claims, doubtful.union(orphans), UNIT, "left_anti")
+    if conflicts is not None:
+        rivals = skew_join(conflicts.where(is_own), orphans, UNIT, "left_anti")
+        schema = "unit bigint, target_table string"
+        winners = walk_conflicts(rivals, UNIT, _first_come_first_served, schema)
+        loaded = loaded.union(skew_join(claims, winners, UNIT, "left_semi"))
+    return loaded.select(*MARK, "unit")
 
 
 def _contenders(marks: DataFrame) -> DataFrame:
@@ -204,9 +216,10 @@ def _contenders(marks: DataFrame) -> DataFrame:
         .groupBy("stake", "stake_size", "target_table", *MARK)
         .agg(F.expr("min(unit) AS unit"))
     )
-    deadlines = firsts.where("stake_size = 1").selectExpr(*MARK, "unit AS deadline")
-    late = firsts.join(deadlines, MARK).where("unit > deadline").select(UNIT)
-    return firsts.join(late, UNIT, "left_anti").select(*UNIT, *MARK)
+    deadlines = firsts.where("stake_size = 1").alias("deadline")
+    is_late = [f"claim.{key} = deadline.{key}" for key in MARK] + ["claim.unit > deadline.unit"]
+    late = firsts.alias("claim").join(deadlines, list(map(F.expr, is_late)), "left_semi")
+    return firsts.join(late.select(UNIT), UNIT, "left_anti").select(*UNIT, *MARK)
 
 
 def _first_come_first_served(claims: Iterator[tuple]) -> Iterator[tuple]:
