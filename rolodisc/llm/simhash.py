@@ -7,11 +7,15 @@ variants are joined, and the fingerprints behind them are compared. No link is m
 Three things keep large groups of copies cheap. Equal fingerprints are indexed once. Fingerprints
 that share a segment travel together in *tiles* of limited size, and the tiles of a crowded segment
 go to different tasks. And a task reports only as many links as it takes to connect what it found.
+
+Among billions of documents, thousands of unrelated ones share each segment by chance. Their tiles
+are matched on blocks of the remaining bits, which spares nearly all comparisons.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import islice, pairwise, repeat
 
 import numpy as np
@@ -29,6 +33,8 @@ BITS = 64
 HASH_SEED = 42
 SHINGLES_PER_CHUNK = 2**15
 COMPARISONS_PER_STEP = 2**20
+# Checking a pair that a lookup found costs about as much as so many comparisons of whole tiles.
+LOOKUP_COST = 8
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -123,13 +129,54 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, tile_size: int
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = (found for batch in batches for found in _close_pairs(batch, max_distance))
+        pairs = (pair for batch in batches for pair in zip(*map(_tiles, batch.columns)))
+        links = (found for pair in pairs for found in match_tiles(*pair, max_distance))
         for nodes, hubs in as_stars(links):
             yield pa.record_batch({"node": nodes[nodes != hubs], "other": hubs[nodes != hubs]})
 
     return candidates.select("members", "others").mapInArrow(verify, "node bigint, other bigint")
 
 
+def match_tiles(members: np.ndarray, others: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Yield every close pair of a member and another, at least once, in arrays of two rows."""
+    comparisons = len(members) * len(others)
+    if comparisons > COMPARISONS_PER_STEP:
+        masks = _block_masks(members, others, max_distance)
+        lookups = [_Lookup.of(members, others, mask) for mask in masks]
+        if LOOKUP_COST * sum(lookup.candidates for lookup in lookups) < comparisons:
+            return (found for lookup in lookups for found in lookup.close_pairs(max_distance))
+    return _compare_all(members, others, max_distance)
+
+
+@dataclass(frozen=True)
+class _Lookup:
+    """For each member, the stretch of ``others`` that agrees with it in one block of bits."""
+
+    members: np.ndarray
+    others: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, members: np.ndarray, others: np.ndarray, mask: np.int64) -> _Lookup:
+        members, others = (tile[np.argsort(tile & mask)] for tile in (members, others))
+        starts = np.searchsorted(others & mask, members & mask, "left")
+        ends = np.searchsorted(others & mask, members & mask, "right")
+        return cls(members, others, starts, ends - starts)
+
+    @property
+    def candidates(self) -> int:
+        return int(self.sizes.sum())
+
+    def close_pairs(self, max_distance: int) -> Iterator[np.ndarray]:
+        rows = np.arange(len(self.members))
+        for step in range(self.sizes.max()):
+            rows = rows[self.sizes[rows] > step]
+            members, others = self.members[rows], self.others[self.starts[rows] + step]
+            if (is_close := _distance(members, others) <= max_distance).any():
+                yield np.array([members[is_close], others[is_close]])
+
+
 def _with_groups(
     documents: DataFrame, shingle_words: int, max_distance: int, tile_size: int
 ) -> DataFrame:
@@ -164,14 +211,28 @@ def _segment_masks(max_distance: int) -> np.ndarray:
     return np.array([2**end - 2**start for start, end in cuts], np.uint64).view(np.int64)
 
 
-def _close_pairs(tile_pairs: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
-    for members, others in zip(*map(_tiles, tile_pairs.columns)):
-        step = max(COMPARISONS_PER_STEP // len(others), 1)
-        for start in range(0, len(members), step):
-            differing = members[start : start + step, None] ^ others
-            rows, columns = np.nonzero(np.bitwise_count(differing.view(np.uint64)) <= max_distance)
-            if len(rows):
-                yield np.array([members[start + rows], others[columns]])
+def _block_masks(members: np.ndarray, others: np.ndarray, max_distance: int) -> list[np.int64]:
+    """Deal the bits that vary within the tiles into one block more than a close pair can spoil."""
+    varying = np.bitwise_or.reduce(np.append(members ^ members[0], others ^ others[0]))
+    count = max_distance - int(_distance(members[0] & ~varying, others[0] & ~varying)) + 1
+    bits = 1 << np.arange(BITS, dtype=np.int64)
+    bits = bits[bits & varying != 0]
+    return [np.bitwise_or.reduce(bits[block::count]) for block in range(count)]
+
+
+def _compare_all(
+    members: np.ndarray, others: np.ndarray, max_distance: int
+) -> Iterator[np.ndarray]:
+    step = max(COMPARISONS_PER_STEP // len(others), 1)
+    for start in range(0, len(members), step):
+        distances = _distance(members[start : start + step, None], others)
+        rows, columns = np.nonzero(distances <= max_distance)
+        if len(rows):
+            yield np.array([members[start + rows], others[columns]])
+
+
+def _distance(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((one ^ other).view(np.uint64))
 
 
 def _tiles(column: pa.ListArray) -> Iterator[np.ndarray]:

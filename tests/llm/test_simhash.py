@@ -4,13 +4,14 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from rolodisc.llm import jobs
-from rolodisc.llm.simhash import drop_near_duplicates, fingerprint, link_fingerprints
+from rolodisc.llm import jobs, simhash
+from rolodisc.llm.simhash import drop_near_duplicates, fingerprint, link_fingerprints, match_tiles
 from tests.llm.corpus import prose
 from tests.support import assert_rows, rows_of
 
@@ -69,6 +70,30 @@ def test_a_dense_group_yields_far_fewer_links_than_pairs(spark):
     assert len(values) - 1 <= link_fingerprints(table, 4, 256).count() <= 8 * len(values)
 
 
+def assert_tiles_match(members, others, distance):
+    is_close = np.bitwise_count((members[:, None] ^ others).view(np.uint64)) <= distance
+    rows, columns = np.nonzero(is_close)
+    found = np.hstack(list(match_tiles(members, others, distance)))
+    assert set(zip(*found)) == set(zip(members[rows], others[columns]))
+
+
+@pytest.mark.parametrize("distance", [1, 4, 6])
+@pytest.mark.parametrize("segment_distance", [0, 1])
+def test_large_tiles_of_strangers_are_matched_by_lookups(monkeypatch, distance, segment_distance):
+    monkeypatch.delattr(simhash, "_compare_all")
+    chance, segment_bits = np.random.default_rng(distance), 21
+    members = chance.integers(2**63, size=2000) << segment_bits
+    free_bits = 1 << np.arange(segment_bits, 64)
+    counts = distance - segment_distance + np.arange(len(members)) % 2
+    flips = [np.bitwise_or.reduce(chance.choice(free_bits, n, replace=False)) for n in counts]
+    assert_tiles_match(members, members ^ flips ^ segment_distance, distance)
+
+
+def test_large_tiles_of_near_copies_are_matched_too():
+    tile = np.array([1 << low | 1 << high for low, high in combinations(range(50), 2)])
+    assert_tiles_match(tile, tile, 2)
+
+
 def test_the_job_matches_brute_force(spark, generated_dir, generated):
     prints = {row["doc_id"]: fingerprint(row["text"], 4) % 2**64 for row in generated}
     first = {value: doc_id for doc_id, value in sorted(prints.items(), reverse=True)}
