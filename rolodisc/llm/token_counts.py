@@ -1,9 +1,6 @@
-"""Count the tokens that a SentencePiece BPE model gives, running its merges as little as possible.
-
-The model writes a space as a special mark and puts one before the text. If no piece has that mark
-after another character, no merge crosses the start of a word. A text's count is then the sum over
-its *pre-tokens*: its words, each with the spaces before it.
+"""Count the tokens that a BPE model gives, running its merges as little as possible.
 
+No merge crosses the bounds of a *pre-token*, so a text's count is the sum over its pre-tokens.
 Before any text is read, every vocabulary string is encoded alone, to prove which of them come back
 as one token. Pre-tokens found in that list count as one. Only the others are merged, and of those
 each distinct one just once per batch.
@@ -14,12 +11,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from rolodisc.llm.rows import map_texts
 
@@ -30,14 +30,18 @@ _PROBE = " A  \t\N{LATIN SMALL LIGATURE FI} "
 
 
 @dataclass(frozen=True)
-class TokenCounter:
-    """A model and its ``whole_words``: the pre-tokens, less their first mark, of one token."""
+class SentencePieceCounter:
+    """A model and its ``whole_words``: the pre-tokens, less their first mark, of one token.
+
+    The model writes a space as a special mark and puts one before the text. If no piece has that
+    mark after another character, the pre-tokens are the words, each with the spaces before it.
+    """
 
     model: SentencePieceProcessor
     whole_words: pa.Array
 
     @classmethod
-    def prove(cls, model_path: str) -> TokenCounter:
+    def prove(cls, model_path: str) -> SentencePieceCounter:
         """Check that the model can be counted word by word, and find its whole words."""
         model = SentencePieceProcessor(model_file=model_path)
         pieces = model.id_to_piece(list(range(model.get_piece_size())))
@@ -66,16 +70,60 @@ class TokenCounter:
         return zip(*counts.tolist())
 
 
+@dataclass(frozen=True)
+class TokenizerFileCounter:
+    """A BPE of the ``tokenizers`` library, and its ``whole_words``: the pre-tokens of one token."""
+
+    tokenizer: Tokenizer
+    whole_words: frozenset[str]
+
+    @classmethod
+    def prove(cls, model_path: str) -> TokenizerFileCounter:
+        """Check that the file has pre-tokens and merges them alike each time; find whole words."""
+        tokenizer = Tokenizer.from_file(model_path)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        model = tokenizer.model
+        if not isinstance(model, BPE) or model.dropout or tokenizer.pre_tokenizer is None:
+            raise ValueError(f"{model_path} is not a BPE with a pre-tokenizer and without dropout")
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        words = {token.removesuffix(model.end_of_word_suffix or "") for token in vocabulary}
+        return cls(tokenizer, frozenset(word for word in words if len(model.tokenize(word)) == 1))
+
+    def count(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
+        """Return each text's numbers of tokens, of pre-tokens, and of whole words among those.
+
+        Added tokens have their own rules of matching, so a text with one takes no shortcut.
+        """
+        tokenizer, normalizer = self.tokenizer, self.tokenizer.normalizer
+        normalize = str if normalizer is None else normalizer.normalize_str
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        added = {*added, *map(normalize, added)}
+        merged_length = cache(lambda word: len(tokenizer.model.tokenize(word)))
+        for text, normal in zip(texts, map(normalize, texts)):
+            if any(token in text or token in normal for token in added):
+                encoding = tokenizer.encode(text, add_special_tokens=False)
+                yield len(encoding), len(set(encoding.word_ids)), 0
+            else:
+                words = [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+                rest = [word for word in words if word not in self.whole_words]
+                whole = len(words) - len(rest)
+                yield whole + sum(map(merged_length, rest)), len(words), whole
+
+
 def count_tokens(
     documents: DataFrame, model_path: str, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """Return the ``keep`` columns, ``n_tokens``, ``n_pre_tokens`` and ``n_whole_words``.
 
-    ``n_tokens`` is the length of the model's own encoding of the whole text, without begin or end
-    tokens; strings such as <s> are ordinary text. A null or empty text has no tokens.
+    ``model_path`` names a .json file of the ``tokenizers`` library, or else a SentencePiece model.
+    ``n_tokens`` is the length of that library's own encoding of the whole text, without begin or
+    end tokens. So a special string such as <s> is one token with a .json file that lists it, and
+    ordinary text with SentencePiece. A null or empty text has no tokens.
     """
+    counter = TokenizerFileCounter if model_path.endswith(".json") else SentencePieceCounter
     fields = "n_tokens bigint, n_pre_tokens bigint, n_whole_words bigint"
-    return map_texts(documents, "text", keep, TokenCounter.prove(model_path).count, fields)
+    return map_texts(documents, "text", keep, counter.prove(model_path).count, fields)
 
 
 def _single_spaced(text: str) -> str:

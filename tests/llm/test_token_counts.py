@@ -6,15 +6,16 @@ from hypothesis import settings as search
 from hypothesis import strategies as st
 
 from rolodisc.llm import jobs
-from rolodisc.llm.token_counts import MARK, TokenCounter
+from rolodisc.llm.token_counts import MARK, SentencePieceCounter, TokenizerFileCounter, count_tokens
 from tests.support import assert_rows
 
 FRAGMENTS = [*f"   {MARK}\n\r\t.7é中😀ﬁ\x00", " " * 17, "the", "ing", "<s>", "<unk>", "<0x41>"]
+ADDED_TOKENS = ["<|endoftext|>", "<|StartOfText|>", "<|endof"]
 
 
 @pytest.fixture(scope="module")
 def counter(piece_model_path):
-    return TokenCounter.prove(piece_model_path)
+    return SentencePieceCounter.prove(piece_model_path)
 
 
 @search(deadline=None, max_examples=300)
@@ -24,7 +25,7 @@ def test_counts_equal_the_length_of_the_encoding(counter, texts):
 
 
 def test_whole_words_are_counted_without_the_model(counter):
-    without_model = TokenCounter(None, counter.whole_words)
+    without_model = SentencePieceCounter(None, counter.whole_words)
     assert list(without_model.count(["the cat sat on the mat", ""])) == [(6, 6, 6), (0, 0, 0)]
 
 
@@ -42,3 +43,34 @@ def test_the_job_matches_the_library(spark, generated_dir, generated, counter):
     ]
     result = jobs.document_token_counts(spark, generated_dir)
     assert_rows(result.select("doc_id", "n_bytes", "n_tokens", "over_limit"), expected)
+
+
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+def tokenizer_file(request):
+    return jobs.tokenizer_path(request.param)
+
+
+@pytest.fixture(scope="module")
+def file_counter(tokenizer_file):
+    return TokenizerFileCounter.prove(tokenizer_file)
+
+
+def encoded_lengths(tokenizer, texts):
+    return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
+
+
+@search(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS + ADDED_TOKENS)).map("".join) | st.text()))
+def test_counts_equal_those_of_a_tokenizer_file(file_counter, texts):
+    counts = [row[0] for row in file_counter.count(texts)]
+    assert counts == encoded_lengths(file_counter.tokenizer, texts)
+
+
+def test_common_words_of_a_tokenizer_file_are_whole(file_counter):
+    assert list(file_counter.count(["the cat sat on the mat", ""])) == [(6, 6, 6), (0, 0, 0)]
+
+
+def test_a_table_is_counted_with_a_tokenizer_file(documents, tokenizer_file, file_counter):
+    texts = [None, "", "Twice.", "Twice.", "one<|endoftext|>two", "unheard-of wörds " * 20_000]
+    counted = count_tokens(documents(texts), tokenizer_file).select("doc_id", "n_tokens")
+    assert_rows(counted, list(enumerate(encoded_lengths(file_counter.tokenizer, texts))))
