@@ -89,9 +89,10 @@ def pairs_within(
     other = placed.selectExpr(
         group, f"{member} AS other", "block AS j", "explode(sequence(0, block)) AS i"
     )
+    # Spark may broadcast either side, and the tasks then follow the partitions of the other.
     return (
         spread(one, group, "i", "j")
-        .join(other, [group, "i", "j"])
+        .join(spread(other, group, "i", "j"), [group, "i", "j"])
         .where("i < j OR one < other")
         .selectExpr(group, "least(one, other) AS low", "greatest(one, other) AS high")
     )

@@ -50,7 +50,8 @@ def test_running_aggregates_carry_over_slices(spark, as_if_large):
 def test_a_large_group_is_paired_once_and_in_several_tasks(spark, as_if_large):
     groups = {1: range(40), 2: [7], 3: [-1, 5, 9]}
     rows = [(group, member) for group, members in groups.items() for member in members]
-    pairs = pairs_within(spark.createDataFrame(rows, "g int, m int"), "g", "m", block_size=6)
+    in_one_partition = spark.createDataFrame(rows, "g int, m int").coalesce(1)
+    pairs = pairs_within(in_one_partition, "g", "m", block_size=6)
     assert_rows(pairs, [(g, *pair) for g in groups for pair in combinations(groups[g], 2)])
     assert pairs.where("g = 1").select(F.spark_partition_id()).distinct().count() > 4
 
