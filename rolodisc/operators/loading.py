@@ -25,6 +25,8 @@ from rolodisc.schema import Tables, TableSpec, generations, parents_of
 from rolodisc.sources.scratch import stage, stage_counted
 
 UNIT = ["unit", "target_table"]
+# The marks that a verdict can hang on: all but the sound claims that have no rival.
+_AT_STAKE = "is_hopeless OR is_contested OR NOT is_claim"
 
 
 def insert_rows(
@@ -114,7 +116,7 @@ def judge_lines(
 
 def refused_units(marks: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Return the units that break a rule, with the first as ``reason``; see ``_doubtful_marks``."""
-    broken = skew_join(marks, _award_marks(marks, specs), MARK, "left").where(
+    broken = skew_join(marks.where(_AT_STAKE), _award_marks(marks, specs), MARK, "left").where(
         "is_hopeless OR if(rule_name = 'foreign_key', owner IS NULL, owner < unit)"
     )
     rule_names = ", ".join(map(repr, RULES))
@@ -161,37 +163,44 @@ def _append_sound_lines(judged: DataFrame, specs: Sequence[TableSpec]) -> Change
 
 
 def _award_marks(marks: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """Return the keys and unique values that get loaded, each with its unit as ``owner``."""
+    """Return the loaded marks that other units may want or link to, with their unit as ``owner``.
+
+    A unit loads if it has its parents, and either nothing puts it in doubt or it wins its conflict.
+    """
     contenders, disputed = stage_counted(_contenders(marks))
     conflicts = stage(with_conflict(contenders, UNIT, MARK)) if disputed else None
     awarded = marks.selectExpr(*MARK, "unit AS owner").where("false")
-    *ancestors, youngest = generations(specs)
-    for generation in ancestors:
-        awarded = awarded.union(stage(_award_generation(marks, conflicts, awarded, generation)))
-    return awarded.union(_award_generation(marks, conflicts, awarded, youngest))
-
+    for generation in generations(specs):
+        # Tables without parents have no links, and saying so spares Spark from looking for any.
+        links = _of(marks, generation).where("NOT is_claim" if parents_of(generation) else "false")
+        orphans = skew_join(links, awarded, MARK, "left_anti").select(UNIT).distinct()
+        won = contenders.where("false")
+        if disputed:
+            rivals = skew_join(_of(conflicts, generation), orphans, UNIT, "left_anti")
+            won = walk_conflicts(rivals, UNIT, _first_come_first_served, won.schema.toDDL())
+        parents = [spec for spec in generation if spec in parents_of(specs)]
+        settled = won.select(*MARK, "unit")
+        if parents:
+            settled = stage(settled.union(_unopposed_claims(_of(marks, parents), orphans, won)))
+        awarded = awarded.union(settled)
+    return awarded
+
+
+def _unopposed_claims(marks: DataFrame, orphans: DataFrame, won: DataFrame) -> DataFrame:
+    """The claims without a rival, of the units that load."""
+    doubtful = marks.where("is_hopeless OR is_claim AND is_contested").select(UNIT)
+    refused = (
+        union_all([doubtful, orphans, won.selectExpr(*UNIT, "true AS has_won")])
+        .groupBy(UNIT)
+        .agg(F.expr("count(has_won) AS wins"))
+        .where("wins = 0")
+    )
+    unopposed = marks.where("is_claim AND NOT is_contested")
+    return skew_join(unopposed, refused, UNIT, "left_anti").select(*MARK, "unit")
 
-def _award_generation(
-    marks: DataFrame, conflicts: DataFrame | None, parents: DataFrame, specs: Sequence[TableSpec]
-) -> DataFrame:
-    """Award the marks of tables whose new ``parents`` are settled.
 
-    A unit loads if nothing puts it in doubt, or if it has its parents and wins its conflict.
-    """
-    is_own = F.col("target_table").isin([spec.name for spec in specs])
-    own = marks.where(is_own)
-    # Tables without parents have no links, and saying so spares Spark from looking for any.
-    links = own.where("NOT is_claim" if parents_of(specs) else "false")
-    orphans = links.join(parents, MARK, "left_anti").select(UNIT).distinct()
-    doubtful = own.where("is_hopeless OR is_claim AND is_contested").select(UNIT).distinct()
-    claims = own.where("is_claim")
-    loaded = skew_join(claims, doubtful.union(orphans), UNIT, "left_anti")
-    if conflicts is not None:
-        rivals = skew_join(conflicts.where(is_own), orphans, UNIT, "left_anti")
-        schema = "unit bigint, target_table string"
-        winners = walk_conflicts(rivals, UNIT, _first_come_first_served, schema)
-        loaded = loaded.union(skew_join(claims, winners, UNIT, "left_semi"))
-    return loaded.select(*MARK, "unit")
+def _of(rows: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    return rows.where(F.col("target_table").isin([spec.name for spec in specs]))
 
 
 def _contenders(marks: DataFrame) -> DataFrame:
@@ -202,7 +211,7 @@ def _contenders(marks: DataFrame) -> DataFrame:
     had its turn, a mark is taken either way.
     """
     stakes = (
-        marks.where("is_hopeless OR is_contested OR NOT is_claim")
+        marks.where(_AT_STAKE)
         .groupBy(UNIT)
         .agg(
             multiset_fingerprint("rule_name", *MARK).alias("stake"),
@@ -223,9 +232,10 @@ def _contenders(marks: DataFrame) -> DataFrame:
 
 
 def _first_come_first_served(claims: Iterator[tuple]) -> Iterator[tuple]:
+    """Yield the claims of the units that get all they want."""
     taken = set()
     for unit, unit_claims in groupby(claims, key=lambda claim: claim[:2]):
         wanted = {claim[2:] for claim in unit_claims}
         if taken.isdisjoint(wanted):
             taken |= wanted
-            yield unit
+            yield from (unit + mark for mark in wanted)
