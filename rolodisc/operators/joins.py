@@ -38,9 +38,11 @@ def not_in(batch: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
     """Keep the rows of a batch whose keys a far larger table lacks.
 
     An anti-join could only shuffle that table. Narrowing it to the batch's keys first lets Spark
-    broadcast them, if they are few, and merely scan it.
+    broadcast them, if they are few, and merely scan it. Where the first key rises over time, as a
+    log's ids do, the scan also skips all row groups that are older than the batch.
     """
-    known = history.select(*keys).join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    recent = history.where(F.col(keys[0]) >= batch.agg(F.min(keys[0])).scalar())
+    known = recent.select(*keys).join(batch.select(*keys).distinct(), list(keys), "left_semi")
     return skew_join(batch, known, keys, "left_anti").select(batch.columns)
 
 

@@ -3,12 +3,14 @@
 from itertools import combinations
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rolodisc.jobs import all_jobs
 from rolodisc.operators import ordering, reach
-from rolodisc.operators.joins import pairs_within, skew_join
+from rolodisc.operators.joins import not_in, pairs_within, skew_join
 from rolodisc.schema import CATALOG, generations
 from tests.support import assert_matches_sql, assert_rows, plan_of
 
@@ -73,6 +75,18 @@ def test_a_hot_key_is_split_between_two_aggregates(spark, settings):
     assert "skew=true" in plan_of(totals)
 
 
+def test_history_older_than_a_batch_is_not_read(spark, tmp_path):
+    old, recent = tmp_path / "old.parquet", tmp_path / "recent.parquet"
+    pq.write_table(pa.table({"id": range(1000)}), old)
+    pq.write_table(pa.table({"id": range(1000, 2000)}), recent)
+    # The old rows are corrupted on purpose, so that reading past their file's footer would fail.
+    stored = old.read_bytes()
+    old.write_bytes(stored[:4] + b"\xff" * 1000 + stored[1004:])
+    history = spark.read.parquet(str(tmp_path))
+    assert_rows(not_in(spark.range(1998, 2002), history, "id"), [(2000,), (2001,)])
+    assert_rows(not_in(spark.range(0), history, "id"), [])
+
+
 @pytest.mark.parametrize(
     "job",
     [
