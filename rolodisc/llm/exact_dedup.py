@@ -56,16 +56,10 @@ def find_exact_duplicates(documents: DataFrame, spare_bits: int = 10) -> DataFra
     """
     texts = _with_digest(documents.select("doc_id", whole_text().alias("text")))
     digests, count = stage_counted(texts.drop("text"))
-    suspects = _find_suspects(digests, count, spare_bits)
-    unique = suspects.route(digests)[0].selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
-
-    doubtful = stage(suspects.route(texts)[1])
-    same_bytes = ["fingerprint", "text"]
-    groups = doubtful.groupBy(same_bytes).agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
-    verified = skew_join(doubtful, groups, same_bytes).drop("text")
-    return unique.unionByName(verified).selectExpr(
+    _, doubtful = _find_suspects(digests, count, spare_bits).route(texts)
+    grouped = skew_join(digests, stage(_verified_groups(doubtful)), "text_sha256", "left")
+    grouped = grouped.withColumn("keep_id", F.coalesce("keep_id", "doc_id"))
+    return grouped.fillna({"group_size": 1}).selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
     )
 
@@ -83,6 +77,23 @@ def drop_exact_duplicates(documents: DataFrame, spare_bits: int = 10) -> DataFra
     return unique.select("row").union(kept.select("row")).select("row.*")
 
 
+def _verified_groups(suspects: DataFrame) -> DataFrame:
+    """Group suspects by their bytes, and return each group under its digest, without the text.
+
+    Members find their group by that digest, so a task ships a text once however often it has it.
+    Should different texts ever share a SHA-256, the job fails rather than confuse them.
+    """
+    groups = suspects.groupBy("fingerprint", "text").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    )
+    size = "if(count(*) = 1, max(group_size), raise_error('different texts share a digest'))"
+    return (
+        _with_digest(groups)
+        .groupBy("text_sha256")
+        .agg(F.max("keep_id").alias("keep_id"), F.expr(size).alias("group_size"))
+    )
+
+
 def _with_digest(texts: DataFrame) -> DataFrame:
     return texts.withColumn("text_sha256", F.sha2("text", 256))
 

@@ -9,12 +9,14 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as search
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rolodisc import llm
 from rolodisc.jobs import expected_sql
-from rolodisc.llm import jobs
+from rolodisc.llm import exact_dedup, jobs
 from rolodisc.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from rolodisc.llm.quotient_filter import QuotientFilter
+from rolodisc.operators import joins
 from tests.support import assert_rows, rows_of
 
 TEXTS = [f"text {n % 70}" for n in range(100)] + ["hot"] * 60 + ["Hot", "hot ", "é", "é", "", None]
@@ -61,3 +63,19 @@ def test_colliding_fingerprints_are_told_apart_by_their_bytes(documents, as_if_l
     assert_rows(find_exact_duplicates(table, spare_bits), expected)
     keepers = [(doc_id,) for doc_id, _, _, kept, _ in rows_of(expected) if kept]
     assert_rows(drop_exact_duplicates(table, spare_bits).select("doc_id"), keepers)
+
+
+def test_suspects_too_many_to_broadcast_give_the_same_groups(documents, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    table = documents(TEXTS)
+    assert_rows(find_exact_duplicates(table), by_sql(table))
+
+
+def test_different_texts_with_one_digest_are_never_taken_for_copies(documents, monkeypatch):
+    def with_one_digest(texts):
+        return texts.withColumn("text_sha256", F.lit("0" * 64))
+
+    monkeypatch.setattr(exact_dedup, "_with_digest", with_one_digest)
+    with pytest.raises(Exception, match="different texts share a digest"):
+        find_exact_duplicates(documents(["one", "other"])).collect()
