@@ -71,6 +71,11 @@ def document_key(*columns: str) -> Column:
     return F.struct("doc_id", F.xxhash64(*columns).alias("content")).alias("document")
 
 
+def keyed_rows(documents: DataFrame, key: Column) -> DataFrame:
+    """Return each row's ``document`` key, and all its columns in the struct ``row``."""
+    return documents.select(key, F.struct(*named(documents, documents.columns)).alias("row"))
+
+
 def distinct_documents(documents: DataFrame, key: Column) -> DataFrame:
     """Return each ``document`` key once, with all its columns in the struct ``row``."""
     row = F.struct(*named(documents, documents.columns)).alias("row")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from rolodisc.llm.rows import distinct_documents, document_key, map_texts
+from rolodisc.llm.rows import document_key, keyed_rows, map_texts
 from rolodisc.operators.components import as_stars, component_labels
 from rolodisc.operators.joins import skew_join, spread
 from rolodisc.sources.scratch import stage, stage_counted
@@ -73,12 +73,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of ``find_near_duplicates``.
 
-    That is the row with the smallest ``doc_id``, once even if it is repeated.
+    That is the row with the smallest ``doc_id``, once even if it is repeated. The texts meet only
+    the keys of the rows that go, and so stay in place if Spark finds those few enough to broadcast.
     """
     grouped = _with_groups(documents, shingle_words, max_distance, tile_size)
-    keepers = grouped.where("document = keeper").select("document")
-    rows = distinct_documents(documents, document_key("text"))
-    return rows.join(keepers, "document", "left_semi").select("row.*")
+    verdicts = grouped.groupBy("document", F.expr("document = keeper AS is_keeper")).count()
+    surplus, repeats = stage_counted(verdicts.where("count > 1 OR NOT is_keeper"), "is_keeper")
+    rows = keyed_rows(documents, document_key("text"))
+    kept = skew_join(rows, surplus, "document", "left_anti")
+    if repeats:
+        repeated = skew_join(rows, surplus.where("is_keeper"), "document", "left_semi")
+        kept = kept.union(repeated.dropDuplicates(["document"]))
+    return kept.select("row.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:

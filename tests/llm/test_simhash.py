@@ -107,3 +107,12 @@ def test_the_first_document_of_each_group_stays(documents):
     long, other = prose(1, words=3000), prose(2, words=3000)
     table = documents([(7, long), (3, long.upper() + " end"), (9, long), (8, other)])
     assert_rows(drop_near_duplicates(table).select("doc_id"), [(3,), (8,)])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_repeated_row_stays_once_or_not_at_all(documents, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    one, two, three = (prose(seed, words=200) for seed in range(3))
+    table = documents([(1, one), (2, one), (None, two)] * 3 + [(1, three)])
+    kept = drop_near_duplicates(table).select("doc_id", "text")
+    assert_rows(kept, [(1, one), (None, two), (1, three)])
