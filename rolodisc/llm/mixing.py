@@ -16,13 +16,14 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolodisc.llm.rows import distinct_documents, document_key, whole_text
+from rolodisc.llm.rows import document_key, keyed_rows, whole_text
 from rolodisc.operators.ordering import running, with_place
-from rolodisc.sources.scratch import stage
+from rolodisc.sources.scratch import stage, stage_counted
 
 # This bounds the two broadcast tables: a period's slots, and the sources that have a share.
 MAX_PERIOD = 10_000
@@ -92,6 +93,14 @@ class Tempered:
         return Mixture(shares, sum(lane.share for lane in lanes if not lane.named) if shares else 1)
 
 
+class _Schedule(NamedTuple):
+    """Every document's place, how many slots the mix fills, and how many rows are repeated."""
+
+    places: DataFrame
+    filled_slots: int
+    repeats: int
+
+
 def schedule_sources(
     documents: DataFrame,
     weights: Mixture | Tempered = Tempered(),
@@ -111,8 +120,8 @@ def schedule_sources(
     id, source and text are one document. Equal deadlines go to the source whose name comes first.
     A source without a share has weight 0 and no slots, and none of it is selected.
     """
-    schedule = _schedule(documents, weights, size, block_size, seed)
-    return schedule.select("document.doc_id", *schedule.columns[1:])
+    places = _schedule(documents, weights, size, block_size, seed).places
+    return places.select("document.doc_id", *places.columns[1:])
 
 
 def mix_sources(
@@ -122,11 +131,23 @@ def mix_sources(
     block_size: int = BLOCK_SIZE,
     seed: int = 0,
 ) -> DataFrame:
-    """Return the rows that ``schedule_sources`` selects, once each, sorted into the mix's order."""
-    selected = _schedule(documents, weights, size, block_size, seed).where("selected")
-    rows = distinct_documents(documents, document_key("source", "text"))
-    placed = rows.join(selected.select("document", "position"), "document")
-    return placed.orderBy("position").select("row.*")
+    """Return the rows that ``schedule_sources`` selects, once each, sorted into the mix's order.
+
+    Each partition takes an equal stretch of slots. That makes them equally large, and spares the
+    pass over all texts in which a global sort would sample its bounds.
+    """
+    places, filled_slots, repeats = _schedule(documents, weights, size, block_size, seed)
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretch = f"int(slot * {partitions} DIV {max(filled_slots, 1)}) AS stretch"
+    rows = keyed_rows(documents, document_key("source", "text"))
+    if repeats:
+        rows = rows.dropDuplicates(["document"])
+    return (
+        rows.join(places.where("selected").selectExpr("document", "position", stretch), "document")
+        .repartitionById(partitions, "stretch")
+        .sortWithinPartitions("position")
+        .select("row.*")
+    )
 
 
 def period_slots(spark: SparkSession, shares: list[int]) -> DataFrame:
@@ -164,14 +185,15 @@ def _schedule(
     size: Column | None,
     block_size: int,
     seed: int,
-) -> DataFrame:
+) -> _Schedule:
     spark = documents.sparkSession
     size = F.greatest(F.length(whole_text()) if size is None else size, F.lit(1)).cast("bigint")
     source = F.col("source").cast("string").alias("source")
-    sized = stage(
+    sized, repeats = stage_counted(
         documents.select(document_key("source", "text"), source, size.alias("size"))
         .groupBy("document", "source")
-        .agg(F.max("size").alias("size"))
+        .agg(F.max("size").alias("size"), F.count("*").alias("copies")),
+        "copies > 1",
     )
     mixture = weights if isinstance(weights, Mixture) else weights.resolve(sized)
     names = sorted(mixture.shares, key=lambda name: (name is None, name))
@@ -193,7 +215,7 @@ def _schedule(
     first_unfilled = with_slot(missing).agg(F.min("slot")).first()[0]
 
     starts = running(queued, ["lane"], before={"start": ("sum", "size")})
-    return with_slot(starts.selectExpr("*", f"start DIV {block_size} AS block")).selectExpr(
+    places = with_slot(starts.selectExpr("*", f"start DIV {block_size} AS block")).selectExpr(
         "document",
         "source",
         "size",
@@ -205,6 +227,7 @@ def _schedule(
         f"slot * {block_size} + start % {block_size} AS position",
         f"coalesce(slot < {first_unfilled}, false) AS selected",
     )
+    return _Schedule(places, first_unfilled, repeats)
 
 
 def _with_lane(rows: DataFrame, names: list[str | None]) -> DataFrame:

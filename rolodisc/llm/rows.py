@@ -76,12 +76,6 @@ def keyed_rows(documents: DataFrame, key: Column) -> DataFrame:
     return documents.select(key, F.struct(*named(documents, documents.columns)).alias("row"))
 
 
-def distinct_documents(documents: DataFrame, key: Column) -> DataFrame:
-    """Return each ``document`` key once, with all its columns in the struct ``row``."""
-    row = F.struct(*named(documents, documents.columns)).alias("row")
-    return documents.select(key, row).dropDuplicates(["document"])
-
-
 def _by_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     calls = pc.binary_length(batch.column(0)).to_numpy().cumsum(dtype=np.int64) // BYTES_PER_CALL
     starts = np.flatnonzero(np.diff(calls, prepend=-1))

@@ -63,6 +63,15 @@ def test_characters_follow_the_weights_in_every_prefix(documents):
             assert abs(seen[source] - weight * seen.total()) < 100 + 2 * 60
 
 
+def test_the_mix_comes_in_equally_large_partitions_and_without_repeated_rows(documents):
+    rows = corpus(a=400, b=400)
+    mixed = mix_sources(documents(rows + rows[:1] * 400), Mixture({}, pool_share=1), block_size=100)
+    assert sorted(row.doc_id for row in mixed.collect()) == list(range(800))
+    sizes = mixed.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text"))).collect()
+    smallest, *_, largest = sorted(size for _, size in sizes)
+    assert len(sizes) == 8 and largest < 1.1 * smallest
+
+
 def test_a_listed_source_without_documents_ends_the_mix_at_its_first_slot(documents):
     table = documents(corpus(a=20))
     assert mix_sources(table, Mixture({"a": 3, "b": 1}), F.lit(1), block_size=1).count() == 3
