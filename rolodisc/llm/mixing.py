@@ -2,12 +2,13 @@
 
 Each source's documents are shuffled and cut into blocks of equal size, and the mix is a row of
 *slots* that take one block each. Block k of a source with weight w is released at slot
-floor(k / w) and is due before slot ceil((k + 1) / w). Every slot goes to the released block with
-the earliest deadline. After any number t of slots, each source has then had w * t blocks, give or
-take less than one (Baruah, Cohen, Plaxton and Varvel, Proportionate progress, 1996).
+floor(k / w) and is due before slot ceil((k + 1) / w). Slots go to released blocks by earliest
+deadline, and no block misses its own. After any number t of slots, each source has then had w * t
+blocks, give or take less than one (Baruah, Cohen, Plaxton and Varvel, Proportionate progress,
+1996).
 
-Weights are whole shares of a *period*, after which the schedule repeats. So only one period is
-worked out slot by slot, and each block finds its slot by arithmetic. No Python runs in any task.
+Weights are whole shares of a *period*, after which the schedule repeats. For weights that follow
+the sources' sizes, the period is as long as the whole mix. No Python runs in any task.
 """
 
 from __future__ import annotations
@@ -18,14 +19,16 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rolodisc.llm.pfair import deadline_of, long_period_slots, period_slots, release_of
 from rolodisc.llm.rows import document_key, keyed_rows, whole_text
+from rolodisc.operators.joins import skew_join
 from rolodisc.operators.ordering import running, with_place
 from rolodisc.sources.scratch import stage, stage_counted
 
-# This bounds the two broadcast tables: a period's slots, and the sources that have a share.
+# The longest period of a ``Mixture``, which is scheduled in one piece. Longer ones are refused.
 MAX_PERIOD = 10_000
 BLOCK_SIZE = 8192
 
@@ -65,32 +68,27 @@ class Tempered:
     """Target weights that follow the sources' sizes, but damp those larger than the average.
 
     A source of n times the average size weighs like one of ``n ** exponent`` times that size.
-    Sources too small for one slot in ``period`` are pooled.
+    That is its *target*; a smaller source's target is its full size. However small or many the
+    sources are, each is scheduled on its own and gets all the blocks that its target takes.
     """
 
     exponent: float = 0.5
-    period: int = 2000
 
-    def resolve(self, sized: DataFrame) -> Mixture:
-        """Weigh rows of ``source`` and ``size``. This collects ``period + 1`` rows at most."""
+    def resolve(self, sized: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+        """Turn rows of ``source`` and ``size`` into each source's ``share``, in blocks."""
         sources = sized.groupBy("source").agg(F.sum("size").alias("size"))
         mean = sources.agg(F.avg("size")).scalar()
         damped = mean * F.pow(F.col("size") / mean, self.exponent)
-        targets = sources.select("source", F.ceil(F.least("size", damped)).alias("target"))
-        total = targets.agg(F.sum("target")).scalar()
-        # Shares are rounded down, so that rounding makes no source run out early.
-        share = F.floor(F.col("target") / total * self.period)
-        is_named = share > 0
-        lanes = (
-            targets.select("target", is_named.alias("named"), F.when(is_named, F.col("source")))
-            .toDF("target", "named", "source")
-            .groupBy("named", "source")
-            .agg(F.sum("target").alias("target"))
-            .select("named", "source", share.alias("share"))
-            .collect()
-        )
-        shares = {lane.source: lane.share for lane in lanes if lane.named}
-        return Mixture(shares, sum(lane.share for lane in lanes if not lane.named) if shares else 1)
+        return sources.select("source", F.ceil(F.least("size", damped) / block_size).alias("share"))
+
+
+class _Lanes(NamedTuple):
+    """The documents with their ``lane``, each lane's ``share``, and the slots of one period."""
+
+    documents: DataFrame
+    shares: DataFrame
+    slots: DataFrame
+    period: int
 
 
 class _Schedule(NamedTuple):
@@ -118,7 +116,7 @@ def schedule_sources(
     ``size`` is what the weights apply to, by default the text's characters. Null and empty texts
     have size 1. A null source is a source like any other, and so is a null id an id. Rows equal in
     id, source and text are one document. Equal deadlines go to the source whose name comes first.
-    A source without a share has weight 0 and no slots, and none of it is selected.
+    A source that a ``Mixture`` leaves out has weight 0 and no slots, and none of it is selected.
     """
     places = _schedule(documents, weights, size, block_size, seed).places
     return places.select("document.doc_id", *places.columns[1:])
@@ -150,35 +148,6 @@ def mix_sources(
     )
 
 
-def period_slots(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """Schedule one period: the ``step`` at which each ``lane`` has its ``turn``-th block.
-
-    A lane is an index into ``shares``. The fold over the slots carries the number of blocks that
-    each lane has had, from which its next release and deadline follow.
-    """
-    period = sum(shares)
-    earliest_deadline = f"""
-        array_min(transform(state.done, (turn, lane) ->
-            CASE WHEN turn >= shares[lane] THEN NULL
-                 WHEN turn * {period} DIV shares[lane] <= step
-                 THEN struct({_deadline("turn", "shares[lane]", period)} AS due, lane, turn)
-            END))"""
-    take = """struct(transform(state.done, (turn, lane) -> turn + int(lane = pick.lane)) AS done,
-                     array_append(state.lanes, pick.lane) AS lanes)"""
-    lanes = f"""
-        aggregate(
-            sequence(0, {period - 1}),
-            struct(array_repeat(0, {len(shares)}) AS done, CAST(array() AS array<int>) AS lanes),
-            (state, step) -> transform(array({earliest_deadline}), pick -> {take})[0]
-        ).lanes"""
-    return (
-        spark.range(1, numPartitions=1)
-        .selectExpr(f"array({', '.join(map(str, shares))}) AS shares")
-        .selectExpr(f"posexplode({lanes}) AS (step, lane)")
-        .selectExpr("*", "row_number() OVER (PARTITION BY lane ORDER BY step) - 1L AS turn")
-    )
-
-
 def _schedule(
     documents: DataFrame,
     weights: Mixture | Tempered,
@@ -186,7 +155,6 @@ def _schedule(
     block_size: int,
     seed: int,
 ) -> _Schedule:
-    spark = documents.sparkSession
     size = F.greatest(F.length(whole_text()) if size is None else size, F.lit(1)).cast("bigint")
     source = F.col("source").cast("string").alias("source")
     sized, repeats = stage_counted(
@@ -195,24 +163,22 @@ def _schedule(
         .agg(F.max("size").alias("size"), F.count("*").alias("copies")),
         "copies > 1",
     )
-    mixture = weights if isinstance(weights, Mixture) else weights.resolve(sized)
-    names = sorted(mixture.shares, key=lambda name: (name is None, name))
-    shares = [*(mixture.shares[name] for name in names), mixture.pool_share]
-    period = mixture.period
+    if isinstance(weights, Mixture):
+        laned, shares, slots, period = _listed_lanes(sized, weights)
+    else:
+        laned, shares, slots, period = _tempered_lanes(sized, weights, block_size)
 
-    shuffled = _with_lane(sized, names).withColumn("draw", F.xxhash64(F.lit(seed), "document"))
+    shuffled = laned.withColumn("draw", F.xxhash64(F.lit(seed), "document"))
     queued = with_place(shuffled, ["lane", "draw", "document"])
-    share = f"array({', '.join(map(str, shares))})[lane] AS share"
-    slots = F.broadcast(stage(period_slots(spark, shares)))
 
     def with_slot(blocks: DataFrame) -> DataFrame:
-        turns = blocks.selectExpr("*", share).selectExpr("*", "try_mod(block, share) AS turn")
+        turns = skew_join(blocks, shares, "lane").selectExpr("*", "try_mod(block, share) AS turn")
         slot = f"block DIV nullif(share, 0) * {period} + step AS slot"
-        return turns.join(slots, ["lane", "turn"], "left").selectExpr("*", slot)
+        return skew_join(turns, slots, ["lane", "turn"], "left").selectExpr("*", slot)
 
-    supplies = queued.select("lane", "size").union(slots.selectExpr("lane", "0L")).groupBy("lane")
+    supplies = queued.select("lane", "size").union(shares.selectExpr("lane", "0L")).groupBy("lane")
     missing = supplies.agg(F.expr(f"(sum(size) + {block_size - 1}) DIV {block_size} AS block"))
-    first_unfilled = with_slot(missing).agg(F.min("slot")).first()[0]
+    first_unfilled = with_slot(missing).agg(F.min("slot")).first()[0] or 0
 
     starts = running(queued, ["lane"], before={"start": ("sum", "size")})
     places = with_slot(starts.selectExpr("*", f"start DIV {block_size} AS block")).selectExpr(
@@ -221,8 +187,8 @@ def _schedule(
         "size",
         f"share / {period} AS weight",
         "block",
-        f"block * {period} DIV nullif(share, 0) AS release",
-        f"{_deadline('block', 'nullif(share, 0)', period)} AS deadline",
+        f"{release_of('block', period, 'nullif(share, 0)')} AS release",
+        f"{deadline_of('block', period, 'nullif(share, 0)')} AS deadline",
         "slot",
         f"slot * {block_size} + start % {block_size} AS position",
         f"coalesce(slot < {first_unfilled}, false) AS selected",
@@ -230,13 +196,28 @@ def _schedule(
     return _Schedule(places, first_unfilled, repeats)
 
 
+def _tempered_lanes(sized: DataFrame, weights: Tempered, block_size: int) -> _Lanes:
+    """Give every source a lane. Lanes are never null, and sort by name with no name last."""
+    lane = "nvl(concat('0', source), '1') AS lane"
+    shares = stage(weights.resolve(sized, block_size).selectExpr(lane, "share"))
+    period = shares.agg(F.sum("share")).first()[0] or 1
+    return _Lanes(sized.selectExpr("*", lane), shares, long_period_slots(shares, period), period)
+
+
+def _listed_lanes(sized: DataFrame, mixture: Mixture) -> _Lanes:
+    """Give every named source a lane, and one more to the pool."""
+    spark = sized.sparkSession
+    names = sorted(mixture.shares, key=lambda name: (name is None, name))
+    counts = [*(mixture.shares[name] for name in names), mixture.pool_share]
+    listed = F.posexplode(F.lit(counts)).alias("lane", "share")
+    shares = stage(spark.range(1, numPartitions=1).select(listed))
+    slots = stage(period_slots(spark, counts))
+    return _Lanes(_with_lane(sized, names), shares, slots, mixture.period)
+
+
 def _with_lane(rows: DataFrame, names: list[str | None]) -> DataFrame:
     """Number each row's source by its index in ``names``; the pool comes after them."""
     listed = F.posexplode(F.lit(names).cast("array<string>")).alias("lane", "name")
     lanes = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(listed))
     numbered = rows.join(lanes, F.col("source").eqNullSafe(F.col("name")), "left")
     return numbered.withColumn("lane", F.coalesce("lane", F.lit(len(names)))).drop("name")
-
-
-def _deadline(block: str, share: str, period: int) -> str:
-    return f"(({block} + 1) * {period} + {share} - 1) DIV {share}"

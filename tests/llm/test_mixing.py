@@ -77,11 +77,30 @@ def test_a_listed_source_without_documents_ends_the_mix_at_its_first_slot(docume
     assert mix_sources(table, Mixture({"a": 3, "b": 1}), F.lit(1), block_size=1).count() == 3
 
 
-def test_tempering_damps_large_sources_and_pools_tiny_ones(spark):
-    sizes = [("hot", 900), (None, 80), ("tiny", 10), ("tinier", 10)]
-    sized = spark.createDataFrame(sizes, "source string, size bigint")
-    assert Tempered(1, period=10).resolve(sized) == Mixture({"hot": 9}, pool_share=1)
-    assert Tempered(0, period=30).resolve(sized) == Mixture({"hot": 21, None: 6}, pool_share=1)
+def test_tempering_damps_large_sources_and_keeps_tiny_ones_whole(spark):
+    sizes = {"hot": 900, None: 80, "tiny": 10, "tinier": 10}
+    sized = spark.createDataFrame(list(sizes.items()), "source string, size bigint")
+    assert dict(rows_of(Tempered(1).resolve(sized, block_size=1))) == sizes
+    assert dict(rows_of(Tempered(0).resolve(sized, block_size=1))) == sizes | {"hot": 250}
+    in_blocks = {"hot": 9, None: 3, "tiny": 1, "tinier": 1}
+    assert dict(rows_of(Tempered(0).resolve(sized, block_size=30))) == in_blocks
+
+
+def test_tiny_sources_beside_a_hot_one_are_mixed_in_whole_and_at_their_rate(documents):
+    rows = [*corpus(hot=19_978, small=19, tiny=2), (-1, "x", None, None)]
+    schedule = schedule_sources(documents(rows), Tempered(1), F.lit(1), block_size=1).collect()
+    counts = Counter(row[3] for row in rows)
+    assert Counter(x.source for x in schedule if x.selected) == counts
+    assert all(x.weight == pytest.approx(counts[x.source] / 20_000) for x in schedule)
+    assert all(x.release <= x.slot < x.deadline for x in schedule)
+    assert sorted(x.slot for x in schedule) == list(range(20_000))
+
+
+def test_a_source_far_smaller_than_a_block_is_kept(documents):
+    rows = [*corpus(hot=2000, a=300, b=200), (-1, "x", None, None)]
+    kept = Counter(row.source for row in mix_sources(documents(rows)).collect())
+    assert kept.pop("hot") < 2000
+    assert kept == {"a": 300, "b": 200, None: 1}
 
 
 def test_no_python_runs_in_tasks(documents):
