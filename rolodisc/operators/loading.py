@@ -177,6 +177,8 @@ def _award_marks(marks: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         won = contenders.where("false")
         if disputed:
             rivals = skew_join(_of(conflicts, generation), orphans, UNIT, "left_anti")
+            if parents_of(generation):
+                rivals = _thin_rivals(stage(rivals))
             won = walk_conflicts(rivals, UNIT, _first_come_first_served, won.schema.toDDL())
         parents = [spec for spec in generation if spec in parents_of(specs)]
         settled = won.select(*MARK, "unit")
@@ -220,15 +222,28 @@ def _contenders(marks: DataFrame) -> DataFrame:
         )
         .where("NOT is_lost")
     )
+    return _thin(marks.where("is_claim AND is_contested").select(*UNIT, *MARK), stakes)
+
+
+def _thin_rivals(rivals: DataFrame) -> DataFrame:
+    """Thin out units that have their parents, and so have only their contested marks at stake."""
+    stakes = rivals.groupBy(UNIT).agg(
+        multiset_fingerprint(*MARK).alias("stake"), F.expr("count(*) AS stake_size")
+    )
+    return _thin(rivals, stakes)
+
+
+def _thin(claims: DataFrame, stakes: DataFrame) -> DataFrame:
+    """The claims of the first unit of each stake, unless it comes too late for one of them."""
     firsts = stage(
-        skew_join(marks.where("is_claim AND is_contested"), stakes, UNIT)
-        .groupBy("stake", "stake_size", "target_table", *MARK)
+        skew_join(claims, stakes, UNIT)
+        .groupBy("stake", "stake_size", *claims.drop("unit").columns)
         .agg(F.expr("min(unit) AS unit"))
     )
     deadlines = firsts.where("stake_size = 1").alias("deadline")
     is_late = [f"claim.{key} = deadline.{key}" for key in MARK] + ["claim.unit > deadline.unit"]
     late = firsts.alias("claim").join(deadlines, list(map(F.expr, is_late)), "left_semi")
-    return firsts.join(late.select(UNIT), UNIT, "left_anti").select(*UNIT, *MARK)
+    return firsts.join(late.select(UNIT), UNIT, "left_anti").select(claims.columns)
 
 
 def _first_come_first_served(claims: Iterator[tuple]) -> Iterator[tuple]:

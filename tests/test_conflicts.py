@@ -89,3 +89,19 @@ def test_a_crowd_of_statements_for_one_key_is_thinned_before_the_walk(make_table
     judged = loading.judge_lines(source, source["catalog_feed"], CATALOG, "statement_id")
     assert_rows(judged.where("reason IS NULL").select("statement_id"), [(1,), (1,)])
     assert sum(walked) == 1
+
+
+def test_a_crowd_with_different_new_parents_is_thinned_before_the_walk(make_tables, monkeypatch):
+    def counting(rows, *arguments):
+        walked.append(rows.count())
+        return walk_conflicts(rows, *arguments)
+
+    walked = []
+    monkeypatch.setattr(loading, "walk_conflicts", counting)
+    feed = [line(n, n, "albums", album_id=n, title="", release_year=2020) for n in range(1, 300)]
+    feed += [line(n, n, "tracks", track_id=1, title="", album_id=n - 300) for n in range(300, 600)]
+    source = make_tables(catalog_feed=feed)
+    judged = loading.judge_lines(source, source["catalog_feed"], CATALOG, "statement_id")
+    loaded = judged.where("reason IS NULL AND target_table = 'tracks'")
+    assert_rows(loaded.select("statement_id"), [(301,)])
+    assert sum(walked) == 1
