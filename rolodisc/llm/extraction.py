@@ -6,9 +6,10 @@ paths (Wu, Li, Hu and Wu, Web news extraction via path ratios, CIKM 2013). For e
 
 1. **Aggregate** each path's text length and punctuation, per container that it runs through.
 2. **Smooth** both ratios between nearby paths, so that headings and lists profit from the
-   paragraphs around them.
-3. **Fuse** them into one score, which falls with the path's distance from the headline.
-4. **Threshold** the scores against the page's best.
+   paragraphs around them, and the short parts of an ``<article>`` from its fullest one.
+3. **Fuse** them into one score, which falls with the path's distance from the headline, or from
+   the ``<article>`` that holds it.
+4. **Threshold** the scores against the page's best, and those in that article against its best.
 
 Elements that declare themselves to be page furniture, such as menus or comments, take no part.
 """
@@ -51,6 +52,8 @@ INSERTS = frozenset("blockquote caption figcaption pre td th".split())
 PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 # The share of its ratios that a path lends to the paths in a container inside its own.
 NESTED_SHARE = 0.25
+# How far the ratios of an article's part are drawn towards the highest in that article.
+ARTICLE_PULL = 0.75
 # What is left of a score with each step away from the headline.
 DISTANCE_DECAY = 0.2
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
@@ -60,7 +63,8 @@ class _Place(NamedTuple):
     """Where an element lies. Paths are numbered.
 
     ``distance`` grows by two with each container that one must leave on the way from the headline,
-    and by one if the element comes before the headline.
+    and by one if the element comes before the headline. The containers inside the headline's
+    article don't count, but entering another article there does.
     """
 
     path: int
@@ -106,14 +110,16 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     anchor = (headline or _opening_block(page, blocks)).element
     places = _places(page, anchor)
     body = [block for block in blocks if block is not headline]
-    if article := places[anchor].article:
-        body = [block for block in body if places[block.element].article is article]
 
     paths = _aggregate(body, places)
-    distances = {key: places[path.leaf].distance for key, path in paths.items()}
-    scores = _fuse(_smooth(paths, places), distances)
-    least = threshold * max(scores.values(), default=0)
-    content = {key for key, score in scores.items() if score >= least}
+    article = places[anchor].article
+    inside = {key for key, x in paths.items() if article and places[x.leaf].article is article}
+    distances = {key: 0 if key in inside else places[x.leaf].distance for key, x in paths.items()}
+    scores = _fuse(_smooth(paths, places, inside), distances)
+    content = set()
+    for rivals in (paths, inside):
+        least = threshold * max((scores[key] for key in rivals), default=0)
+        content |= {key for key in rivals if scores[key] >= least}
     return "\n".join(x.text for x in blocks if x is headline or places[x.element].path in content)
 
 
@@ -128,21 +134,35 @@ def _aggregate(blocks: list[Block], places: dict[Element, _Place]) -> dict[int,
     return paths
 
 
-def _smooth(paths: dict[int, _Path], places: dict[Element, _Place]) -> dict[int, list[float]]:
-    """Give each path the ratios of all paths in its container or article, and some from above."""
+def _smooth(
+    paths: dict[int, _Path], places: dict[Element, _Place], inside: set[int]
+) -> dict[int, list[float]]:
+    """Give each path the ratios of all paths in its container, and some from above.
+
+    The paths ``inside`` the headline's article are drawn towards the highest ratios there instead.
+    Labels are drawn only a little: text without punctuation that precedes the headline or lies
+    loose in a container of its own.
+    """
 
     def pool_of(element: Element) -> int:
-        place = places[element]
-        return places[place.article or place.container].path
+        return places[places[element].container].path
 
     pools: dict[int, list[float]] = defaultdict(lambda: [0.0, 0.0])
     for path in paths.values():
         pool = pool_of(path.leaf)
         pools[pool] = [pooled + own for pooled, own in zip(pools[pool], path.ratios())]
+    highest = [max(ratios) for ratios in zip(*(pools[pool_of(paths[key].leaf)] for key in inside))]
     smoothed = {}
     for key, path in paths.items():
-        container = places[path.leaf].container
+        _, distance, container, article = places[path.leaf]
         pool, outer = pool_of(path.leaf), pool_of(container.parent or container)
+        if key in inside:
+            is_kicker = distance > 0 and not path.marks and path.leaf.tag not in HEADINGS
+            _, marks = near = path.ratios() if is_kicker else pools[pool]
+            is_loose = path.leaf is container and container is not article
+            pull = NESTED_SHARE if is_kicker or is_loose and not marks else ARTICLE_PULL
+            smoothed[key] = [own + pull * (top - own) for own, top in zip(near, highest)]
+            continue
         is_subsection = container.tag == "section" and not container.names
         share = 1 if is_subsection or path.leaf.tag in INSERTS else NESTED_SHARE
         share *= outer != pool
@@ -163,13 +183,18 @@ def _places(page: Page, anchor: Element) -> dict[Element, _Place]:
     divided = {element.parent for element in page.elements}
     divided |= {one.element for one, two in pairwise(page.blocks) if one.element is two.element}
     containers = {x for x in page.elements if x.tag in CONTAINERS or x.tag == "td" and x in divided}
-    around = {x: 2 * up for up, x in enumerate(filter(containers.__contains__, _lineage(anchor)))}
+    enclosing = [x for x in _lineage(anchor) if x in containers]
+    article = next((x for x in enclosing if x.tag == "article"), None)
+    inner = enclosing.index(article) if article else 0
+    around = {x: 2 * max(up - inner, 0) for up, x in enumerate(enclosing)}
     root, numbers = page.elements[0], {}
     places, is_before = {root: _Place(-1, around[root], root, None)}, anchor is not root
     for element in page.elements[1:]:
         outer = places[element.parent]
         is_before &= element is not anchor
         distance = around.get(element, outer.distance // 2 * 2 + is_before)
+        if article and element.tag == "article" and outer.article is article:
+            distance += 2
         step = (outer.path, element.tag, element.classes, distance)
         places[element] = _Place(
             numbers.setdefault(step, len(numbers)),

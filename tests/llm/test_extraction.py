@@ -72,6 +72,37 @@ def test_the_article_is_found_without_a_headline(layout):
     assert main_text(LAYOUTS[layout].format(**PARTS | {"h1": ""})).split("\n") == PARAGRAPHS
 
 
+def test_a_standfirst_beside_the_headline_does_not_displace_the_body():
+    body = prose(7, 3000)
+    page = """<article><div class=top>{h1}<p>Standfirst.</p></div><div class=x>5 min read</div>
+        <div class=text><p>{0}</p></div><div class=end><p>Short.</p></div></article><div>{note}"""
+    expected = [HEADLINE, "Standfirst.", body, "Short."]
+    assert main_text(page.format(body, **PARTS)).split("\n") == expected
+
+
+@pytest.mark.parametrize("part", ["<section>{}</section>", "<div class=w><div>{}</div></div>"])
+def test_all_parts_follow_a_headline_inside_the_first(part):
+    first, *others = (f"<p>{text}</p>" for text in PARAGRAPHS)
+    parts = "".join(map(part.format, [PARTS["h1"] + first, *others]))
+    page = "<article>{0}<article><p>{note}</article></article><div>{remarks}</div>"
+    assert main_text(page.format(parts, **PARTS)).split("\n") == [HEADLINE, *PARAGRAPHS]
+
+
+def test_a_body_outside_the_article_of_the_headline_is_found():
+    page = "<article>{h1}</article><div class=s>{body}</div><div>{note}</div>".format(**PARTS)
+    assert main_text(page).split("\n") == [HEADLINE, *PARAGRAPHS]
+
+
+def test_a_body_before_the_headline_is_found():
+    page = "<article><p>Kicker<div>{body}</div><div>{h1}<p>Standfirst.</div></article>"
+    assert main_text(page.format(**PARTS)).split("\n") == [*PARAGRAPHS, HEADLINE, "Standfirst."]
+
+
+def test_long_text_after_a_short_article_does_not_displace_it():
+    page = "<article>{h1}<p>Standfirst.</p></article><div>{body}</div>".format(**PARTS)
+    assert main_text(page).split("\n") == [HEADLINE, "Standfirst.", *PARAGRAPHS]
+
+
 def test_short_blocks_inside_the_article_stay():
     inserts = """<h2>Part</h2><ul><li>one<li>two</ul><blockquote><p>Said so</blockquote>
         <div class=scroll><table><tr><th>x<td>1</table></div><pre>a  =\n 1</pre>
