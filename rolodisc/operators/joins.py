@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 PAIR_BLOCK_SIZE = 1_000
 # Keys are broadcast as 64-bit hashes, so this bounds a broadcast whatever their types.
 MAX_BROADCAST_KEYS = 4_000_000
+ROWS_PER_TASK = 500_000
+# At four keys to a 64-bit word and three bits to a key, a Bloom filter errs about once in 100.
+_KEYS_PER_WORD = 4
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -49,14 +53,21 @@ def not_in(batch: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """Drop rows whose keys cannot be among the ``count`` rows of ``wanted``, without a shuffle.
 
-    This only saves work for an exact step that follows: some unwanted rows may stay, and all do
-    if ``wanted`` is too large to broadcast.
+    This only saves work for an exact step that follows: some unwanted rows may stay. Keys that are
+    too many to broadcast are folded into a Bloom filter, a table of bit words of bounded length.
+    Once it has that length, it lets gradually more rows through.
     """
-    if count > MAX_BROADCAST_KEYS:
-        return rows
     digest = f"xxhash64({', '.join(keys)})"
-    digests = F.broadcast(wanted.selectExpr(f"{digest} AS wanted_digest"))
-    return rows.join(digests, F.expr(f"{digest} = wanted_digest"), "left_semi")
+    if count <= MAX_BROADCAST_KEYS:
+        digests = F.broadcast(wanted.selectExpr(f"{digest} AS wanted_digest"))
+        return rows.join(digests, F.expr(f"{digest} = wanted_digest"), "left_semi")
+    word = f"pmod({digest}, {max(min(count // _KEYS_PER_WORD, MAX_BROADCAST_KEYS), 1)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in (46, 52, 58))
+    words = wanted.groupBy(F.expr(f"{word} AS wanted_word")).agg(
+        F.expr(f"bit_or({bits}) AS wanted_bits")
+    )
+    is_wanted = F.expr(f"{word} = wanted_word AND (wanted_bits | {bits}) = wanted_bits")
+    return rows.join(F.broadcast(words), is_wanted, "left_semi")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -67,6 +78,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def portion(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Deal rows out by key for a step that handles ``count`` rows, ``ROWS_PER_TASK`` to a task.
+
+    Spark sizes tasks by compressed bytes, of which narrow rows take a small part of what they take
+    in sorts and aggregates. It does not split these tasks, so no key may be hot.
+    """
+    if count <= ROWS_PER_TASK:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(ceil(count / ROWS_PER_TASK), cores), *keys)
+
+
 def with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:
     """Add the number of rows in each row's group, without gathering the group in one task."""
     return skew_join(rows, rows.groupBy(group).agg(F.count("*").alias(name)), group)

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rolodisc.operators.joins import portion
 from rolodisc.sources.scratch import stage
 
 # The low bits of monotonically_increasing_id() that count the rows of a partition.
@@ -70,12 +71,14 @@ def running(
     keys: Sequence[str],
     before: Mapping[str, tuple[str, str]] | None = None,
     after: Mapping[str, tuple[str, str]] | None = None,
+    count: int = 0,
 ) -> DataFrame:
     """Add aggregates over the earlier (``before``) or later (``after``) rows of the same key.
 
     Each new column is given as ``name: (function, SQL expression)``, the function being min, max
     or sum. Rows need a ``place`` and non-null keys. A window covers one slice of one key, and
-    the other slices contribute one pre-aggregated row each.
+    the other slices contribute one pre-aggregated row each. Given the ``count`` of the rows, the
+    tasks are sized by it.
     """
     wanted = [(name, *how, "ASC") for name, how in (before or {}).items()]
     wanted += [(name, *how, "DESC") for name, how in (after or {}).items()]
@@ -89,8 +92,11 @@ def running(
         combined = _COMBINE[function].format(name, f"{function}({value}) OVER ({within})")
         results.append(f"{combined} AS {name}")
     sliced = rows.selectExpr("*", f"{_SLICE} AS slice")
-    other_slices = sliced.groupBy(*keys, "slice").agg(*totals).selectExpr(*keys, "slice", *carried)
-    return sliced.join(other_slices, [*keys, "slice"]).selectExpr(*rows.columns, *results)
+    window = [*keys, "slice"]
+    sliced = portion(sliced, count, *window)
+    by_slice = portion(sliced.groupBy(window).agg(*totals), count, *keys)
+    other_slices = portion(by_slice.selectExpr(*window, *carried), count, *window)
+    return sliced.join(other_slices, window).selectExpr(*rows.columns, *results)
 
 
 def top_per_group(rows: DataFrame, group: str, order_by: str, count: int) -> DataFrame:

@@ -18,7 +18,7 @@ from rolodisc.changes import Changes
 from rolodisc.functions.rules import per_table, row_key, stored_row
 from rolodisc.operators import integrity, loading
 from rolodisc.operators.integrity import MARK, MARK_RULES, feed_lines
-from rolodisc.operators.joins import not_in, prefilter, skew_join, union_all
+from rolodisc.operators.joins import not_in, portion, prefilter, skew_join, union_all
 from rolodisc.operators.loading import UNIT
 from rolodisc.operators.ordering import AFTER_ALL, BEFORE_ALL, running, with_place
 from rolodisc.schema import Tables, TableSpec, generations, parents_of
@@ -84,7 +84,8 @@ def rows_with_origin(tables: Tables, inserted: DataFrame, specs: Sequence[TableS
         return values.toDF(*key, "row_text")
 
     key = ["table_name", "row_key"]
-    rows = union_all(map(listed, specs)).distinct()
+    rows = union_all(map(listed, specs))
+    rows = portion(rows, rows.count(), *key).distinct()
     return rows.join(inserted, key, "left").select(*key, "line_id", "row_text")
 
 
@@ -114,11 +115,13 @@ def _probe(
     involved = [*specs, *parents_of(specs)]
     held = integrity.marks(holders, involved, ["primary_key", "unique"], "place", "died")
     deleted = integrity.marks(deletes, specs, ["primary_key"], "place", "place AS deleted_at")
+    others, other_count = stage_counted(union_all([prefilter(held, offered, MARK, count), deleted]))
     probed = running(
-        union_all([offered, prefilter(held, offered, MARK, count), deleted]),
+        union_all([offered, others]),
         MARK,
         before={"held_until": ("max", f"if(nvl(unit, deleted_at) IS NULL, {_UNTIL}, NULL)")},
         after={"next_delete": ("min", "deleted_at")},
+        count=count + other_count,
     )
     parent_death = f"nullif(held_until, {AFTER_ALL})"
     ends = f"if(rule_name = 'foreign_key' AND is_held, {parent_death}, next_delete)"

@@ -1,5 +1,6 @@
 """Write test tables, and compare results with rows or with SQL run by DuckDB."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -9,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rolodisc.jobs import expected_sql
 from rolodisc.schema import SPECS
@@ -116,6 +118,11 @@ def plan_of(result):
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+def largest_task(result):
+    """The most rows that one task of a result yields."""
+    return max(Counter(rows_of(result.select(F.spark_partition_id()))).values())
+
+
 class Stop(Exception):
     """Stands for a crash of the application."""
 

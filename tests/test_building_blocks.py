@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rolodisc.jobs import all_jobs
-from rolodisc.operators import ordering, reach
+from rolodisc.operators import joins, ordering, reach
 from rolodisc.operators.joins import not_in, pairs_within, skew_join
 from rolodisc.schema import CATALOG, generations
-from tests.support import assert_matches_sql, assert_rows, plan_of
+from tests.support import assert_matches_sql, assert_rows, largest_task, plan_of, rows_of
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
@@ -49,6 +49,24 @@ def test_running_aggregates_carry_over_slices(spark, as_if_large):
     assert_rows(result.select("n", "total", "high", "low"), expected)
 
 
+def test_running_aggregates_are_sized_by_rows_even_with_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 200)
+    place = f"shiftleft(id div 100, {ordering.POSITION_BITS}) + id AS place"
+    rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, -1, id % 1000) AS key", place)
+    wanted = {"before": {"total": ("sum", "id")}, "after": {"next": ("min", "id")}}
+    result = ordering.running(rows, ["key"], **wanted, count=6000)
+    assert_rows(result, ordering.running(rows, ["key"], **wanted))
+    assert largest_task(result) < 500
+
+
+@pytest.mark.parametrize("broadcast_keys", [999, 125])
+def test_keys_too_many_to_broadcast_still_narrow_a_table(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+    kept = rows_of(joins.prefilter(spark.range(50_000), spark.range(0, 50_000, 50), ["id"], 1000))
+    assert sorted(key for (key,) in kept if key % 50 == 0) == list(range(0, 50_000, 50))
+    assert len(kept) < 4000
+
+
 def test_a_large_group_is_paired_once_and_in_several_tasks(spark, as_if_large):
     groups = {1: range(40), 2: [7], 3: [-1, 5, 9]}
     rows = [(group, member) for group, members in groups.items() for member in members]

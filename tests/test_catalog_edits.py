@@ -10,7 +10,7 @@ from random import Random
 import pytest
 
 from rolodisc.jobs import expected_sql
-from rolodisc.operators import integrity, loading
+from rolodisc.operators import integrity, joins, loading
 from rolodisc.operators.cascade import delete_rows
 from rolodisc.operators.catalog.duplicates import merge_duplicate_artists
 from rolodisc.operators.upsert import upsert
@@ -21,6 +21,7 @@ from rolodisc.sources.warehouse import Warehouse
 from tests import awkward, one_at_a_time
 from tests.support import (
     assert_rows,
+    largest_task,
     line,
     read_tables,
     rows_of,
@@ -103,6 +104,20 @@ def test_a_mixed_feed_is_replayed_in_order(spark, data_dir, tmp_path):
     assert_replayed(spark, data_dir, tmp_path)
 
 
+def test_a_large_replay_keeps_its_tasks_small(spark, make_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 200)
+    feed = [line(n, n, "tracks", track_id=2900 + n, title="New", album_id=n) for n in range(400)]
+    feed += [line(400 + n, 200, "albums", "delete", album_id=n) for n in range(0, 400, 7)]
+    tables = make_tables(
+        albums=[(n, "Album", 2020) for n in range(350)],
+        tracks=[(n, "Old", 60, n % 350) for n in range(3000)],
+        catalog_feed=feed,
+    )
+    assert_replayed(spark, tables.folder, tmp_path)
+    assert largest_task(catalog_edits.catalog_replay(spark, tables.folder, tmp_path)) < 300
+
+
 def test_keys_and_names_come_and_go_many_times(spark, make_tables, tmp_path):
     random, feed = Random(12), []
 
