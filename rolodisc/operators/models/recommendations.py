@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolodisc.operators.joins import skew_join, spread, with_group_size
+from rolodisc.operators.joins import portion, skew_join, spread, union_all, with_group_size
 from rolodisc.operators.ordering import assign_keys, top_per_group
-from rolodisc.sources.scratch import stage
+from rolodisc.sources.scratch import stage, stage_counted
 
 LINK = ["compilation_id", "track_id"]
 CLUSTER = ["founder", "clustering"]
+# A compilation or cluster with more links than this is shared among several tasks.
+LINKS_PER_GROUP = 20_000
 _RANKS_PER_ROW = 10_000
 
 
@@ -28,8 +30,8 @@ def recommend_tracks(links: DataFrame, count: int = 10, clusterings: int = 16) -
     If its clusters nominate too few, the most compiled tracks fill the list.
     """
     sized = with_group_size(links.distinct(), "track_id", "holders")
-    sized = stage(with_group_size(sized, "compilation_id", "size"))
-    scores = _scores(sized, count, clusterings)
+    sized, link_count = stage_counted(with_group_size(sized, "compilation_id", "size"))
+    scores = _scores(sized, link_count, count, clusterings)
     best = stage(top_per_group(scores, "compilation_id", "score DESC, track_id", count))
 
     complete = best.where(F.col("place") == count)
@@ -75,40 +77,93 @@ def evaluate_recommendations(
     )
 
 
-def _scores(links: DataFrame, count: int, clusterings: int) -> DataFrame:
+def _scores(links: DataFrame, link_count: int, count: int, clusterings: int) -> DataFrame:
     """Score the tracks that each compilation lacks and its clusters nominate.
 
-    As in ``popular_tracks``, a cluster nominates ``count`` tracks more than the member has.
+    As in ``popular_tracks``, a cluster nominates ``count`` tracks more than the member has. Votes
+    and nominations far outnumber the links, so their number sizes the tasks.
     """
     members = stage(_cluster(links, clusterings))
-    # Whole numbers add up alike in any order, so reruns break ties alike.
-    vote = "bigint(1e12 / size / sqrt(members)) + bigint(ln(holders) * 100)"
-    votes = (
-        skew_join(spread(links), members, "compilation_id")
-        .groupBy(*CLUSTER, "track_id")
-        .agg(F.expr(f"-sum({vote}) AS deficit"))
-    )
-    charts, _ = assign_keys(votes, "rank", [*CLUSTER, "deficit", "track_id"])
-    extents = charts.groupBy(CLUSTER).agg(F.expr("min(rank) AS top"), F.expr("max(rank) AS bottom"))
-    readers = skew_join(members, extents, CLUSTER)
-    wanted = _with_ranks(spread(readers), "top", f"least(bottom, top + tracks + {count - 1})")
-    nominated = skew_join(wanted, charts.select("rank", "track_id", "deficit"), "rank")
+    is_large = f"volume > {LINKS_PER_GROUP}"
+    in_small, in_large = members.selectExpr(
+        f"nvl(sum(tracks + {count}) FILTER (WHERE NOT {is_large}), 0)",
+        f"nvl(sum(tracks + {count}) FILTER (WHERE {is_large}), 0)",
+    ).first()
     # Own tracks enter without votes, which drops them without a join over all candidates.
+    entries = [
+        links.selectExpr(*LINK, "size AS tracks"),
+        _nominate_in_small_clusters(links, members.where(f"NOT {is_large}"), count, in_small),
+    ]
+    if in_large:
+        entries.append(_nominate_in_large_clusters(links, members.where(is_large), count, in_large))
+    in_parts = union_all(entries).selectExpr(*LINK, "deficit", _part("tracks"))
     return (
-        nominated.select(*LINK, "deficit")
-        .union(links.selectExpr(*LINK, "NULL"))
-        .groupBy(LINK)
+        portion(in_parts, link_count + in_small + in_large, "compilation_id", "part")
+        .groupBy(*LINK, "part")
         .agg(F.expr("-sum(deficit) AS score"), F.expr("any(deficit IS NULL) AS is_own"))
         .where("NOT is_own")
-        .drop("is_own")
+        .drop("is_own", "part")
+    )
+
+
+def _nominate_in_small_clusters(
+    links: DataFrame, members: DataFrame, count: int, nominations: int
+) -> DataFrame:
+    """Build each cluster's chart as one array, and hand its head to each member."""
+    tallies = _tally(portion(_votes(links, members, nominations), nominations, *CLUSTER))
+    chart = F.expr("sort_array(collect_list(struct(deficit, track_id))) AS chart")
+    return (
+        portion(members, nominations, *CLUSTER)
+        .join(tallies.groupBy(CLUSTER).agg(chart), CLUSTER)
+        .selectExpr("compilation_id", "tracks", f"inline(slice(chart, 1, tracks + {count}))")
     )
 
 
+def _nominate_in_large_clusters(
+    links: DataFrame, members: DataFrame, count: int, nominations: int
+) -> DataFrame:
+    """Number the charts by a distributed sort, and join each member to the ranks that it reads."""
+    tallies = _tally(_votes(links, members, nominations))
+    charts, _ = assign_keys(tallies, "rank", [*CLUSTER, "deficit", "track_id"])
+    extents = charts.groupBy(CLUSTER).agg(F.expr("min(rank) AS top"), F.expr("max(rank) AS bottom"))
+    readers = spread(skew_join(members, extents, CLUSTER))
+    wanted = _with_ranks(readers, "top", f"least(bottom, top + tracks + {count - 1})", "tracks")
+    return skew_join(wanted, charts.select("rank", "track_id", "deficit"), "rank").drop("rank")
+
+
+def _votes(links: DataFrame, members: DataFrame, at_most: int) -> DataFrame:
+    """Each link's ``vote`` in each cluster of its compilation; there are ``at_most`` so many."""
+    key = ["compilation_id", "part"]
+    in_parts = links.selectExpr("*", _part("size"))
+    voters = members.selectExpr("*", f"explode(sequence(0, {_parts('tracks')} - 1)) AS part")
+    # Whole numbers add up alike in any order, so reruns break ties alike.
+    vote = "bigint(1e12 / size / sqrt(members)) + bigint(ln(holders) * 100) AS vote"
+    return (
+        portion(in_parts, at_most, *key)
+        .join(portion(voters, at_most, *key), key)
+        .selectExpr(*CLUSTER, "track_id", vote)
+    )
+
+
+def _tally(votes: DataFrame) -> DataFrame:
+    return votes.groupBy(*CLUSTER, "track_id").agg(F.expr("-sum(vote) AS deficit"))
+
+
+def _parts(size: str) -> str:
+    return f"int(ceil({size} / {LINKS_PER_GROUP}))"
+
+
+def _part(size: str) -> str:
+    """The ``part`` of a compilation of this size that a track falls into."""
+    return f"pmod(hash(track_id), {_parts(size)}) AS part"
+
+
 def _cluster(links: DataFrame, clusterings: int) -> DataFrame:
     """Put each compilation into one cluster per clustering, named after its ``founder`` track.
 
     The founder wins a race of hashed waiting times in which rare tracks are the faster, since
-    they say more about a compilation. A track that nobody else holds would lead nowhere.
+    they say more about a compilation. A track that nobody else holds would lead nowhere. A cluster's
+    ``volume`` is the number of its members' links.
     """
     uniform = "(shiftrightunsigned(xxhash64(track_id, {}), 11) + 1) / pow(2, 53)"
     founders = ", ".join(
@@ -121,13 +176,18 @@ def _cluster(links: DataFrame, clusterings: int) -> DataFrame:
         .agg(F.expr(f"array({founders}) AS founders"))
         .selectExpr("compilation_id", "tracks", "posexplode(founders) AS (clustering, founder)")
     )
-    sizes = members.groupBy(CLUSTER).agg(F.expr("count(*) AS members"))
+    sizes = members.groupBy(CLUSTER).agg(
+        F.expr("count(*) AS members"), F.expr("sum(tracks) AS volume")
+    )
     return skew_join(members, sizes.where("members > 1"), CLUSTER)
 
 
-def _with_ranks(compilations: DataFrame, first: str, last: str) -> DataFrame:
-    """Repeat each ``compilation_id`` for every ``rank`` in a range, which may be very long."""
+def _with_ranks(compilations: DataFrame, first: str, last: str, *keep: str) -> DataFrame:
+    """Repeat each ``compilation_id`` for every ``rank`` in a range, which may be very long.
+
+    Spark takes the result to be as small as the input, so a hint keeps it from being broadcast.
+    """
     starts = f"explode(sequence({first}, {last}, {_RANKS_PER_ROW})) AS start"
     ranks = f"explode(sequence(start, least(last, start + {_RANKS_PER_ROW - 1}))) AS rank"
-    stretches = compilations.selectExpr("compilation_id", f"{last} AS last", starts)
-    return stretches.selectExpr("compilation_id", ranks)
+    stretches = compilations.selectExpr("compilation_id", *keep, f"{last} AS last", starts)
+    return stretches.selectExpr("compilation_id", *keep, ranks).hint("merge")

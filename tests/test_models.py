@@ -1,16 +1,19 @@
 """Models beat naive baselines on held-out data, and that data has no say in the predictions."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, islice
 from random import Random
 from statistics import mean, median
+from unittest.mock import patch
 
 import pytest
 
+from rolodisc.operators import joins
 from rolodisc.operators.models import linkage, recommendations
 from rolodisc.plans import models
 from rolodisc.sources.warehouse import Warehouse
-from tests.support import assert_rows, read_tables, rows_of
+from tests.support import assert_rows, largest_task, plan_of, read_tables, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -133,6 +136,26 @@ def test_recommendations_beat_popularity_without_seeing_the_answers(
     assert_rows(recommendations.recommend_tracks(blind["compilation_track"]), picks)
 
 
+def test_candidates_are_scored_in_small_tasks_to_the_same_result(
+    make_tables, settings, monkeypatch
+):
+    random = Random(7)
+    links = {(key, key + random.randrange(60)) for key in range(400) for _ in range(8)}
+    catch_all = {(-1, track) for track in range(0, 460, 2)}
+    links = make_tables(compilation_track=links | catch_all)["compilation_track"]
+    settings({"spark.sql.shuffle.partitions": "2"})
+    expected = rows_of(recommendations.recommend_tracks(links))
+
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 4000)
+    monkeypatch.setattr(recommendations, "LINKS_PER_GROUP", 40)
+    with patch.object(recommendations, "top_per_group", wraps=recommendations.top_per_group) as top:
+        assert_rows(recommendations.recommend_tracks(links), expected)
+    scores = top.call_args_list[0].args[0]
+    assert largest_task(scores) < scores.count() / 10
+    joins_on_rank = re.findall(r"(\w+Join).*\nLeft keys \[1\]: \[rank#", plan_of(scores))
+    assert joins_on_rank == ["SortMergeJoin"]
+
+
 def people_stored_twice(count, copies, families=0, namesakes=0):
     """Made-up clients, some with a mistyped second record, plus households and a switchboard."""
     random = Random(4)
