@@ -1,6 +1,7 @@
 """Write test tables, and compare results with rows or with SQL run by DuckDB."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -10,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rolodisc.jobs import expected_sql
@@ -118,6 +120,24 @@ def plan_of(result):
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def files_read_by_writes():
+    """Collect, for each table written inside the block, the set of files that it is made from."""
+    read, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        read.append(set(writer._df.inputFiles()))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield read
+
+
+def passes_over(read, name):
+    """How many of the writes that ``files_read_by_writes`` collected read a file of this name."""
+    return sum(any(name in file for file in files) for files in read)
+
+
 def largest_task(result):
     """The most rows that one task of a result yields."""
     return max(Counter(rows_of(result.select(F.spark_partition_id()))).values())

@@ -10,7 +10,7 @@ from random import Random
 import pytest
 
 from rolodisc.jobs import expected_sql
-from rolodisc.operators import integrity, joins, loading
+from rolodisc.operators import integrity, joins, loading, replay
 from rolodisc.operators.cascade import delete_rows
 from rolodisc.operators.catalog.duplicates import merge_duplicate_artists
 from rolodisc.operators.upsert import upsert
@@ -21,8 +21,10 @@ from rolodisc.sources.warehouse import Warehouse
 from tests import awkward, one_at_a_time
 from tests.support import (
     assert_rows,
+    files_read_by_writes,
     largest_task,
     line,
+    passes_over,
     read_tables,
     rows_of,
     run_sql,
@@ -133,6 +135,43 @@ def test_keys_and_names_come_and_go_many_times(spark, make_tables, tmp_path):
     assert_replayed(spark, make_tables(**stored, catalog_feed=feed).folder, tmp_path)
 
 
+def test_a_replay_is_judged_in_one_pass_over_each_stored_table(spark, awkward_dir):
+    source = TableFolder(spark, awkward_dir)
+    with files_read_by_writes() as read:
+        replay.replay_statements(source, source["catalog_feed"], CATALOG)
+    assert [passes_over(read, f"/{spec.name}.parquet") for spec in CATALOG] == [1] * len(CATALOG)
+
+
+def test_a_replay_copes_with_null_and_repeated_keys(spark, make_tables, tmp_path):
+    source = make_tables(
+        albums=[(1, "Ebb", 2020), (2, "Ash", 2020), (3, None, 2020), (3, None, 2020)],
+        genres=[(None, "Dub")],
+        tracks=[(7, "A", 1, 1), (7, "B", 1, 3), (8, "C", 1, 1), (8, "D", 1, 2), (None, "E", 1, 1)],
+        compilation_track=[(1, 7), (1, 8), (None, 8), (1, None)],
+        catalog_feed=[
+            line(1, 1, "albums", "delete", album_id=1),
+            line(2, 2, "tracks", track_id=7, title="Free again", album_id=3),
+            line(3, 3, "tracks", track_id=8, title="Still held", album_id=3),
+            line(4, 4, "albums", "delete", album_id=2),
+            line(5, 5, "genres", genre_id=1, name="Dub"),
+            line(6, 6, "tracks", "delete"),
+            line(7, None, "artists", artist_id=1, name="Echo"),
+        ],
+    )
+    expected = [
+        ("albums", "3", None, None),
+        ("artists", "1", 7, "Echo"),
+        ("genres", "", None, "Dub"),
+        ("tracks", "", None, "E"),
+        ("tracks", "7", 2, "Free again"),
+        ("compilation_track", "1", None, None),
+        ("compilation_track", "8", None, None),
+    ]
+    assert_rows(catalog_edits.catalog_replay(spark, source.folder, tmp_path), expected)
+    refused = Warehouse(spark, tmp_path).latest()["refused_lines"]
+    assert_rows(refused.select("line_id", "reason"), [(3, "primary_key"), (5, "unique")])
+
+
 def test_reports_follow_the_load(spark, data_dir, tmp_path):
     tables, _ = one_at_a_time.load(read_tables(data_dir), "statement_id")
     loaded = write_tables(tmp_path, tables)
