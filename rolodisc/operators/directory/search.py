@@ -61,18 +61,24 @@ def find_clients_batch(tables: Tables, searches: DataFrame) -> DataFrame:
 
 
 def _answers(tables: Tables, searches: DataFrame) -> DataFrame:
-    """Each distinct search's terms with each client that it finds."""
+    """Each distinct search's terms with each client that it finds.
+
+    The values have many times more grams than there are rows, so these are never stored: one pass
+    counts them, and a second keeps only those that some search has picked.
+    """
     grams, gram_count = stage_counted(_search_grams(searches))
+    shapes = stage(grams.select("field", "width", "min_length").distinct())
     of_clients, of_phones = _field_values(tables)
     values = of_clients.union(of_phones)
-    postings = stage(prefilter(_postings(values, grams), grams, ["gram"], gram_count))
+    distinct = values.groupBy("field", "value").agg(F.expr("count(*) AS holders"))
+    counted = _postings(spread(distinct), shapes, grams, gram_count)
+    frequencies = counted.groupBy("gram").agg(F.expr("sum(holders) AS count"))
+    anchors, anchor_count = stage_counted(_rarest_grams(grams, frequencies))
 
-    frequencies = postings.groupBy("gram").agg(F.expr("sum(holders) AS count"))
-    anchors = _rarest_grams(grams, frequencies).join(searches, "search_id")
-    candidates = skew_join(postings.select("gram", "value_id"), anchors, "gram")
+    postings = _postings(values, shapes, anchors, anchor_count)
     anchor_test = " ".join(f"WHEN '{field}' THEN {field}_test" for field in FIELDS)
     found = (
-        skew_join(values, candidates, ["value_id", "field"])
+        skew_join(postings, anchors.join(searches, "search_id"), ["gram", "field"])
         .where(contains_term(F.col("value"), F.expr(f"CASE field {anchor_test} END")))
         .select("search_id", "client_id", "phone_gram")
         .distinct()
@@ -83,7 +89,11 @@ def _answers(tables: Tables, searches: DataFrame) -> DataFrame:
         test = F.col(f"{field}_test")
         found = found.where((test["text"] == "") | contains_term(F.lower(field), test))
     found = stage(found.select(*TERMS, *CLIENTS.columns, "phone_gram", "phone_test"))
-    return _with_matching_phone(found, of_phones, postings)
+
+    untested = found.where("phone_gram IS NOT NULL").select("client_id").distinct()
+    theirs = skew_join(of_phones, untested, "client_id", "left_semi")
+    phone_grams = anchors.selectExpr("phone_gram AS gram")
+    return _with_matching_phone(found, _postings(theirs, shapes, phone_grams, anchor_count))
 
 
 def _search_grams(searches: DataFrame) -> DataFrame:
@@ -122,25 +132,22 @@ def _rarest_grams(grams: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 
 def _field_values(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """The clients' and the phones' texts in lower case, as ``client_id``, ``field``, ``value``.
-
-    ``value_id`` is a hash. A collision only adds candidates, which are tested anyway.
-    """
+    """The clients' and the phones' texts in lower case, as ``client_id``, ``field``, ``value``."""
     by_field = ", ".join(f"'{field}', lower({field})" for field in CLIENT_VALUES)
     stacked = f"stack({len(CLIENT_VALUES)}, {by_field}) AS (field, value)"
-    parts = (
+    # Spark would turn a join on a constant field into a nested loop.
+    phone_field = "nvl2(phone_number, 'phone', NULL) AS field"
+    return (
         tables[CLIENTS.name].selectExpr("client_id", stacked).where("value IS NOT NULL"),
-        tables["phones"].selectExpr("client_id", "'phone' field", "lower(phone_number) value"),
+        tables["phones"].selectExpr("client_id", phone_field, "lower(phone_number) AS value"),
     )
-    return tuple(part.selectExpr("*", "xxhash64(field, value) AS value_id") for part in parts)
 
 
-def _postings(values: DataFrame, grams: DataFrame) -> DataFrame:
-    """Each distinct value's ``gram``s of the shapes in use, with ``value_id`` and ``holders``."""
-    shapes = stage(grams.select("field", "width", "min_length").distinct())
-    distinct = values.groupBy("value_id", "field", "value").agg(F.expr("count(*) AS holders"))
-    sized = skew_join(spread(distinct), shapes, "field").where("length(value) >= min_length")
-    return _with_grams(sized, "value").select("gram", "value_id", "holders")
+def _postings(values: DataFrame, shapes: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """Repeat each value for those of its ``gram``s that may be among the ``count`` wanted ones."""
+    sized = skew_join(values, shapes, "field").where("length(value) >= min_length")
+    postings = _with_grams(sized, "value").select("gram", *values.columns)
+    return prefilter(postings, wanted, ["gram"], count)
 
 
 def _with_grams(rows: DataFrame, text: str) -> DataFrame:
@@ -150,15 +157,14 @@ def _with_grams(rows: DataFrame, text: str) -> DataFrame:
     return rows.selectExpr("*", starts).selectExpr("*", gram)
 
 
-def _with_matching_phone(found: DataFrame, phones: DataFrame, postings: DataFrame) -> DataFrame:
+def _with_matching_phone(found: DataFrame, postings: DataFrame) -> DataFrame:
     """Test the phone term of the candidates that were found through another field.
 
     Joining on the gram too keeps a search from meeting every number of a client who has very many.
     """
     untested = found.where("phone_gram IS NOT NULL").selectExpr("*", "phone_gram AS gram")
-    theirs = skew_join(phones, untested.select("client_id").distinct(), "client_id", "left_semi")
     confirmed = (
-        skew_join(skew_join(postings, theirs, "value_id"), untested, ["gram", "client_id"])
+        skew_join(postings, untested, ["gram", "client_id"])
         .where(contains_term(F.col("value"), F.col("phone_test")))
         .select(found.columns)
         .distinct()

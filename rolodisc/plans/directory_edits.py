@@ -215,9 +215,11 @@ def _session_totals(
         searches.select("request_id").distinct().selectExpr(is_search, "1 AS request_count"),
         found.selectExpr(is_search, "count AS rows_affected"),
     ]
+    # Labelling a count, not the rows, lets Spark reuse it for the stages that leave a table alone.
     for kind, tables in after.items():
-        parts.append(tables[CLIENTS.name].selectExpr(f"'{kind}' request_type", "1 AS client_rows"))
-        parts.append(tables[PHONES.name].selectExpr(f"'{kind}' request_type", "1 AS phone_rows"))
+        for spec, column in ((CLIENTS, "client_rows"), (PHONES, "phone_rows")):
+            size = tables[spec.name].groupBy().count()
+            parts.append(size.selectExpr(f"'{kind}' AS request_type", f"count AS {column}"))
     totals = (
         union_all(parts)
         .groupBy("request_type")
@@ -225,8 +227,8 @@ def _session_totals(
             F.expr("count(request_count) AS request_count"),
             F.expr("count_if(rows_affected > 0) AS success_count"),
             F.expr("coalesce(sum(rows_affected), 0) AS rows_affected"),
-            F.expr("count(client_rows) AS client_rows"),
-            F.expr("count(phone_rows) AS phone_rows"),
+            F.expr("coalesce(sum(client_rows), 0) AS client_rows"),
+            F.expr("coalesce(sum(phone_rows), 0) AS phone_rows"),
             F.expr("max(position) + 1 AS stage"),
         )
     )

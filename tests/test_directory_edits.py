@@ -3,7 +3,10 @@
 All people, addresses and numbers here are made up for the tests.
 """
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rolodisc.jobs import expected_sql
 from rolodisc.operators import integrity
@@ -19,6 +22,7 @@ from tests.one_at_a_time import Directory
 from tests.support import (
     assert_rows,
     edits_of_a_new_client,
+    plan_of,
     read_tables,
     request,
     rows_of,
@@ -110,6 +114,37 @@ def test_a_session_can_start_without_any_directory(spark, tmp_path):
     assert totals[-2:] == [(5, "find_client", 1, 1, 1, 1, 1), (6, "delete_client", 1, 0, 0, 1, 1)]
 
 
+def test_a_session_counts_each_state_of_a_table_once_odd_rows_included(spark, make_tables):
+    ann, wanted = (1, "Ann", "Lee", None), request(1, "find_client", first_name="ann", phone="55")
+    source = make_tables(
+        directory_clients=[ann, ann, (None, "Ann", None, None)],
+        phones=[(1, 1, "5555"), (1, 1, "5555"), (2, None, "555"), (3, 1, None)],
+        directory_requests=[wanted, wanted, request(2, "find_client", last_name="")],
+    )
+    totals = directory_edits.directory_session(spark, source.folder)
+    rows = rows_of(totals.collect())
+    assert rows[4] == (5, "find_client", 2, 1, 1, 3, 4)
+    assert [row[-2:] for row in rows] == [(3, 4)] * 6
+    assert len(re.findall(r"\(\d+\) ReusedExchange", plan_of(totals))) >= 5
+
+
+def test_a_search_stores_no_substrings_that_all_clients_share(spark, make_tables, monkeypatch):
+    source = make_tables(
+        directory_clients=[(n, "Ann", "Lee", f"user{n}@example.test") for n in range(100)],
+        directory_requests=[request(1, "find_client", email="user42@example.test")],
+    )
+    sizes, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path, **options):
+        write(writer, path, **options)
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    found = search.find_clients_batch(source, source["directory_requests"])
+    assert_rows(found.select("request_id", "client_id"), [(1, 42)])
+    assert max(sizes) < 100
+
+
 def test_no_edit_of_a_session_reaches_a_client_that_it_added(spark, make_tables, tmp_path):
     stored = [(7, "Bo", "Ng", None)]
     source = make_tables(directory_clients=stored, directory_requests=edits_of_a_new_client(8))
