@@ -74,18 +74,33 @@ def artists_per_genre(tables: Tables) -> DataFrame:
     )
 
 
-def track_count_between(tables: Tables, first: int = 2019, last: int = 2020) -> DataFrame:
+def album_totals(tables: Tables) -> DataFrame:
+    """Per ``album_id`` of the tracks: their ``count``, and their ``mean`` and ``least`` duration.
+
+    Reports that are run together can be given these ``totals`` to share one pass over the tracks.
+    """
+    by_album = tables["tracks"].groupBy("album_id")
+    return by_album.agg(
+        F.expr("count(*) AS count"),
+        F.expr("avg(duration_seconds) AS mean"),
+        F.expr("min(duration_seconds) AS least"),
+    )
+
+
+def track_count_between(
+    tables: Tables, first: int = 2019, last: int = 2020, totals: DataFrame | None = None
+) -> DataFrame:
     """One row: the number of tracks on albums released from the ``first`` to the ``last`` year."""
-    sizes = tables["tracks"].groupBy("album_id").count()
-    in_range = sizes.join(_albums_between(tables, first, last), "album_id")
+    totals = album_totals(tables) if totals is None else totals
+    in_range = totals.join(_albums_between(tables, first, last), "album_id")
     return in_range.agg(F.expr("coalesce(sum(count), 0)").alias(f"total_tracks_{first}_{last}"))
 
 
-def album_average_duration(tables: Tables) -> DataFrame:
+def album_average_duration(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
     """The mean of the known durations on every album that has tracks, by title."""
-    means = tables["tracks"].groupBy("album_id").agg(F.avg("duration_seconds").alias("mean"))
+    totals = album_totals(tables) if totals is None else totals
     return (
-        means.join(tables["albums"], "album_id")
+        totals.join(tables["albums"], "album_id")
         .selectExpr("title AS album_title", "mean AS average_duration")
         .orderBy("album_title")
     )
@@ -139,12 +154,13 @@ def multi_genre_albums(tables: Tables, more_than: int = 1) -> DataFrame:
     )
 
 
-def shortest_track_artists(tables: Tables) -> DataFrame:
+def shortest_track_artists(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
     """The artists of all tracks tied for the shortest duration, by name.
 
     The minimum is taken over all tracks, so the report is empty if none of those has an artist.
     """
-    least = tables["tracks"].agg(F.min("duration_seconds")).scalar()
+    rows, column = (tables["tracks"], "duration_seconds") if totals is None else (totals, "least")
+    least = rows.agg(F.min(column)).scalar()
     shortest = (
         tables["tracks"]
         .where(F.col("duration_seconds") == least)
@@ -161,10 +177,11 @@ def shortest_track_artists(tables: Tables) -> DataFrame:
     )
 
 
-def albums_with_fewest_tracks(tables: Tables) -> DataFrame:
+def albums_with_fewest_tracks(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
     """All albums tied for the lowest number of tracks, by title. Empty albums don't compete."""
+    totals = album_totals(tables) if totals is None else totals
     # The join implies this filter; stating it lets the minimum reuse the same shuffle.
-    sizes = tables["tracks"].where("album_id IS NOT NULL").groupBy("album_id").count()
+    sizes = totals.where("album_id IS NOT NULL")
     return (
         sizes.where(F.col("count") == sizes.agg(F.min("count")).scalar())
         .join(tables["albums"], "album_id")
@@ -175,6 +192,7 @@ def albums_with_fewest_tracks(tables: Tables) -> DataFrame:
 
 def standard_reports(tables: Tables, artist: str) -> dict[str, DataFrame]:
     """The fourteen reports of a full run, by name, with their default settings."""
+    totals = stage(album_totals(tables))
     return {
         "longest_track": longest_track(tables),
         "tracks_at_least": tracks_at_least(tables),
@@ -182,14 +200,14 @@ def standard_reports(tables: Tables, artist: str) -> dict[str, DataFrame]:
         "single_word_artists": single_word_artists(tables),
         "tracks_matching": tracks_matching(tables),
         "artists_per_genre": artists_per_genre(tables),
-        "track_count_between": track_count_between(tables),
-        "album_average_duration": album_average_duration(tables),
+        "track_count_between": track_count_between(tables, totals=totals),
+        "album_average_duration": album_average_duration(tables, totals),
         "artists_without_same_id_album": artists_without_same_id_album(tables),
         "compilations_with_artist": compilations_with_artist(tables, artist),
         "multi_genre_albums": multi_genre_albums(tables),
         "tracks_outside_compilations": tracks_outside_compilations(tables),
-        "shortest_track_artists": shortest_track_artists(tables),
-        "albums_with_fewest_tracks": albums_with_fewest_tracks(tables),
+        "shortest_track_artists": shortest_track_artists(tables, totals),
+        "albums_with_fewest_tracks": albums_with_fewest_tracks(tables, totals),
     }
 
 

@@ -12,6 +12,7 @@ import pytest
 from rolodisc.jobs import expected_sql
 from rolodisc.operators import integrity, joins, loading, replay
 from rolodisc.operators.cascade import delete_rows
+from rolodisc.operators.catalog import reports
 from rolodisc.operators.catalog.duplicates import merge_duplicate_artists
 from rolodisc.operators.upsert import upsert
 from rolodisc.plans import catalog_edits
@@ -183,6 +184,39 @@ def test_reports_follow_the_load(spark, data_dir, tmp_path):
         assert (row_count, text_length) == (len(rows), len("".join(texts))), name
 
 
+def test_the_album_reports_share_one_pass_over_the_tracks(spark, awkward_dir):
+    source = TableFolder(spark, awkward_dir)
+    with files_read_by_writes() as read:
+        full_run = reports.standard_reports(source, "Echo")
+    by_album = ["track_count_between", "album_average_duration", "albums_with_fewest_tracks"]
+    assert passes_over([full_run[name].inputFiles() for name in by_album], "/tracks.parquet") == 0
+    # One pass sums up the albums, and one finds the featured artist's tracks.
+    assert passes_over(read, "/tracks.parquet") == 2
+
+
+@pytest.mark.parametrize(("stray", "shortest"), [(20, [("Echo", "A", 10)]), (5, [])])
+def test_the_album_reports_cope_with_null_and_repeated_rows(make_tables, stray, shortest):
+    source = make_tables(
+        artists=[(1, "Echo")],
+        artist_album=[(1, 1), (1, 1), (None, 1)],
+        albums=[(1, "Ebb", 2020), (2, None, 2019), (3, "Empty", 2020), (None, "Lost", 2020)],
+        tracks=[
+            *[(1, "A", 10, 1), (1, "A", 10, 1), (2, None, 40, 1)],
+            *[(3, "B", None, 2), (None, "C", None, 2), (4, "D", stray, None)],
+        ],
+    )
+    full_run = reports.standard_reports(source, "Echo")
+    expected = {
+        "track_count_between": [(5,)],
+        "album_average_duration": [("Ebb", 20.0), (None, None)],
+        "shortest_track_artists": shortest,
+        "albums_with_fewest_tracks": [(None, 2)],
+    }
+    for name, rows in expected.items():
+        assert_rows(full_run[name], rows)
+        assert_rows(getattr(reports, name)(source), rows)
+
+
 def test_distributed_passes_settle_dense_conflicts(spark, as_if_large, tmp_path):
     folder = write_tables(tmp_path, awkward.tables(seed=2))
     _, verdicts = one_at_a_time.load(read_tables(folder), "statement_id")
